@@ -8,44 +8,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quoteladder.functions.binding import let
-from quoteladder.functions.numbers import is_price
+from quoteladder.functions.numbers import is_price, quantile_of_sorted
 
 # What a ladder answers for a quantity below its first tier.
 NO_PRICE = -1.0
 
+_SMALLEST_QUANTITY = -(2**63)
+
 
 def price_at(tiers: Column, quantity: Column) -> Column:
     """The price of the tier with the greatest quantity up to ``quantity``, or ``NO_PRICE``.
 
     A null inside a tier reads as zero. A null ladder or quantity gives null.
     """
-    reached = F.filter(_numbered(tiers), lambda tier: tier.quantity <= quantity)
-    price = F.coalesce(F.array_max(reached).price, F.lit(NO_PRICE))
-    return F.when(tiers.isNotNull() & quantity.isNotNull(), price)
+
+    def closer(best: Column, tier: Column) -> Column:
+        return F.when(_start(tier).between(_start(best), quantity), tier).otherwise(best)
+
+    nothing = _tier(F.lit(_SMALLEST_QUANTITY), F.lit(NO_PRICE))
+    price = F.aggregate(tiers, nothing, closer, lambda best: F.coalesce(best.price, F.lit(0.0)))
+    return F.when(quantity.isNotNull(), price)
 
 
 def median_price(tiers: Column) -> Column:
     """The lower median of the ladder's non-null prices, or null if it has none."""
-    return let(
-        F.sort_array(F.array_compact(tiers.price)),
-        lambda prices: F.get(prices, F.shiftright(F.size(prices) - 1, 1)),
-    )
+    prices = F.sort_array(F.array_compact(tiers.price))
+    return let(prices, lambda ascending: quantile_of_sorted(ascending, 0.5))
 
 
 def effective_tiers(tiers: Column) -> Column:
-    """The tiers that really apply, as (quantity, tier_no, price) by ascending quantity.
+    """The tiers that really apply, by ascending quantity.
 
     They have a positive quantity, a finite positive price and no later tier of equal quantity.
     """
-
-    def applicable(steps: Column) -> Column:
-        def applies(tier: Column, index: Column) -> Column:
-            overridden = F.get(steps, index + 1).quantity.eqNullSafe(tier.quantity)
-            return (tier.quantity > 0) & is_price(tier.price) & ~overridden
-
-        return F.filter(steps, applies)
-
-    return let(F.sort_array(_numbered(tiers)), applicable)
+    return F.filter(_steps(tiers), lambda tier: (tier.quantity > 0) & is_price(tier.price))
 
 
 def entry_tier(tiers: Column) -> Column:
@@ -73,25 +69,41 @@ def selling_ranges(tiers: Column, min_quantity: Column, stock: Column) -> Column
         return F.transform(steps, covered)
 
     return F.filter(
-        let(F.sort_array(_numbered(tiers)), ranges),
+        let(_steps(tiers), ranges),
         lambda span: (span.from_quantity <= span.to_quantity) & (span.unit_price > 0),
     )
 
 
 def can_order(quantity: Column, min_quantity: Column, stock: Column) -> Column:
     """Whether the quantity lies between the minimum order and the stock; null sets no limit."""
-    return (stock.isNull() | (quantity <= stock)) & (
-        min_quantity.isNull() | (quantity >= min_quantity)
+    return quantity.between(F.coalesce(min_quantity, quantity), F.coalesce(stock, quantity))
+
+
+def _steps(tiers: Column) -> Column:
+    """The ladder by strictly ascending quantity. Most ladders already are, and pass as they come."""
+    quantities = tiers.quantity
+    in_order = F.get(quantities, 0).isNotNull() & (
+        F.sort_array(F.array_distinct(quantities)) == quantities
     )
 
+    def last_of_each(ordered: Column) -> Column:
+        def is_last(tier: Column, index: Column) -> Column:
+            return ~F.get(ordered, index + 1).quantity.eqNullSafe(tier.quantity)
 
-def _numbered(tiers: Column) -> Column:
-    """Tiers as structs that order by quantity, then position, with nulls read as zero."""
-    return F.transform(
+        return F.transform(F.filter(ordered, is_last), lambda it: _tier(it.quantity, it.price))
+
+    numbered = F.transform(
         tiers,
         lambda tier, index: F.struct(
-            F.coalesce(tier.quantity, F.lit(0)).alias("quantity"),
-            (index + 1).alias("tier_no"),
-            F.coalesce(tier.price, F.lit(0.0)).alias("price"),
+            _start(tier).alias("quantity"), index.alias("position"), tier.price.alias("price")
         ),
     )
+    return F.when(in_order, tiers).otherwise(let(F.sort_array(numbered), last_of_each))
+
+
+def _start(tier: Column) -> Column:
+    return F.coalesce(tier.quantity, F.lit(0))
+
+
+def _tier(quantity: Column, price: Column) -> Column:
+    return F.struct(quantity.alias("quantity"), price.alias("price"))

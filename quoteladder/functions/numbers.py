@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quoteladder.functions.binding import let
+
 
 def is_finite(value: Column) -> Column:
     """Whether the value is neither infinite nor NaN, which Spark ranks above infinity."""
@@ -22,6 +24,24 @@ def sample_stddev(value: Column | str) -> Column:
     return F.when(all_equal, 0.0).otherwise(F.stddev_samp(value))
 
 
+def quantile_of_sorted(values: Column, fraction: float) -> Column:
+    """The ceil(fraction * n)-th of an array's n ascending values, or null if it is empty."""
+    return F.get(values, F.ceil(F.size(values) * fraction).cast("int") - 1)
+
+
+def moments_of(values: Column) -> Column:
+    """The ``mean`` and sample ``stddev`` of a non-empty array; one value has no deviation."""
+    size, first = F.size(values), values[0]
+
+    def with_stddev(mean: Column) -> Column:
+        squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
+        return F.struct(mean.alias("mean"), F.sqrt(F.try_divide(squares, size - 1)).alias("stddev"))
+
+    # Summing distances from the first value makes the deviation of equal values exactly 0.
+    distances = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - first))
+    return let(first + distances / size, with_stddev)
+
+
 def geometric_mean(value: Column | str) -> Column:
     """The geometric mean of a group's positive values."""
     return F.exp(F.avg(F.ln(value)))

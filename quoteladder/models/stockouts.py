@@ -1,8 +1,8 @@
 """The chance that an offer runs out of stock by the next round."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteladder.keys import OFFER
@@ -28,20 +28,27 @@ def predict_stock_outs(levels: DataFrame) -> DataFrame:
     """
     situations, rounds = stage_measured(_situations(levels), last=F.max("round"))
     last = F.lit(rounds["last"]).cast("int")
-    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-    stocked = situations.where("stock > 0").withColumn("features", features)
-    examples = stocked.where((F.col("round") + 1 < last) & F.isnotnull("ran_out"))
+    stocked = situations.where("stock > 0")
+    chance = _fit(stocked.where((F.col("round") + 1 < last) & F.isnotnull("ran_out")))
     at_risk = stocked.where(F.col("round") + 1 == last)
+    return at_risk.select(*OFFER, "stock", "ran_out", chance.alias("probability"))
+
 
+def _fit(examples: DataFrame) -> Column:
+    """The fitted probability as a plain expression on an offer's situation."""
     n_out, n_all = examples.agg(F.count_if("ran_out"), F.count("*")).first()
-    if 0 < n_out < n_all:
-        learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-        model = learner.fit(examples.selectExpr("features", "double(ran_out) AS label"))
-        at_risk, chance = model.transform(at_risk), vector_to_array("probability")[1]
-    else:
+    if n_out in (0, n_all):
         # With one outcome only there is nothing to fit; this is Laplace's rule of succession.
-        chance = F.lit((n_out + 1) / (n_all + 2))
-    return at_risk.select(*OFFER, "stock", "ran_out", chance.alias("probability"))
+        return F.lit((n_out + 1) / (n_all + 2))
+    features = [F.expr(feature) for feature in _FEATURES]
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(
+        examples.select(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.col("ran_out").cast("double").alias("label"),
+        )
+    )
+    weighted = (feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
+    return 1 / (1 + F.exp(-sum(weighted, model.intercept)))
 
 
 def _situations(levels: DataFrame) -> DataFrame:

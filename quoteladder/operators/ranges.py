@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteladder.operators.crowding import CrowdedGroups
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage_counted
 
 # Up to this many points of one key are compared with each of its ranges directly.
 FEW_POINTS = 64
@@ -35,19 +35,15 @@ def covering_ranges(
     so its ranges are cut into aligned blocks whose lengths are powers of two. Each block keeps
     only its best candidates, and a point looks up the one block of each length that it lies in.
     """
-    sizes = points.groupBy(*keys).count()
-    crowded, n_crowded = stage_counted(sizes.where(F.col("count") > few_points).select(*keys))
-    if not n_crowded:
-        return _compare_directly(points, ranges, keys)
-
-    def side(frame: DataFrame, how: str) -> DataFrame:
-        return spread_join(frame, crowded, keys, how, nulls_match=True)
-
-    blocks = _cut_into_blocks(side(ranges, "semi")).groupBy(*keys, *_BLOCK, *apart).agg(*best)
-    lookups = _enclosing_blocks(side(points, "semi"))
+    crowded = CrowdedGroups(points, keys, few_points)
+    direct = _compare_directly(crowded.outside(points), ranges, keys)
+    if not crowded:
+        return direct
+    blocks = _cut_into_blocks(crowded.inside(ranges)).groupBy(*keys, *_BLOCK, *apart).agg(*best)
+    lookups = _enclosing_blocks(crowded.inside(points))
     # Spark's size estimates ignore how much both sides have grown, so a broadcast is ruled out.
     found = spread_join(lookups, blocks.hint("merge"), [*keys, *_BLOCK], nulls_match=True)
-    return _compare_directly(side(points, "anti"), ranges, keys).unionByName(found.drop(*_BLOCK))
+    return direct.unionByName(found.drop(*_BLOCK))
 
 
 def _compare_directly(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:

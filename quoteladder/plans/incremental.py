@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteladder.keys import MARKET
 from quoteladder.plans.loads import LoadJob
 from quoteladder.plans.refresh import PriceOutputs
 from quoteladder.policy import PricePolicy
-from quoteladder.pricing import calls, history, quotes
+from quoteladder.pricing import calls, current, history, quotes
 from quoteladder.sources import schemas, sinks
 from quoteladder.sources.stores import BatchLog
 
-_LEVELS = schemas.schema_of(*MARKET, "median_part_price")
-
 
 class IncrementalRefresh(LoadJob):
     """After each load, the three price tables are what a full refresh of all loads would give.
@@ -50,19 +47,18 @@ class IncrementalRefresh(LoadJob):
 
         latest = max(map(int, self._clean.partitions()))
         rounds = self._policy.history_rounds
-        levels = sinks.read_or_empty(self._spark, self._levels_path, _LEVELS)
+        levels = sinks.read_or_empty(self._spark, self._levels_path, calls.LEVELS)
         reasonable = calls.reasonable(self._clean.read(), levels, self._policy.limits)
-        recent = history.split_history(reasonable, latest, rounds)
+        recent = history.recent_quotes(reasonable, latest, rounds)
         if touched[-1] > latest - rounds:
-            ranges = history.price_range(history.price_history(recent))
-            sinks.store(ranges, self._outputs.price_range)
+            sinks.store(history.ItemHistories(recent).ranges(), self._outputs.price_range)
         if touched[-1] == latest:
-            prices = history.current_prices(recent.where("is_current"))
+            prices = current.current_prices(recent.where("is_current"))
             sinks.store(prices, self._outputs.current_prices)
 
     def _judge(self, rounds: list[int]) -> None:
         clean = self._clean.read().where(F.col("round").isin(rounds))
         levels = calls.market_levels(clean)
         rejected = calls.rejected(clean, levels, self._policy.limits)
-        sinks.replace_partitions(levels.select(*_LEVELS.names), self._levels_path, "round", rounds)
+        sinks.replace_partitions(levels, self._levels_path, "round", rounds)
         sinks.replace_partitions(rejected, self._outputs.rejected_calls, "round", rounds)

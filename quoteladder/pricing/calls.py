@@ -12,24 +12,34 @@ from quoteladder.keys import CALL, MARKET, PART
 from quoteladder.operators.columns import with_computed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.quantiles import exact_quantiles
+from quoteladder.operators.staging import cached
 from quoteladder.policy import RatioLimits
 from quoteladder.pricing.quotes import is_identified
 from quoteladder.sources.schemas import schema_of
 
 _FIGURES = ("median_call_price", "max_call_price", "median_part_price", "ratio", "max_ratio")
 CALLS = schema_of("first_quote_id", *CALL, *_FIGURES)
+LEVELS = schema_of(*MARKET, "median_part_price", "n_calls", "min_price", "max_price")
 
 
 def market_levels(clean: DataFrame) -> DataFrame:
-    """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it."""
+    """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it.
+
+    ``min_price``, the lowest median of a call, and ``max_price``, the highest price of any, span
+    all that the market's calls are judged by.
+    """
     calls = clean.dropna(subset=PART).select(*CALL).distinct()
-    return exact_quantiles(
-        calls.select(*MARKET, median_price(F.col("tiers")).alias("price")),
-        MARKET,
-        "price",
-        {"median_part_price": 0.5},
-        F.count("price").alias("n_calls"),
-    )
+    # A very large market is read a second time, which should not repeat the scan.
+    with cached(calls.withColumns(_ladder_figures()).drop("distributor", "tiers")) as figures:
+        return exact_quantiles(
+            figures,
+            MARKET,
+            "median_call_price",
+            {"median_part_price": 0.5},
+            F.count("median_call_price").alias("n_calls"),
+            F.min("median_call_price").alias("min_price"),
+            F.max("max_call_price").alias("max_price"),
+        ).select(*LEVELS.names)
 
 
 def rate(quotes: DataFrame, levels: DataFrame) -> DataFrame:
@@ -39,16 +49,7 @@ def rate(quotes: DataFrame, levels: DataFrame) -> DataFrame:
     ratios are null where the market has no level, or a level of zero.
     """
     leveled = spread_join(quotes, levels.select(*MARKET, "median_part_price"), MARKET, "left")
-    return with_computed(
-        leveled,
-        median_call_price=median_price(F.col("tiers")),
-        max_call_price=F.array_max("tiers.price"),
-    ).withColumns(
-        {
-            "ratio": F.try_divide("median_call_price", "median_part_price"),
-            "max_ratio": F.try_divide("max_call_price", "median_part_price"),
-        }
-    )
+    return with_computed(leveled, **_ladder_figures()).withColumns(_ratios())
 
 
 def is_rejected(limits: RatioLimits) -> Column:
@@ -81,8 +82,10 @@ def benchmark(clean: DataFrame, levels: DataFrame) -> DataFrame:
 
 def rejected(clean: DataFrame, levels: DataFrame, limits: RatioLimits) -> DataFrame:
     """The rows of ``benchmark`` beyond a limit. Only their few quotes are grouped into calls."""
+    suspects = spread_join(clean, _doubtful(levels, limits), MARKET)
     return (
-        rate(clean, levels)
+        with_computed(suspects, **_ladder_figures())
+        .withColumns(_ratios())
         .where(is_rejected(limits))
         .groupBy(*CALL)
         .agg(F.min("quote_id").alias("first_quote_id"), *(F.max(f).alias(f) for f in _FIGURES))
@@ -91,6 +94,38 @@ def rejected(clean: DataFrame, levels: DataFrame, limits: RatioLimits) -> DataFr
 
 
 def reasonable(clean: DataFrame, levels: DataFrame, limits: RatioLimits) -> DataFrame:
-    """The identified quotes whose ladder is believable, with its ``max_call_price``."""
-    rated = rate(clean.where(is_identified()), levels)
-    return rated.where(is_kept(limits)).select(*clean.columns, "max_call_price")
+    """The identified quotes whose ladder is believable, with its ``max_call_price``.
+
+    The levels must have been worked out from these quotes, or from more.
+    """
+    priced = clean.where(is_identified() & F.array_max("tiers.price").isNotNull())
+    return (
+        spread_join(priced, _doubtful(levels, limits), MARKET, "left")
+        .withColumns(_ladder_figures())
+        .withColumns(_ratios())
+        .where(F.isnull("median_part_price") | is_kept(limits))
+        .select(*clean.columns, "max_call_price")
+    )
+
+
+def _doubtful(levels: DataFrame, limits: RatioLimits) -> DataFrame:
+    """The few markets in which some call may fail. In the others, no ladder needs a look."""
+    level = F.col("median_part_price")
+    all_kept = (
+        (level > 0)
+        & (F.try_divide("min_price", level) >= max(limits.median_low, limits.peak_low))
+        & (F.try_divide("max_price", level) < min(limits.median_high, limits.peak_high))
+    )
+    return levels.where(~all_kept).select(*MARKET, "median_part_price")
+
+
+def _ladder_figures() -> dict[str, Column]:
+    tiers = F.col("tiers")
+    return {"median_call_price": median_price(tiers), "max_call_price": F.array_max(tiers.price)}
+
+
+def _ratios() -> dict[str, Column]:
+    return {
+        "ratio": F.try_divide("median_call_price", "median_part_price"),
+        "max_ratio": F.try_divide("max_call_price", "median_part_price"),
+    }

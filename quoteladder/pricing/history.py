@@ -1,67 +1,121 @@
-"""The two price tables: what each item costs now, and what it has cost lately."""
+"""What each item has cost lately, at each quantity of interest.
+
+Ladders change their breaks over time. Pricing all of an item's ladders at the same quantities is
+what makes old and new prices comparable.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import can_order, price_at
-from quoteladder.functions.numbers import sample_stddev
+from quoteladder.functions.numbers import moments_of, quantile_of_sorted, sample_stddev
 from quoteladder.keys import ITEM, TERMS
 from quoteladder.operators.columns import with_computed
+from quoteladder.operators.crowding import CrowdedGroups
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.quantiles import exact_quantiles, quartiles
 from quoteladder.operators.staging import stage
-from quoteladder.sources.schemas import CURRENT_PRICES, PRICE_RANGE
+from quoteladder.sources.schemas import PRICE_RANGE
 
+# An item with at most this many recent quotes is worked on as a single row.
+QUOTES_IN_ONE_ROW = 500
 
-def current_prices(current: DataFrame) -> DataFrame:
-    """The distinct prices of reasonable quotes at each ladder break and at their full stock."""
-    whole_stock = F.struct(
-        F.col("stock").alias("quantity"), price_at(F.col("tiers"), F.col("stock")).alias("price")
-    )
-    return (
-        current.select("*", F.inline(F.concat("tiers", F.array(whole_stock))))
-        .where(_in_reach() & F.expr("price > 0 AND quantity > 0"))
-        .select(*CURRENT_PRICES.names)
-        .distinct()
-    )
+# Quotes of an item that are equal in these columns are one observation.
+_OBSERVATION = ("round", "is_current", *TERMS, "tiers")
 
 
-def split_history(reasonable: DataFrame, latest_round: int | None, rounds: int) -> DataFrame:
+def recent_quotes(reasonable: DataFrame, latest_round: int | None, rounds: int) -> DataFrame:
     """The quotes of the last ``rounds`` rounds, those of the latest marked ``is_current``."""
     latest = F.lit(latest_round).cast("int")
     recent = reasonable.where(F.col("round") > latest - rounds)
     return recent.withColumn("is_current", F.col("round") == latest)
 
 
-def candidate_quantities(history: DataFrame) -> DataFrame:
+def candidate_quantities(recent: DataFrame) -> DataFrame:
     """Each item's quantities of interest: every break it has had, and its current stock levels."""
-    quantities = F.expr("concat(tiers.quantity, array(if(is_current, stock, NULL)))")
-    candidates = history.select(*ITEM, F.explode(quantities).alias("quantity"))
-    return candidates.where("quantity IS NOT NULL").distinct()
+    quantities = _quantities_of(F.struct(*_OBSERVATION))
+    return recent.select(*ITEM, F.explode(quantities).alias("quantity")).dropna().distinct()
 
 
-def price_history(history: DataFrame) -> DataFrame:
-    """Price every distinct quote at all of its item's quantities that it could have served.
+class ItemHistories:
+    """The recent quotes of every item, priced at the item's quantities of interest.
 
-    Ladders change their breaks over time. Pricing all of them at the same quantities is what makes
-    old and new prices comparable. Breaks and stock levels form one list of quantities before the
-    join, so each quote meets each quantity once and the result needs no further deduplication.
+    Nearly all items have a dozen quotes. One shuffle gathers those into a row, in which all the
+    pricing and summing up is done. The items that are counted to be too crowded for that take the
+    long way, through a join and aggregates that spread them over many tasks.
     """
-    observations = stage(
-        history.groupBy(*ITEM, "round", "is_current", *TERMS, "tiers").agg(
-            F.min("quote_id").alias("first_quote_id")
-        )
-    )
-    orders = spread_join(observations, candidate_quantities(observations), ITEM).where(_in_reach())
+
+    def __init__(self, recent: DataFrame, quotes_in_one_row: int = QUOTES_IN_ONE_ROW):
+        crowded = CrowdedGroups(recent, ITEM, quotes_in_one_row)
+        self._small = crowded.outside(recent)
+        self._crowded = stage(_observations(crowded.inside(recent))) if crowded else None
+
+    def prices(self) -> DataFrame:
+        """One row per observation and quantity that it could have served, with its price there."""
+        # One partitioning by item serves both aggregates.
+        observations = _observations(self._small.repartition(*ITEM))
+        items = _gathered(observations, "first_quote_id")
+        pairs = items.select(*ITEM, "quantities", F.inline("observations"))
+        pairs = pairs.withColumn("quantity", F.explode("quantities")).drop("quantities")
+        if self._crowded is not None:
+            pairs = pairs.unionByName(self._crowded_pairs())
+        return _priced(pairs).select("first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
+
+    def ranges(self) -> DataFrame:
+        """Extremes, exact quartiles, mean and deviation of those prices, per item and quantity."""
+        ranges = _ranges_within_rows(_gathered(self._small.repartition(*ITEM)))
+        if self._crowded is not None:
+            ranges = ranges.unionByName(_ranges_across_rows(_priced(self._crowded_pairs())))
+        return ranges.select(*PRICE_RANGE.names)
+
+    def _crowded_pairs(self) -> DataFrame:
+        return spread_join(self._crowded, candidate_quantities(self._crowded), ITEM)
+
+
+def _observations(recent: DataFrame) -> DataFrame:
+    return recent.groupBy(*ITEM, *_OBSERVATION).agg(F.min("quote_id").alias("first_quote_id"))
+
+
+def _gathered(rows: DataFrame, *carried: str) -> DataFrame:
+    seen = F.array_distinct(F.collect_list(F.struct(*_OBSERVATION, *carried)))
+    items = rows.groupBy(F.xxhash64(*ITEM), *ITEM).agg(seen.alias("observations"))
+    quantities = F.array_distinct(F.flatten(F.transform("observations", _quantities_of)))
+    return items.select(*ITEM, "observations", F.array_compact(quantities).alias("quantities"))
+
+
+def _quantities_of(observation: Column) -> Column:
+    current_stock = F.when(observation.is_current, observation.stock)
+    return F.concat(observation.tiers.quantity, F.array(current_stock))
+
+
+def _priced(pairs: DataFrame) -> DataFrame:
+    orders = pairs.where(can_order(F.col("quantity"), F.col("min_quantity"), F.col("stock")))
+    price = price_at(F.col("tiers"), F.col("quantity"))
+    return with_computed(orders, price=price).where("price > 0")
+
+
+def _ranges_within_rows(items: DataFrame) -> DataFrame:
+    quantity, prices = F.col("quantity"), F.col("prices")
+
+    def offered(it: Column) -> Column:
+        return F.when(can_order(quantity, it.min_quantity, it.stock), price_at(it.tiers, quantity))
+
+    found = F.filter(F.transform("observations", offered), lambda price: price > 0)
+    quantities = items.withColumn("quantity", F.explode("quantities"))
     return (
-        with_computed(orders, price=price_at(F.col("tiers"), F.col("quantity")))
-        .where("price > 0")
-        .select("first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
+        with_computed(quantities, prices=F.sort_array(found))
+        .where("size(prices) > 0")
+        .select(
+            *(*ITEM, "quantity"),
+            F.array_min(prices).alias("min_price"),
+            F.array_max(prices).alias("max_price"),
+            *(quantile_of_sorted(prices, p).alias(name) for name, p in quartiles("_price").items()),
+            F.inline(F.array(moments_of(prices))).alias("mean_price", "std_price"),
+        )
     )
 
 
-def price_range(priced: DataFrame) -> DataFrame:
-    """Extremes, exact quartiles, mean and deviation of a price history, per item and quantity."""
+def _ranges_across_rows(priced: DataFrame) -> DataFrame:
     return exact_quantiles(
         priced,
         [*ITEM, "quantity"],
@@ -71,23 +125,4 @@ def price_range(priced: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg("price").alias("mean_price"),
         sample_stddev("price").alias("std_price"),
-    ).select(*PRICE_RANGE.names)
-
-
-def compare_with_range(current: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Say of each current price whether it is low, usual or high for its item and quantity."""
-    prices = current.select(*ITEM, "quantity", "price").distinct()
-    return spread_join(prices, ranges, [*ITEM, "quantity"], "left").selectExpr(
-        *prices.columns,
-        """CASE WHEN median_price IS NULL THEN 'no_range'
-                WHEN price < q1_price THEN 'low'
-                WHEN price > q3_price THEN 'high'
-                WHEN min_price = max_price THEN 'steady'
-                ELSE 'usual' END AS verdict""",
-        "median_price",
-        "price / median_price AS price_to_median",
     )
-
-
-def _in_reach() -> Column:
-    return can_order(F.col("quantity"), F.col("min_quantity"), F.col("stock"))

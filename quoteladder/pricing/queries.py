@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quoteladder.keys import ITEM, MARKET, OFFER, TERMS
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.policy import Period, PricePolicy
-from quoteladder.pricing import history, sheet, tiers
+from quoteladder.pricing import current, history, sheet, tiers
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources import sinks
 from quoteladder.sources.schemas import CURRENT_PRICES
@@ -71,14 +71,14 @@ def history_quotes(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The reasonable quotes of the last seven rounds, those of the latest marked as current."""
-    return PriceTables.read(spark, data_dir, policy).history.select(*_QUOTE, "is_current")
+    return PriceTables.read(spark, data_dir, policy).recent.select(*_QUOTE, "is_current")
 
 
 def candidate_quantities(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The quantities at which each item's history is priced: its breaks and current stocks."""
-    return history.candidate_quantities(PriceTables.read(spark, data_dir, policy).history)
+    return history.candidate_quantities(PriceTables.read(spark, data_dir, policy).recent)
 
 
 def price_history(
@@ -126,7 +126,8 @@ def current_vs_range(
 ) -> DataFrame:
     """Whether each current price is low, usual or high against its item's own history."""
     tables = PriceTables.read(spark, data_dir, policy)
-    return history.compare_with_range(tables.current_prices, tables.price_range)
+    ranges = tables.price_range
+    return current.compare_with_range(tables.current_prices, ranges)
 
 
 def carrier_counts(

@@ -15,9 +15,14 @@ from quoteladder.policy import Period, PricePolicy
 
 def normalize(raw: DataFrame, period: Period) -> DataFrame:
     """The quotes dated within the period, with round, region, item key and filled-in attributes."""
-    # Comparing the date as text lets Parquet skip the row groups of other days.
-    days = F.col("quote_date").between(period.first_day.isoformat(), period.last_day.isoformat())
-    return describe(raw.where(days), period.year).where("quote_date IS NOT NULL")
+    described = describe(raw, period.year, F.col("quote_date").alias("date_text"))
+    return within(described, period).where("quote_date IS NOT NULL")
+
+
+def within(normalized: DataFrame, period: Period) -> DataFrame:
+    """The quotes of a period. It compares the date as stored, so Parquet skips the other days."""
+    first, last = period.first_day.isoformat(), period.last_day.isoformat()
+    return normalized.where(F.col("date_text").between(first, last))
 
 
 def describe(raw: DataFrame, year: int, *carried: Column | str) -> DataFrame:

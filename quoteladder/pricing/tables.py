@@ -1,6 +1,5 @@
 """The chain of tables that is derived from raw quotes, wired together under one policy."""
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteladder.keys import PART
 from quoteladder.operators.joins import spread_join
 from quoteladder.policy import PricePolicy
-from quoteladder.pricing import calls, history, offers, quotes
+from quoteladder.pricing import calls, current, history, offers, quotes
 from quoteladder.sources.tables import read_table
 
 
@@ -31,10 +30,12 @@ class PriceTables:
         """The tables derived from the raw quotes in a data folder."""
         return cls(read_table(spark, data_dir, "raw_quotes"), policy)
 
-    def since(self, first_round: int) -> "PriceTables":
-        """The same chain over only the rounds from ``first_round`` on, reusing known levels."""
-        period = self.policy.period.from_round(first_round)
-        recent = PriceTables(self.raw, replace(self.policy, period=period))
+    def last_rounds(self, count: int) -> "PriceTables":
+        """The same chain over only the last ``count`` rounds, reusing levels already worked out."""
+        if self.latest_round is None:
+            return self
+        first_round = self.latest_round - count + 1
+        recent = self._over(self._since(first_round))
         if "levels" in vars(self):
             recent.levels = self.levels.where(F.col("round") >= first_round)
         return recent
@@ -44,14 +45,7 @@ class PriceTables:
 
         Parts are judged independently too. Only the latest round is still that of all parts.
         """
-        raw = self.raw.withColumn("part_no", F.upper("part_no"))
-        chosen = PriceTables(spread_join(raw, parts.select(*PART), PART, "semi"), self.policy)
-        chosen.latest_round = self.latest_round
-        return chosen
-
-    def last_rounds(self, count: int) -> "PriceTables":
-        """The same chain over only the last ``count`` rounds."""
-        return self if self.latest_round is None else self.since(self.latest_round - count + 1)
+        return self._over(spread_join(self.normalized, parts.select(*PART), PART, "semi"))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -69,10 +63,11 @@ class PriceTables:
 
         It nearly always is the last round with any quote, which the date column alone tells.
         """
-        newest = _greatest_round(self.normalized)
-        if newest is None or _greatest_round(self.since(newest).clean) == newest:
-            return newest
-        return _greatest_round(self.clean)
+        newest = self.normalized.agg(F.max("round")).first()[0]
+        usable = quotes.is_usable(self.policy.excluded_regions)
+        if newest is not None and self._since(newest).where(usable).isEmpty():
+            return self.clean.agg(F.max("round")).first()[0]
+        return newest
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -95,25 +90,25 @@ class PriceTables:
         return calls.reasonable(self.clean, self.levels, self.policy.limits)
 
     @cached_property
-    def history(self) -> DataFrame:
-        """The reasonable quotes of the recent rounds, the latest marked ``is_current``."""
-        rounds = self.policy.history_rounds
-        return history.split_history(self.last_rounds(rounds).reasonable, self.latest_round, rounds)
+    def recent(self) -> DataFrame:
+        """The reasonable quotes of the history's rounds, the latest marked ``is_current``."""
+        reasonable = self._history_rounds.reasonable
+        return history.recent_quotes(reasonable, self.latest_round, self.policy.history_rounds)
 
     @cached_property
     def price_history(self) -> DataFrame:
         """The recent quotes, priced at each of their item's quantities of interest."""
-        return history.price_history(self.history)
+        return history.ItemHistories(self.recent).prices()
 
     @cached_property
     def price_range(self) -> DataFrame:
         """What each item has recently cost at each quantity."""
-        return history.price_range(self.price_history)
+        return history.ItemHistories(self.recent).ranges()
 
     @cached_property
     def current_prices(self) -> DataFrame:
         """What each item costs in the latest round."""
-        return history.current_prices(self.last_rounds(1).reasonable)
+        return current.current_prices(self._current_round.reasonable)
 
     @cached_property
     def offer_rounds(self) -> DataFrame:
@@ -123,8 +118,20 @@ class PriceTables:
     @cached_property
     def live_offers(self) -> DataFrame:
         """The rows of ``offer_rounds`` in the latest round."""
-        return self.last_rounds(1).offer_rounds
+        return self._current_round.offer_rounds
+
+    @cached_property
+    def _history_rounds(self) -> "PriceTables":
+        return self.last_rounds(self.policy.history_rounds)
+
+    @cached_property
+    def _current_round(self) -> "PriceTables":
+        return vars(self).get("_history_rounds", self).last_rounds(1)
 
+    def _since(self, first_round: int) -> DataFrame:
+        return quotes.within(self.normalized, self.policy.period.from_round(first_round))
 
-def _greatest_round(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("round")).first()[0]
+    def _over(self, normalized: DataFrame) -> "PriceTables":
+        narrower = PriceTables(self.raw, self.policy)
+        narrower.normalized, narrower.latest_round = normalized, self.latest_round
+        return narrower

@@ -20,12 +20,10 @@ def flat_tiers(quotes: DataFrame) -> DataFrame:
     """One row per quote and tier, saying if the tier applies and at which quantity it ends."""
     ladders = quotes.select("quote_id", "tiers").distinct()
     tiers = explode_tiers(ladders.withColumn("effective", effective_tiers(F.col("tiers"))))
-    placed = tiers.withColumn("place", F.expr("int(array_position(effective.tier_no, tier_no))"))
-    return placed.selectExpr(
-        "quote_id",
-        "tier_no",
-        "quantity",
-        "price",
+    is_last = "array_position(reverse(tiers.quantity), quantity) = size(tiers) - tier_no + 1"
+    place = f"if({is_last}, int(array_position(effective.quantity, quantity)), 0)"
+    return tiers.withColumn("place", F.expr(place)).selectExpr(
+        *("quote_id", "tier_no", "quantity", "price"),
         "place > 0 AS is_effective",
         "if(place > 0, get(effective, place).quantity, NULL) AS next_quantity",
     )

@@ -18,7 +18,7 @@ _NAMES_BY_TYPE = {
         part_category sales_channel home_area body verdict direction""",
     T.LongType(): """
         quote_id first_quote_id log_id request_id list_id response_id quantity min_quantity
-        package_multiple stock n_clicks click_count number_of_carrier number_of_mfr""",
+        package_multiple stock n_calls n_clicks click_count number_of_carrier number_of_mfr""",
     T.IntegerType(): "round place version_no wait_days",
     T.DoubleType(): """
         price min_price max_price q1_price q3_price median_price mean_price std_price base_price

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteladder.keys import PART
 from quoteladder.operators.joins import spread_join
 from quoteladder.policy import PricePolicy
-from quoteladder.pricing import calls, history, quotes
+from quoteladder.pricing import calls, current, quotes
 from quoteladder.sources.schemas import CLEAN_QUOTES, CURRENT_PRICES, schema_of
 from quoteladder.sources.stores import BatchLog, Snapshot
 from quoteladder.streaming.jobs import StreamJob
@@ -68,7 +68,7 @@ class CurrentPriceStream(_CleanQuoteJob):
         affected = spread_join(self._quotes.read().where(is_latest), touched, market, "semi")
         reasonable = calls.reasonable(affected, calls.market_levels(affected), self._policy.limits)
         carried = spread_join(self._prices.read().where(is_latest), touched, market, "anti")
-        self._prices.replace(batch, history.current_prices(reasonable).unionByName(carried))
+        self._prices.replace(batch, current.current_prices(reasonable).unionByName(carried))
 
     def read(self) -> DataFrame:
         return self._prices.read()

@@ -50,7 +50,7 @@ def price_series(offer_rounds: DataFrame, latest_round: int | None, window: int)
         "round - last.round AS age_rounds",
         "bigint(size(recent)) AS n_observed",
         "array_min(recent) AS min_price",
-        "get(recent, shiftright(size(recent) - 1, 1)) AS median_price",
+        "get(recent, int(ceil(size(recent) / 2)) - 1) AS median_price",
         "array_max(recent) AS max_price",
     )
 
