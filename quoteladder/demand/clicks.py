@@ -45,13 +45,8 @@ def category_sample(clicks: DataFrame, sampling: SamplePolicy) -> DataFrame:
 def coverage(totals: DataFrame) -> DataFrame:
     """All clicked parts in order, each with the share of clicks that the list up to it covers."""
     clicked, overall = stage_measured(totals.where("click_count > 0"), clicks=F.sum("click_count"))
-    ranked = with_preceding(
-        clicked,
-        [],
-        _most_clicked_first(),
-        parts_before=(F.sum, F.lit(1)),
-        clicks_before=(F.sum, F.col("click_count")),
-    )
+    before = {"parts_before": (F.sum, F.lit(1)), "clicks_before": (F.sum, F.col("click_count"))}
+    ranked = with_preceding(clicked, [], _most_clicked_first(), before)
     return ranked.selectExpr(
         "zeroifnull(parts_before) + 1 AS click_rank",
         *(*PART, "click_count"),

@@ -1,11 +1,14 @@
 """Expressions on scrape dates and half-month rounds."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteladder.policy import ROUNDS_PER_YEAR, SECOND_ROUND_STARTS_ON
+from quoteladder.policy import ROUNDS_PER_YEAR, SECOND_ROUND_STARTS_ON, Period
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MOST_LISTED_DAYS = 184
 
 
 def strict_date(text: Column) -> Column:
@@ -13,6 +16,22 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def is_day_of(column: str, period: Period) -> Column:
+    """Whether a text column holds a ``strict_date`` within the period.
+
+    The text is compared as stored, so that Parquet can skip row groups. A few unreadable dates
+    spoil a row group's minimum and maximum but not its dictionary, which only a list of days is
+    checked against; so the days of a short period are listed.
+    """
+    length = (period.last_day - period.first_day).days + 1
+    if 0 < length <= _MOST_LISTED_DAYS:
+        days = ", ".join(f"'{period.first_day + timedelta(days=n)}'" for n in range(length))
+        return F.expr(f"`{column}` IN ({days})")
+    text = F.col(column)
+    in_range = text.between(period.first_day.isoformat(), period.last_day.isoformat())
+    return in_range & strict_date(text).isNotNull()
+
+
 def half_month_round(day: Column | str, year: int) -> Column:
     """The number of the half-month that holds the day, with 1 for early January of ``year``."""
     half = F.when(F.dayofmonth(day) < SECOND_ROUND_STARTS_ON, 1).otherwise(2)

@@ -1,19 +1,33 @@
 """Expressions on price ladders: arrays of (quantity, price), the unit price from that quantity on.
 
 Scraped ladders can be unsorted, repeat a quantity and hold nulls. Among tiers of equal quantity
-the last in the array counts. Everything here works within one row, so it needs no shuffle.
+the last in the array counts. Spark interprets array lambdas instead of compiling them, so they are
+kept for such irregular ladders; the usual, tidy one passes through compiled built-ins alone.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quoteladder.functions.binding import let
-from quoteladder.functions.numbers import is_price, quantile_of_sorted
+from quoteladder.functions.numbers import is_price
 
 # What a ladder answers for a quantity below its first tier.
 NO_PRICE = -1.0
 
-_SMALLEST_QUANTITY = -(2**63)
+
+def steps(tiers: Column) -> Column:
+    """The ladder by strictly ascending quantity, with a null quantity read as zero."""
+    return F.when(_is_ascending(tiers), tiers).otherwise(_sorted_out(tiers))
+
+
+def price_on_steps(ladder: Column, quantity: Column) -> Column:
+    """``price_at`` for a ladder that is already in ``steps``, to price it at many quantities."""
+    falling = F.sort_array(F.array_append(ladder.quantity, quantity), asc=False)
+    from_top = F.array_position(falling, quantity).cast("int")
+    price = F.element_at(F.array_prepend(ladder.price, NO_PRICE), -from_top)
+    return F.when(ladder.isNotNull() & quantity.isNotNull(), F.zeroifnull(price))
 
 
 def price_at(tiers: Column, quantity: Column) -> Column:
@@ -25,15 +39,27 @@ def price_at(tiers: Column, quantity: Column) -> Column:
     def closer(best: Column, tier: Column) -> Column:
         return F.when(_start(tier).between(_start(best), quantity), tier).otherwise(best)
 
-    nothing = _tier(F.lit(_SMALLEST_QUANTITY), F.lit(NO_PRICE))
-    price = F.aggregate(tiers, nothing, closer, lambda best: F.coalesce(best.price, F.lit(0.0)))
-    return F.when(quantity.isNotNull(), price)
+    nothing = _tier(F.lit(-(2**63)), F.lit(NO_PRICE))
+    found = F.aggregate(tiers, nothing, closer, lambda best: F.zeroifnull(best.price))
+    tidy = F.when(_is_ascending(tiers), price_on_steps(tiers, quantity))
+    return tidy.when(quantity.isNotNull(), found)
 
 
 def median_price(tiers: Column) -> Column:
     """The lower median of the ladder's non-null prices, or null if it has none."""
-    prices = F.sort_array(F.array_compact(tiers.price))
-    return let(prices, lambda ascending: quantile_of_sorted(ascending, 0.5))
+    nulls_first = F.sort_array(tiers.price)
+    lowest = F.array_position(nulls_first, F.array_min(nulls_first)).cast("int")
+    return F.element_at(nulls_first, F.shiftright(lowest + F.size(nulls_first), 1))
+
+
+def is_sound(tiers: Column) -> Column:
+    """Whether the ladder is in order and all of its tiers are effective; null counts as no."""
+    return (
+        _is_ascending(tiers)
+        & (F.get(tiers.quantity, 0) > 0)
+        & (F.get(F.sort_array(tiers.price), 0) > 0)
+        & (F.array_max(tiers.price) < math.inf)
+    )
 
 
 def effective_tiers(tiers: Column) -> Column:
@@ -41,7 +67,8 @@ def effective_tiers(tiers: Column) -> Column:
 
     They have a positive quantity, a finite positive price and no later tier of equal quantity.
     """
-    return F.filter(_steps(tiers), lambda tier: (tier.quantity > 0) & is_price(tier.price))
+    sifted = F.filter(_sorted_out(tiers), lambda tier: (tier.quantity > 0) & is_price(tier.price))
+    return F.when(is_sound(tiers), tiers).otherwise(sifted)
 
 
 def entry_tier(tiers: Column) -> Column:
@@ -49,29 +76,9 @@ def entry_tier(tiers: Column) -> Column:
     return F.get(effective_tiers(tiers), 0)
 
 
-def selling_ranges(tiers: Column, min_quantity: Column, stock: Column) -> Column:
-    """The order sizes that can be bought, as (from_quantity, to_quantity, unit_price) ranges.
-
-    The ranges include both ends and don't overlap. They cover exactly the positive quantities
-    from the minimum order up to the stock at which ``price_at`` is above zero.
-    """
-
-    def ranges(steps: Column) -> Column:
-        def covered(tier: Column, index: Column) -> Column:
-            following = F.get(steps, index + 1).quantity
-            end = F.when(following <= stock, F.greatest(following, F.lit(1)) - 1).otherwise(stock)
-            return F.struct(
-                F.greatest(tier.quantity, min_quantity, F.lit(1)).alias("from_quantity"),
-                end.alias("to_quantity"),
-                tier.price.alias("unit_price"),
-            )
-
-        return F.transform(steps, covered)
-
-    return F.filter(
-        let(_steps(tiers), ranges),
-        lambda span: (span.from_quantity <= span.to_quantity) & (span.unit_price > 0),
-    )
+def without_first(values: Column) -> Column:
+    """An array from its second element on. Zipped with the whole array, it pairs neighbours."""
+    return F.slice(values, 2, F.array_size(values))
 
 
 def can_order(quantity: Column, min_quantity: Column, stock: Column) -> Column:
@@ -79,30 +86,27 @@ def can_order(quantity: Column, min_quantity: Column, stock: Column) -> Column:
     return quantity.between(F.coalesce(min_quantity, quantity), F.coalesce(stock, quantity))
 
 
-def _steps(tiers: Column) -> Column:
-    """The ladder by strictly ascending quantity. Most ladders already are, and pass as they come."""
+def _is_ascending(tiers: Column) -> Column:
     quantities = tiers.quantity
-    in_order = F.get(quantities, 0).isNotNull() & (
-        F.sort_array(F.array_distinct(quantities)) == quantities
-    )
+    in_order = F.sort_array(F.array_distinct(quantities)) == quantities
+    return F.get(quantities, 0).isNotNull() & in_order
 
+
+def _sorted_out(tiers: Column) -> Column:
     def last_of_each(ordered: Column) -> Column:
         def is_last(tier: Column, index: Column) -> Column:
             return ~F.get(ordered, index + 1).quantity.eqNullSafe(tier.quantity)
 
         return F.transform(F.filter(ordered, is_last), lambda it: _tier(it.quantity, it.price))
 
-    numbered = F.transform(
-        tiers,
-        lambda tier, index: F.struct(
-            _start(tier).alias("quantity"), index.alias("position"), tier.price.alias("price")
-        ),
-    )
-    return F.when(in_order, tiers).otherwise(let(F.sort_array(numbered), last_of_each))
+    def numbered(tier: Column, index: Column) -> Column:
+        return F.struct(_start(tier).alias("quantity"), index, tier.price.alias("price"))
+
+    return let(F.sort_array(F.transform(tiers, numbered)), last_of_each)
 
 
 def _start(tier: Column) -> Column:
-    return F.coalesce(tier.quantity, F.lit(0))
+    return F.zeroifnull(tier.quantity)
 
 
 def _tier(quantity: Column, price: Column) -> Column:

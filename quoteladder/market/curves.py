@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteladder.functions.binding import let
-from quoteladder.functions.ladders import effective_tiers, selling_ranges
+from quoteladder.functions.ladders import effective_tiers, without_first
 from quoteladder.keys import PART
 from quoteladder.operators.ranges import covering_ranges
 from quoteladder.operators.staging import stage
+from quoteladder.pricing.tiers import selling_ranges
 
 
 def best_price_curve(offers: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def best_price_curve(offers: DataFrame) -> DataFrame:
     The best price can change only where some offer's price range starts or ends. So it is looked
     up on both sides of each such border, however many quantities lie between the borders.
     """
-    spans = selling_ranges(F.col("tiers"), F.col("min_quantity"), F.col("stock"))
-    ranges = stage(offers.select(*PART, F.inline(spans)))
+    spans = selling_ranges(offers).select(*PART, "from_quantity", "to_quantity", "unit_price")
+    ranges = stage(spans)
     # Border b lies between the quantities b and b + 1.
     borders = ranges.selectExpr(*PART, "explode(array(from_quantity - 1, to_quantity)) AS border")
     sides = stage(
@@ -48,25 +48,17 @@ def best_price_curve(offers: DataFrame) -> DataFrame:
 
 def break_savings(offers: DataFrame) -> DataFrame:
     """The discount at each break of each offer, and from where rounding an order up to it pays."""
-    breaks = let(
-        effective_tiers(F.col("tiers")),
-        lambda ladder: F.transform(
-            ladder,
-            lambda tier, index: F.struct(
-                tier.quantity.alias("quantity"),
-                tier.price.alias("price"),
-                F.get(ladder, index - 1).alias("previous"),
-                F.get(ladder, 0).alias("first"),
-            ),
-        ),
-    )
+    ladder = F.col("ladder")
+    breaks = F.arrays_zip(without_first(ladder).alias("tier"), ladder.alias("previous"))
     return (
-        offers.select("quote_id", *PART, "distributor", "stock", F.inline(breaks))
-        .where("previous IS NOT NULL")
+        offers.withColumn("ladder", effective_tiers(F.col("tiers")))
+        .select("*", F.inline(breaks))
+        .where("tier IS NOT NULL")
+        .select("*", "tier.*")
         .withColumn("step_ratio", F.expr("price / previous.price"))
         .selectExpr(
             *("quote_id", "quantity", *PART, "distributor", "price", "step_ratio"),
-            "price / first.price AS entry_ratio",
+            "price / ladder[0].price AS entry_ratio",
             """if(price < previous.price, greatest(previous.quantity, quantity * step_ratio), NULL)
                AS break_even_quantity""",
             "quantity <= stock AS in_stock",

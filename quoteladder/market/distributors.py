@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.numbers import geometric_mean
+from quoteladder.functions.numbers import geometric_mean, quantile_of_sorted
 from quoteladder.functions.text import UNSPECIFIED
 from quoteladder.keys import PART
-from quoteladder.market.prices import ORDER, distributor_prices, price_band
+from quoteladder.market.prices import ORDER, distributor_prices
 from quoteladder.market.rivals import tally_rivals
+from quoteladder.operators.grouping import gather
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage
 from quoteladder.policy import STANDARD_QUANTITIES
@@ -17,10 +18,13 @@ from quoteladder.policy import STANDARD_QUANTITIES
 
 def scorecard(offers: DataFrame, directory: DataFrame) -> DataFrame:
     """Per distributor and order size, how its prices rank in the markets where it has a rival."""
-    prices = stage(distributor_prices(offers).select(*ORDER, "distributor", "unit_price"))
-    contested = price_band(prices).where("n_distributors > 1")
+    sellers = F.expr("sort_array(collect_list(struct(unit_price, distributor))) AS sellers")
+    prices = F.col("sellers.unit_price")
     scores = (
-        spread_join(prices, contested, ORDER)
+        gather(distributor_prices(offers), ORDER, sellers)
+        .where("size(sellers) > 1")
+        .withColumns({"min_price": prices[0], "median_price": quantile_of_sorted(prices, 0.5)})
+        .select("*", F.inline("sellers"))
         .groupBy("distributor", "quantity")
         .agg(
             F.count("*").alias("n_markets"),

@@ -15,16 +15,16 @@ def market_price_band(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The spread of the distributors' best prices for each part at the standard order sizes."""
-    offers = PriceTables.read(spark, data_dir, policy).live_offers
-    return prices.price_band(prices.distributor_prices(offers))
+    tables = PriceTables.read(spark, data_dir, policy)
+    return tables.from_live_offers(lambda live: prices.price_band(prices.distributor_prices(live)))
 
 
 def cheapest_distributors(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The three cheapest distributors of each part and order size, with the offer to buy."""
-    offers = PriceTables.read(spark, data_dir, policy).live_offers
-    return prices.cheapest(prices.distributor_prices(offers))
+    tables = PriceTables.read(spark, data_dir, policy)
+    return tables.from_live_offers(lambda live: prices.cheapest(prices.distributor_prices(live)))
 
 
 def best_price_curve(
@@ -38,7 +38,7 @@ def price_break_savings(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The discount at each ladder break, and the quantity from which rounding up to it pays."""
-    return curves.break_savings(PriceTables.read(spark, data_dir, policy).live_offers)
+    return PriceTables.read(spark, data_dir, policy).from_live_offers(curves.break_savings)
 
 
 def price_curve_fit(

@@ -64,8 +64,14 @@ def backtest(tables: PriceTables, model_path: str) -> DataFrame:
     """
     earlier = tables.offer_rounds.where(F.col("round") < F.lit(tables.latest_round))
     earlier = stage(earlier.select(*SELLER, "tiers"))
-    tiers = earlier.select(*PART, F.inline(effective_tiers(F.col("tiers"))))
-    baselines = exact_quantiles(tiers, PART, "price", {"baseline_price": 0.5})
+    ladders = with_computed(earlier, prices=effective_tiers(F.col("tiers")).price)
+    baselines = exact_quantiles(
+        ladders.select(*PART, F.explode("prices").alias("price")),
+        PART,
+        "price",
+        {"baseline_price": 0.5},
+        crowded=tables.crowded_parts,
+    )
     actual = tables.current_prices.groupBy(*SELLER, "quantity").agg(
         F.min("price").alias("actual_price")
     )

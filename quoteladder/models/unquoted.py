@@ -22,7 +22,8 @@ def estimate_from_similar_parts(categories: DataFrame, offer_rounds: DataFrame)
     category, its class and all parts. Leaving the part itself out makes the errors on quoted parts
     a fair measure of those on unquoted ones.
     """
-    actual = exact_quantiles(offer_rounds, ["part_no"], "entry_price", {"actual_price": 0.5})
+    prices = stage(offer_rounds.select("part_no", "entry_price"))
+    actual = exact_quantiles(prices, ["part_no"], "entry_price", {"actual_price": 0.5})
     described = categories.select("part_no", *CATEGORY, part_family("part_no").alias("family"))
     sums = {"total": F.zeroifnull(F.sum("own")), "size": F.count("own")}
     parts, overall = stage_measured(

@@ -1,7 +1,11 @@
-"""Outlier bounds for a value within groups, and trimming by them."""
+"""Outlier bounds for a value within groups: computing them, and finding or trimming by them.
+
+Only finite values count. Each operator counts the ``crowded`` groups first unless they are given;
+a count under only some of the keys will do.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -9,11 +13,24 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.numbers import is_finite, sample_stddev
+from quoteladder.functions.binding import let
+from quoteladder.functions.numbers import is_finite, quantile_of_sorted, sample_stddev
 from quoteladder.operators.columns import suffix_except
+from quoteladder.operators.crowding import CrowdedGroups
+from quoteladder.operators.grouping import gather
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.quantiles import exact_quantiles, quartiles
-from quoteladder.operators.staging import stage
+from quoteladder.operators.quantiles import (
+    exact_quantiles,
+    large_group_quantiles,
+    quantiles_of_ranked,
+    quartiles,
+    ranked_values,
+)
+from quoteladder.operators.staging import stage, stage_measured
+
+# A group's ``size``, ``q1``, ``median`` and ``q3``, as the columns of a frame or as expressions.
+_Summary = DataFrame | Mapping[str, Column]
+_Bounds = tuple[Column, Column]
 
 
 @dataclass(frozen=True)
@@ -25,19 +42,33 @@ class Fences:
     low_factor: float = 0.1
     high_factor: float = 10.0
 
+    def classical(self, group: _Summary) -> _Bounds:
+        """Bounds around the mean, by the standard deviation."""
+        return _around(group["mean"], group["stddev"] * self.stddevs, group["size"])
+
+    def robust(self, group: _Summary) -> _Bounds:
+        """Bounds around the median, by the interquartile range."""
+        return _around(group["median"], (group["q3"] - group["q1"]) * self.iqrs, group["size"])
+
+    def final(self, group: _Summary) -> _Bounds:
+        """The robust bounds, widened so that nearly equal values don't flag small differences."""
+        (low, high), median = self.robust(group), group["median"]
+        return F.least(low, median * self.low_factor), F.greatest(high, median * self.high_factor)
+
 
 def outlier_bounds(
-    rows: DataFrame, keys: Sequence[str], value: str, fences: Fences = Fences()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fences: Fences = Fences(),
+    crowded: CrowdedGroups | None = None,
 ) -> DataFrame:
-    """Per group, statistics of its finite values and three pairs of outlier bounds.
+    """Per group, statistics of its values and the classical, robust and final outlier bounds.
 
-    The classical bounds lie around the mean and the robust ones around the median. The final
-    bounds widen the robust ones to at least fixed multiples of the median, so that a group of
-    nearly equal values does not flag ordinary differences. A lone value is never an outlier.
-    Every statistic's name ends in the name of the value column.
+    A lone value is never an outlier. Every statistic's name ends in that of the value column.
     """
     finite = rows.select(*keys, F.when(is_finite(F.col(value)), F.col(value)).alias(value))
-    statistics = exact_quantiles(
+    groups = exact_quantiles(
         finite,
         keys,
         value,
@@ -45,79 +76,153 @@ def outlier_bounds(
         F.count(value).alias("size"),
         F.avg(value).alias("mean"),
         sample_stddev(value).alias("stddev"),
+        crowded=crowded,
     )
-    bounds = {
-        "std_outlier": _around(F.col("mean"), F.col("stddev") * fences.stddevs),
-        "iqr_outlier": _robust_bounds(fences),
-        "outlier": _final_bounds(fences),
-    }
-    table = statistics.select(
-        *keys,
-        *("median", "q1", "q3", "mean", "stddev"),
+    table = groups.select(
+        *(*keys, "median", "q1", "q3", "mean", "stddev"),
         F.expr("q3 - q1").alias("iqr"),
-        *(
-            bound.alias(f"{kind}_{end}")
-            for kind, pair in bounds.items()
-            for end, bound in zip(("lb", "up"), pair)
-        ),
+        *_named(fences.classical(groups), "std_outlier"),
+        *_named(fences.robust(groups), "iqr_outlier"),
+        *_named(fences.final(groups), "outlier"),
     )
     return suffix_except(table, keys, value)
 
 
+def outlying_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fences: Fences = Fences(),
+    crowded: CrowdedGroups | None = None,
+) -> DataFrame:
+    """The rows outside their group's ``outlier_lb`` and ``outlier_up``, with its ``median``."""
+    member = F.struct(*(name for name in rows.columns if name not in keys))
+
+    def limits(group: _Summary) -> list[Column]:
+        return [group["median"].alias("median"), *_named(fences.final(group), "outlier")]
+
+    def outside(number: Column) -> Column:
+        return ~number.between(F.col("outlier_lb"), F.col("outlier_up"))
+
+    def within_rows(few: DataFrame) -> DataFrame:
+        return (
+            gather(few, keys, F.collect_list(member).alias("_members"))
+            .withColumn("_values", F.sort_array(F.col("_members")[value]))
+            .select(*keys, "_members", *limits(_summary_of_sorted(F.col("_values"))))
+            .select("*", F.inline(F.filter("_members", lambda it: outside(it[value]))))
+            .drop("_members")
+        )
+
+    def across_tasks(many: DataFrame) -> DataFrame:
+        many = stage(many)
+        groups = large_group_quantiles(many, keys, value, quartiles(), F.count("*").alias("size"))
+        bounds = stage(groups.select(*keys, *limits(groups)))
+        return spread_join(many, bounds, keys, nulls_match=True).where(outside(F.col(value)))
+
+    finite = rows.where(is_finite(F.col(value)))
+    lanes = (crowded or CrowdedGroups(finite, keys)).split(finite)
+    return lanes.map(within_rows, across_tasks).union()
+
+
 def trim_outliers(
-    rows: DataFrame, keys: Sequence[str], value: str, fences: Fences = Fences()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fences: Fences = Fences(),
+    crowded: CrowdedGroups | None = None,
 ) -> DataFrame:
-    """Remove values outside the final bounds again and again, and summarise what is left.
+    """Remove values outside the final bounds until none is left there, and summarise the rest.
 
-    Gross errors widen the bounds and can hide smaller ones. A group is settled as soon as its
-    extremes lie within its bounds; each further pass reads only the unsettled groups.
+    Gross errors widen the bounds and can hide smaller ones, so it may take any number of passes.
     """
-    finite = rows.where(is_finite(F.col(value)))
-    values = stage(finite.select(*keys, value, F.lit(None).cast("bigint").alias("n_values")))
-    low, high = _final_bounds(fences)
-    holds = (F.col("min") >= low) & (F.col("max") <= high)
-    settled = []
-    for passes in count():
-        groups = exact_quantiles(
-            values,
-            keys,
-            value,
-            quartiles(),
-            F.coalesce(F.max("n_values"), F.count("*")).alias("n_values"),
-            F.count("*").alias("size"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-        )
-        settled.append(groups.where(holds).withColumn("n_passes", F.lit(passes)))
-        unsettled = groups.where(~holds).select(
-            *keys, "n_values", low.alias("_low"), high.alias("_high")
-        )
-        if unsettled.isEmpty():
-            break
-        values = stage(
-            spread_join(values.drop("n_values"), unsettled, keys, nulls_match=True)
-            .where(F.col(value).between(F.col("_low"), F.col("_high")))
-            .drop("_low", "_high")
-        )
-    return reduce(DataFrame.unionByName, settled).select(
+    finite = rows.select(*keys, value).where(is_finite(F.col(value)))
+    lanes = (crowded or CrowdedGroups(finite, keys)).split(finite)
+    trimmed = lanes.map(
+        lambda few: _trim_within_rows(few, keys, value, fences),
+        lambda many: _trim_across_tasks(many, keys, value, fences),
+    )
+    return trimmed.union().select(
         *keys,
-        "n_values",
-        F.col("size").alias("n_kept"),
+        F.col("n_values").cast("bigint"),
+        F.col("size").cast("bigint").alias("n_kept"),
         "n_passes",
         *(F.col(name).alias(f"{name}_{value}") for name in ("min", "median", "max")),
     )
 
 
-def _around(centre: Column, distance: Column) -> tuple[Column, Column]:
-    reach = F.when(F.col("size") == 1, math.inf).otherwise(distance)
-    return centre - reach, centre + reach
+def _trim_within_rows(
+    rows: DataFrame, keys: Sequence[str], value: str, fences: Fences
+) -> DataFrame:
+    def progress(kept: Column, passes: Column, settled: Column) -> Column:
+        return F.struct(kept.alias("kept"), passes.alias("passes"), settled.alias("settled"))
+
+    def one_pass(state: Column, _: Column) -> Column:
+        def outcome(kept: Column) -> Column:
+            removed = F.size(kept) < F.size(state.kept)
+            return progress(kept, state.passes + removed.cast("int"), ~removed)
+
+        bounds = F.array(*fences.final(_summary_of_sorted(state.kept)))
+        kept = let(bounds, lambda it: F.filter(state.kept, lambda x: x.between(it[0], it[1])))
+        return F.when(state.settled, state).otherwise(let(kept, outcome))
+
+    # Every pass but the last removes a value, so there can't be more passes than values.
+    start = progress(F.col("_values"), F.lit(0), F.lit(False))
+    kept = F.col("_end.kept")
+    return (
+        gather(rows, keys, F.sort_array(F.collect_list(value)).alias("_values"))
+        .withColumn("_end", F.aggregate("_values", start, one_pass))
+        .select(
+            *keys,
+            F.size("_values").alias("n_values"),
+            F.col("_end.passes").alias("n_passes"),
+            F.array_min(kept).alias("min"),
+            F.array_max(kept).alias("max"),
+            *(column.alias(name) for name, column in _summary_of_sorted(kept).items()),
+        )
+    )
 
 
-def _robust_bounds(fences: Fences) -> tuple[Column, Column]:
-    return _around(F.col("median"), F.expr("q3 - q1") * fences.iqrs)
+def _trim_across_tasks(
+    rows: DataFrame, keys: Sequence[str], value: str, fences: Fences
+) -> DataFrame:
+    """A pass only cuts the ends off a group, so the values are ranked once for all passes."""
+    ranked = stage(ranked_values(rows, keys, value))
+    kept = ranked.withColumn("n_values", F.lit(None).cast("bigint"))
+    settled = []
+    for passes in count():
+        spans = stage(
+            kept.groupBy(*keys).agg(
+                F.coalesce(F.max("n_values"), F.sum("n_equal")).alias("n_values"),
+                F.min("n_below").alias("n_skipped"),
+                F.sum("n_equal").alias("n_ranked"),
+                F.min(value).alias("min"),
+                F.max(value).alias("max"),
+            )
+        )
+        found = quantiles_of_ranked(ranked, spans, keys, value, quartiles())
+        groups = spread_join(spans, found, keys, nulls_match=True)
+        groups = groups.withColumnRenamed("n_ranked", "size").drop("n_skipped")
+        low, high = fences.final({name: F.col(name) for name in groups.columns})
+        holds = (F.col("min") >= low) & (F.col("max") <= high)
+        groups, found = stage_measured(groups, unsettled=F.count_if(~holds))
+        settled.append(groups.where(holds).withColumn("n_passes", F.lit(passes)))
+        if not found["unsettled"]:
+            return reduce(DataFrame.unionByName, settled)
+        ends = F.greatest(low, "min").alias("_low"), F.least(high, "max").alias("_high")
+        narrowed = groups.where(~holds).select(*keys, "n_values", *ends)
+        kept = spread_join(ranked, narrowed, keys, nulls_match=True)
+        kept = kept.where(F.col(value).between(F.col("_low"), F.col("_high")))
+
+
+def _summary_of_sorted(values: Column) -> dict[str, Column]:
+    found = {name: quantile_of_sorted(values, p) for name, p in quartiles().items()}
+    return {"size": F.size(values), **found}
+
+
+def _around(centre: Column, distance: Column, size: Column) -> _Bounds:
+    reach = F.when(size == 1, math.inf).otherwise(distance)
+    return centre - reach, centre + reach
 
 
-def _final_bounds(fences: Fences) -> tuple[Column, Column]:
-    low, high = _robust_bounds(fences)
-    median = F.col("median")
-    return F.least(low, median * fences.low_factor), F.greatest(high, median * fences.high_factor)
+def _named(bounds: _Bounds, prefix: str) -> _Bounds:
+    return bounds[0].alias(f"{prefix}_lb"), bounds[1].alias(f"{prefix}_up")

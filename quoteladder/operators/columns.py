@@ -17,14 +17,4 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     After ``withColumns``, Spark copies an expression into every filter that mentions its column.
     It can't see through a generator, so the values pass through one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(values)))
-
-
-def explode_tiers(quotes: DataFrame) -> DataFrame:
-    """One row per tier, with ``tier_no`` (from 1), ``quantity`` and ``price`` added.
-
-    Quotes with a null or empty ladder give no rows.
-    """
-    tiers = quotes.select("*", F.posexplode("tiers").alias("_index", "_tier"))
-    return tiers.select(*quotes.columns, (F.col("_index") + 1).alias("tier_no"), "_tier.*")
+    return frame.withColumns(columns).select(*frame.columns, F.inline(F.array(F.struct(*columns))))

@@ -1,37 +1,68 @@
-"""Telling the few crowded groups from the many small ones, so that each gets a plan that suits it."""
+"""Telling the few crowded groups from the many ordinary ones, so each gets a plan that suits it.
 
-from collections.abc import Sequence
+A group that is counted to be small can be sorted, windowed or gathered in one task, which takes a
+single shuffle. A group with a third of all rows can't; it needs a plan that spreads it.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage_counted
+from quoteladder.operators.staging import stage
+
+# The session setting for the most rows that a group may have to be worked on in one task.
+ROWS_PER_GROUP = "spark.quoteladder.rowsPerGroup"
+DEFAULT_ROWS_PER_GROUP = 20_000
+
+# Up to this many crowded groups are listed in a filter; more are joined as a table.
+LISTED_GROUPS = 5_000
+
+Plan = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """One table in two parts: the rows of the ordinary groups, and those of any crowded ones."""
+
+    ordinary: DataFrame
+    crowded: DataFrame | None = None
+
+    def map(self, plan: Plan, crowded_plan: Plan | None = None) -> "Lanes":
+        """Apply a plan that treats each group on its own; crowded groups may get another."""
+        crowded = None if self.crowded is None else (crowded_plan or plan)(self.crowded)
+        return Lanes(plan(self.ordinary), crowded)
+
+    def union(self) -> DataFrame:
+        """The whole table."""
+        return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
 
 class CrowdedGroups:
-    """The groups of ``rows`` that have more than ``limit`` rows; false if there are none.
+    """The groups of ``rows`` that have more than ``limit`` rows, by an exact count.
 
     Groups are counted under a hash of their keys, so the count shuffles only numbers. Should two
     hashes collide, a small group is taken for a crowded one, which costs time but changes nothing.
+    Without keys, all rows form one group. The limit defaults to the session's setting.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int):
-        self._group = F.xxhash64(*keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
+        setting = int(rows.sparkSession.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
+        self._group = F.xxhash64(*keys) if keys else F.lit(0)
         sizes = rows.groupBy(self._group.alias("_group")).count()
-        self._crowded, self._size = stage_counted(sizes.where(F.col("count") > limit).drop("count"))
-
-    def __bool__(self) -> bool:
-        return self._size > 0
-
-    def inside(self, rows: DataFrame) -> DataFrame:
-        """The rows, of any frame with the same keys, that belong to a crowded group."""
-        return self._joined(rows, "semi") if self else rows.limit(0)
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """All other rows."""
-        return self._joined(rows, "anti") if self else rows
+        crowded = sizes.where(F.col("count") > min(limit or setting, setting)).select("_group")
+        self._listed = [row[0] for row in crowded.take(LISTED_GROUPS + 1)]
+        self._table = stage(crowded) if len(self._listed) > LISTED_GROUPS else None
 
-    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+    def split(self, rows: DataFrame) -> Lanes:
+        """Divide any frame that has the same keys."""
+        if not self._listed:
+            return Lanes(rows)
+        if self._table is None:
+            is_crowded = self._group.isin(self._listed)
+            return Lanes(rows.where(~is_crowded), rows.where(is_crowded))
         hashed = rows.withColumn("_group", self._group)
-        return spread_join(hashed, self._crowded, ["_group"], how).drop("_group")
+        sides = (spread_join(hashed, self._table, ["_group"], how) for how in ("anti", "semi"))
+        return Lanes(*(side.drop("_group") for side in sides))

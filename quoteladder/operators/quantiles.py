@@ -1,19 +1,22 @@
-"""Exact quantiles per group, in bounded memory however large a group is."""
+"""Exact quantiles per group, in bounded memory however large a group is.
+
+The quantile for a fraction p is the ceil(p * n)-th smallest of a group's n non-null values, so it
+is always one of them. Null keys form groups too.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteladder.functions.numbers import quantile_of_sorted
+from quoteladder.operators.crowding import CrowdedGroups
+from quoteladder.operators.grouping import gather
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage, stage_measured
-
-# Spark's quantile sketch misses a rank by at most n / accuracy. It drops no value, and so is
-# exact, while a group has fewer than accuracy / 2 values.
-SKETCH_ACCURACY = 10_000
+from quoteladder.operators.running import preceding_in_slices
+from quoteladder.operators.staging import stage
 
-# Half the width of the bracket around a wanted rank, in units of the sketch's rank error.
-_BRACKET = 4
+Fractions = Mapping[str, float]
 
 
 def quartiles(suffix: str = "") -> dict[str, float]:
@@ -25,71 +28,56 @@ def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    fractions: Mapping[str, float],
+    fractions: Fractions,
     *aggregates: Column,
-    accuracy: int = SKETCH_ACCURACY,
+    crowded: CrowdedGroups | None = None,
 ) -> DataFrame:
-    """Per group, the ceil(p * n)-th smallest of its n non-null values for each named fraction p.
+    """Per group, the quantile for each named fraction, and any further ``aggregates``.
 
-    Further ``aggregates`` are computed in the same pass. Null keys form groups too.
+    Unless the ``crowded`` groups are given they are counted first, so the rows should be cheap to
+    read twice. A count under only some of the keys will do.
+    """
+    lanes = (crowded or CrowdedGroups(rows, keys)).split(rows)
+    return lanes.map(
+        lambda few: small_group_quantiles(few, keys, value, fractions, *aggregates),
+        lambda many: large_group_quantiles(stage(many), keys, value, fractions, *aggregates),
+    ).union()
 
-    Spark's exact percentiles gather all values of a group in one task. Here every group is first
-    summarised by a mergeable sketch, which already is the exact answer for all but very large
-    groups. For those it brackets each wanted value, and a second pass over their rows counts the
-    values below the bracket and orders only the thousandth of them that lies inside it.
 
-    The result is staged, so it is cheap to use more than once.
-    """
-    margin = _BRACKET / accuracy
-    probes = [min(max(p + d, 0.0), 1.0) for p in fractions.values() for d in (-margin, 0, margin)]
-    sketched = rows.groupBy(F.xxhash64(*keys).alias("_sort_prefix"), *keys).agg(
-        F.count(value).alias("_size"),
-        F.percentile_approx(value, probes, accuracy).alias("_probes"),
-        *aggregates,
-    )
-    summary, sizes = stage_measured(sketched.drop("_sort_prefix"), largest=F.max("_size"))
+def small_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Fractions, *aggregates: Column
+) -> DataFrame:
+    """``exact_quantiles`` for groups that are known to be small enough to sort within a row."""
+    values = F.sort_array(F.collect_list(value)).alias("_values")
+    quantiles = {name: quantile_of_sorted(F.col("_values"), p) for name, p in fractions.items()}
+    return gather(rows, keys, values, *aggregates).withColumns(quantiles).drop("_values")
+
 
-    lossless = accuracy // 2
-    estimates = {name: F.col("_probes")[3 * i + 1] for i, name in enumerate(fractions)}
-    result = summary.where(F.col("_size") < lossless).withColumns(estimates)
-    if (sizes["largest"] or 0) >= lossless:
-        large = summary.where(F.col("_size") >= lossless)
-        selected = _select_in_brackets(rows, large, keys, value, fractions)
-        result = result.unionByName(stage(spread_join(large, selected, keys, nulls_match=True)))
-    return result.drop("_size", "_probes")
+def large_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Fractions, *aggregates: Column
+) -> DataFrame:
+    """``exact_quantiles`` by a sort that runs across tasks. The rows are read twice."""
+    groups = stage(rows.groupBy(*keys).agg(F.count(value).alias("n_ranked"), *aggregates))
+    spans = groups.select(*keys, F.lit(0).alias("n_skipped"), "n_ranked")
+    found = quantiles_of_ranked(ranked_values(rows, keys, value), spans, keys, value, fractions)
+    return spread_join(groups.drop("n_ranked"), found, keys, "left", nulls_match=True)
 
 
-def _select_in_brackets(
-    rows: DataFrame,
-    large: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values, with how many rows are ``n_equal`` and ``n_below``."""
+    present = rows.where(F.isnotnull(value))
+    tallies = present.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    ranked = preceding_in_slices(tallies, keys, [value], {"n_below": (F.sum, F.col("n_equal"))})
+    return ranked.withColumn("n_below", F.zeroifnull("n_below"))
+
+
+def quantiles_of_ranked(
+    ranked: DataFrame, spans: DataFrame, keys: Sequence[str], value: str, fractions: Fractions
 ) -> DataFrame:
-    """The exact quantiles of the large groups, given the sketch's bracket around each."""
-    brackets = [
-        F.struct(
-            F.lit(index).alias("_quantile"),
-            F.ceil(F.col("_size") * fraction).alias("_rank"),
-            F.col("_probes")[3 * index].alias("_low"),
-            F.col("_probes")[3 * index + 2].alias("_high"),
-        )
-        for index, fraction in enumerate(fractions.values())
-    ]
-    targets = large.select(*keys, F.inline(F.array(*brackets)))
-
-    # Values below a bracket only need counting, so they all stand in at its lower end.
-    tallies = (
-        spread_join(rows.select(*keys, value), targets, keys, nulls_match=True)
-        .where(F.col(value) <= F.col("_high"))
-        .groupBy(*keys, "_quantile", "_rank", F.greatest(value, "_low").alias("_value"))
-        .agg(F.count("*").alias("_copies"))
-    )
-    ascending = Window.partitionBy(*keys, "_quantile").orderBy("_value")
-    reached = tallies.withColumn("_seen", F.sum("_copies").over(ascending)).where("_seen >= _rank")
-    return reached.groupBy(*keys).agg(
-        *(
-            F.min(F.when(F.col("_quantile") == index, F.col("_value"))).alias(name)
-            for index, name in enumerate(fractions)
-        )
+    """Quantiles of a span of each group's ``ranked_values``: ``n_ranked`` after ``n_skipped``."""
+    reached = F.expr("n_below + n_equal - n_skipped")
+    quantiles = (
+        F.min(F.when(reached >= F.ceil(F.col("n_ranked") * p), F.col(value))).alias(name)
+        for name, p in fractions.items()
     )
+    return spread_join(ranked, spans, keys, nulls_match=True).groupBy(*keys).agg(*quantiles)

@@ -21,7 +21,6 @@ def covering_ranges(
     keys: Sequence[str],
     best: Sequence[Column],
     apart: Sequence[str] = (),
-    few_points: int = FEW_POINTS,
 ) -> DataFrame:
     """Give each point the candidates for the best of the ranges that cover it.
 
@@ -35,12 +34,13 @@ def covering_ranges(
     so its ranges are cut into aligned blocks whose lengths are powers of two. Each block keeps
     only its best candidates, and a point looks up the one block of each length that it lies in.
     """
-    crowded = CrowdedGroups(points, keys, few_points)
-    direct = _compare_directly(crowded.outside(points), ranges, keys)
-    if not crowded:
+    crowded = CrowdedGroups(points, keys, FEW_POINTS)
+    lanes, offered = crowded.split(points), crowded.split(ranges)
+    direct = _compare_directly(lanes.ordinary, offered.ordinary, keys)
+    if lanes.crowded is None:
         return direct
-    blocks = _cut_into_blocks(crowded.inside(ranges)).groupBy(*keys, *_BLOCK, *apart).agg(*best)
-    lookups = _enclosing_blocks(crowded.inside(points))
+    blocks = _cut_into_blocks(offered.crowded).groupBy(*keys, *_BLOCK, *apart).agg(*best)
+    lookups = _enclosing_blocks(lanes.crowded)
     # Spark's size estimates ignore how much both sides have grown, so a broadcast is ruled out.
     found = spread_join(lookups, blocks.hint("merge"), [*keys, *_BLOCK], nulls_match=True)
     return direct.unionByName(found.drop(*_BLOCK))

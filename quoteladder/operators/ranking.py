@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteladder.operators.grouping import gather
+
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's row with the greatest values in the ``order`` columns."""
     others = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    grouped = rows.groupBy(F.xxhash64(*keys).alias("_sort_prefix"), *keys).agg(last)
-    return grouped.select(*keys, "_last.*")
+    return gather(rows, keys, last).select(*keys, "_last.*")
 
 
 def top_per_group(

@@ -1,59 +1,85 @@
 """Running aggregates over ordered groups that may be too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteladder.operators.crowding import CrowdedGroups
 from quoteladder.operators.staging import stage
 
-Aggregate = Callable[[str], Column]
+Order = Sequence[Column | str]
+
+# An aggregate that can be applied to its own results, such as sum, min or max, and its argument.
+Total = tuple[Callable[[str], Column], Column]
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    **totals: tuple[Aggregate, Column],
+    order: Order,
+    totals: Mapping[str, Total],
+    crowded: CrowdedGroups | None = None,
 ) -> DataFrame:
-    """Add, for each ``name=(aggregate, value)``, that aggregate over the group's earlier rows.
+    """Add each named total over the earlier rows of the group; it is null in the first row.
+
+    Without keys, all rows form one group. Unless the ``crowded`` groups are given they are counted
+    first, so the rows should be cheap to read twice.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    lanes = (crowded or CrowdedGroups(rows, keys)).split(rows)
+    return lanes.map(
+        lambda few: _with_arguments(few, totals).withColumns(_before(window, totals)),
+        lambda many: preceding_in_slices(many, keys, order, totals),
+    ).union()
 
-    The aggregate must be one that can be applied to its own results, such as ``F.sum``, ``F.min``
-    or ``F.max``. It is null in a group's first row. Without keys, all rows form one group.
 
-    A window would sort each group in one task. Instead, the sorted rows are cut into slices of
-    about equal size, right through large groups. Every slice of a group is then opened by one
-    extra row that carries the aggregate of the slices before it.
+def preceding_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Total]
+) -> DataFrame:
+    """``with_preceding`` for groups of any size, where a window would sort each in one task.
+
+    The sorted rows are cut into slices of about equal size, right through large groups. Every
+    slice of a group is then opened by one extra row that carries the totals of those before it.
     """
-    values = rows.withColumns({name: value for name, (_, value) in totals.items()})
+    # A row's origin breaks ties, so that even a long run of equal rows can be cut.
+    values = _with_arguments(rows, totals).withColumn("_slice", F.spark_partition_id())
+    ordered = values.repartitionByRange(*keys, *order, "_slice")
     # Staging pins each row to its slice, whichever tasks have to run again later.
-    sliced = stage(
-        values.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-
-    def before(window: Window) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name).over(earlier) for name, (aggregate, _) in totals.items()}
+    sliced = stage(ordered.withColumn("_slice", F.spark_partition_id()))
 
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()))
-        .withColumns({**before(slices), "_carry": F.row_number().over(slices) > 1})
+        .withColumns({**_before(slices, totals), "_carry": F.row_number().over(slices) > 1})
         .where("_carry")
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_carry"), *order)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns(before(in_slice))
+        .withColumns(_before(in_slice, totals))
         .where("_carry IS NULL")
         .drop("_slice", "_carry")
     )
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    crowded: CrowdedGroups | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but for groups of any size."""
-    counted = with_preceding(rows, keys, order, **{name: (F.sum, F.lit(1))})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    counted = with_preceding(rows, keys, order, {name: (F.sum, F.lit(1))}, crowded)
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+
+def _with_arguments(rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+    return rows.withColumns({name: argument for name, (_, argument) in totals.items()})
+
+
+def _before(window: WindowSpec, totals: Mapping[str, Total]) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: aggregate(name).over(earlier) for name, (aggregate, _) in totals.items()}

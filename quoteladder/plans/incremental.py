@@ -3,28 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteladder.keys import CALL
+from quoteladder.operators.joins import spread_join
 from quoteladder.plans.loads import LoadJob
 from quoteladder.plans.refresh import PriceOutputs
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import calls, current, history, quotes
-from quoteladder.sources import schemas, sinks
+from quoteladder.sources import sinks
+from quoteladder.sources.schemas import CLEAN_QUOTES, CURRENT_PRICES, PRICE_RANGE, schema_of
 from quoteladder.sources.stores import BatchLog
 
+_SET_ASIDE = schema_of("quote_id", *CALL, *calls.FIGURES)
+
 
 class IncrementalRefresh(LoadJob):
     """After each load, the three price tables are what a full refresh of all loads would give.
 
-    Clean quotes, market levels and rejected calls are stored by round. A quote can only shift the
-    verdicts within its own round, so only the rounds that a load touches are judged again, and the
-    current prices and price ranges are rebuilt only if one of those rounds matters to them.
+    The clean quotes are stored by round, and so are the few that their market did not let pass. A
+    quote can only shift the verdicts within its own round, so only the rounds that a load touches
+    are judged again. Current prices and price ranges are rebuilt only if one of those matters.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: PricePolicy = PricePolicy()):
         super().__init__(spark, path, policy)
         self._spark = spark
         self._outputs = PriceOutputs(path)
-        self._levels_path = f"{path}/market_levels"
-        self._clean = BatchLog(spark, f"{path}/clean_quotes", schemas.CLEAN_QUOTES, "round")
+        self._set_aside_path = f"{path}/quotes_set_aside"
+        self._clean = BatchLog(spark, f"{path}/clean_quotes", CLEAN_QUOTES, "round")
 
     def rejected_calls(self) -> DataFrame:
         """The stored rejected calls."""
@@ -32,11 +37,11 @@ class IncrementalRefresh(LoadJob):
 
     def current_prices(self) -> DataFrame:
         """The stored current prices."""
-        return sinks.read_or_empty(self._spark, self._outputs.current_prices, schemas.CURRENT_PRICES)
+        return sinks.read_or_empty(self._spark, self._outputs.current_prices, CURRENT_PRICES)
 
     def price_range(self) -> DataFrame:
         """The stored price ranges."""
-        return sinks.read_or_empty(self._spark, self._outputs.price_range, schemas.PRICE_RANGE)
+        return sinks.read_or_empty(self._spark, self._outputs.price_range, PRICE_RANGE)
 
     def _merge(self, name: str, raw: DataFrame) -> None:
         self._clean.append(name, quotes.clean(raw, self._policy))
@@ -47,18 +52,27 @@ class IncrementalRefresh(LoadJob):
 
         latest = max(map(int, self._clean.partitions()))
         rounds = self._policy.history_rounds
-        levels = sinks.read_or_empty(self._spark, self._levels_path, calls.LEVELS)
-        reasonable = calls.reasonable(self._clean.read(), levels, self._policy.limits)
-        recent = history.recent_quotes(reasonable, latest, rounds)
+        recent = self._recent(latest, rounds)
         if touched[-1] > latest - rounds:
-            sinks.store(history.ItemHistories(recent).ranges(), self._outputs.price_range)
+            sinks.store(history.price_ranges(recent), self._outputs.price_range)
         if touched[-1] == latest:
             prices = current.current_prices(recent.where("is_current"))
             sinks.store(prices, self._outputs.current_prices)
 
     def _judge(self, rounds: list[int]) -> None:
-        clean = self._clean.read().where(F.col("round").isin(rounds))
-        levels = calls.market_levels(clean)
-        rejected = calls.rejected(clean, levels, self._policy.limits)
-        sinks.replace_partitions(levels, self._levels_path, "round", rounds)
+        limits, is_touched = self._policy.limits, F.col("round").isin(rounds)
+        rated = calls.rate(self._clean.read().where(is_touched)).union()
+        failed = rated.where(calls.verdict(limits) != "kept").select(*_SET_ASIDE.names)
+        sinks.replace_partitions(failed, self._set_aside_path, "round", rounds)
+        rejected = calls.rejected(self._set_aside().where(is_touched), limits)
         sinks.replace_partitions(rejected, self._outputs.rejected_calls, "round", rounds)
+
+    def _recent(self, latest: int, rounds: int) -> DataFrame:
+        failed = self._set_aside().where(F.col("round") > latest - rounds).select("quote_id")
+        identified = self._clean.read().where(quotes.is_identified())
+        reasonable = spread_join(identified, failed, ["quote_id"], "anti")
+        reasonable = reasonable.withColumn("max_call_price", F.array_max("tiers.price"))
+        return history.recent_quotes(reasonable, latest, rounds)
+
+    def _set_aside(self) -> DataFrame:
+        return sinks.read_or_empty(self._spark, self._set_aside_path, _SET_ASIDE)

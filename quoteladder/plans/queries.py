@@ -67,8 +67,8 @@ def price_curves(
 ) -> DataFrame:
     """The points of each distributor's price-quantity curve for the most-clicked parts."""
     sample = stage(top_parts(read_table(spark, data_dir, "click_log"), sampling))
-    tables = PriceTables.read(spark, data_dir, policy).for_parts(sample)
-    ranges, prices = tables.price_range, stage(tables.current_prices)
+    tables = PriceTables(read_table(spark, data_dir, "raw_quotes"), policy, parts=sample)
+    ranges, prices = tables.price_range, tables.current_prices
     return sheet.price_curves(sheet.price_sheet(prices, ranges, sample))
 
 

@@ -1,11 +1,11 @@
 """The version history of every offer's price ladder, kept up to date load by load."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quoteladder.keys import OFFER
-from quoteladder.operators.joins import spread_join
+from quoteladder.operators.grouping import gather, windowed
 from quoteladder.operators.ranking import last_per_group
 from quoteladder.plans.loads import LoadJob
 from quoteladder.policy import PricePolicy
@@ -24,56 +24,53 @@ class LadderVersions(LoadJob):
     """A version is a run of days on which an offer's last quote showed the same ladder.
 
     Each stored version lists its ``readings``, at most one per day. That is all it takes to split
-    or join versions when an older quote arrives late, so earlier loads are never read again.
+    or join versions when an older quote arrives late, so earlier loads are never read again. The
+    versions that ended before a load's oldest quote are neither read nor rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: PricePolicy = PricePolicy()):
         super().__init__(spark, path, policy)
-        self._versions = Snapshot(spark, f"{path}/versions", _VERSIONS)
+        self._versions = Snapshot(spark, f"{path}/versions", _VERSIONS, timeline="valid_to")
 
     def read(self) -> DataFrame:
         """All versions with their ladders. ``valid_to`` is exclusive, and null for the newest."""
         return self._versions.read()
 
     def _merge(self, name: str, raw: DataFrame) -> None:
-        arrived = quotes.clean(raw, self._policy).where(quotes.is_identified())
-        arrived = arrived.select(*OFFER, *RECENCY, "tiers")
-        earliest = arrived.groupBy(*OFFER).agg(F.min("quote_date").alias("changed_from"))
-
-        # Only the versions that reach up to an offer's earliest new quote can change.
-        stored = spread_join(self._versions.read(), earliest, OFFER, "left")
-        settled = F.expr("changed_from IS NULL OR (valid_to < changed_from) IS TRUE")
-        reopened = stored.where(~settled).select(*OFFER, "version_no", "tiers", F.inline("readings"))
+        dated = quotes.normalize(raw, self._policy.period)
+        oldest = dated.agg(F.min("quote_date")).first()[0]
+        if oldest is None:
+            return
+        counts = quotes.is_usable(self._policy.excluded_regions) & quotes.is_identified()
+        arrived = dated.where(counts).select(*OFFER, *RECENCY, "tiers")
+        daily = last_per_group(arrived, [*OFFER, "quote_date"], ["quote_id"]).select(
+            *OFFER, "tiers", F.array(F.struct(*RECENCY)).alias("readings")
+        )
+        runs = self._versions.read(since=oldest).unionByName(daily, allowMissingColumns=True)
+        self._versions.replace(name, _into_versions(runs), since=oldest)
 
-        rebuilt = _into_versions(reopened.unionByName(arrived, allowMissingColumns=True))
-        kept = stored.where(settled).drop("changed_from")
-        self._versions.replace(name, kept.unionByName(rebuilt))
 
+def _into_versions(runs: DataFrame) -> DataFrame:
+    """Cut each offer's readings into versions, numbered on from its lowest ``version_no``.
 
-def _into_versions(known: DataFrame) -> DataFrame:
-    """Cut each offer's quotes into versions, numbered on from its lowest ``version_no``."""
-    readings = last_per_group(
-        known.select(*OFFER, *RECENCY, "tiers", "version_no"),
-        [*OFFER, "quote_date", "version_no"],
-        ["quote_id"],
-    )
-    offer = Window.partitionBy(*OFFER)
+    An offer has at most a stored and a new reading per day, so the calendar bounds its window.
+    """
+    readings = runs.repartition(*OFFER).select(*OFFER, "version_no", "tiers", F.inline("readings"))
+    readings, offer = windowed(readings, OFFER)
     by_date = offer.orderBy(*RECENCY)
     daily = readings.withColumns(
         {
-            "first_no": F.coalesce(F.min("version_no").over(offer), F.lit(1)),
-            "overruled": F.lead("quote_date").over(by_date).eqNullSafe(F.col("quote_date")),
+            "first_no": F.coalesce(F.first("version_no").over(by_date), F.lit(1)),
+            "next_date": F.lead("quote_date").over(by_date),
         }
-    ).where("NOT overruled")
+    ).where("next_date IS DISTINCT FROM quote_date")
     changed = daily.withColumn("changed", F.col("tiers") != F.lag("tiers").over(by_date))
     number = F.col("first_no") + F.count_if("changed").over(by_date)
-    return (
-        changed.withColumn("version_no", number.cast("int"))
-        .groupBy(*OFFER, "version_no")
-        .agg(
-            F.min("quote_date").alias("valid_from"),
-            F.any_value("tiers").alias("tiers"),
-            F.sort_array(F.collect_list(F.struct(*RECENCY))).alias("readings"),
-        )
-        .withColumn("valid_to", F.lead("valid_from").over(offer.orderBy("version_no")))
+    return gather(
+        changed.withColumn("version_no", number.cast("int")),
+        [*OFFER, "version_no"],
+        F.min("quote_date").alias("valid_from"),
+        F.max_by("next_date", "quote_date").alias("valid_to"),
+        F.any_value("tiers").alias("tiers"),
+        F.sort_array(F.collect_list(F.struct(*RECENCY))).alias("readings"),
     )

@@ -1,7 +1,7 @@
 """The business settings of the jobs: which days count, which prices are believable."""
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 ROUNDS_PER_YEAR = 24
 SECOND_ROUND_STARTS_ON = 15
@@ -30,14 +30,28 @@ class Period:
         """Everything dated on or before ``run_date``, whatever the year."""
         return cls(run_date.year, date.min, run_date)
 
-    def from_round(self, number: int) -> "Period":
-        """The rest of this period from the given round on, numbered as before."""
+    def of_rounds(self, first: int, last: int) -> "Period":
+        """The part of this period from one round to another, numbered as before."""
+        last_day = self._start_of(last + 1) - timedelta(days=1)
+        return Period(
+            self.year, max(self.first_day, self._start_of(first)), min(self.last_day, last_day)
+        )
+
+    def round_of(self, day: date) -> int:
+        """The number of the round that holds the day."""
+        half = 1 if day.day < SECOND_ROUND_STARTS_ON else 2
+        return (day.year - self.year) * ROUNDS_PER_YEAR + (day.month - 1) * 2 + half
+
+    def covers(self, other: "Period") -> bool:
+        """Whether every day of the other period is one of this."""
+        return self.first_day <= other.first_day and other.last_day <= self.last_day
+
+    def _start_of(self, number: int) -> date:
         years, rounds = divmod(number - 1, ROUNDS_PER_YEAR)
         months, second_half = divmod(rounds, 2)
-        if self.year + years < self.first_day.year:
-            return self
-        start = date(self.year + years, months + 1, SECOND_ROUND_STARTS_ON if second_half else 1)
-        return replace(self, first_day=max(self.first_day, start))
+        if self.year + years < date.min.year:
+            return date.min
+        return date(self.year + years, months + 1, SECOND_ROUND_STARTS_ON if second_half else 1)
 
 
 @dataclass(frozen=True)

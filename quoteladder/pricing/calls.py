@@ -1,7 +1,8 @@
 """Judging price ladders against their market, to catch wrong units, currencies and typing errors.
 
 A call is one distinct ladder of one distributor in a market. A market's level is the median of
-its calls' median prices, so a ladder that was scraped many times still has only one vote.
+its calls' median prices, so a ladder that was scraped many times still has only one vote. A rated
+quote carries its ladder's median and highest price, its market's level and their two ratios.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,47 +10,70 @@ from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import median_price
 from quoteladder.keys import CALL, MARKET, PART
-from quoteladder.operators.columns import with_computed
+from quoteladder.operators.crowding import CrowdedGroups, Lanes
+from quoteladder.operators.grouping import SORT_PREFIX, gather, windowed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.quantiles import exact_quantiles
-from quoteladder.operators.staging import cached
+from quoteladder.operators.staging import stage
 from quoteladder.policy import RatioLimits
 from quoteladder.pricing.quotes import is_identified
-from quoteladder.sources.schemas import schema_of
+from quoteladder.sources.schemas import CLEAN_QUOTES, schema_of
 
-_FIGURES = ("median_call_price", "max_call_price", "median_part_price", "ratio", "max_ratio")
-CALLS = schema_of("first_quote_id", *CALL, *_FIGURES)
-LEVELS = schema_of(*MARKET, "median_part_price", "n_calls", "min_price", "max_price")
+FIGURES = ("median_call_price", "max_call_price", "median_part_price", "ratio", "max_ratio")
+CALLS = schema_of("first_quote_id", *CALL, *FIGURES)
+LEVELS = schema_of(*MARKET, "median_part_price", "n_calls")
 
 
-def market_levels(clean: DataFrame) -> DataFrame:
-    """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it.
+def crowded_parts(quotes: DataFrame) -> CrowdedGroups:
+    """The part numbers with too many quotes for one task."""
+    return CrowdedGroups(quotes, ["part_no"])
 
-    ``min_price``, the lowest median of a call, and ``max_price``, the highest price of any, span
-    all that the market's calls are judged by.
-    """
-    calls = clean.dropna(subset=PART).select(*CALL).distinct()
-    # A very large market is read a second time, which should not repeat the scan.
-    with cached(calls.withColumns(_ladder_figures()).drop("distributor", "tiers")) as figures:
-        return exact_quantiles(
-            figures,
-            MARKET,
-            "median_call_price",
-            {"median_part_price": 0.5},
-            F.count("median_call_price").alias("n_calls"),
-            F.min("median_call_price").alias("min_price"),
-            F.max("max_call_price").alias("max_price"),
-        ).select(*LEVELS.names)
-
-
-def rate(quotes: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add each ladder's median and highest price, its market's level and their two ratios.
-
-    A ladder's own figures come from its row, so only the narrow table of levels is joined. The
-    ratios are null where the market has no level, or a level of zero.
+
+def rate(clean: DataFrame) -> Lanes:
+    """Rate clean quotes against the markets that they form. They are read more than once."""
+    return crowded_parts(clean).split(clean).map(rate_ordinary, rate_crowded)
+
+
+def rate_ordinary(clean: DataFrame) -> DataFrame:
+    """Rate the quotes of parts that are counted to fit one task, with a single shuffle.
+
+    The result stays partitioned by part number, so whatever is then done per market, item or offer
+    needs no further shuffle.
     """
+    by_part = _with_ladder_figures(clean.select(*CLEAN_QUOTES.names).repartition("part_no"))
+    quotes, market = windowed(by_part, MARKET)
+    cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
+    voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
+    middle = F.expr(
+        """if(_call_no = shiftright(n_calls + 1, 1)
+              AND part_no IS NOT NULL AND manufacturer IS NOT NULL, median_call_price, NULL)"""
+    )
+    return _with_ratios(
+        quotes.withColumn("_call_no", F.dense_rank().over(cheapest_first))
+        .withColumn("n_calls", F.zeroifnull(F.max(voter).over(market)).cast("bigint"))
+        .withColumn("median_part_price", F.max(middle).over(market))
+        .drop(SORT_PREFIX, "_call_no")
+    )
+
+
+def rate_crowded(clean: DataFrame) -> DataFrame:
+    """Rate the quotes of parts of any size, without ever bringing those of a part together."""
+    quotes = stage(_with_ladder_figures(clean.select(*CLEAN_QUOTES.names)))
+    votes = gather(quotes.dropna(subset=PART), CALL, F.max("median_call_price").alias("vote"))
+    levels = exact_quantiles(
+        stage(votes.select(*MARKET, "vote")),
+        MARKET,
+        "vote",
+        {"median_part_price": 0.5},
+        F.count("vote").alias("n_calls"),
+    )
+    return _with_ratios(spread_join(quotes, stage(levels), MARKET, "left"))
+
+
+def rate_against(quotes: DataFrame, levels: DataFrame) -> DataFrame:
+    """Rate quotes against levels that were worked out beforehand."""
     leveled = spread_join(quotes, levels.select(*MARKET, "median_part_price"), MARKET, "left")
-    return with_computed(leveled, **_ladder_figures()).withColumns(_ratios())
+    return _with_ratios(_with_ladder_figures(leveled))
 
 
 def is_rejected(limits: RatioLimits) -> Column:
@@ -74,58 +98,40 @@ def verdict(limits: RatioLimits) -> Column:
     return decided.otherwise("undecided")
 
 
-def benchmark(clean: DataFrame, levels: DataFrame) -> DataFrame:
-    """Every call with its ladder and its ratios, identified by its first quote."""
-    calls = clean.groupBy(*CALL).agg(F.min("quote_id").alias("first_quote_id"))
-    return rate(calls, levels).select(*CALLS.names)
+def market_levels(rated: DataFrame) -> DataFrame:
+    """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it."""
+    return rated.dropna(subset=PART).select(*LEVELS.names).distinct()
 
 
-def rejected(clean: DataFrame, levels: DataFrame, limits: RatioLimits) -> DataFrame:
-    """The rows of ``benchmark`` beyond a limit. Only their few quotes are grouped into calls."""
-    suspects = spread_join(clean, _doubtful(levels, limits), MARKET)
-    return (
-        with_computed(suspects, **_ladder_figures())
-        .withColumns(_ratios())
-        .where(is_rejected(limits))
-        .groupBy(*CALL)
-        .agg(F.min("quote_id").alias("first_quote_id"), *(F.max(f).alias(f) for f in _FIGURES))
-        .select(*CALLS.names)
-    )
+def benchmark(rated: DataFrame) -> DataFrame:
+    """Every call with its ladder and its figures, identified by its first quote."""
+    first = F.min("quote_id").alias("first_quote_id")
+    calls = gather(rated, CALL, first, *(F.max(name).alias(name) for name in FIGURES))
+    return calls.select(*CALLS.names)
 
 
-def reasonable(clean: DataFrame, levels: DataFrame, limits: RatioLimits) -> DataFrame:
-    """The identified quotes whose ladder is believable, with its ``max_call_price``.
+def rejected(rated: DataFrame, limits: RatioLimits) -> DataFrame:
+    """The rows of ``benchmark`` that lie beyond a limit."""
+    return benchmark(rated.where(is_rejected(limits)))
 
-    The levels must have been worked out from these quotes, or from more.
-    """
-    priced = clean.where(is_identified() & F.array_max("tiers.price").isNotNull())
-    return (
-        spread_join(priced, _doubtful(levels, limits), MARKET, "left")
-        .withColumns(_ladder_figures())
-        .withColumns(_ratios())
-        .where(F.isnull("median_part_price") | is_kept(limits))
-        .select(*clean.columns, "max_call_price")
-    )
 
-
-def _doubtful(levels: DataFrame, limits: RatioLimits) -> DataFrame:
-    """The few markets in which some call may fail. In the others, no ladder needs a look."""
-    level = F.col("median_part_price")
-    all_kept = (
-        (level > 0)
-        & (F.try_divide("min_price", level) >= max(limits.median_low, limits.peak_low))
-        & (F.try_divide("max_price", level) < min(limits.median_high, limits.peak_high))
-    )
-    return levels.where(~all_kept).select(*MARKET, "median_part_price")
+def reasonable(rated: DataFrame, limits: RatioLimits) -> DataFrame:
+    """The identified quotes whose ladder is believable, with its ``max_call_price``."""
+    kept = rated.where(is_identified() & is_kept(limits))
+    return kept.select(*CLEAN_QUOTES.names, "max_call_price")
 
 
-def _ladder_figures() -> dict[str, Column]:
+def _with_ladder_figures(quotes: DataFrame) -> DataFrame:
     tiers = F.col("tiers")
-    return {"median_call_price": median_price(tiers), "max_call_price": F.array_max(tiers.price)}
+    return quotes.withColumns(
+        {"median_call_price": median_price(tiers), "max_call_price": F.array_max(tiers.price)}
+    )
 
 
-def _ratios() -> dict[str, Column]:
-    return {
-        "ratio": F.try_divide("median_call_price", "median_part_price"),
-        "max_ratio": F.try_divide("max_call_price", "median_part_price"),
-    }
+def _with_ratios(leveled: DataFrame) -> DataFrame:
+    """The ratios are null where the market has no level, or a level of zero."""
+    return leveled.selectExpr(
+        "*",
+        "try_divide(median_call_price, median_part_price) AS ratio",
+        "try_divide(max_call_price, median_part_price) AS max_ratio",
+    )

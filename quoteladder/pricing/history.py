@@ -1,27 +1,32 @@
 """What each item has cost lately, at each quantity of interest.
 
 Ladders change their breaks over time. Pricing all of an item's ladders at the same quantities is
-what makes old and new prices comparable.
+what makes old and new prices comparable. Nearly all items have a dozen quotes, and are worked on
+in one task. Those that are counted to be crowded go through a join that spreads them instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.ladders import can_order, price_at
+from quoteladder.functions.ladders import can_order, steps
 from quoteladder.functions.numbers import moments_of, quantile_of_sorted, sample_stddev
 from quoteladder.keys import ITEM, TERMS
 from quoteladder.operators.columns import with_computed
-from quoteladder.operators.crowding import CrowdedGroups
+from quoteladder.operators.crowding import CrowdedGroups, Lanes
+from quoteladder.operators.grouping import gather, windowed
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.quantiles import exact_quantiles, quartiles
+from quoteladder.operators.quantiles import large_group_quantiles, quartiles
 from quoteladder.operators.staging import stage
+from quoteladder.pricing.tiers import priced_orders
 from quoteladder.sources.schemas import PRICE_RANGE
 
-# An item with at most this many recent quotes is worked on as a single row.
-QUOTES_IN_ONE_ROW = 500
+# The work on an item grows with its quotes times its quantities, so few quotes make it crowded.
+QUOTES_PER_ITEM = 2_000
 
 # Quotes of an item that are equal in these columns are one observation.
 _OBSERVATION = ("round", "is_current", *TERMS, "tiers")
+_HISTORY = ("first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
+_OWN_QUANTITIES = "array_append(tiers.quantity, if(is_current, stock, NULL))"
 
 
 def recent_quotes(reasonable: DataFrame, latest_round: int | None, rounds: int) -> DataFrame:
@@ -33,91 +38,87 @@ def recent_quotes(reasonable: DataFrame, latest_round: int | None, rounds: int)
 
 def candidate_quantities(recent: DataFrame) -> DataFrame:
     """Each item's quantities of interest: every break it has had, and its current stock levels."""
-    quantities = _quantities_of(F.struct(*_OBSERVATION))
-    return recent.select(*ITEM, F.explode(quantities).alias("quantity")).dropna().distinct()
+    quantities = recent.selectExpr(*ITEM, f"explode({_OWN_QUANTITIES}) AS quantity")
+    return quantities.where("quantity IS NOT NULL").distinct()
 
 
-class ItemHistories:
-    """The recent quotes of every item, priced at the item's quantities of interest.
+def price_history(recent: DataFrame) -> DataFrame:
+    """One row per observation and quantity of interest that it sells, with its price there."""
+    return _by_size(recent).map(small_item_history, _crowded_item_history).union()
 
-    Nearly all items have a dozen quotes. One shuffle gathers those into a row, in which all the
-    pricing and summing up is done. The items that are counted to be too crowded for that take the
-    long way, through a join and aggregates that spread them over many tasks.
-    """
 
-    def __init__(self, recent: DataFrame, quotes_in_one_row: int = QUOTES_IN_ONE_ROW):
-        crowded = CrowdedGroups(recent, ITEM, quotes_in_one_row)
-        self._small = crowded.outside(recent)
-        self._crowded = stage(_observations(crowded.inside(recent))) if crowded else None
+def price_ranges(recent: DataFrame) -> DataFrame:
+    """Extremes, exact quartiles, mean and deviation of ``price_history``, by item and quantity."""
+    return _by_size(recent).map(small_item_ranges, _crowded_item_ranges).union()
 
-    def prices(self) -> DataFrame:
-        """One row per observation and quantity that it could have served, with its price there."""
-        # One partitioning by item serves both aggregates.
-        observations = _observations(self._small.repartition(*ITEM))
-        items = _gathered(observations, "first_quote_id")
-        pairs = items.select(*ITEM, "quantities", F.inline("observations"))
-        pairs = pairs.withColumn("quantity", F.explode("quantities")).drop("quantities")
-        if self._crowded is not None:
-            pairs = pairs.unionByName(self._crowded_pairs())
-        return _priced(pairs).select("first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
 
-    def ranges(self) -> DataFrame:
-        """Extremes, exact quartiles, mean and deviation of those prices, per item and quantity."""
-        ranges = _ranges_within_rows(_gathered(self._small.repartition(*ITEM)))
-        if self._crowded is not None:
-            ranges = ranges.unionByName(_ranges_across_rows(_priced(self._crowded_pairs())))
-        return ranges.select(*PRICE_RANGE.names)
-
-    def _crowded_pairs(self) -> DataFrame:
-        return spread_join(self._crowded, candidate_quantities(self._crowded), ITEM)
-
-
-def _observations(recent: DataFrame) -> DataFrame:
-    return recent.groupBy(*ITEM, *_OBSERVATION).agg(F.min("quote_id").alias("first_quote_id"))
-
-
-def _gathered(rows: DataFrame, *carried: str) -> DataFrame:
-    seen = F.array_distinct(F.collect_list(F.struct(*_OBSERVATION, *carried)))
-    items = rows.groupBy(F.xxhash64(*ITEM), *ITEM).agg(seen.alias("observations"))
-    quantities = F.array_distinct(F.flatten(F.transform("observations", _quantities_of)))
-    return items.select(*ITEM, "observations", F.array_compact(quantities).alias("quantities"))
-
-
-def _quantities_of(observation: Column) -> Column:
-    current_stock = F.when(observation.is_current, observation.stock)
-    return F.concat(observation.tiers.quantity, F.array(current_stock))
-
-
-def _priced(pairs: DataFrame) -> DataFrame:
-    orders = pairs.where(can_order(F.col("quantity"), F.col("min_quantity"), F.col("stock")))
-    price = price_at(F.col("tiers"), F.col("quantity"))
-    return with_computed(orders, price=price).where("price > 0")
+def small_item_history(recent: DataFrame) -> DataFrame:
+    """``price_history`` for items that are known to fit one task."""
+    quotes, item = windowed(recent, ITEM)
+    seen = F.struct(*_OBSERVATION)
+    repeated = F.lag(seen).over(item.orderBy(*_OBSERVATION, "quote_id")).eqNullSafe(seen)
+    observations = (
+        quotes.withColumn("repeated", repeated)
+        .where("NOT repeated")
+        .withColumn("wanted", F.collect_set(F.expr(_OWN_QUANTITIES)).over(item))
+        .withColumnRenamed("quote_id", "first_quote_id")
+    )
+    return priced_orders(observations, F.array_distinct(F.flatten("wanted"))).select(*_HISTORY)
 
 
-def _ranges_within_rows(items: DataFrame) -> DataFrame:
+def small_item_ranges(recent: DataFrame) -> DataFrame:
+    """``price_ranges`` for items that are known to fit one task. Each is worked on as one row."""
     quantity, prices = F.col("quantity"), F.col("prices")
 
-    def offered(it: Column) -> Column:
-        return F.when(can_order(quantity, it.min_quantity, it.stock), price_at(it.tiers, quantity))
+    def offered(seen: Column) -> Column:
+        reached = F.size(F.filter(seen.starts, lambda start: start <= quantity))
+        price = F.get(seen.prices, reached - 1)
+        return F.when(can_order(quantity, seen.min_quantity, seen.stock), price)
 
+    seen = F.struct(
+        *_OBSERVATION,
+        F.expr(_OWN_QUANTITIES).alias("wanted"),
+        F.col("steps.quantity").alias("starts"),
+        F.col("steps.price").alias("prices"),
+    )
+    quotes = recent.withColumn("steps", steps(F.col("tiers"))).select(*ITEM, seen.alias("seen"))
+    items = gather(quotes, ITEM, F.array_distinct(F.collect_list("seen")).alias("observations"))
+    wanted = items.selectExpr(
+        "*", "explode(array_distinct(flatten(observations.wanted))) AS quantity"
+    ).where("quantity IS NOT NULL")
     found = F.filter(F.transform("observations", offered), lambda price: price > 0)
-    quantities = items.withColumn("quantity", F.explode("quantities"))
     return (
-        with_computed(quantities, prices=F.sort_array(found))
+        with_computed(wanted, prices=F.sort_array(found))
         .where("size(prices) > 0")
-        .select(
-            *(*ITEM, "quantity"),
-            F.array_min(prices).alias("min_price"),
-            F.array_max(prices).alias("max_price"),
-            *(quantile_of_sorted(prices, p).alias(name) for name, p in quartiles("_price").items()),
-            F.inline(F.array(moments_of(prices))).alias("mean_price", "std_price"),
+        .withColumn("moments", moments_of(prices))
+        .withColumns(
+            {
+                "min_price": F.array_min(prices),
+                "max_price": F.array_max(prices),
+                **{name: quantile_of_sorted(prices, p) for name, p in quartiles("_price").items()},
+                "mean_price": F.col("moments.mean"),
+                "std_price": F.col("moments.stddev"),
+            }
         )
+        .select(*PRICE_RANGE.names)
     )
 
 
-def _ranges_across_rows(priced: DataFrame) -> DataFrame:
-    return exact_quantiles(
-        priced,
+def _by_size(recent: DataFrame) -> Lanes:
+    return CrowdedGroups(recent, ["part_no", "item_key"], QUOTES_PER_ITEM).split(recent)
+
+
+def _crowded_item_history(recent: DataFrame) -> DataFrame:
+    first = F.min("quote_id").alias("first_quote_id")
+    observations = stage(gather(recent, [*ITEM, *_OBSERVATION], first))
+    quantities = stage(candidate_quantities(observations).withColumnRenamed("quantity", "wanted"))
+    pairs = spread_join(observations, quantities, ITEM)
+    return priced_orders(pairs, F.array("wanted")).select(*_HISTORY)
+
+
+def _crowded_item_ranges(recent: DataFrame) -> DataFrame:
+    return large_group_quantiles(
+        _crowded_item_history(recent),
         [*ITEM, "quantity"],
         "price",
         quartiles("_price"),

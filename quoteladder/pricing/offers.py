@@ -15,6 +15,6 @@ def offer_rounds(reasonable: DataFrame) -> DataFrame:
     """Each offer's last quote in each round, with the quantity and price of its entry tier."""
     quotes = reasonable.select(*OFFER, "round", *RECENCY, *TERMS, "tiers")
     last = last_per_group(quotes, [*OFFER, "round"], RECENCY)
-    return last.withColumn("entry", entry_tier(F.col("tiers"))).selectExpr(
+    return with_computed(last, entry=entry_tier(F.col("tiers"))).selectExpr(
         *last.columns, "entry.quantity AS entry_quantity", "entry.price AS entry_price"
     )

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteladder.keys import ITEM, MARKET, OFFER, TERMS
+from quoteladder.keys import ITEM, OFFER, TERMS
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.policy import Period, PricePolicy
-from quoteladder.pricing import current, history, sheet, tiers
+from quoteladder.pricing import current, sheet, tiers
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources import sinks
 from quoteladder.sources.schemas import CURRENT_PRICES
@@ -38,8 +38,7 @@ def market_levels(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The median price of every part per region and round, against which ladders are judged."""
-    levels = PriceTables.read(spark, data_dir, policy).levels
-    return levels.select(*MARKET, "median_part_price", "n_calls")
+    return PriceTables.read(spark, data_dir, policy).levels
 
 
 def call_benchmark(
@@ -78,7 +77,7 @@ def candidate_quantities(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The quantities at which each item's history is priced: its breaks and current stocks."""
-    return history.candidate_quantities(PriceTables.read(spark, data_dir, policy).recent)
+    return PriceTables.read(spark, data_dir, policy).candidate_quantities
 
 
 def price_history(

@@ -1,64 +1,46 @@
 """Normalising and screening raw quotes. Both work row by row, on batches and on streams."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.dates import half_month_round, strict_date
+from quoteladder.functions.dates import half_month_round, is_day_of, strict_date
 from quoteladder.functions.text import item_key, or_unspecified, stock_region
-from quoteladder.keys import ITEM_ATTRIBUTES, TERMS
+from quoteladder.keys import ITEM_ATTRIBUTES
 from quoteladder.policy import Period, PricePolicy
 
+# What a quote has to meet in any region, each under the name of the fault of failing it.
+_REQUIREMENTS = {
+    "no_url": "buy_url IS NOT NULL",
+    "no_stock": "stock > 0",
+    "no_tiers": "tiers IS NOT NULL AND size(tiers) > 0",
+}
+
 
 def normalize(raw: DataFrame, period: Period) -> DataFrame:
-    """The quotes dated within the period, with round, region, item key and filled-in attributes."""
-    described = describe(raw, period.year, F.col("quote_date").alias("date_text"))
-    return within(described, period).where("quote_date IS NOT NULL")
-
-
-def within(normalized: DataFrame, period: Period) -> DataFrame:
-    """The quotes of a period. It compares the date as stored, so Parquet skips the other days."""
-    first, last = period.first_day.isoformat(), period.last_day.isoformat()
-    return normalized.where(F.col("date_text").between(first, last))
-
-
-def describe(raw: DataFrame, year: int, *carried: Column | str) -> DataFrame:
-    """The normalised columns for every raw row; date and round are null where it has no date."""
-    day = strict_date(F.col("quote_date"))
-    return raw.select(
-        "quote_id",
-        "loaded_at",
-        day.alias("quote_date"),
-        stock_region(F.col("stock_indicator")).alias("region"),
-        "distributor",
-        "manufacturer",
-        F.upper("part_no").alias("part_no"),
-        F.upper("quoted_part_no").alias("quoted_part_no"),
-        *(or_unspecified(F.col(name)).alias(name) for name in ITEM_ATTRIBUTES),
-        item_key().alias("item_key"),
-        *TERMS,
-        "buy_url",
-        "tiers",
-        *carried,
-    ).withColumn("round", half_month_round("quote_date", year))
-
-
-def requirements(excluded_regions: Sequence[str]) -> dict[str, Column]:
-    """What a usable quote has to meet, each under the name of the fault of failing it."""
-    return {
-        "no_url": F.expr("buy_url IS NOT NULL"),
-        "no_stock": F.expr("stock > 0"),
-        "no_tiers": F.expr("tiers IS NOT NULL AND size(tiers) > 0"),
-        "excluded_region": ~F.col("region").isin(list(excluded_regions)),
-    }
+    """The quotes dated within the period, with round, region, item key and filled-in attributes.
+
+    The item key is made of the attributes as they came, before the missing ones are filled in.
+    """
+    dated = raw.where(is_day_of("quote_date", period))
+    return dated.withColumns(
+        {
+            "quote_date": F.col("quote_date").try_cast("date"),
+            "region": stock_region(F.col("stock_indicator")),
+            "part_no": F.upper("part_no"),
+            "quoted_part_no": F.upper("quoted_part_no"),
+            "item_key": item_key(),
+            **{name: or_unspecified(F.col(name)) for name in ITEM_ATTRIBUTES},
+        }
+    ).withColumn("round", half_month_round("quote_date", period.year))
 
 
 def is_usable(excluded_regions: Sequence[str]) -> Column:
     """Whether a normalised quote can be bought at a stated price; null counts as no."""
-    return reduce(operator.and_, requirements(excluded_regions).values())
+    can_be_bought = F.expr(" AND ".join(_REQUIREMENTS.values()))
+    return can_be_bought & ~F.col("region").isin(list(excluded_regions))
 
 
 def is_identified() -> Column:
@@ -69,3 +51,33 @@ def is_identified() -> Column:
 def clean(raw: DataFrame, policy: PricePolicy) -> DataFrame:
     """The normalised quotes that have a shop link, stock and a ladder, in a region that counts."""
     return normalize(raw, policy.period).where(is_usable(policy.excluded_regions))
+
+
+def first_fault(policy: PricePolicy) -> Column:
+    """Why a raw quote is not both clean and identified, or null if it is."""
+    region = stock_region(F.col("stock_indicator"))
+    hurdles = {
+        "bad_date": strict_date(F.col("quote_date")).isNotNull(),
+        "other_year": is_day_of("quote_date", policy.period),
+        **{fault: F.expr(condition) for fault, condition in _REQUIREMENTS.items()},
+        "excluded_region": ~region.isin(list(policy.excluded_regions)),
+        "missing_key": is_identified(),
+    }
+    return F.coalesce(*(F.when(~met.eqNullSafe(True), fault) for fault, met in hurdles.items()))
+
+
+def latest_round(raw: DataFrame, policy: PricePolicy) -> int | None:
+    """The last round with a clean quote; None if there is none.
+
+    It nearly always is the last round with any quote, which the date column alone tells.
+    """
+    period = policy.period
+    day = F.when(is_day_of("quote_date", period), F.col("quote_date").try_cast("date"))
+    days = raw.select("quote_date").distinct().select(day.alias("day"))
+    newest = days.orderBy(F.desc("day")).first()
+    if newest is None or newest.day is None:
+        return None
+    number = period.round_of(newest.day)
+    if not clean(raw, replace(policy, period=period.of_rounds(number, number))).isEmpty():
+        return number
+    return clean(raw, policy).agg(F.max("round")).first()[0]

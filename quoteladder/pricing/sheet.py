@@ -49,6 +49,6 @@ def price_curves(sheet: DataFrame) -> DataFrame:
         F.max("max_price").alias("band_high"),
         F.count_distinct("item_key").alias("n_items"),
     )
-    return number_rows(points, curve, ["quantity"], "point_no").selectExpr(
+    return number_rows(stage(points), curve, ["quantity"], "point_no").selectExpr(
         *curve, "quantity", "int(point_no) AS point_no", "price", "band_low", "band_high", "n_items"
     )

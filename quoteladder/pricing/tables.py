@@ -1,27 +1,44 @@
 """The chain of tables that is derived from raw quotes, wired together under one policy."""
 
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteladder.keys import PART
+from quoteladder.operators.crowding import CrowdedGroups, Lanes, Plan
 from quoteladder.operators.joins import spread_join
-from quoteladder.policy import PricePolicy
+from quoteladder.policy import Period, PricePolicy
 from quoteladder.pricing import calls, current, history, offers, quotes
 from quoteladder.sources.tables import read_table
 
 
+class _Crowd(NamedTuple):
+    """The crowded parts of a period with their rated quotes, which also serve any part of it."""
+
+    period: Period
+    parts: CrowdedGroups
+    rated: DataFrame | None
+
+
 class PriceTables:
     """Each attribute is one derived table, built when it is first asked for.
 
-    Rounds are judged independently of each other. The tables about the present therefore read only
-    the days of the rounds they need, not the whole period.
+    Rounds are judged independently of each other, so the tables about the present read only the
+    days that they need. Parts are independent too. The ordinary ones are shuffled once, by part
+    number, and every later step stays within those partitions; crowded parts run beside them in a
+    lane of their own. If ``parts`` is given, the tables cover only its pairs of part number and
+    manufacturer, though the latest round is still that of all quotes.
     """
 
-    def __init__(self, raw: DataFrame, policy: PricePolicy = PricePolicy()):
+    def __init__(
+        self, raw: DataFrame, policy: PricePolicy = PricePolicy(), parts: DataFrame | None = None
+    ):
         self.raw = raw
         self.policy = policy
+        self._parts = parts
+        self._crowd: _Crowd | None = None
 
     @classmethod
     def read(
@@ -30,27 +47,15 @@ class PriceTables:
         """The tables derived from the raw quotes in a data folder."""
         return cls(read_table(spark, data_dir, "raw_quotes"), policy)
 
-    def last_rounds(self, count: int) -> "PriceTables":
-        """The same chain over only the last ``count`` rounds, reusing levels already worked out."""
-        if self.latest_round is None:
-            return self
-        first_round = self.latest_round - count + 1
-        recent = self._over(self._since(first_round))
-        if "levels" in vars(self):
-            recent.levels = self.levels.where(F.col("round") >= first_round)
-        return recent
-
-    def for_parts(self, parts: DataFrame) -> "PriceTables":
-        """The same chain over only the given pairs of part number and manufacturer.
-
-        Parts are judged independently too. Only the latest round is still that of all parts.
-        """
-        return self._over(spread_join(self.normalized, parts.select(*PART), PART, "semi"))
+    @cached_property
+    def latest_round(self) -> int | None:
+        """The last round with a clean quote, outliers included; None if there is none."""
+        return quotes.latest_round(self.raw, self.policy)
 
     @cached_property
     def normalized(self) -> DataFrame:
         """All quotes of the period."""
-        return quotes.normalize(self.raw, self.policy.period)
+        return self._normalized(self.policy.period)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -58,80 +63,105 @@ class PriceTables:
         return self.normalized.where(quotes.is_usable(self.policy.excluded_regions))
 
     @cached_property
-    def latest_round(self) -> int | None:
-        """The last round with a clean quote, outliers included; None if there is none.
+    def crowded_parts(self) -> CrowdedGroups:
+        """The part numbers with too many quotes in the period for one task."""
+        return calls.crowded_parts(self.normalized)
 
-        It nearly always is the last round with any quote, which the date column alone tells.
-        """
-        newest = self.normalized.agg(F.max("round")).first()[0]
-        usable = quotes.is_usable(self.policy.excluded_regions)
-        if newest is not None and self._since(newest).where(usable).isEmpty():
-            return self.clean.agg(F.max("round")).first()[0]
-        return newest
+    @cached_property
+    def rated(self) -> DataFrame:
+        """The clean quotes, each compared with the level of its market."""
+        return self._rated().union()
 
     @cached_property
     def levels(self) -> DataFrame:
         """The median price of every market."""
-        return calls.market_levels(self.clean)
+        return self._rated().map(calls.market_levels).union()
 
     @cached_property
     def benchmark(self) -> DataFrame:
         """Every distinct ladder, compared with the level of its market."""
-        return calls.benchmark(self.clean, self.levels)
+        return self._rated().map(calls.benchmark).union()
 
     @cached_property
     def rejected(self) -> DataFrame:
         """The distinct ladders that are absurd for their market."""
-        return calls.rejected(self.clean, self.levels, self.policy.limits)
+        return self._rated().map(partial(calls.rejected, limits=self.policy.limits)).union()
 
     @cached_property
     def reasonable(self) -> DataFrame:
         """The clean quotes with a believable ladder."""
-        return calls.reasonable(self.clean, self.levels, self.policy.limits)
+        return self._reasonable().union()
 
     @cached_property
     def recent(self) -> DataFrame:
         """The reasonable quotes of the history's rounds, the latest marked ``is_current``."""
-        reasonable = self._history_rounds.reasonable
-        return history.recent_quotes(reasonable, self.latest_round, self.policy.history_rounds)
+        return self._recent().union()
+
+    @cached_property
+    def candidate_quantities(self) -> DataFrame:
+        """The quantities at which each item's history is priced."""
+        return self._recent().map(history.candidate_quantities).union()
 
     @cached_property
     def price_history(self) -> DataFrame:
         """The recent quotes, priced at each of their item's quantities of interest."""
-        return history.ItemHistories(self.recent).prices()
+        return self._recent().map(history.small_item_history, history.price_history).union()
 
     @cached_property
     def price_range(self) -> DataFrame:
         """What each item has recently cost at each quantity."""
-        return history.ItemHistories(self.recent).ranges()
+        return self._recent().map(history.small_item_ranges, history.price_ranges).union()
 
     @cached_property
     def current_prices(self) -> DataFrame:
         """What each item costs in the latest round."""
-        return current.current_prices(self._current_round.reasonable)
+        return self._reasonable(last_rounds=1).map(current.current_prices).union()
 
     @cached_property
     def offer_rounds(self) -> DataFrame:
         """Each offer's last reasonable quote in every round."""
-        return offers.offer_rounds(self.reasonable)
+        return self._reasonable().map(offers.offer_rounds).union()
 
     @cached_property
     def live_offers(self) -> DataFrame:
         """The rows of ``offer_rounds`` in the latest round."""
-        return self._current_round.offer_rounds
-
-    @cached_property
-    def _history_rounds(self) -> "PriceTables":
-        return self.last_rounds(self.policy.history_rounds)
-
-    @cached_property
-    def _current_round(self) -> "PriceTables":
-        return vars(self).get("_history_rounds", self).last_rounds(1)
-
-    def _since(self, first_round: int) -> DataFrame:
-        return quotes.within(self.normalized, self.policy.period.from_round(first_round))
-
-    def _over(self, normalized: DataFrame) -> "PriceTables":
-        narrower = PriceTables(self.raw, self.policy)
-        narrower.normalized, narrower.latest_round = normalized, self.latest_round
-        return narrower
+        return self._reasonable(last_rounds=1).map(offers.offer_rounds).union()
+
+    def from_offer_rounds(self, plan: Plan) -> DataFrame:
+        """``plan(offer_rounds)`` with a shuffle less, if it treats each part number on its own."""
+        return self._reasonable().map(offers.offer_rounds).map(plan).union()
+
+    def from_live_offers(self, plan: Plan) -> DataFrame:
+        """``plan(live_offers)`` with a shuffle less, if it treats each part number on its own."""
+        return self._reasonable(last_rounds=1).map(offers.offer_rounds).map(plan).union()
+
+    def _normalized(self, period: Period) -> DataFrame:
+        normalized = quotes.normalize(self.raw, period)
+        if self._parts is None:
+            return normalized
+        return spread_join(normalized, self._parts.select(*PART), PART, "semi")
+
+    def _rated(self, last_rounds: int | None = None) -> Lanes:
+        period = self.policy.period
+        if last_rounds and self.latest_round is not None:
+            period = period.of_rounds(self.latest_round - last_rounds + 1, self.latest_round)
+        normalized = self._normalized(period)
+        clean = normalized.where(quotes.is_usable(self.policy.excluded_regions))
+
+        if self._crowd is None or not self._crowd.period.covers(period):
+            whole = period == self.policy.period
+            parts = self.crowded_parts if whole else calls.crowded_parts(normalized)
+            lanes = parts.split(clean).map(calls.rate_ordinary, calls.rate_crowded)
+            self._crowd = _Crowd(period, parts, lanes.crowded)
+            return lanes
+        in_period = F.col("quote_date").between(period.first_day, period.last_day)
+        lanes = Lanes(self._crowd.parts.split(clean).ordinary, self._crowd.rated)
+        return lanes.map(calls.rate_ordinary, lambda rated: rated.where(in_period))
+
+    def _reasonable(self, last_rounds: int | None = None) -> Lanes:
+        return self._rated(last_rounds).map(partial(calls.reasonable, limits=self.policy.limits))
+
+    def _recent(self) -> Lanes:
+        rounds = self.policy.history_rounds
+        mark = partial(history.recent_quotes, latest_round=self.latest_round, rounds=rounds)
+        return self._reasonable(rounds).map(mark)

@@ -1,29 +1,90 @@
-"""Ladders as flat tables, for tools that can't read arrays."""
+"""Ladders as flat tables: by tier, by range of quantities, or priced at given order sizes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.ladders import effective_tiers, price_at
-from quoteladder.operators.columns import explode_tiers
+from quoteladder.functions.ladders import (
+    can_order,
+    effective_tiers,
+    price_on_steps,
+    steps,
+    without_first,
+)
+from quoteladder.operators.columns import with_computed
 
 
-def prices_at(quotes: DataFrame, quantities: Sequence[int]) -> DataFrame:
-    """Each quote's unit price at the given order sizes and at its full stock, as columns."""
-    sizes = {str(quantity): F.lit(quantity) for quantity in quantities} | {"stock": F.col("stock")}
-    prices = (price_at(F.col("tiers"), at).alias(f"price_at_{name}") for name, at in sizes.items())
-    return quotes.select("quote_id", *prices)
+def explode_tiers(quotes: DataFrame) -> DataFrame:
+    """One row per tier, with ``tier_no`` (from 1), ``quantity`` and ``price`` added.
+
+    Quotes with a null or empty ladder give no rows.
+    """
+    tiers = quotes.select("*", F.posexplode("tiers").alias("_index", "_tier"))
+    return tiers.select(*quotes.columns, (F.col("_index") + 1).alias("tier_no"), "_tier.*")
 
 
 def flat_tiers(quotes: DataFrame) -> DataFrame:
     """One row per quote and tier, saying if the tier applies and at which quantity it ends."""
-    ladders = quotes.select("quote_id", "tiers").distinct()
-    tiers = explode_tiers(ladders.withColumn("effective", effective_tiers(F.col("tiers"))))
-    is_last = "array_position(reverse(tiers.quantity), quantity) = size(tiers) - tier_no + 1"
-    place = f"if({is_last}, int(array_position(effective.quantity, quantity)), 0)"
-    return tiers.withColumn("place", F.expr(place)).selectExpr(
-        *("quote_id", "tier_no", "quantity", "price"),
-        "place > 0 AS is_effective",
-        "if(place > 0, get(effective, place).quantity, NULL) AS next_quantity",
+    ladders = quotes.select("quote_id", "tiers").dropDuplicates(["quote_id"])
+    described = ladders.withColumns(
+        {
+            "breaks": effective_tiers(F.col("tiers")).quantity,
+            "backwards": F.reverse("tiers.quantity"),
+        }
+    )
+    is_last = "array_position(backwards, quantity) = size(backwards) - tier_no + 1"
+    place = F.expr(f"if({is_last}, int(array_position(breaks, quantity)), 0)")
+    return (
+        explode_tiers(described)
+        .withColumn("place", place)
+        .selectExpr(
+            *("quote_id", "tier_no", "quantity", "price"),
+            "place > 0 AS is_effective",
+            "if(place > 0, get(breaks, place), NULL) AS next_quantity",
+        )
+    )
+
+
+def prices_at(quotes: DataFrame, quantities: Sequence[int]) -> DataFrame:
+    """Each quote's unit price at the given order sizes and at its full stock, as columns."""
+    sizes = {str(size): F.lit(size).cast("bigint") for size in quantities}
+    prices = (
+        price_on_steps(F.col("steps"), size).alias(f"price_at_{name}")
+        for name, size in {**sizes, "stock": F.col("stock")}.items()
+    )
+    return quotes.withColumn("steps", steps(F.col("tiers"))).select("quote_id", *prices)
+
+
+def priced_orders(quotes: DataFrame, quantities: Column) -> DataFrame:
+    """One row for each ``quantity`` in the array that a quote sells, with its unit ``price``.
+
+    A quote sells the quantities from its minimum order up to its stock that it prices above zero.
+    """
+    orders = (
+        quotes.withColumn("_steps", steps(F.col("tiers")))
+        .withColumn("quantity", F.explode(quantities))
+        .where(can_order(F.col("quantity"), F.col("min_quantity"), F.col("stock")))
+    )
+    price = price_on_steps(F.col("_steps"), F.col("quantity"))
+    return with_computed(orders, price=price).where("price > 0").drop("_steps")
+
+
+def selling_ranges(quotes: DataFrame) -> DataFrame:
+    """All positive quantities that each quote sells, as one row per ``unit_price``.
+
+    The ranges from ``from_quantity`` to ``to_quantity`` include both ends and don't overlap.
+    """
+    ladder = F.col("_steps")
+    spans = F.arrays_zip(ladder.alias("_step"), without_first(ladder.quantity).alias("_next"))
+    return (
+        quotes.withColumn("_steps", steps(F.col("tiers")))
+        .select(*quotes.columns, F.inline(spans))
+        .selectExpr(
+            *quotes.columns,
+            "greatest(_step.quantity, min_quantity, 1) AS from_quantity",
+            "if(_next <= stock, greatest(_next, 1) - 1, stock) AS to_quantity",
+            "_step.price AS unit_price",
+        )
+        .where("from_quantity <= to_quantity AND unit_price > 0")
     )

@@ -4,34 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteladder.operators.joins import spread_join
+from quoteladder.operators.staging import stage
 from quoteladder.pricing import calls, quotes
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources.sinks import store
 
 
-def with_outcome(tables: PriceTables) -> DataFrame:
-    """Every raw quote as it came, with the first reason to drop it as ``outcome``, or 'kept'."""
-    policy, year = tables.policy, tables.policy.period.year
-    hurdles = {
-        "bad_date": F.isnotnull("quote_date"),
-        "other_year": F.col("quote_date").between(policy.period.first_day, policy.period.last_day),
-        **quotes.requirements(policy.excluded_regions),
-        "missing_key": quotes.is_identified(),
-    }
-    outcome = F.coalesce(
-        *(F.when(~passed.eqNullSafe(True), fault) for fault, passed in hurdles.items()),
-        F.when(calls.is_rejected(policy.limits), "outlier"),
-        calls.verdict(policy.limits),
-    )
-    described = quotes.describe(tables.raw, year, F.struct("*").alias("original"))
-    return calls.rate(described, tables.levels).select("original.*", outcome.alias("outcome"))
-
+def screening_funnel(tables: PriceTables, directory: DataFrame, quarantine_path: str) -> DataFrame:
+    """Count each distributor's rows by ``outcome``: the first reason to drop them, or 'kept'.
 
-def screening_funnel(outcomes: DataFrame, directory: DataFrame, quarantine_path: str) -> DataFrame:
-    """Store the dropped rows for review, and count each distributor's rows by outcome."""
-    dropped = store(outcomes.where("outcome <> 'kept'"), quarantine_path)
+    The dropped rows are stored as they came, with their outcome, for review.
+    """
+    judged = stage(_judged(tables))
+    dropped = store(_dropped(tables, judged), quarantine_path)
     counts = (
-        dropped.unionByName(outcomes.where("outcome = 'kept'"))
+        dropped.select(*judged.columns)
+        .union(judged.where("outcome = 'kept'"))
         .groupBy("distributor", "outcome")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("quote_id").alias("n_quotes"))
     )
@@ -41,3 +29,18 @@ def screening_funnel(outcomes: DataFrame, directory: DataFrame, quarantine_path:
         (F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("distributor"))).alias("share"),
         F.isnotnull("listed").alias("in_directory"),
     )
+
+
+def _judged(tables: PriceTables) -> DataFrame:
+    """The outcome of each quote that has no fault of its own, and so is left to its market."""
+    limits = tables.policy.limits
+    outcome = F.when(calls.is_rejected(limits), "outlier").otherwise(calls.verdict(limits))
+    identified = tables.rated.where(quotes.is_identified())
+    return identified.select("quote_id", "distributor", outcome.alias("outcome"))
+
+
+def _dropped(tables: PriceTables, judged: DataFrame) -> DataFrame:
+    faulty = tables.raw.withColumn("outcome", quotes.first_fault(tables.policy))
+    failed = stage(judged.where("outcome <> 'kept'").select("quote_id", "outcome").distinct())
+    by_market = spread_join(tables.raw, failed, ["quote_id"])
+    return faulty.where("outcome IS NOT NULL").unionByName(by_market)

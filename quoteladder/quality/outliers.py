@@ -1,30 +1,37 @@
 """Single tier prices that stand out among those for the same part and quantity."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quoteladder.functions.numbers import is_finite
 from quoteladder.keys import PART
-from quoteladder.operators.bounds import Fences, outlier_bounds
-from quoteladder.operators.columns import explode_tiers
-from quoteladder.operators.joins import spread_join
+from quoteladder.operators.bounds import Fences, outlier_bounds, outlying_rows, trim_outliers
+from quoteladder.pricing.tables import PriceTables
+from quoteladder.pricing.tiers import explode_tiers
 
 # Tier prices are comparable if they are for the same part and start at the same quantity.
 TIER_GROUP = (*PART, "quantity")
 
 
-def outlying_tiers(clean: DataFrame, fences: Fences = Fences()) -> DataFrame:
+def tier_bounds(tables: PriceTables, fences: Fences = Fences()) -> DataFrame:
+    """The statistics and outlier bounds of each group of comparable tier prices."""
+    return outlier_bounds(_tiers(tables), TIER_GROUP, "price", fences, tables.crowded_parts)
+
+
+def outlying_tiers(tables: PriceTables, fences: Fences = Fences()) -> DataFrame:
     """Each tier whose finite price lies outside its group's bounds, with the bound it crossed."""
-    tiers = explode_tiers(clean.select("quote_id", *PART, "distributor", "tiers")).drop("tiers")
-    bounds = outlier_bounds(tiers, TIER_GROUP, "price", fences)
-    return (
-        spread_join(tiers.where(is_finite(F.col("price"))), bounds, TIER_GROUP, nulls_match=True)
-        .where("price < outlier_lb_price OR price > outlier_up_price")
-        .selectExpr(
-            *("quote_id", "tier_no", *PART, "distributor", "quantity", "price"),
-            "if(price < outlier_lb_price, 'low', 'high') AS side",
-            "if(price < outlier_lb_price, outlier_lb_price, outlier_up_price) AS bound",
-            "median_price",
-        )
-        .distinct()
-    )
+    outlying = outlying_rows(_tiers(tables), TIER_GROUP, "price", fences, tables.crowded_parts)
+    return outlying.selectExpr(
+        *("quote_id", "tier_no", *PART, "distributor", "quantity", "price"),
+        "if(price < outlier_lb, 'low', 'high') AS side",
+        "if(price < outlier_lb, outlier_lb, outlier_up) AS bound",
+        "median AS median_price",
+    ).distinct()
+
+
+def trimmed_tiers(tables: PriceTables, fences: Fences = Fences()) -> DataFrame:
+    """What is left of each group once repeated trimming finds no more outliers."""
+    return trim_outliers(_tiers(tables), TIER_GROUP, "price", fences, tables.crowded_parts)
+
+
+def _tiers(tables: PriceTables) -> DataFrame:
+    quotes = tables.clean.select("quote_id", *PART, "distributor", "tiers")
+    return explode_tiers(quotes).drop("tiers")

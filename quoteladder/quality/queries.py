@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteladder.operators import bounds
-from quoteladder.operators.columns import explode_tiers
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing.tables import PriceTables
@@ -15,23 +13,21 @@ def outlier_bounds(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """Robust and classical outlier bounds for tier prices, per part and quantity."""
-    tiers = explode_tiers(PriceTables.read(spark, data_dir, policy).clean)
-    return bounds.outlier_bounds(tiers, outliers.TIER_GROUP, "price")
+    return outliers.tier_bounds(PriceTables.read(spark, data_dir, policy))
 
 
 def outlier_prices(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The tier prices that lie outside the bounds for their part and quantity."""
-    return outliers.outlying_tiers(PriceTables.read(spark, data_dir, policy).clean)
+    return outliers.outlying_tiers(PriceTables.read(spark, data_dir, policy))
 
 
 def iterated_outlier_trim(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The tier prices left per part and quantity once repeated trimming finds no more outliers."""
-    tiers = explode_tiers(PriceTables.read(spark, data_dir, policy).clean)
-    return bounds.trim_outliers(tiers, outliers.TIER_GROUP, "price")
+    return outliers.trimmed_tiers(PriceTables.read(spark, data_dir, policy))
 
 
 def two_sided_call_verdicts(
@@ -57,7 +53,7 @@ def screening_funnel(
 ) -> DataFrame:
     """Per distributor, why its quotes are dropped; the dropped rows are stored for review."""
     return funnel.screening_funnel(
-        funnel.with_outcome(PriceTables.read(spark, data_dir, policy)),
+        PriceTables.read(spark, data_dir, policy),
         read_table(spark, data_dir, "distributors"),
         f"{output_dir or scratch_folder(spark, 'funnel')}/dropped_quotes",
     )

@@ -45,7 +45,7 @@ def catalog_overlap(clean: DataFrame) -> DataFrame:
         .groupBy("distributor")
         .agg(F.theta_sketch_agg(_part_hash(), SKETCH_SIZE_LOG2).alias("parts"))
     )
-    numbered = number_rows(catalogs, [], ["distributor"], "number")
+    numbered = number_rows(stage(catalogs), [], ["distributor"], "number")
     first = numbered.selectExpr("number", "distributor AS distributor_a", "parts AS parts_a")
     second = numbered.where("number > 1").selectExpr(
         "explode(sequence(1, number - 1)) AS number",

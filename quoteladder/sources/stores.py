@@ -5,9 +5,14 @@ a half-written batch is never read, and writing it again is harmless.
 """
 
 import re
+from collections.abc import Iterator
+from datetime import date
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteladder.sources import folders
@@ -83,51 +88,71 @@ class BatchLog:
         return rows.select(*self._schema.names)
 
 
-class _Version(NamedTuple):
+class _Revision(NamedTuple):
     number: int
     batch: str
+    since: date
     folder: str
 
 
 class Snapshot:
-    """A table that each batch replaces with a new version, which may be derived from the old.
+    """A table that each batch revises, with rows that may be derived from those it replaces.
 
-    Versions take turns in three folders. So the table needs no clean-up, and a reader of the last
-    version is not disturbed by the next two.
+    A batch replaces the whole table or, given a date column as its ``timeline``, only the rows from
+    some day on; a null there lies after all days. Each revision goes to a folder that neither of
+    the last two states of the table needs. So old files are overwritten in time without any
+    clean-up, and a reader is not disturbed by the next two batches.
     """
 
-    _FOLDERS = 3
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, timeline: str | None = None
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
-
-    def read(self) -> DataFrame:
-        """The last complete version, which is empty before the first."""
-        version = self._latest()
-        if version is None:
+        self._timeline = timeline
+
+    def read(self, since: date = date.min) -> DataFrame:
+        """The table after its last complete revision, or only its rows from a day on."""
+        pieces = []
+        for revision, until in _in_force(self._revisions(), since):
+            rows = self._spark.read.schema(self._schema).parquet(f"{self._path}/{revision.folder}")
+            pieces.append(rows if until is None else rows.where(F.col(self._timeline) < until))
+        if not pieces:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(version.folder)
+        table = reduce(DataFrame.union, pieces)
+        if since == date.min:
+            return table
+        return table.where(F.isnull(self._timeline) | (F.col(self._timeline) >= since))
 
     def is_from(self, batch: str | int) -> bool:
-        """Whether the last complete version was written for this batch."""
-        version = self._latest()
-        return version is not None and version.batch == str(batch)
-
-    def replace(self, batch: str | int, rows: DataFrame) -> None:
-        """Make the rows the table's next version."""
-        version = self._latest()
-        number = version.number + 1 if version else 0
-        folder = f"{self._path}/turn-{number % self._FOLDERS}"
-        marker = f"{folder}/_version+{number}+{_checked(batch)}"
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(folder)
-        folders.touch(self._spark, marker)
-
-    def _latest(self) -> _Version | None:
-        versions = []
-        for marker in folders.matching(self._spark, f"{self._path}/turn-*/_version*"):
-            folder, _, name = marker.rpartition("/")
-            _, number, batch = name.split("+")
-            versions.append(_Version(int(number), batch, folder))
-        return max(versions, default=None)
+        """Whether the last complete revision was written for this batch."""
+        return any(revision.batch == str(batch) for revision in self._revisions()[:1])
+
+    def replace(self, batch: str | int, rows: DataFrame, since: date = date.min) -> None:
+        """Put the rows in the place of those that ``read(since)`` gives."""
+        revisions = self._revisions()
+        needed = {it.folder for age in (0, 1) for it, _ in _in_force(revisions[age:], date.min)}
+        folder = next(name for turn in count() if (name := f"turn-{turn}") not in needed)
+        number = revisions[0].number + 1 if revisions else 0
+        marker = f"_revision+{number}+{_checked(batch)}+{since.isoformat()}"
+        rows.select(*self._schema.names).write.mode("overwrite").parquet(f"{self._path}/{folder}")
+        folders.touch(self._spark, f"{self._path}/{folder}/{marker}")
+
+    def _revisions(self) -> list[_Revision]:
+        """The complete revisions, newest first."""
+        revisions = []
+        for marker in folders.matching(self._spark, f"{self._path}/turn-*/_revision*"):
+            folder, name = marker.split("/")[-2:]
+            _, number, batch, since = name.split("+")
+            revisions.append(_Revision(int(number), batch, date.fromisoformat(since), folder))
+        return sorted(revisions, reverse=True)
+
+
+def _in_force(revisions: list[_Revision], since: date) -> Iterator[tuple[_Revision, date | None]]:
+    """The revisions that hold rows from a day on, each with the day where a newer takes over."""
+    until = None
+    for revision in revisions:
+        if until is None or max(revision.since, since) < until:
+            yield revision, until
+            until = revision.since

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.ladders import selling_ranges
 from quoteladder.keys import PART
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.ranges import covering_ranges
 from quoteladder.operators.staging import stage
+from quoteladder.pricing.tiers import selling_ranges
 from quoteladder.sourcing.matching import WANTED, as_wanted, valid_requests
 
 _SCRAPE = (*WANTED, "as_of_date")
@@ -41,11 +41,10 @@ def prices_as_of(requests: DataFrame, reasonable: DataFrame) -> DataFrame:
 
 
 def _price_wishes(wishes: DataFrame, quotes: DataFrame) -> DataFrame:
-    spans = selling_ranges(F.col("tiers"), F.col("min_quantity"), F.col("stock"))
-    ranges = (
-        quotes.select(*_SCRAPE, "distributor", F.inline(spans))
-        .withColumns({"min_price": F.col("unit_price"), "max_price": F.col("unit_price")})
-        .drop("unit_price")
+    ranges = selling_ranges(quotes).selectExpr(
+        *(*_SCRAPE, "distributor", "from_quantity", "to_quantity"),
+        "unit_price AS min_price",
+        "unit_price AS max_price",
     )
     extremes = [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
     return (

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteladder.functions.ladders import can_order, price_at, selling_ranges
+from quoteladder.functions.ladders import can_order, price_at
 from quoteladder.functions.numbers import round_down, round_up
 from quoteladder.operators.columns import with_computed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.ranges import covering_ranges
 from quoteladder.operators.staging import stage
+from quoteladder.pricing.tiers import selling_ranges
 from quoteladder.sourcing.matching import WANTED, WISH, as_wanted, valid_requests
 
 
@@ -108,17 +109,13 @@ def _candidate_orders(valid: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _served_quantities(offers: DataFrame) -> DataFrame:
     """For each price of each offer, the range of wished quantities that end up paying it."""
-    step = F.greatest("package_multiple", F.lit(1))
-    spans = offers.select(
-        *("part_no", "manufacturer", "distributor", "quote_id"),
-        step.alias("step"),
-        round_up(F.greatest("min_quantity", F.lit(1)), step).alias("smallest_order"),
-        F.inline(selling_ranges(F.col("tiers"), F.col("min_quantity"), F.col("stock"))),
-    )
+    spans = selling_ranges(offers).withColumn("step", F.greatest("package_multiple", F.lit(1)))
+    step = F.col("step")
     orders = spans.withColumns(
         {
-            "first_order": round_up(F.col("from_quantity"), F.col("step")),
-            "last_order": round_down(F.col("to_quantity"), F.col("step")),
+            "smallest_order": round_up(F.greatest("min_quantity", F.lit(1)), step),
+            "first_order": round_up(F.col("from_quantity"), step),
+            "last_order": round_down(F.col("to_quantity"), step),
         }
     )
     return orders.where("first_order <= last_order").selectExpr(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quoteladder.functions.ladders import entry_tier
 from quoteladder.keys import OFFER
 from quoteladder.operators.columns import with_computed
-from quoteladder.operators.joins import spread_join
+from quoteladder.operators.grouping import gather
 from quoteladder.operators.running import with_preceding
+from quoteladder.operators.staging import stage
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import quotes
 from quoteladder.sources.schemas import schema_of
@@ -16,7 +17,7 @@ from quoteladder.streaming.jobs import StreamJob
 
 # Sightings of an offer order by date, then by arrival; the greatest so far is its last known price.
 _SIGHTING = schema_of("quote_date", "loaded_at", "quote_id", "price")
-_LAST_PRICES = schema_of(*OFFER, "known", known=_SIGHTING)
+_LAST_PRICES = schema_of(*OFFER, "sighting", sighting=_SIGHTING)
 _ALERTS = schema_of(
     "quote_id", *OFFER, "quote_date", "previous_price", "price", "price_ratio", "direction"
 )
@@ -53,22 +54,21 @@ class PriceAlertStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if self._last_prices.is_from(batch):
             return
-        known = self._last_prices.read()
+        # Each offer's last known price arrived before anything in the batch, and so leads it.
+        sightings = stage(rows.unionByName(self._last_prices.read()))
         arrival = ["sighting.loaded_at", "sighting.quote_id"]
-        seen = with_preceding(rows.distinct(), OFFER, arrival, earlier=(F.max, F.col("sighting")))
-        moves = (
-            spread_join(seen, known, OFFER, "left")
-            .withColumn("previous", F.greatest("earlier", "known"))
+        ratio = F.col("price_ratio")
+        direction = F.when(ratio >= self._rise, "up").when(ratio <= self._drop, "down")
+        alerts = (
+            with_preceding(sightings, OFFER, arrival, {"previous": (F.max, F.col("sighting"))})
             .where("sighting > previous")
             .selectExpr(*OFFER, "sighting.*", "previous.price AS previous_price")
             .withColumn("price_ratio", F.expr("price / previous_price"))
+            .withColumn("direction", direction)
+            .where("direction IS NOT NULL")
         )
-        ratio = F.col("price_ratio")
-        direction = F.when(ratio >= self._rise, "up").when(ratio <= self._drop, "down")
-        self._alerts.append(batch, moves.withColumn("direction", direction).dropna(subset="direction"))
-
-        sightings = rows.withColumnRenamed("sighting", "known").unionByName(known)
-        newest = sightings.groupBy(*OFFER).agg(F.max("known").alias("known"))
+        self._alerts.append(batch, alerts)
+        newest = gather(sightings, OFFER, F.max("sighting").alias("sighting"))
         self._last_prices.replace(batch, newest)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType
 
 from quoteladder.functions.dates import strict_date
 from quoteladder.sources.schemas import schema_of
@@ -10,56 +10,50 @@ from quoteladder.sources.stores import BatchLog, Snapshot
 from quoteladder.streaming.jobs import StreamJob
 
 _FEED_DAY = ("distributor", "load_date")
-_FAULTS = ("n_bad_date", "n_late", "n_no_tiers", "n_no_stock")
-_COUNTS = dict.fromkeys(("n_rows", "n_repeats", *_FAULTS), LongType())
+_FAULTS = dict.fromkeys(("bad_date", "late", "no_tiers", "no_stock"), BooleanType())
+_COUNTS = dict.fromkeys((f"n_{name}" for name in ("rows", "repeats", *_FAULTS)), LongType())
+_DELIVERIES = schema_of("quote_id", *_FEED_DAY, *_FAULTS, **_FAULTS)
 _DAILY = schema_of(*_FEED_DAY, *_COUNTS, **_COUNTS)
-_CONTRIBUTIONS = schema_of("quote_id", *_DAILY.names, **_COUNTS)
 
 
 class FeedHealthStream(StreamJob):
     """Counts rows, redeliveries and faulty quotes per distributor and day of loading.
 
-    Every batch logs what each of its quotes adds to the counts. A copy has the load date of its
-    original, so only the log of the batch's own days is searched to recognise redeliveries.
+    The id and faults of every row are logged. A copy has the load date of its original, so a batch
+    counts again only its own days, in whatever order the batches come.
     """
 
     def __init__(self, spark: SparkSession, path: str, late_after_days: int = 2):
         super().__init__(path)
         self._late_after_days = late_after_days
-        self._log = BatchLog(spark, f"{path}/counted_quotes", _CONTRIBUTIONS)
-        self._daily = Snapshot(spark, f"{path}/daily_counts", _DAILY)
+        self._log = BatchLog(spark, f"{path}/deliveries", _DELIVERIES)
+        self._daily = Snapshot(spark, f"{path}/daily_counts", _DAILY, timeline="load_date")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         day, load_date = strict_date(F.col("quote_date")), F.to_date("loaded_at")
-        faults = (
-            day.isNull(),
-            F.datediff(load_date, day) >= self._late_after_days,
-            F.expr("tiers IS NULL OR size(tiers) = 0"),
-            F.expr("stock IS NULL OR stock <= 0"),
+        return raw.select(
+            *("quote_id", "distributor"),
+            load_date.alias("load_date"),
+            day.isNull().alias("bad_date"),
+            (F.datediff(load_date, day) >= self._late_after_days).alias("late"),
+            F.expr("tiers IS NULL OR size(tiers) = 0").alias("no_tiers"),
+            F.expr("stock IS NULL OR stock <= 0").alias("no_stock"),
         )
-        flags = (F.when(fault, 1).otherwise(0).alias(name) for name, fault in zip(_FAULTS, faults))
-        return raw.select("quote_id", "distributor", load_date.alias("load_date"), *flags)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self._daily.is_from(batch):
+        arrived = self._log.append(batch, rows)
+        first, last = arrived.agg(F.min("load_date"), F.max("load_date")).first()
+        if first is None:
             return
-        first, last = rows.agg(F.min("load_date"), F.max("load_date")).first()
-        logged = self._log.read().where(F.col("load_date").between(first, last))
-        # A quote's first entry in the log is the only one that has a row which is no repeat.
-        seen = logged.where("n_rows > n_repeats").selectExpr("quote_id", "true AS seen")
-        added = (
-            rows.groupBy(*rows.columns)
-            .agg(F.count("*").alias("n_rows"))
-            .join(seen, "quote_id", "left")
-            .withColumn("n_new", F.isnull("seen").cast("bigint"))
-            .selectExpr(
-                *("quote_id", *_FEED_DAY, "n_rows", "n_rows - n_new AS n_repeats"),
-                *(f"{fault} * n_new AS {fault}" for fault in _FAULTS),
-            )
+        touched = F.col("load_date").between(first, last)
+        quotes = self._log.read().where(touched).groupBy(*_DELIVERIES.names).count()
+        counts = quotes.groupBy(*_FEED_DAY).agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.col("count") - 1).alias("n_repeats"),
+            *(F.count_if(fault).alias(f"n_{fault}") for fault in _FAULTS),
         )
-        counts = self._log.append(batch, added).drop("quote_id").union(self._daily.read())
-        totals = counts.groupBy(*_FEED_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        self._daily.replace(batch, totals)
+        later = self._daily.read(since=first).where(~touched)
+        self._daily.replace(batch, counts.unionByName(later), since=first)
 
     def read(self) -> DataFrame:
         return self._daily.read()

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from quoteladder.keys import PART
+from quoteladder.operators.crowding import CrowdedGroups
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.running import with_preceding
 from quoteladder.policy import PricePolicy
@@ -15,13 +17,12 @@ from quoteladder.streaming.jobs import StreamJob
 
 # Requests and quotes in one table: ``pieces`` are wanted on one side and in stock on the other.
 _EVENTS = schema_of(
-    *("side", *WANTED, "day", "pieces", "request_id", "quote_id", "distributor"),
+    *("side", *PART, "day", "pieces", "request_id", "quote_id", "distributor"),
     side=StringType(),
-    wanted_manufacturer=StringType(),
     day=DateType(),
     pieces=LongType(),
 )
-_ANSWERS = schema_of("request_id", "quote_id", "quote_date", "distributor", "stock", "wait_days")
+_ANSWERS = schema_of("request_id", "request_date", "quote_date", "quote_id", "distributor", "stock")
 
 
 class RequestMatchStream(StreamJob):
@@ -42,14 +43,16 @@ class RequestMatchStream(StreamJob):
         self._policy = policy
         self._patience = patience_days
         self._events = BatchLog(spark, f"{path}/events", _EVENTS, "side")
-        self._answers = Snapshot(spark, f"{path}/answers", _ANSWERS)
+        self._answers = Snapshot(spark, f"{path}/answers", _ANSWERS, timeline="request_date")
 
     def prepare(self, requests: DataFrame, raw: DataFrame) -> DataFrame:
         demand = valid_requests(requests).selectExpr(
-            "'request' AS side", *WANTED, "request_date AS day", "quantity AS pieces", "request_id"
+            *("'request' AS side", "part_no", "wanted_manufacturer AS manufacturer"),
+            *("request_date AS day", "quantity AS pieces", "request_id"),
         )
-        supply = as_wanted(quotes.clean(raw, self._policy).dropna(subset="part_no")).selectExpr(
-            *("'quote' AS side", *WANTED, "quote_date AS day", "stock AS pieces"),
+        clean = quotes.clean(raw, self._policy).where("part_no IS NOT NULL")
+        supply = clean.selectExpr(
+            *("'quote' AS side", *PART, "quote_date AS day", "stock AS pieces"),
             *("quote_id", "distributor"),
         )
         return demand.unionByName(supply, allowMissingColumns=True)
@@ -62,39 +65,39 @@ class RequestMatchStream(StreamJob):
         if first is None:
             return
         nearby = self._events.read().where(F.col("day").between(first, last))
-        touched = arrived.select(*WANTED).distinct()
-        waiting = spread_join(
-            nearby.where("side = 'request'"), touched, WANTED, "semi", nulls_match=True
-        )
-        found = self._daily_answers(waiting, nearby.where("side = 'quote'"))
+        touched = spread_join(nearby, arrived.select("part_no").distinct(), ["part_no"], "semi")
+        found = self._daily_answers(touched, CrowdedGroups(nearby, ["part_no"]))
 
-        answer = F.min_by(F.struct(*_ANSWERS.names[1:]), F.struct("quote_date", "quote_id"))
-        best = found.unionByName(self._answers.read()).groupBy("request_id").agg(answer.alias("it"))
-        self._answers.replace(batch, best.select("request_id", "it.*"))
+        request, answer = _ANSWERS.names[:2], F.struct(*_ANSWERS.names[2:])
+        known = found.unionByName(self._answers.read(since=first))
+        best = known.groupBy(*request).agg(F.min(answer).alias("answer"))
+        self._answers.replace(batch, best.select(*request, "answer.*"), since=first)
 
     def read(self) -> DataFrame:
-        return self._answers.read()
+        return self._answers.read().select(
+            *("request_id", "quote_id", "quote_date", "distributor", "stock"),
+            F.datediff("quote_date", "request_date").alias("wait_days"),
+        )
 
-    def _daily_answers(self, requests: DataFrame, supply: DataFrame) -> DataFrame:
+    def _daily_answers(self, events: DataFrame, crowded: CrowdedGroups) -> DataFrame:
         """For each day of a request's wait, that day's first quote with enough stock.
 
         Requests are not joined with quotes, which would be quadratic for a much-wanted part. Both
         are sorted together by falling pieces, so that the quotes before a request can all serve it.
         """
-        part_day = [*WANTED, "day"]
-        waits = requests.selectExpr(
-            "*", f"explode(sequence(1, {self._patience:d})) AS wait_days"
-        ).selectExpr(*WANTED, "date_add(day, wait_days) AS day", "pieces", "request_id", "wait_days")
-        awaited = spread_join(
-            supply, waits.select(*part_day).distinct(), part_day, "semi", nulls_match=True
+        waits = events.where("side = 'request'").selectExpr(
+            *("part_no", "manufacturer AS wanted_manufacturer", "pieces", "request_id"),
+            "day AS request_date",
+            f"explode(sequence(date_add(day, 1), date_add(day, {self._patience:d}))) AS day",
+        )
+        lots = as_wanted(events.where("side = 'quote'")).selectExpr(
+            *WANTED, "day", "pieces", "struct(quote_id, distributor, pieces AS stock) AS lot"
         )
-        lots = awaited.selectExpr(
-            *part_day, "pieces", "struct(quote_id, distributor, pieces AS stock) AS lot"
-        ).distinct()
-        order = [F.desc("pieces"), F.asc_nulls_first("request_id"), "lot.quote_id"]
         queue = waits.unionByName(lots, allowMissingColumns=True)
+        order = [F.desc("pieces"), F.asc_nulls_first("request_id")]
+        first_lot = {"first_lot": (F.min, F.col("lot"))}
         return (
-            with_preceding(queue, part_day, order, first_lot=(F.min, F.col("lot")))
+            with_preceding(queue, [*WANTED, "day"], order, first_lot, crowded)
             .where("request_id IS NOT NULL AND first_lot IS NOT NULL")
-            .selectExpr("request_id", "day AS quote_date", "first_lot.*", "wait_days")
+            .selectExpr("request_id", "request_date", "day AS quote_date", "first_lot.*")
         )

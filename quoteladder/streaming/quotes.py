@@ -1,5 +1,7 @@
 """Stream jobs along the main price chain: clean quotes, their verdicts and current prices."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +67,15 @@ class CurrentPriceStream(_CleanQuoteJob):
         arrived = self._quotes.append(batch, rows.where(is_latest))
         touched = arrived.select(*market).distinct()
 
-        affected = spread_join(self._quotes.read().where(is_latest), touched, market, "semi")
-        reasonable = calls.reasonable(affected, calls.market_levels(affected), self._policy.limits)
+        known = self._quotes.read().where(is_latest)
+        affected = calls.crowded_parts(known).split(spread_join(known, touched, market, "semi"))
+        fresh = (
+            affected.map(calls.rate_ordinary, calls.rate_crowded)
+            .map(partial(calls.reasonable, limits=self._policy.limits))
+            .map(current.current_prices)
+        )
         carried = spread_join(self._prices.read().where(is_latest), touched, market, "anti")
-        self._prices.replace(batch, current.current_prices(reasonable).unionByName(carried))
+        self._prices.replace(batch, fresh.union().unionByName(carried))
 
     def read(self) -> DataFrame:
         return self._prices.read()
@@ -92,7 +99,7 @@ class OutlierScreenStream(_CleanQuoteJob):
         earlier = rows.agg(F.collect_set(F.col("round") - 1)).first()[0]
         bases = self._levels.where(F.col("round").isin(earlier))
         judged = (
-            calls.rate(rows, bases.withColumn("round", F.col("round") + 1))
+            calls.rate_against(rows, bases.withColumn("round", F.col("round") + 1))
             .withColumnRenamed("median_part_price", "base_price")
             .withColumn("verdict", calls.verdict(self._policy.limits))
         )

@@ -4,27 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteladder.demand.categories import with_category
-from quoteladder.functions.ladders import effective_tiers, price_at
+from quoteladder.functions.ladders import effective_tiers, price_on_steps, steps
+from quoteladder.functions.numbers import quantile_of_sorted
 from quoteladder.keys import CATEGORY, OFFER
 from quoteladder.operators.columns import with_computed
+from quoteladder.operators.grouping import windowed
 from quoteladder.operators.staging import stage_measured
 from quoteladder.trends.rounds import fill_rounds
 
 
 def price_changes(offer_rounds: DataFrame) -> DataFrame:
-    """Each tier that costs something else than the offer's previous ladder asked at its quantity."""
-    history = Window.partitionBy(*OFFER).orderBy("round")
-    tiers = (
-        offer_rounds.select(
-            *(*OFFER, "round", "tiers"),
-            F.lag("round").over(history).alias("previous_round"),
-            F.lag("tiers").over(history).alias("previous_tiers"),
-        )
-        .where("tiers <> previous_tiers")
-        .select("*", F.inline(effective_tiers(F.col("tiers"))))
+    """Each tier whose price is not what the offer's previous ladder asked at its quantity."""
+    offers, offer = windowed(offer_rounds, OFFER)
+    history = offer.orderBy("round")
+    changed = offers.select(
+        *(*OFFER, "round", "tiers"),
+        F.lag("round").over(history).alias("previous_round"),
+        F.lag("tiers").over(history).alias("previous_tiers"),
+    ).where("tiers <> previous_tiers")
+    ladders = with_computed(
+        changed, later=effective_tiers(F.col("tiers")), earlier=steps(F.col("previous_tiers"))
     )
+    tiers = ladders.select("*", F.inline("later"))
     return (
-        with_computed(tiers, previous_price=price_at(F.col("previous_tiers"), F.col("quantity")))
+        with_computed(tiers, previous_price=price_on_steps(F.col("earlier"), F.col("quantity")))
         .where("previous_price > 0 AND price <> previous_price")
         .select(*OFFER, "round", "quantity", "previous_round", "previous_price", "price")
         .withColumn("price_ratio", F.expr("price / previous_price"))
@@ -36,22 +39,23 @@ def price_series(offer_rounds: DataFrame, latest_round: int | None, window: int)
 
     The range beside it covers the prices really observed in the trailing ``window`` rounds.
     """
-    observed = offer_rounds.where("entry_price IS NOT NULL").groupBy(*OFFER)
-    series = observed.agg(F.expr("sort_array(collect_list(struct(round, entry_price))) AS seen"))
-    rounds = F.sequence(F.expr("seen[0].round"), F.lit(latest_round).cast("int"))
-    return with_computed(
-        series.withColumn("round", F.explode(rounds)),
-        last=F.expr("element_at(filter(seen, it -> it.round <= round), -1)"),
-        recent=F.expr(
-            f"sort_array(filter(seen, it -> round - it.round BETWEEN 0 AND {window - 1}).entry_price)"
-        ),
-    ).selectExpr(
-        *(*OFFER, "round", "last.entry_price"),
-        "round - last.round AS age_rounds",
-        "bigint(size(recent)) AS n_observed",
-        "array_min(recent) AS min_price",
-        "get(recent, int(ceil(size(recent) / 2)) - 1) AS median_price",
-        "array_max(recent) AS max_price",
+    observed, offer = windowed(offer_rounds.where("entry_price IS NOT NULL"), OFFER)
+    history = offer.orderBy("round")
+    holds_until = F.coalesce(F.lead("round").over(history) - 1, F.lit(latest_round).cast("int"))
+    fresh = F.expr("if(age_rounds = 0, entry_price, NULL)")
+    recent = F.sort_array(F.collect_list(fresh).over(history.rowsBetween(1 - window, 0)))
+    return (
+        observed.withColumn("lifetime", holds_until - F.col("round"))
+        .withColumn("age_rounds", F.explode(F.expr("sequence(0, lifetime)")))
+        .withColumn("round", F.expr("round + age_rounds"))
+        .withColumn("recent", recent)
+        .select(
+            *(*OFFER, "round", "entry_price", "age_rounds"),
+            F.size("recent").cast("bigint").alias("n_observed"),
+            F.array_min("recent").alias("min_price"),
+            quantile_of_sorted(F.col("recent"), 0.5).alias("median_price"),
+            F.array_max("recent").alias("max_price"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ def price_changes(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """Every change of an offer's price from one observed round to the next, by quantity."""
-    return prices.price_changes(PriceTables.read(spark, data_dir, policy).offer_rounds)
+    return PriceTables.read(spark, data_dir, policy).from_offer_rounds(prices.price_changes)
 
 
 def offer_price_series(
@@ -21,7 +21,9 @@ def offer_price_series(
 ) -> DataFrame:
     """A gap-free series of each offer's entry price, with its trailing range."""
     tables = PriceTables.read(spark, data_dir, policy)
-    return prices.price_series(tables.offer_rounds, tables.latest_round, policy.history_rounds)
+    return tables.from_offer_rounds(
+        lambda offers: prices.price_series(offers, tables.latest_round, policy.history_rounds)
+    )
 
 
 def category_price_index(
