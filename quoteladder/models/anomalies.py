@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteladder.functions.binding import let
 from quoteladder.functions.ladders import effective_tiers
-from quoteladder.keys import MARKET, OFFER, PART
+from quoteladder.keys import OFFER, PART
 from quoteladder.operators.columns import with_computed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage
@@ -52,10 +52,7 @@ def anomaly_scores(tables: PriceTables, threshold: float = 4.0) -> DataFrame:
 
 
 def _distances(tables: PriceTables) -> DataFrame:
-    quotes = tables.clean.where(is_identified()).select(
-        "quote_id", "quote_date", *MARKET, "distributor", "item_key", "stock", "tiers"
-    )
-    rated = calls.rate(quotes, tables.levels).where(calls.is_kept(tables.policy.limits))
+    rated = tables.rated.where(is_identified() & calls.is_kept(tables.policy.limits))
     figures = stage(
         with_computed(rated, ladder=_worst_step(F.col("tiers")))
         .select("quote_id", "quote_date", *OFFER, "stock", "ratio", "median_call_price", "ladder")
