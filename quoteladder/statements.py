@@ -18,10 +18,19 @@ def statement(name: str) -> str:
     return f"WITH {clauses}\nSELECT * FROM {name}"
 
 
+def has_statement(name: str) -> bool:
+    """Whether any package has a statement of this name."""
+    return _path_of(name) is not None
+
+
+def _path_of(name: str) -> Path | None:
+    return next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
+
+
 def _add_step(steps: dict[str, str], name: str, alias: str | None = None) -> None:
     if (alias or name) in steps:
         return
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
+    path = _path_of(name)
     if path is None:
         raise KeyError(f"no SQL statement is named {name!r}")
     text = path.read_text(encoding="utf-8")

@@ -23,9 +23,10 @@ def run_statement(name: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement(name)))
 
 
-def assert_matches_statement(frame: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The frame has the statement's columns, types and rows, in any order."""
-    actual, expected = frame.toArrow(), run_statement(name, data_dir)
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
+    """The result has the statement's columns, types and rows, in any order."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_statement(name, data_dir)
     assert _types(actual) == _types(expected)
     assert_same_rows(_tuples(actual), _tuples(expected.select(actual.column_names)))
 
