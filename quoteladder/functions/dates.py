@@ -11,9 +11,9 @@ _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MOST_LISTED_DAYS = 184
 
 
-def strict_date(text: Column) -> Column:
-    """The day that the text names if it is a real one written exactly yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+def strict_date(column: str) -> Column:
+    """The day in a text column if it is a real one written exactly yyyy-MM-dd, else null."""
+    return F.expr(f"if(`{column}` RLIKE r'{_ISO_DAY}', try_cast(`{column}` AS date), NULL)")
 
 
 def is_day_of(column: str, period: Period) -> Column:
@@ -27,15 +27,16 @@ def is_day_of(column: str, period: Period) -> Column:
     if 0 < length <= _MOST_LISTED_DAYS:
         days = ", ".join(f"'{period.first_day + timedelta(days=n)}'" for n in range(length))
         return F.expr(f"`{column}` IN ({days})")
-    text = F.col(column)
-    in_range = text.between(period.first_day.isoformat(), period.last_day.isoformat())
-    return in_range & strict_date(text).isNotNull()
+    in_range = F.expr(f"`{column}` >= '{period.first_day}' AND `{column}` <= '{period.last_day}'")
+    return in_range & strict_date(column).isNotNull()
 
 
-def half_month_round(day: Column | str, year: int) -> Column:
-    """The number of the half-month that holds the day, with 1 for early January of ``year``."""
-    half = F.when(F.dayofmonth(day) < SECOND_ROUND_STARTS_ON, 1).otherwise(2)
-    return (F.year(day) - year) * ROUNDS_PER_YEAR + (F.month(day) - 1) * 2 + half
+def half_month_round(column: str, year: int) -> Column:
+    """The half-month that holds the day in a date column, with 1 for early January of ``year``."""
+    return F.expr(
+        f"""(year(`{column}`) - {year:d}) * {ROUNDS_PER_YEAR} + (month(`{column}`) - 1) * 2
+            + if(day(`{column}`) < {SECOND_ROUND_STARTS_ON}, 1, 2)"""
+    )
 
 
 def month_start(moment: Column | str) -> Column:

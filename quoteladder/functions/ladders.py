@@ -1,12 +1,9 @@
 """Expressions on price ladders: arrays of (quantity, price), the unit price from that quantity on.
 
 Scraped ladders can be unsorted, repeat a quantity and hold nulls. Among tiers of equal quantity
-the last in the array counts. Spark interprets array lambdas instead of compiling them, so they are
-kept for such irregular ladders; the usual, tidy one passes through compiled built-ins alone.
+the last in the array counts.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,18 +13,7 @@ from quoteladder.functions.numbers import is_price
 # What a ladder answers for a quantity below its first tier.
 NO_PRICE = -1.0
 
-
-def steps(tiers: Column) -> Column:
-    """The ladder by strictly ascending quantity, with a null quantity read as zero."""
-    return F.when(_is_ascending(tiers), tiers).otherwise(_sorted_out(tiers))
-
-
-def price_on_steps(ladder: Column, quantity: Column) -> Column:
-    """``price_at`` for a ladder that is already in ``steps``, to price it at many quantities."""
-    falling = F.sort_array(F.array_append(ladder.quantity, quantity), asc=False)
-    from_top = F.array_position(falling, quantity).cast("int")
-    price = F.element_at(F.array_prepend(ladder.price, NO_PRICE), -from_top)
-    return F.when(ladder.isNotNull() & quantity.isNotNull(), F.zeroifnull(price))
+_BELOW_ALL_TIERS = f"named_struct('quantity', {-(2**63)}L, 'price', {NO_PRICE}D)"
 
 
 def price_at(tiers: Column, quantity: Column) -> Column:
@@ -37,29 +23,21 @@ def price_at(tiers: Column, quantity: Column) -> Column:
     """
 
     def closer(best: Column, tier: Column) -> Column:
-        return F.when(_start(tier).between(_start(best), quantity), tier).otherwise(best)
+        start = _start(tier)
+        return F.when((start <= quantity) & (start >= _start(best)), tier).otherwise(best)
 
-    nothing = _tier(F.lit(-(2**63)), F.lit(NO_PRICE))
-    found = F.aggregate(tiers, nothing, closer, lambda best: F.zeroifnull(best.price))
-    tidy = F.when(_is_ascending(tiers), price_on_steps(tiers, quantity))
-    return tidy.when(quantity.isNotNull(), found)
+    found = F.aggregate(tiers, F.expr(_BELOW_ALL_TIERS), closer, _price)
+    return F.when(quantity.isNotNull(), found)
 
 
-def median_price(tiers: Column) -> Column:
-    """The lower median of the ladder's non-null prices, or null if it has none."""
-    nulls_first = F.sort_array(tiers.price)
-    lowest = F.array_position(nulls_first, F.array_min(nulls_first)).cast("int")
-    return F.element_at(nulls_first, F.shiftright(lowest + F.size(nulls_first), 1))
+def in_order(tiers: Column) -> Column:
+    """The ladder by ascending quantity, null read as zero; equal quantities keep their order."""
 
+    def compare(left: Column, right: Column) -> Column:
+        first, second = _start(left), _start(right)
+        return F.when(first > second, 1).when(first < second, -1).otherwise(0)
 
-def is_sound(tiers: Column) -> Column:
-    """Whether the ladder is in order and all of its tiers are effective; null counts as no."""
-    return (
-        _is_ascending(tiers)
-        & (F.get(tiers.quantity, 0) > 0)
-        & (F.get(F.sort_array(tiers.price), 0) > 0)
-        & (F.array_max(tiers.price) < math.inf)
-    )
+    return F.array_sort(tiers, compare)
 
 
 def effective_tiers(tiers: Column) -> Column:
@@ -67,8 +45,15 @@ def effective_tiers(tiers: Column) -> Column:
 
     They have a positive quantity, a finite positive price and no later tier of equal quantity.
     """
-    sifted = F.filter(_sorted_out(tiers), lambda tier: (tier.quantity > 0) & is_price(tier.price))
-    return F.when(is_sound(tiers), tiers).otherwise(sifted)
+
+    def sifted(ordered: Column) -> Column:
+        def applies(tier: Column, index: Column) -> Column:
+            overruled = F.get(ordered, index + 1).quantity.eqNullSafe(tier.quantity)
+            return (tier.quantity > 0) & is_price(tier.price) & ~overruled
+
+        return F.filter(ordered, applies)
+
+    return let(in_order(tiers), sifted)
 
 
 def entry_tier(tiers: Column) -> Column:
@@ -76,6 +61,13 @@ def entry_tier(tiers: Column) -> Column:
     return F.get(effective_tiers(tiers), 0)
 
 
+def median_price(tiers: Column) -> Column:
+    """The lower median of the ladder's non-null prices, or null if it has none."""
+    nulls_first = F.sort_array(tiers.price)
+    lowest = F.array_position(nulls_first, F.array_min(nulls_first)).cast("int")
+    return F.element_at(nulls_first, F.shiftright(lowest + F.size(nulls_first), 1))
+
+
 def without_first(values: Column) -> Column:
     """An array from its second element on. Zipped with the whole array, it pairs neighbours."""
     return F.slice(values, 2, F.array_size(values))
@@ -86,28 +78,9 @@ def can_order(quantity: Column, min_quantity: Column, stock: Column) -> Column:
     return quantity.between(F.coalesce(min_quantity, quantity), F.coalesce(stock, quantity))
 
 
-def _is_ascending(tiers: Column) -> Column:
-    quantities = tiers.quantity
-    in_order = F.sort_array(F.array_distinct(quantities)) == quantities
-    return F.get(quantities, 0).isNotNull() & in_order
-
-
-def _sorted_out(tiers: Column) -> Column:
-    def last_of_each(ordered: Column) -> Column:
-        def is_last(tier: Column, index: Column) -> Column:
-            return ~F.get(ordered, index + 1).quantity.eqNullSafe(tier.quantity)
-
-        return F.transform(F.filter(ordered, is_last), lambda it: _tier(it.quantity, it.price))
-
-    def numbered(tier: Column, index: Column) -> Column:
-        return F.struct(_start(tier).alias("quantity"), index, tier.price.alias("price"))
-
-    return let(F.sort_array(F.transform(tiers, numbered)), last_of_each)
-
-
 def _start(tier: Column) -> Column:
-    return F.zeroifnull(tier.quantity)
+    return F.coalesce(tier.quantity, F.lit(0))
 
 
-def _tier(quantity: Column, price: Column) -> Column:
-    return F.struct(quantity.alias("quantity"), price.alias("price"))
+def _price(tier: Column) -> Column:
+    return F.coalesce(tier.price, F.lit(0.0))

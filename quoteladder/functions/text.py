@@ -24,25 +24,21 @@ ITEM_KEY_LABELS = {
 ITEM_KEY_SEPARATOR = "|"
 
 
-def or_unspecified(text: Column) -> Column:
-    """The text, or 'Unspecified' where it is missing. Nothing is trimmed, and case matters."""
-    return F.when(~text.isin(*MISSING_MARKERS), text).otherwise(UNSPECIFIED)
+def or_unspecified(column: str) -> Column:
+    """A text column, or 'Unspecified' where it is missing. Nothing is trimmed, and case matters."""
+    return F.expr(f"if(`{column}` NOT IN {MISSING_MARKERS}, `{column}`, '{UNSPECIFIED}')")
 
 
-def stock_region(stock_note: Column) -> Column:
-    """The region that a stock note names, or 'Unspecified'."""
-    note = F.lower(stock_note)
-    named = [F.when(note.contains(region.lower()), region) for region in REGIONS]
-    return F.coalesce(*named, F.lit(UNSPECIFIED))
+def stock_region(column: str) -> Column:
+    """The region that a column of stock notes names, or 'Unspecified'."""
+    cases = (f"WHEN contains(lower(`{column}`), '{name.lower()}') THEN '{name}'" for name in REGIONS)
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{UNSPECIFIED}' END")
 
 
 def item_key() -> Column:
     """A readable key for what a distributor sells, from the raw attributes that are not null."""
-    fields = [
-        F.concat(F.lit(label), F.col(column).cast("string"))
-        for column, label in ITEM_KEY_LABELS.items()
-    ]
-    return F.concat_ws(ITEM_KEY_SEPARATOR, *fields)
+    fields = (f"'{label}' || string({column})" for column, label in ITEM_KEY_LABELS.items())
+    return F.expr(f"concat_ws('{ITEM_KEY_SEPARATOR}', {', '.join(fields)})")
 
 
 def part_number(typed: Column | str) -> Column:

@@ -17,4 +17,5 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     After ``withColumns``, Spark copies an expression into every filter that mentions its column.
     It can't see through a generator, so the values pass through one that yields a single row.
     """
-    return frame.withColumns(columns).select(*frame.columns, F.inline(F.array(F.struct(*columns))))
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.withColumn("_row", values).selectExpr("* EXCEPT (_row)", "inline(array(_row))")

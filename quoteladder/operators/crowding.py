@@ -10,15 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteladder.operators.grouping import key_hash
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage
+from quoteladder.operators.staging import stage_counted
 
 # The session setting for the most rows that a group may have to be worked on in one task.
 ROWS_PER_GROUP = "spark.quoteladder.rowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 20_000
 
-# Up to this many crowded groups are listed in a filter; more are joined as a table.
-LISTED_GROUPS = 5_000
+# Up to so many crowded groups are listed in a filter, and up to so many hashes of eight bytes are
+# broadcast. Any more are joined through a shuffle.
+LISTED_GROUPS = 1_000
+BROADCAST_GROUPS = 4_000_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -50,11 +53,14 @@ class CrowdedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
         setting = int(rows.sparkSession.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
-        self._group = F.xxhash64(*keys) if keys else F.lit(0)
+        self._group = key_hash(keys)
         sizes = rows.groupBy(self._group.alias("_group")).count()
-        crowded = sizes.where(F.col("count") > min(limit or setting, setting)).select("_group")
+        crowded = sizes.where(f"count > {min(limit or setting, setting)}").select("_group")
         self._listed = [row[0] for row in crowded.take(LISTED_GROUPS + 1)]
-        self._table = stage(crowded) if len(self._listed) > LISTED_GROUPS else None
+        self._table = None
+        if len(self._listed) > LISTED_GROUPS:
+            table, size = stage_counted(crowded)
+            self._table = F.broadcast(table) if size <= BROADCAST_GROUPS else table
 
     def split(self, rows: DataFrame) -> Lanes:
         """Divide any frame that has the same keys."""

@@ -2,7 +2,7 @@
 
 Spark sorts the rows for windows and for aggregates that hold arrays, structs or text. The sort is
 fast only as far as the first eight bytes of its first key tell the rows apart, which those of a
-region or a distributor don't. Both helpers therefore put a hash of all keys in front.
+region or a distributor don't. So a hash of all keys is put in front.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 SORT_PREFIX = "_sort_prefix"
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the named columns."""
+    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys) or 'NULL'})")
+
+
 def gather(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy`` and ``agg`` for aggregates that Spark computes by sorting."""
-    grouped = rows.groupBy(F.xxhash64(*keys).alias(SORT_PREFIX), *keys)
-    return grouped.agg(*aggregates).drop(SORT_PREFIX)
+    return rows.groupBy(key_hash(keys).alias(SORT_PREFIX), *keys).agg(*aggregates).drop(SORT_PREFIX)
 
 
 def windowed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
     """The rows with the column ``SORT_PREFIX``, and the window over each of their groups."""
-    return rows.withColumn(SORT_PREFIX, F.xxhash64(*keys)), Window.partitionBy(SORT_PREFIX, *keys)
+    return rows.withColumn(SORT_PREFIX, key_hash(keys)), Window.partitionBy(SORT_PREFIX, *keys)
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has in the frame's session."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

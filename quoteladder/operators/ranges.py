@@ -1,9 +1,8 @@
-"""Finding the best quantity ranges that cover given quantities, without pairing them all."""
+"""Matching quantities with the ranges that cover them, without pairing them all."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quoteladder.operators.crowding import CrowdedGroups
 from quoteladder.operators.joins import spread_join
@@ -11,7 +10,9 @@ from quoteladder.operators.joins import spread_join
 # Up to this many points of one key are compared with each of its ranges directly.
 FEW_POINTS = 64
 
-_ENDS = ("from_quantity", "to_quantity")
+# The columns that bound a range; both ends belong to it.
+ENDS = ("from_quantity", "to_quantity")
+
 _BLOCK = ("_level", "_index")
 
 
@@ -19,27 +20,26 @@ def covering_ranges(
     points: DataFrame,
     ranges: DataFrame,
     keys: Sequence[str],
-    best: Sequence[Column],
+    merge: Sequence[Column],
     apart: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each point the candidates for the best of the ranges that cover it.
+    """Give each point the ranges that cover it, each exactly once, alone or merged with others.
 
-    ``points`` hold the keys and a positive ``quantity``. ``ranges`` hold the keys, positive ends
-    ``from_quantity`` and ``to_quantity``, the ``apart`` columns and the columns that the ``best``
-    aggregates take the minimum or maximum of, under the same names. Null keys match. Applying
-    ``best`` to the result, per point and ``apart`` columns, gives what it would over all covering
-    ranges. Both inputs are read more than once, so they should be cheap to read.
+    ``points`` hold the keys and a ``quantity``. ``ranges`` hold the keys, the ``ENDS``, the
+    ``apart`` columns and one column for each of the ``merge`` aggregates, under its name. Null keys
+    match. Only ranges that agree in the ``apart`` columns are merged. Both inputs are read more
+    than once, so they should be cheap to read.
 
     A key with few points compares them with each range. For a crowded key that would be quadratic,
-    so its ranges are cut into aligned blocks whose lengths are powers of two. Each block keeps
-    only its best candidates, and a point looks up the one block of each length that it lies in.
+    so its ranges are cut into aligned blocks whose lengths are powers of two. The ranges of a block
+    are merged, and a point looks up the one block of each length that it lies in.
     """
     crowded = CrowdedGroups(points, keys, FEW_POINTS)
     lanes, offered = crowded.split(points), crowded.split(ranges)
     direct = _compare_directly(lanes.ordinary, offered.ordinary, keys)
     if lanes.crowded is None:
         return direct
-    blocks = _cut_into_blocks(offered.crowded).groupBy(*keys, *_BLOCK, *apart).agg(*best)
+    blocks = _cut_into_blocks(offered.crowded).groupBy(*keys, *_BLOCK, *apart).agg(*merge)
     lookups = _enclosing_blocks(lanes.crowded)
     # Spark's size estimates ignore how much both sides have grown, so a broadcast is ruled out.
     found = spread_join(lookups, blocks.hint("merge"), [*keys, *_BLOCK], nulls_match=True)
@@ -48,30 +48,42 @@ def covering_ranges(
 
 def _compare_directly(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = spread_join(points, ranges, keys, nulls_match=True)
-    return pairs.where("quantity BETWEEN from_quantity AND to_quantity").drop(*_ENDS)
+    return pairs.where("quantity BETWEEN from_quantity AND to_quantity").drop(*ENDS)
 
 
 def _cut_into_blocks(ranges: DataFrame) -> DataFrame:
     """Tile each range with blocks; block (level, index) starts at index * 2 ** level.
 
     Of the blocks of one level inside a range, only the outer two can lack the sibling with which
-    they would form a block of the next level.
+    they would form a block of the next level. No block reaches across from 0 to 1, so a positive
+    quantity lies in none that is longer than itself.
     """
-    first = "shiftright(from_quantity - 1, _level) + 1"
-    last = "shiftright(to_quantity - (shiftleft(1L, _level) - 1), _level)"
+    others = [name for name in ranges.columns if name not in ENDS]
+    offsets = "~shiftleft(-1L, _level)"
     return (
-        ranges.withColumn("_level", _levels(F.expr("to_quantity - from_quantity + 1")))
-        .select("*", F.posexplode(F.expr(f"array({last}, {first})")).alias("_parity", "_index"))
-        .where(f"{first} <= {last} AND _index % 2 = _parity")
-        .drop("_parity", *_ENDS)
+        ranges.selectExpr(
+            *others,
+            """stack(2, from_quantity, least(to_quantity, 0),
+                        greatest(from_quantity, 1), to_quantity) AS (_from, _to)""",
+        )
+        .where("_from <= _to")
+        .selectExpr("*", _levels_up_to("try_add(_to - (_from + 1), 2)"))
+        .selectExpr(
+            *(*others, "_level"),
+            f"shiftright(_from, _level) + int(_from & {offsets} <> 0) AS _first",
+            f"shiftright(_to, _level) - int(_to & {offsets} <> {offsets}) AS _last",
+        )
+        .where("_first <= _last")
+        .selectExpr(*others, "_level", "stack(2, _first, 1, _last, 0) AS (_index, _unpaired)")
+        .where("_index & 1 = _unpaired")
     )
 
 
 def _enclosing_blocks(points: DataFrame) -> DataFrame:
-    levels = points.withColumn("_level", _levels(F.col("quantity")))
-    return levels.withColumn("_index", F.expr("shiftright(quantity, _level)"))
+    levels = points.selectExpr("*", _levels_up_to("quantity"))
+    return levels.selectExpr("*", "shiftright(quantity, _level) AS _index")
 
 
-def _levels(length: Column) -> Column:
-    """One row for each level whose blocks are no longer than ``length``."""
-    return F.explode(F.sequence(F.lit(0), F.length(F.bin(length)) - 1))
+def _levels_up_to(length: str) -> str:
+    """A row for each level of blocks no longer than ``length``; all 64 if it is null or negative."""
+    return f"explode(sequence(0, length(bin(coalesce({length}, -1))) - 1)) AS _level"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteladder.operators.grouping import gather
+from quoteladder.operators.grouping import gather, key_hash, shuffle_width
 
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,10 +32,8 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return frame.withColumn(rank, place).where(F.col(rank) <= size)
 
-    conf = rows.sparkSession.conf
-    if size >= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        shares = int(conf.get("spark.sql.shuffle.partitions"))
-        rows = leading(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shares)))
+    if size >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leading(rows, *keys, F.pmod(key_hash(rows.columns), F.lit(shuffle_width(rows))))
     return leading(rows, *keys)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.demand.clicks import top_parts
 from quoteladder.keys import CATEGORY, OFFER
+from quoteladder.operators.concurrency import together
 from quoteladder.operators.staging import scratch_folder, stage
 from quoteladder.plans import refresh
 from quoteladder.plans.book import OfferBook
@@ -34,16 +35,15 @@ def price_refresh_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The main job on a freshly filed quote archive; returns the plotting sheet from its file."""
-    quote_dir = scratch_folder(spark, "quotes")
-    Archive.of_quotes(spark, quote_dir).load(read_table(spark, data_dir, "raw_quotes"))
-    return refresh.refresh_prices(
+    quote_dir, sample_path = scratch_folder(spark, "quotes"), _sample_path(spark)
+    raw, clicks = (read_table(spark, data_dir, name) for name in ("raw_quotes", "click_log"))
+    together(
         spark,
-        quote_dir,
-        policy.period.year,
-        _stored_sample(spark, data_dir, sampling),
-        output_dir or scratch_folder(spark, "prices"),
-        policy,
+        lambda: Archive.of_quotes(spark, quote_dir).load(raw),
+        lambda: sinks.store(top_parts(clicks, sampling), sample_path),
     )
+    year, output_dir = policy.period.year, output_dir or scratch_folder(spark, "prices")
+    return refresh.refresh_prices(spark, quote_dir, year, sample_path, output_dir, policy)
 
 
 def top_click_sheet(
@@ -55,8 +55,11 @@ def top_click_sheet(
 ) -> DataFrame:
     """Current prices of the most-clicked parts beside their ranges, made from stored tables."""
     outputs = refresh.PriceOutputs(output_dir or scratch_folder(spark, "prices"))
-    refresh.store_price_tables(PriceTables.read(spark, data_dir, policy), outputs)
-    return refresh.write_sheet(spark, _stored_sample(spark, data_dir, sampling), outputs.root)
+    prices = outputs.prices_of(PriceTables.read(spark, data_dir, policy))
+    sample = top_parts(read_table(spark, data_dir, "click_log"), sampling)
+    sample_path = _sample_path(spark)
+    sinks.store_all(spark, {**prices, sample_path: sample})
+    return refresh.write_sheet(spark, sample_path, outputs.root)
 
 
 def price_curves(
@@ -134,7 +137,5 @@ def incremental_price_refresh(
     return job.price_range()
 
 
-def _stored_sample(spark: SparkSession, data_dir: str, sampling: SamplePolicy) -> str:
-    path = f"{scratch_folder(spark, 'samples')}/top_clicks"
-    sinks.store(top_parts(read_table(spark, data_dir, "click_log"), sampling), path)
-    return path
+def _sample_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'samples')}/top_clicks"

@@ -40,7 +40,7 @@ def rate_ordinary(clean: DataFrame) -> DataFrame:
     The result stays partitioned by part number, so whatever is then done per market, item or offer
     needs no further shuffle.
     """
-    by_part = _with_ladder_figures(clean.select(*CLEAN_QUOTES.names).repartition("part_no"))
+    by_part = _with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names).repartition("part_no"))
     quotes, market = windowed(by_part, MARKET)
     cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
     voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
@@ -58,7 +58,7 @@ def rate_ordinary(clean: DataFrame) -> DataFrame:
 
 def rate_crowded(clean: DataFrame) -> DataFrame:
     """Rate the quotes of parts of any size, without ever bringing those of a part together."""
-    quotes = stage(_with_ladder_figures(clean.select(*CLEAN_QUOTES.names)))
+    quotes = stage(_with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names)))
     votes = gather(quotes.dropna(subset=PART), CALL, F.max("median_call_price").alias("vote"))
     levels = exact_quantiles(
         stage(votes.select(*MARKET, "vote")),
@@ -100,14 +100,14 @@ def verdict(limits: RatioLimits) -> Column:
 
 def market_levels(rated: DataFrame) -> DataFrame:
     """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it."""
-    return rated.dropna(subset=PART).select(*LEVELS.names).distinct()
+    return rated.dropna(subset=PART).selectExpr(*LEVELS.names).distinct()
 
 
 def benchmark(rated: DataFrame) -> DataFrame:
     """Every call with its ladder and its figures, identified by its first quote."""
     first = F.min("quote_id").alias("first_quote_id")
     calls = gather(rated, CALL, first, *(F.max(name).alias(name) for name in FIGURES))
-    return calls.select(*CALLS.names)
+    return calls.selectExpr(*CALLS.names)
 
 
 def rejected(rated: DataFrame, limits: RatioLimits) -> DataFrame:
@@ -118,7 +118,7 @@ def rejected(rated: DataFrame, limits: RatioLimits) -> DataFrame:
 def reasonable(rated: DataFrame, limits: RatioLimits) -> DataFrame:
     """The identified quotes whose ladder is believable, with its ``max_call_price``."""
     kept = rated.where(is_identified() & is_kept(limits))
-    return kept.select(*CLEAN_QUOTES.names, "max_call_price")
+    return kept.selectExpr(*CLEAN_QUOTES.names, "max_call_price")
 
 
 def _with_ladder_figures(quotes: DataFrame) -> DataFrame:

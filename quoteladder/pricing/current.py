@@ -17,7 +17,7 @@ def current_prices(reasonable: DataFrame) -> DataFrame:
         reasonable.select("*", F.inline(F.concat("tiers", F.array(whole_stock))))
         .where(can_order(F.col("quantity"), F.col("min_quantity"), stock))
         .where("price > 0 AND quantity > 0")
-        .select(*CURRENT_PRICES.names)
+        .selectExpr(*CURRENT_PRICES.names)
         .distinct()
     )
 

@@ -2,30 +2,33 @@
 
 Ladders change their breaks over time. Pricing all of an item's ladders at the same quantities is
 what makes old and new prices comparable. Nearly all items have a dozen quotes, and are worked on
-in one task. Those that are counted to be crowded go through a join that spreads them instead.
+in one task. Those that are counted to be crowded get plans that spread them over many.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.functions.ladders import can_order, steps
-from quoteladder.functions.numbers import moments_of, quantile_of_sorted, sample_stddev
+from quoteladder.functions.ladders import can_order, price_at
+from quoteladder.functions.numbers import moments_of, quantile_of_sorted
 from quoteladder.keys import ITEM, TERMS
 from quoteladder.operators.columns import with_computed
 from quoteladder.operators.crowding import CrowdedGroups, Lanes
-from quoteladder.operators.grouping import gather, windowed
+from quoteladder.operators.grouping import gather, shuffle_width, windowed
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.quantiles import large_group_quantiles, quartiles
+from quoteladder.operators.quantiles import quartiles
+from quoteladder.operators.range_statistics import range_statistics
+from quoteladder.operators.ranges import ENDS
 from quoteladder.operators.staging import stage
-from quoteladder.pricing.tiers import priced_orders
+from quoteladder.pricing.tiers import priced_orders, selling_ranges
 from quoteladder.sources.schemas import PRICE_RANGE
 
 # The work on an item grows with its quotes times its quantities, so few quotes make it crowded.
 QUOTES_PER_ITEM = 2_000
+_OBSERVATIONS_PER_SHARE = 200
 
 # Quotes of an item that are equal in these columns are one observation.
 _OBSERVATION = ("round", "is_current", *TERMS, "tiers")
-_HISTORY = ("first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
+_HISTORY = ("quote_id AS first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
 _OWN_QUANTITIES = "array_append(tiers.quantity, if(is_current, stock, NULL))"
 
 
@@ -36,9 +39,9 @@ def recent_quotes(reasonable: DataFrame, latest_round: int | None, rounds: int)
     return recent.withColumn("is_current", F.col("round") == latest)
 
 
-def candidate_quantities(recent: DataFrame) -> DataFrame:
+def candidate_quantities(recent: DataFrame, item: tuple[str, ...] = ITEM) -> DataFrame:
     """Each item's quantities of interest: every break it has had, and its current stock levels."""
-    quantities = recent.selectExpr(*ITEM, f"explode({_OWN_QUANTITIES}) AS quantity")
+    quantities = recent.selectExpr(*item, f"explode({_OWN_QUANTITIES}) AS quantity")
     return quantities.where("quantity IS NOT NULL").distinct()
 
 
@@ -55,15 +58,15 @@ def price_ranges(recent: DataFrame) -> DataFrame:
 def small_item_history(recent: DataFrame) -> DataFrame:
     """``price_history`` for items that are known to fit one task."""
     quotes, item = windowed(recent, ITEM)
-    seen = F.struct(*_OBSERVATION)
-    repeated = F.lag(seen).over(item.orderBy(*_OBSERVATION, "quote_id")).eqNullSafe(seen)
+    seen = F.expr(f"struct({', '.join(_OBSERVATION)})")
+    in_order = item.orderBy(*_OBSERVATION, "quote_id")
     observations = (
-        quotes.withColumn("repeated", repeated)
+        quotes.withColumn("repeated", F.lag(seen).over(in_order).eqNullSafe(seen))
         .where("NOT repeated")
         .withColumn("wanted", F.collect_set(F.expr(_OWN_QUANTITIES)).over(item))
-        .withColumnRenamed("quote_id", "first_quote_id")
     )
-    return priced_orders(observations, F.array_distinct(F.flatten("wanted"))).select(*_HISTORY)
+    orders = observations.selectExpr("*", "explode(array_distinct(flatten(wanted))) AS quantity")
+    return priced_orders(orders).selectExpr(*_HISTORY)
 
 
 def small_item_ranges(recent: DataFrame) -> DataFrame:
@@ -71,21 +74,16 @@ def small_item_ranges(recent: DataFrame) -> DataFrame:
     quantity, prices = F.col("quantity"), F.col("prices")
 
     def offered(seen: Column) -> Column:
-        reached = F.size(F.filter(seen.starts, lambda start: start <= quantity))
-        price = F.get(seen.prices, reached - 1)
-        return F.when(can_order(quantity, seen.min_quantity, seen.stock), price)
-
-    seen = F.struct(
-        *_OBSERVATION,
-        F.expr(_OWN_QUANTITIES).alias("wanted"),
-        F.col("steps.quantity").alias("starts"),
-        F.col("steps.price").alias("prices"),
+        sells = can_order(quantity, seen.min_quantity, seen.stock)
+        return F.when(sells, price_at(seen.tiers, quantity))
+
+    items = gather(
+        recent,
+        ITEM,
+        F.expr(f"array_distinct(collect_list(struct({', '.join(_OBSERVATION)}))) AS observations"),
+        F.expr(f"array_distinct(flatten(collect_list({_OWN_QUANTITIES}))) AS wanted"),
     )
-    quotes = recent.withColumn("steps", steps(F.col("tiers"))).select(*ITEM, seen.alias("seen"))
-    items = gather(quotes, ITEM, F.array_distinct(F.collect_list("seen")).alias("observations"))
-    wanted = items.selectExpr(
-        "*", "explode(array_distinct(flatten(observations.wanted))) AS quantity"
-    ).where("quantity IS NOT NULL")
+    wanted = items.selectExpr("*", "explode(wanted) AS quantity").where("quantity IS NOT NULL")
     found = F.filter(F.transform("observations", offered), lambda price: price > 0)
     return (
         with_computed(wanted, prices=F.sort_array(found))
@@ -100,30 +98,55 @@ def small_item_ranges(recent: DataFrame) -> DataFrame:
                 "std_price": F.col("moments.stddev"),
             }
         )
-        .select(*PRICE_RANGE.names)
+        .selectExpr(*PRICE_RANGE.names)
     )
 
 
 def _by_size(recent: DataFrame) -> Lanes:
-    return CrowdedGroups(recent, ["part_no", "item_key"], QUOTES_PER_ITEM).split(recent)
-
-
-def _crowded_item_history(recent: DataFrame) -> DataFrame:
-    first = F.min("quote_id").alias("first_quote_id")
-    observations = stage(gather(recent, [*ITEM, *_OBSERVATION], first))
-    quantities = stage(candidate_quantities(observations).withColumnRenamed("quantity", "wanted"))
-    pairs = spread_join(observations, quantities, ITEM)
-    return priced_orders(pairs, F.array("wanted")).select(*_HISTORY)
-
-
-def _crowded_item_ranges(recent: DataFrame) -> DataFrame:
-    return large_group_quantiles(
-        _crowded_item_history(recent),
-        [*ITEM, "quantity"],
-        "price",
-        quartiles("_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.avg("price").alias("mean_price"),
-        sample_stddev("price").alias("std_price"),
+    """The quotes of the small items, and the distinct observations of the crowded ones."""
+
+    def split(rows: DataFrame) -> Lanes:
+        return CrowdedGroups(rows, ["part_no", "item_key"], QUOTES_PER_ITEM).split(rows)
+
+    quotes = split(recent.selectExpr(*ITEM, *_OBSERVATION, "quote_id"))
+    if quotes.crowded is None:
+        return quotes
+    first = F.min("quote_id").alias("quote_id")
+    observations = split(stage(gather(quotes.crowded, [*ITEM, *_OBSERVATION], first)))
+    return Lanes(quotes.ordinary.unionByName(observations.ordinary), observations.crowded)
+
+
+def _crowded_items(observations: DataFrame) -> DataFrame:
+    """Each item with a number that stands for its long key, and how many shares it is cut into."""
+    return stage(
+        observations.groupBy(*ITEM).agg(
+            F.min("quote_id").alias("item_id"),
+            F.ceil(F.count("*") / _OBSERVATIONS_PER_SHARE).alias("n_shares"),
+        )
+    )
+
+
+def _crowded_item_history(observations: DataFrame) -> DataFrame:
+    """Salt the observations, and give every share all quantities of its item."""
+    numbered = spread_join(observations, _crowded_items(observations), ITEM)
+    share = ["item_id", "share"]
+    salted = numbered.selectExpr("*", "pmod(xxhash64(quote_id), n_shares) AS share")
+    quantities = candidate_quantities(numbered, ("item_id", "n_shares")).selectExpr(
+        "item_id", "quantity", "explode(sequence(0, n_shares - 1)) AS share"
+    )
+    # The join puts out far more than it takes in, so Spark must not merge its small partitions.
+    salted = salted.repartition(shuffle_width(salted), *share).hint("merge")
+    return priced_orders(quantities.join(salted, share)).selectExpr(*_HISTORY)
+
+
+def _crowded_item_ranges(observations: DataFrame) -> DataFrame:
+    """Treat each tier as a range of quantities, so that no observation is priced at all of them."""
+    items = _crowded_items(observations)
+    numbered = spread_join(observations, items, ITEM)
+    ranges = stage(selling_ranges(numbered, lowest=None).select("item_id", *ENDS, "unit_price"))
+    points = candidate_quantities(numbered, ("item_id",))
+    statistics = range_statistics(points, ranges, ["item_id"], "unit_price")
+    return spread_join(statistics, items, ["item_id"]).selectExpr(
+        *(*ITEM, "quantity", "stddev AS std_price"),
+        *(f"{name} AS {name}_price" for name in ("min", "max", *quartiles(), "mean")),
     )

@@ -28,11 +28,11 @@ def normalize(raw: DataFrame, period: Period) -> DataFrame:
     return dated.withColumns(
         {
             "quote_date": F.col("quote_date").try_cast("date"),
-            "region": stock_region(F.col("stock_indicator")),
+            "region": stock_region("stock_indicator"),
             "part_no": F.upper("part_no"),
             "quoted_part_no": F.upper("quoted_part_no"),
             "item_key": item_key(),
-            **{name: or_unspecified(F.col(name)) for name in ITEM_ATTRIBUTES},
+            **{name: or_unspecified(name) for name in ITEM_ATTRIBUTES},
         }
     ).withColumn("round", half_month_round("quote_date", period.year))
 
@@ -55,9 +55,9 @@ def clean(raw: DataFrame, policy: PricePolicy) -> DataFrame:
 
 def first_fault(policy: PricePolicy) -> Column:
     """Why a raw quote is not both clean and identified, or null if it is."""
-    region = stock_region(F.col("stock_indicator"))
+    region = stock_region("stock_indicator")
     hurdles = {
-        "bad_date": strict_date(F.col("quote_date")).isNotNull(),
+        "bad_date": strict_date("quote_date").isNotNull(),
         "other_year": is_day_of("quote_date", policy.period),
         **{fault: F.expr(condition) for fault, condition in _REQUIREMENTS.items()},
         "excluded_region": ~region.isin(list(policy.excluded_regions)),

@@ -38,7 +38,7 @@ def price_sheet(current: DataFrame, ranges: DataFrame, sample: DataFrame) -> Dat
 
     sheet = spread_join(current, sample, PART)
     sheet = spread_join(sheet, carriers, ["part_no"], "left")
-    return spread_join(sheet, bands, [*ITEM, "quantity"], "left").select(*SHEET.names)
+    return spread_join(sheet, bands, [*ITEM, "quantity"], "left").selectExpr(*SHEET.names)
 
 
 def price_curves(sheet: DataFrame) -> DataFrame:

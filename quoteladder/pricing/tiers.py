@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import (
     can_order,
     effective_tiers,
-    price_on_steps,
-    steps,
+    in_order,
+    price_at,
     without_first,
 )
 from quoteladder.operators.columns import with_computed
@@ -48,43 +48,38 @@ def flat_tiers(quotes: DataFrame) -> DataFrame:
 
 def prices_at(quotes: DataFrame, quantities: Sequence[int]) -> DataFrame:
     """Each quote's unit price at the given order sizes and at its full stock, as columns."""
-    sizes = {str(size): F.lit(size).cast("bigint") for size in quantities}
-    prices = (
-        price_on_steps(F.col("steps"), size).alias(f"price_at_{name}")
-        for name, size in {**sizes, "stock": F.col("stock")}.items()
-    )
-    return quotes.withColumn("steps", steps(F.col("tiers"))).select("quote_id", *prices)
+    sizes = {**{size: F.lit(size) for size in quantities}, "stock": F.col("stock")}
+    tiers = F.col("tiers")
+    prices = (price_at(tiers, size).alias(f"price_at_{name}") for name, size in sizes.items())
+    return quotes.select("quote_id", *prices)
 
 
-def priced_orders(quotes: DataFrame, quantities: Column) -> DataFrame:
-    """One row for each ``quantity`` in the array that a quote sells, with its unit ``price``.
+def priced_orders(orders: DataFrame) -> DataFrame:
+    """Of rows that pair a quote with a ``quantity``, those that it sells, with the unit ``price``.
 
     A quote sells the quantities from its minimum order up to its stock that it prices above zero.
     """
-    orders = (
-        quotes.withColumn("_steps", steps(F.col("tiers")))
-        .withColumn("quantity", F.explode(quantities))
-        .where(can_order(F.col("quantity"), F.col("min_quantity"), F.col("stock")))
-    )
-    price = price_on_steps(F.col("_steps"), F.col("quantity"))
-    return with_computed(orders, price=price).where("price > 0").drop("_steps")
+    quantity = F.col("quantity")
+    possible = orders.where(can_order(quantity, F.col("min_quantity"), F.col("stock")))
+    return with_computed(possible, price=price_at(F.col("tiers"), quantity)).where("price > 0")
 
 
-def selling_ranges(quotes: DataFrame) -> DataFrame:
-    """All positive quantities that each quote sells, as one row per ``unit_price``.
+def selling_ranges(quotes: DataFrame, lowest: int | None = 1) -> DataFrame:
+    """All quantities from ``lowest`` up that each quote sells, as one row per ``unit_price``.
 
     The ranges from ``from_quantity`` to ``to_quantity`` include both ends and don't overlap.
     """
-    ladder = F.col("_steps")
-    spans = F.arrays_zip(ladder.alias("_step"), without_first(ladder.quantity).alias("_next"))
+    ladder = F.col("_ladder")
+    neighbours = F.arrays_zip(ladder.alias("_tier"), without_first(ladder).alias("_next"))
     return (
-        quotes.withColumn("_steps", steps(F.col("tiers")))
-        .select(*quotes.columns, F.inline(spans))
+        quotes.withColumns({"_ladder": in_order(F.col("tiers")), "_lowest": F.lit(lowest)})
+        .select("*", F.size(ladder).alias("_size"), F.posexplode(neighbours).alias("_index", "_pair"))
         .selectExpr(
             *quotes.columns,
-            "greatest(_step.quantity, min_quantity, 1) AS from_quantity",
-            "if(_next <= stock, greatest(_next, 1) - 1, stock) AS to_quantity",
-            "_step.price AS unit_price",
+            "greatest(coalesce(_pair._tier.quantity, 0), min_quantity, _lowest) AS from_quantity",
+            """if(_index + 1 = _size OR coalesce(_pair._next.quantity, 0) > stock,
+                  stock, try_subtract(coalesce(_pair._next.quantity, 0), 1)) AS to_quantity""",
+            "_pair._tier.price AS unit_price",
         )
         .where("from_quantity <= to_quantity AND unit_price > 0")
     )

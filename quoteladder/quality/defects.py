@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.binding import let
-from quoteladder.functions.ladders import effective_tiers, is_sound
+from quoteladder.functions.ladders import effective_tiers
 from quoteladder.functions.numbers import is_price
 from quoteladder.operators.columns import with_computed
 
+# A quick test without array lambdas that clears most ladders, and none that has a defect.
+_IS_FLAWLESS = """
+    sort_array(array_distinct(tiers.quantity)) = tiers.quantity
+    AND sort_array(tiers.price, false) = tiers.price
+    AND get(tiers, 0).quantity > 0
+    AND (coalesce(min_quantity, 0) < 1 OR get(tiers, 0).quantity <= min_quantity)
+    AND get(tiers, 0).price < double('inf')
+    AND try_element_at(tiers, -1).price > 0"""
+
 
 def defect_flags(tiers: Column, min_quantity: Column) -> Column:
     """A struct with one flag, never null, for each way in which a ladder can be malformed."""
@@ -33,19 +42,11 @@ def defect_flags(tiers: Column, min_quantity: Column) -> Column:
 
 def defective_ladders(quotes: DataFrame) -> DataFrame:
     """One row per quote whose ladder has a defect. Only those rows are shuffled."""
-    tiers, min_quantity = F.col("tiers"), F.col("min_quantity")
-    suspects = quotes.where((F.size(tiers) > 0) & ~_is_flawless(tiers, min_quantity))
-    flagged = with_computed(suspects, flags=defect_flags(tiers, min_quantity))
+    suspects = quotes.where(f"size(tiers) > 0 AND ({_IS_FLAWLESS}) IS NOT TRUE")
+    flagged = with_computed(suspects, flags=defect_flags(F.col("tiers"), F.col("min_quantity")))
     names = flagged.schema["flags"].dataType.names
     return (
         flagged.select("quote_id", "distributor", F.size("tiers").alias("n_tiers"), "flags.*")
         .where(" OR ".join(names))
         .distinct()
     )
-
-
-def _is_flawless(tiers: Column, min_quantity: Column) -> Column:
-    """A quick test that clears most ladders, and none that has a defect."""
-    never_rises = F.sort_array(tiers.price, asc=False) == tiers.price
-    starts_late = min_quantity.between(1, F.get(tiers.quantity, 0) - 1).eqNullSafe(True)
-    return F.when(is_sound(tiers), never_rises & ~starts_late).otherwise(False)

@@ -27,7 +27,7 @@ class Archive:
     @classmethod
     def of_quotes(cls, spark: SparkSession, root: str) -> "Archive":
         """Raw quotes, filed by the day of their scrape."""
-        return cls(spark, root, schemas.RAW_QUOTES, strict_date(F.col("quote_date")))
+        return cls(spark, root, schemas.RAW_QUOTES, strict_date("quote_date"))
 
     @classmethod
     def of_clicks(cls, spark: SparkSession, root: str) -> "Archive":

@@ -1,13 +1,15 @@
 """Writing result tables for other tools, and reading them back without losing a value."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quoteladder.operators.concurrency import together
 from quoteladder.sources import folders
 from quoteladder.sources.schemas import empty_table
 
@@ -32,6 +34,11 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def store_all(spark: SparkSession, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """``store`` several frames at the same time, each at its path."""
+    return together(spark, *(partial(store, frame, path) for path, frame in frames.items()))
+
+
 def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
     """Overwrite the given partitions of a Parquet table, and leave the others alone.
 

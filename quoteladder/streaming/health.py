@@ -30,7 +30,7 @@ class FeedHealthStream(StreamJob):
         self._daily = Snapshot(spark, f"{path}/daily_counts", _DAILY, timeline="load_date")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        day, load_date = strict_date(F.col("quote_date")), F.to_date("loaded_at")
+        day, load_date = strict_date("quote_date"), F.to_date("loaded_at")
         return raw.select(
             *("quote_id", "distributor"),
             load_date.alias("load_date"),

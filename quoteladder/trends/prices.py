@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteladder.demand.categories import with_category
-from quoteladder.functions.ladders import effective_tiers, price_on_steps, steps
+from quoteladder.functions.ladders import effective_tiers, price_at
 from quoteladder.functions.numbers import quantile_of_sorted
 from quoteladder.keys import CATEGORY, OFFER
 from quoteladder.operators.columns import with_computed
@@ -22,12 +22,9 @@ def price_changes(offer_rounds: DataFrame) -> DataFrame:
         F.lag("round").over(history).alias("previous_round"),
         F.lag("tiers").over(history).alias("previous_tiers"),
     ).where("tiers <> previous_tiers")
-    ladders = with_computed(
-        changed, later=effective_tiers(F.col("tiers")), earlier=steps(F.col("previous_tiers"))
-    )
-    tiers = ladders.select("*", F.inline("later"))
+    tiers = changed.select("*", F.inline(effective_tiers(F.col("tiers"))))
     return (
-        with_computed(tiers, previous_price=price_on_steps(F.col("earlier"), F.col("quantity")))
+        with_computed(tiers, previous_price=price_at(F.col("previous_tiers"), F.col("quantity")))
         .where("previous_price > 0 AND price <> previous_price")
         .select(*OFFER, "round", "quantity", "previous_round", "previous_price", "price")
         .withColumn("price_ratio", F.expr("price / previous_price"))
