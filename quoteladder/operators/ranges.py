@@ -67,7 +67,7 @@ def _cut_into_blocks(ranges: DataFrame) -> DataFrame:
                         greatest(from_quantity, 1), to_quantity) AS (_from, _to)""",
         )
         .where("_from <= _to")
-        .selectExpr("*", _levels_up_to("try_add(_to - (_from + 1), 2)"))
+        .selectExpr("*", _levels_up_to("try_add(try_subtract(_to, _from), 1)"))
         .selectExpr(
             *(*others, "_level"),
             f"shiftright(_from, _level) + int(_from & {offsets} <> 0) AS _first",
@@ -85,5 +85,5 @@ def _enclosing_blocks(points: DataFrame) -> DataFrame:
 
 
 def _levels_up_to(length: str) -> str:
-    """A row for each level of blocks no longer than ``length``; all 64 if it is null or negative."""
+    """A row for each level of blocks no longer than ``length``; all 64 if null or negative."""
     return f"explode(sequence(0, length(bin(coalesce({length}, -1))) - 1)) AS _level"

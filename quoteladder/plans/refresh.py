@@ -69,5 +69,10 @@ def write_sheet(spark: SparkSession, sample_path: str, output_dir: str) -> DataF
         spark.read.schema(schemas.PRICE_RANGE).parquet(outputs.price_range),
         spark.read.schema(schemas.TOP_CLICK_PARTS).parquet(sample_path),
     )
-    written = sinks.export(sheet, outputs.sheet, ["csv"])
-    return sinks.read_export(spark, written["csv"], "csv", SHEET)
+    sinks.export(sheet, outputs.sheet, ["csv"])
+    return read_sheet(spark, output_dir)
+
+
+def read_sheet(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored plotting sheet, with the types that it had before it became CSV."""
+    return sinks.read_export(spark, sinks.csv_path(PriceOutputs(output_dir).sheet), "csv", SHEET)

@@ -15,6 +15,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     system, location = _resolve(spark, path)

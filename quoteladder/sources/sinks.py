@@ -79,13 +79,18 @@ def export(
     if "avro" in formats:
         frame, written["avro"] = _store_avro(frame, path), path
     if "csv" in formats:
-        written["csv"] = f"{path.rstrip('/')}_csv"
+        written["csv"] = csv_path(path)
         # A shuffle into one partition, unlike coalesce, leaves the work before it parallel.
         parts = frame.repartition(1) if single_csv else frame
         parts.write.mode("overwrite").options(**_CSV).csv(written["csv"])
     return written
 
 
+def csv_path(path: str) -> str:
+    """The folder that holds the CSV export for a path."""
+    return f"{path.rstrip('/')}_csv"
+
+
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     """Read a table from one of the paths that ``export`` returned."""
     reader = spark.read.schema(schema)

@@ -4,16 +4,16 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from quoteladder.operators.staging import scratch_scope
+from quoteladder.sources.tables import INPUT_TABLES
 
 
 def arriving_files(
-    spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, inbox: str, table: str, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under ``inbox``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """A stream of the Parquet files of an input table that appear anywhere under ``inbox``."""
+    reader = spark.readStream.schema(INPUT_TABLES[table]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(inbox)
@@ -26,6 +26,9 @@ class StreamJob(ABC):
     job writes so that this changes nothing that the first attempt had completed.
     """
 
+    # The input tables whose streams ``start`` takes, in order.
+    inputs: tuple[str, ...] = ("raw_quotes",)
+
     def __init__(self, path: str):
         self._checkpoint = f"{path}/checkpoint"
 

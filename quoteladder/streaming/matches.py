@@ -32,6 +32,8 @@ class RequestMatchStream(StreamJob):
     the parts that it touches, and only around its own days.
     """
 
+    inputs = ("price_requests", "raw_quotes")
+
     def __init__(
         self,
         spark: SparkSession,

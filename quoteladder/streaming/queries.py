@@ -6,12 +6,11 @@ from quoteladder.keys import ITEM, TERMS
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.policy import PricePolicy, SamplePolicy
 from quoteladder.pricing.tables import PriceTables
-from quoteladder.sources.tables import read_table
 from quoteladder.streaming.alerts import PriceAlertStream
 from quoteladder.streaming.health import FeedHealthStream
 from quoteladder.streaming.matches import RequestMatchStream
 from quoteladder.streaming.quotes import CleanQuoteStream, CurrentPriceStream, OutlierScreenStream
-from quoteladder.streaming.replay import Feed, replay
+from quoteladder.streaming.replay import replay
 from quoteladder.streaming.trending import TrendingPartStream
 
 
@@ -20,7 +19,7 @@ def stream_clean_quotes(
 ) -> DataFrame:
     """Quotes normalised and screened as their files arrive, each stored exactly once."""
     job = CleanQuoteStream(spark, scratch_folder(spark, "stream"), policy)
-    stored = replay(job, _quote_feed(spark, data_dir))
+    stored = replay(spark, job, data_dir)
     return stored.selectExpr("quote_id", "round", *ITEM, *TERMS, "size(tiers) AS n_tiers")
 
 
@@ -29,7 +28,7 @@ def stream_current_prices(
 ) -> DataFrame:
     """The current price table, kept fresh while quotes stream in."""
     job = CurrentPriceStream(spark, scratch_folder(spark, "stream"), policy)
-    return replay(job, _quote_feed(spark, data_dir))
+    return replay(spark, job, data_dir)
 
 
 def stream_outlier_screen(
@@ -38,7 +37,7 @@ def stream_outlier_screen(
     """Each arriving quote's verdict against the stored price level of the round before."""
     levels = PriceTables.read(spark, data_dir, policy).levels
     job = OutlierScreenStream(spark, scratch_folder(spark, "stream"), levels, policy)
-    return replay(job, _quote_feed(spark, data_dir)).select(
+    return replay(spark, job, data_dir).select(
         "quote_id", "round", "part_no", "distributor", "base_price", "ratio", "max_ratio", "verdict"
     )
 
@@ -48,13 +47,13 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alerts on entry prices that jump or drop sharply against the offer's last known price."""
     job = PriceAlertStream(spark, scratch_folder(spark, "stream"), policy)
-    return replay(job, _quote_feed(spark, data_dir))
+    return replay(spark, job, data_dir)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's feed day by day: volume, redeliveries, late and unusable quotes."""
     job = FeedHealthStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, _quote_feed(spark, data_dir))
+    return replay(spark, job, data_dir)
 
 
 def stream_trending_parts(
@@ -62,7 +61,7 @@ def stream_trending_parts(
 ) -> DataFrame:
     """The 20 most-clicked parts of every sliding seven-day window."""
     job = TrendingPartStream(spark, scratch_folder(spark, "stream"), sampling.website)
-    return replay(job, Feed(read_table(spark, data_dir, "click_log"), "loaded_at"))
+    return replay(spark, job, data_dir)
 
 
 def stream_request_matches(
@@ -70,9 +69,4 @@ def stream_request_matches(
 ) -> DataFrame:
     """For each request, the first quote with enough stock in the two weeks after it."""
     job = RequestMatchStream(spark, scratch_folder(spark, "stream"), policy)
-    requests = Feed(read_table(spark, data_dir, "price_requests"), "requested_at")
-    return replay(job, requests, _quote_feed(spark, data_dir))
-
-
-def _quote_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read_table(spark, data_dir, "raw_quotes"), "loaded_at")
+    return replay(spark, job, data_dir)

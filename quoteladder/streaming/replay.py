@@ -1,39 +1,40 @@
 """Backfilling a stream job from stored tables, in the order in which their rows once arrived."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteladder.operators.concurrency import together
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.sources import folders
+from quoteladder.sources.tables import read_table
 from quoteladder.streaming.jobs import StreamJob, arriving_files
 
+_ARRIVAL = {"raw_quotes": "loaded_at", "click_log": "loaded_at", "price_requests": "requested_at"}
+
 
-class Feed:
-    """A table cut into deliveries of equally many days, and an inbox that they arrive in."""
+def replay(spark: SparkSession, job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+    """Feed a data folder to the job in batches of equally many days, and return its result.
 
-    def __init__(self, table: DataFrame, arrival: str, deliveries: int = 3):
-        self._spark = table.sparkSession
-        self._pending = f"{scratch_folder(self._spark, 'pending')}/rows"
-        self._inbox = scratch_folder(self._spark, "inbox")
-        self.deliveries = deliveries
-        self.stream = arriving_files(self._spark, self._inbox, table.schema)
+    The job catches up after each batch and then stops, so it resumes from its checkpoint each time.
+    """
+    pending, inbox = scratch_folder(spark, "pending"), scratch_folder(spark, "inbox")
 
-        day = F.unix_date(F.to_date(arrival))
+    def cut(name: str) -> None:
+        table = read_table(spark, data_dir, name)
+        day = F.unix_date(F.to_date(_ARRIVAL[name]))
         first, last = (value or 0 for value in table.agg(F.min(day), F.max(day)).first())
-        number = F.floor((day - first) * deliveries / (last - first + 1))
-        table.withColumn("delivery", number).write.parquet(self._pending, partitionBy="delivery")
-
-    def deliver(self, number: int) -> None:
-        """Let the files of one delivery arrive."""
-        files = f"{self._pending}/delivery={number}"
-        if folders.exists(self._spark, files):
-            folders.move(self._spark, files, f"{self._inbox}/delivery-{number}")
-
-
-def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
-    """Let the job catch up after each delivery, resuming from its checkpoint; return its result."""
-    for number in range(max(feed.deliveries for feed in feeds)):
-        for feed in feeds:
-            feed.deliver(number)
-        job.start(*(feed.stream for feed in feeds)).awaitTermination()
+        number = F.floor((day - first) * batches / (last - first + 1))
+        table.withColumn("batch", number).write.parquet(f"{pending}/{name}", partitionBy="batch")
+
+    together(spark, *(partial(cut, name) for name in job.inputs))
+    for name in job.inputs:
+        folders.create(spark, f"{inbox}/{name}")
+    streams = [arriving_files(spark, f"{inbox}/{name}", name) for name in job.inputs]
+    for number in range(batches):
+        for name in job.inputs:
+            if folders.exists(spark, files := f"{pending}/{name}/batch={number}"):
+                folders.move(spark, files, f"{inbox}/{name}/batch-{number}")
+        job.start(*streams).awaitTermination()
     return job.read()

@@ -24,6 +24,8 @@ class TrendingPartStream(StreamJob):
     A batch adds to daily totals, and only the windows that hold one of its days are ranked again.
     """
 
+    inputs = ("click_log",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -78,7 +80,8 @@ class TrendingPartStream(StreamJob):
             .groupBy("window_start", *PART)
             .agg(F.sum("click_count").alias("click_count"))
         )
-        charts = top_per_group(totals, ["window_start"], [F.desc("click_count"), *PART], self._places)
+        most_clicked_first = [F.desc("click_count"), *PART]
+        charts = top_per_group(totals, ["window_start"], most_clicked_first, self._places)
         self._charts.replace(batch, self._charts.read().where(~touched).unionByName(charts))
 
     def read(self) -> DataFrame:
