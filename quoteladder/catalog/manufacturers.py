@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.text import part_number
+from quoteladder.operators.columns import with_computed
 from quoteladder.operators.graphs import connected_components
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage
@@ -32,10 +33,11 @@ def resolve_names(mentions: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     That is the most used spelling of its group. Two similar names are joined if at least the share
     ``min_overlap`` of the rarer one's part numbers are also seen with the other.
     """
-    seen = mentions.groupBy("manufacturer", part_number("part_no").alias("part_no")).count()
-    seen = stage(seen.withColumn("name", plain_name("manufacturer")).dropna(subset="name"))
-    spellings = stage(seen.groupBy("name", "manufacturer").agg(F.sum("count").alias("n_rows")))
-    catalogs = seen.select("name", "part_no").dropna().distinct()
+    seen = stage(mentions.groupBy("manufacturer", part_number("part_no").alias("part_no")).count())
+    counted = seen.groupBy("manufacturer").agg(F.sum("count").alias("n_rows"))
+    spellings = stage(with_computed(counted, name=plain_name("manufacturer")).dropna(subset="name"))
+    named = spread_join(seen, spellings, ["manufacturer"])
+    catalogs = stage(named.select("name", "part_no").dropna().distinct())
 
     links = _confirmed(_lookalikes(spellings), catalogs, min_overlap)
     groups = connected_components(links.toDF("a", "b")).toDF("name", "group")

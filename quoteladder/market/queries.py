@@ -45,7 +45,7 @@ def price_curve_fit(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """A power-law curve per part, for pricing the quantities that nobody quotes."""
-    return curves.fit_power_curves(PriceTables.read(spark, data_dir, policy).current_prices)
+    return PriceTables.read(spark, data_dir, policy).from_current_prices(curves.fit_power_curves)
 
 
 def distributor_scorecard(

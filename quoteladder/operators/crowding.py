@@ -16,7 +16,10 @@ from quoteladder.operators.staging import stage_counted
 
 # The session setting for the most rows that a group may have to be worked on in one task.
 ROWS_PER_GROUP = "spark.quoteladder.rowsPerGroup"
-DEFAULT_ROWS_PER_GROUP = 20_000
+DEFAULT_ROWS_PER_GROUP = 500_000
+
+# A group of up to this many rows is done sooner than it could be spread.
+FEW_ROWS = 20_000
 
 # Up to so many crowded groups are listed in a filter, and up to so many hashes of eight bytes are
 # broadcast. Any more are joined through a shuffle.
@@ -44,31 +47,41 @@ class Lanes:
 
 
 class CrowdedGroups:
-    """The groups of ``rows`` that have more than ``limit`` rows, by an exact count.
+    """The groups of ``rows`` that are too large for one task, by an exact count.
+
+    Those are the ones above the session's setting or a lower ``limit``, and the ones with more than
+    one core's share of all rows. Without keys, all rows form one group.
 
     Groups are counted under a hash of their keys, so the count shuffles only numbers. Should two
     hashes collide, a small group is taken for a crowded one, which costs time but changes nothing.
-    Without keys, all rows form one group. The limit defaults to the session's setting.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
-        setting = int(rows.sparkSession.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
+        spark = rows.sparkSession
+        setting = int(spark.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
+        limit = min(limit or setting, setting)
         self._group = key_hash(keys)
-        sizes = rows.groupBy(self._group.alias("_group")).count()
-        crowded = sizes.where(f"count > {min(limit or setting, setting)}").select("_group")
-        self._listed = [row[0] for row in crowded.take(LISTED_GROUPS + 1)]
-        self._table = None
-        if len(self._listed) > LISTED_GROUPS:
-            table, size = stage_counted(crowded)
-            self._table = F.broadcast(table) if size <= BROADCAST_GROUPS else table
+        self._listed: list[int] = []
+        self._table: DataFrame | None = None
+
+        sizes = rows.select(self._group.alias("_group")).rollup("_group").count()
+        large = dict(sizes.where(f"count > {min(limit, FEW_ROWS)}").take(LISTED_GROUPS + 2))
+        total = large.pop(None, 0)
+        if len(large) <= LISTED_GROUPS:
+            most = min(limit, total / spark.sparkContext.defaultParallelism)
+            self._listed = [group for group, size in large.items() if size > most]
+        else:
+            table, size = stage_counted(sizes.where(f"count > {limit}").select("_group").dropna())
+            if size:
+                self._table = F.broadcast(table) if size <= BROADCAST_GROUPS else table
 
     def split(self, rows: DataFrame) -> Lanes:
         """Divide any frame that has the same keys."""
-        if not self._listed:
-            return Lanes(rows)
-        if self._table is None:
+        if self._listed:
             is_crowded = self._group.isin(self._listed)
             return Lanes(rows.where(~is_crowded), rows.where(is_crowded))
+        if self._table is None:
+            return Lanes(rows)
         hashed = rows.withColumn("_group", self._group)
         sides = (spread_join(hashed, self._table, ["_group"], how) for how in ("anti", "semi"))
         return Lanes(*(side.drop("_group") for side in sides))

@@ -39,16 +39,6 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, measured["rows"]
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while the block uses it; lost pieces are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the ``scratch_scope``, or else the application."""
     folder = OwnFolder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")

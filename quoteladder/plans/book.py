@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
 from quoteladder.keys import OFFER, TERMS
-from quoteladder.operators.ranking import last_per_group
 from quoteladder.plans.loads import LoadJob
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import quotes
 from quoteladder.pricing.offers import RECENCY
 from quoteladder.sources.schemas import schema_of
-from quoteladder.sources.stores import Snapshot
+from quoteladder.sources.stores import LatestRows, Snapshot
 
 _DECIDING = schema_of(*OFFER, *RECENCY, *TERMS, "buy_url", "tiers", "usable", usable=BooleanType())
 
@@ -24,7 +23,7 @@ class OfferBook(LoadJob):
 
     def __init__(self, spark: SparkSession, path: str, policy: PricePolicy = PricePolicy()):
         super().__init__(spark, path, policy)
-        self._deciding = Snapshot(spark, f"{path}/offers", _DECIDING)
+        self._deciding = LatestRows(Snapshot(spark, f"{path}/offers", _DECIDING), OFFER, RECENCY)
 
     def read(self) -> DataFrame:
         """The offers that can be bought, each with its newest quote."""
@@ -35,7 +34,6 @@ class OfferBook(LoadJob):
             quotes.normalize(raw, self._policy.period)
             .where(quotes.is_identified())
             .withColumn("usable", quotes.is_usable(self._policy.excluded_regions))
-            .select(*_DECIDING.names)
+            .selectExpr(*_DECIDING.names)
         )
-        known = self._deciding.read().unionByName(arrived)
-        self._deciding.replace(name, last_per_group(known, OFFER, RECENCY))
+        self._deciding.merge(name, arrived)

@@ -3,9 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteladder.functions.dates import month_start
@@ -36,22 +35,22 @@ class LoadJob(ABC):
 
 def monthly_loads(raw: DataFrame) -> dict[str, DataFrame]:
     """A table cut into one load per calendar month of ``loaded_at``, oldest first."""
-    months = sorted(row[0] for row in raw.select(month_start("loaded_at")).distinct().collect())
-    return {
-        f"{start:%Y-%m}": _loaded_between(raw, start, end)
-        for start, end in pairwise([*months, None])
-    }
+    return _loads(raw, month_start("loaded_at"))
 
 
 def loads_between(raw: DataFrame, borders: Sequence[date]) -> dict[str, DataFrame]:
     """A table cut into loads by ``loaded_at``, with a new one starting on each of the days."""
-    return {
-        f"{start or 'start'}_to_{end or 'end'}": _loaded_between(raw, start, end)
-        for start, end in pairwise([None, *sorted(borders), None])
-    }
+    reached = (F.when(F.col("loaded_at") >= day, f"{day}") for day in sorted(borders, reverse=True))
+    return _loads(raw, F.coalesce(*reached, F.lit("start")))
 
 
-def _loaded_between(raw: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    if start:
-        raw = raw.where(F.col("loaded_at") >= start)
-    return raw.where(F.col("loaded_at") < end) if end else raw
+def _loads(raw: DataFrame, start: Column) -> dict[str, DataFrame]:
+    """One load for each value of ``start``, in order of arrival.
+
+    Spark can't skip row groups by a timestamp without a zone, so a load also names its ids' range.
+    """
+    spans = raw.groupBy(start).agg(F.min("quote_id"), F.max("quote_id"), F.min("loaded_at"))
+    return {
+        f"from_{day}": raw.where((start == day) & F.col("quote_id").between(low, high))
+        for day, low, high, _ in sorted(spans.collect(), key=lambda span: span[-1])
+    }

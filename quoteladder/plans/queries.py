@@ -35,12 +35,11 @@ def price_refresh_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The main job on a freshly filed quote archive; returns the plotting sheet from its file."""
-    quote_dir, sample_path = scratch_folder(spark, "quotes"), _sample_path(spark)
-    raw, clicks = (read_table(spark, data_dir, name) for name in ("raw_quotes", "click_log"))
-    together(
+    quote_dir = scratch_folder(spark, "quotes")
+    _, sample_path = together(
         spark,
-        lambda: Archive.of_quotes(spark, quote_dir).load(raw),
-        lambda: sinks.store(top_parts(clicks, sampling), sample_path),
+        lambda: Archive.of_quotes(spark, quote_dir).load(read_table(spark, data_dir, "raw_quotes")),
+        lambda: _stored_sample(spark, data_dir, sampling),
     )
     year, output_dir = policy.period.year, output_dir or scratch_folder(spark, "prices")
     return refresh.refresh_prices(spark, quote_dir, year, sample_path, output_dir, policy)
@@ -55,10 +54,11 @@ def top_click_sheet(
 ) -> DataFrame:
     """Current prices of the most-clicked parts beside their ranges, made from stored tables."""
     outputs = refresh.PriceOutputs(output_dir or scratch_folder(spark, "prices"))
-    prices = outputs.prices_of(PriceTables.read(spark, data_dir, policy))
-    sample = top_parts(read_table(spark, data_dir, "click_log"), sampling)
-    sample_path = _sample_path(spark)
-    sinks.store_all(spark, {**prices, sample_path: sample})
+    _, sample_path = together(
+        spark,
+        lambda: refresh.store_price_tables(PriceTables.read(spark, data_dir, policy), outputs),
+        lambda: _stored_sample(spark, data_dir, sampling),
+    )
     return refresh.write_sheet(spark, sample_path, outputs.root)
 
 
@@ -71,8 +71,8 @@ def price_curves(
     """The points of each distributor's price-quantity curve for the most-clicked parts."""
     sample = stage(top_parts(read_table(spark, data_dir, "click_log"), sampling))
     tables = PriceTables(read_table(spark, data_dir, "raw_quotes"), policy, parts=sample)
-    ranges, prices = tables.price_range, tables.current_prices
-    return sheet.price_curves(sheet.price_sheet(prices, ranges, sample))
+    sampled = stage(tables.current_prices)
+    return sheet.price_curves(sheet.price_sheet(sampled, tables.price_range, sample))
 
 
 def part_samples_job(
@@ -137,5 +137,7 @@ def incremental_price_refresh(
     return job.price_range()
 
 
-def _sample_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'samples')}/top_clicks"
+def _stored_sample(spark: SparkSession, data_dir: str, sampling: SamplePolicy) -> str:
+    path = f"{scratch_folder(spark, 'samples')}/top_clicks"
+    sinks.store(top_parts(read_table(spark, data_dir, "click_log"), sampling), path)
+    return path

@@ -1,9 +1,11 @@
 """The main job: from a year of archived quotes to the price tables and the plotting sheet."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteladder.operators.concurrency import together
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing.sheet import SHEET, price_sheet
 from quoteladder.pricing.tables import PriceTables
@@ -37,10 +39,6 @@ class PriceOutputs:
         """The plotting sheet; its CSV folder has this name plus '_csv'."""
         return f"{self.root}/top_clicks_parts"
 
-    def prices_of(self, tables: PriceTables) -> dict[str, DataFrame]:
-        """The two tables that the sheet is made from, by the path that each is stored at."""
-        return {self.price_range: tables.price_range, self.current_prices: tables.current_prices}
-
 
 def refresh_prices(
     spark: SparkSession,
@@ -57,10 +55,23 @@ def refresh_prices(
     """
     tables = PriceTables(Archive.of_quotes(spark, quote_dir).read_year(year), policy.for_year(year))
     outputs = PriceOutputs(output_dir)
-    sinks.store_all(spark, {outputs.rejected_calls: tables.rejected, **outputs.prices_of(tables)})
+    together(
+        spark,
+        lambda: sinks.store(tables.rejected, outputs.rejected_calls),
+        lambda: store_price_tables(tables, outputs),
+    )
     return write_sheet(spark, sample_path, output_dir)
 
 
+def store_price_tables(tables: PriceTables, outputs: PriceOutputs) -> None:
+    """Replace the stored price ranges and current prices."""
+    together(
+        tables.raw.sparkSession,
+        partial(sinks.store, tables.price_range, outputs.price_range),
+        lambda: sinks.store(tables.current_prices, outputs.current_prices),
+    )
+
+
 def write_sheet(spark: SparkSession, sample_path: str, output_dir: str) -> DataFrame:
     """Make the plotting sheet from stored tables alone, and return it as read from its CSV file."""
     outputs = PriceOutputs(output_dir)

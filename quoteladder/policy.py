@@ -42,10 +42,6 @@ class Period:
         half = 1 if day.day < SECOND_ROUND_STARTS_ON else 2
         return (day.year - self.year) * ROUNDS_PER_YEAR + (day.month - 1) * 2 + half
 
-    def covers(self, other: "Period") -> bool:
-        """Whether every day of the other period is one of this."""
-        return self.first_day <= other.first_day and other.last_day <= self.last_day
-
     def _start_of(self, number: int) -> date:
         years, rounds = divmod(number - 1, ROUNDS_PER_YEAR)
         months, second_half = divmod(rounds, 2)

@@ -24,50 +24,14 @@ CALLS = schema_of("first_quote_id", *CALL, *FIGURES)
 LEVELS = schema_of(*MARKET, "median_part_price", "n_calls")
 
 
-def crowded_parts(quotes: DataFrame) -> CrowdedGroups:
+def crowded_parts(quotes: DataFrame, limit: int | None = None) -> CrowdedGroups:
     """The part numbers with too many quotes for one task."""
-    return CrowdedGroups(quotes, ["part_no"])
+    return CrowdedGroups(quotes, ["part_no"], limit)
 
 
-def rate(clean: DataFrame) -> Lanes:
+def rate(clean: DataFrame, crowded: CrowdedGroups | None = None) -> Lanes:
     """Rate clean quotes against the markets that they form. They are read more than once."""
-    return crowded_parts(clean).split(clean).map(rate_ordinary, rate_crowded)
-
-
-def rate_ordinary(clean: DataFrame) -> DataFrame:
-    """Rate the quotes of parts that are counted to fit one task, with a single shuffle.
-
-    The result stays partitioned by part number, so whatever is then done per market, item or offer
-    needs no further shuffle.
-    """
-    by_part = _with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names).repartition("part_no"))
-    quotes, market = windowed(by_part, MARKET)
-    cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
-    voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
-    middle = F.expr(
-        """if(_call_no = shiftright(n_calls + 1, 1)
-              AND part_no IS NOT NULL AND manufacturer IS NOT NULL, median_call_price, NULL)"""
-    )
-    return _with_ratios(
-        quotes.withColumn("_call_no", F.dense_rank().over(cheapest_first))
-        .withColumn("n_calls", F.zeroifnull(F.max(voter).over(market)).cast("bigint"))
-        .withColumn("median_part_price", F.max(middle).over(market))
-        .drop(SORT_PREFIX, "_call_no")
-    )
-
-
-def rate_crowded(clean: DataFrame) -> DataFrame:
-    """Rate the quotes of parts of any size, without ever bringing those of a part together."""
-    quotes = stage(_with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names)))
-    votes = gather(quotes.dropna(subset=PART), CALL, F.max("median_call_price").alias("vote"))
-    levels = exact_quantiles(
-        stage(votes.select(*MARKET, "vote")),
-        MARKET,
-        "vote",
-        {"median_part_price": 0.5},
-        F.count("vote").alias("n_calls"),
-    )
-    return _with_ratios(spread_join(quotes, stage(levels), MARKET, "left"))
+    return (crowded or crowded_parts(clean)).split(clean).map(_rate_ordinary, _rate_crowded)
 
 
 def rate_against(quotes: DataFrame, levels: DataFrame) -> DataFrame:
@@ -121,6 +85,42 @@ def reasonable(rated: DataFrame, limits: RatioLimits) -> DataFrame:
     return kept.selectExpr(*CLEAN_QUOTES.names, "max_call_price")
 
 
+def _rate_ordinary(clean: DataFrame) -> DataFrame:
+    """Rate the quotes of parts that are counted to fit one task, with a single shuffle.
+
+    The result stays partitioned by part number, so whatever is then done per market, item or offer
+    needs no further shuffle.
+    """
+    by_part = _with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names).repartition("part_no"))
+    quotes, market = windowed(by_part, MARKET)
+    cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
+    voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
+    middle = F.expr(
+        """if(_call_no = shiftright(n_calls + 1, 1)
+              AND part_no IS NOT NULL AND manufacturer IS NOT NULL, median_call_price, NULL)"""
+    )
+    return _with_ratios(
+        quotes.withColumn("_call_no", F.dense_rank().over(cheapest_first))
+        .withColumn("n_calls", F.zeroifnull(F.max(voter).over(market)).cast("bigint"))
+        .withColumn("median_part_price", F.max(middle).over(market))
+        .drop(SORT_PREFIX, "_call_no")
+    )
+
+
+def _rate_crowded(clean: DataFrame) -> DataFrame:
+    """Rate the quotes of parts of any size, without ever bringing those of a part together."""
+    quotes = stage(_with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names)))
+    votes = gather(quotes.dropna(subset=PART), CALL, F.max("median_call_price").alias("vote"))
+    levels = exact_quantiles(
+        stage(votes.select(*MARKET, "vote")),
+        MARKET,
+        "vote",
+        {"median_part_price": 0.5},
+        F.count("vote").alias("n_calls"),
+    )
+    return _with_ratios(spread_join(quotes, stage(levels), MARKET, "left"))
+
+
 def _with_ladder_figures(quotes: DataFrame) -> DataFrame:
     tiers = F.col("tiers")
     return quotes.withColumns(

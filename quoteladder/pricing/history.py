@@ -23,7 +23,9 @@ from quoteladder.pricing.tiers import priced_orders, selling_ranges
 from quoteladder.sources.schemas import PRICE_RANGE
 
 # The work on an item grows with its quotes times its quantities, so few quotes make it crowded.
+# Items are counted only within the parts that have more than ``QUOTES_PER_PART``.
 QUOTES_PER_ITEM = 2_000
+QUOTES_PER_PART = 20_000
 _OBSERVATIONS_PER_SHARE = 200
 
 # Quotes of an item that are equal in these columns are one observation.

@@ -125,15 +125,14 @@ def current_vs_range(
 ) -> DataFrame:
     """Whether each current price is low, usual or high against its item's own history."""
     tables = PriceTables.read(spark, data_dir, policy)
-    ranges = tables.price_range
-    return current.compare_with_range(tables.current_prices, ranges)
+    return current.compare_with_range(tables.current_prices, tables.price_range)
 
 
 def carrier_counts(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """How many distributors and manufacturers have a current price for each part number."""
-    return sheet.carrier_counts(PriceTables.read(spark, data_dir, policy).current_prices)
+    return PriceTables.read(spark, data_dir, policy).from_current_prices(sheet.carrier_counts)
 
 
 def offer_rounds(

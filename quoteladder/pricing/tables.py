@@ -1,10 +1,8 @@
 """The chain of tables that is derived from raw quotes, wired together under one policy."""
 
 from functools import cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteladder.keys import PART
 from quoteladder.operators.crowding import CrowdedGroups, Lanes, Plan
@@ -14,16 +12,8 @@ from quoteladder.pricing import calls, current, history, offers, quotes
 from quoteladder.sources.tables import read_table
 
 
-class _Crowd(NamedTuple):
-    """The crowded parts of a period with their rated quotes, which also serve any part of it."""
-
-    period: Period
-    parts: CrowdedGroups
-    rated: DataFrame | None
-
-
 class PriceTables:
-    """Each attribute is one derived table, built when it is first asked for.
+    """Each attribute is one derived table, planned when it is first asked for.
 
     Rounds are judged independently of each other, so the tables about the present read only the
     days that they need. Parts are independent too. The ordinary ones are shuffled once, by part
@@ -38,7 +28,6 @@ class PriceTables:
         self.raw = raw
         self.policy = policy
         self._parts = parts
-        self._crowd: _Crowd | None = None
 
     @classmethod
     def read(
@@ -70,98 +59,104 @@ class PriceTables:
     @cached_property
     def rated(self) -> DataFrame:
         """The clean quotes, each compared with the level of its market."""
-        return self._rated().union()
+        return self._rated.union()
 
     @cached_property
     def levels(self) -> DataFrame:
         """The median price of every market."""
-        return self._rated().map(calls.market_levels).union()
+        return self._rated.map(calls.market_levels).union()
 
     @cached_property
     def benchmark(self) -> DataFrame:
         """Every distinct ladder, compared with the level of its market."""
-        return self._rated().map(calls.benchmark).union()
+        return self._rated.map(calls.benchmark).union()
 
     @cached_property
     def rejected(self) -> DataFrame:
         """The distinct ladders that are absurd for their market."""
-        return self._rated().map(partial(calls.rejected, limits=self.policy.limits)).union()
+        return self._rated.map(partial(calls.rejected, limits=self.policy.limits)).union()
 
     @cached_property
     def reasonable(self) -> DataFrame:
         """The clean quotes with a believable ladder."""
-        return self._reasonable().union()
+        return self._reasonable.union()
 
     @cached_property
     def recent(self) -> DataFrame:
         """The reasonable quotes of the history's rounds, the latest marked ``is_current``."""
-        return self._recent().union()
+        return self._recent.union()
 
     @cached_property
     def candidate_quantities(self) -> DataFrame:
         """The quantities at which each item's history is priced."""
-        return self._recent().map(history.candidate_quantities).union()
+        return self._recent.map(history.candidate_quantities).union()
 
     @cached_property
     def price_history(self) -> DataFrame:
         """The recent quotes, priced at each of their item's quantities of interest."""
-        return self._recent().map(history.small_item_history, history.price_history).union()
+        return self._recent.map(history.small_item_history, history.price_history).union()
 
     @cached_property
     def price_range(self) -> DataFrame:
         """What each item has recently cost at each quantity."""
-        return self._recent().map(history.small_item_ranges, history.price_ranges).union()
+        return self._recent.map(history.small_item_ranges, history.price_ranges).union()
 
     @cached_property
     def current_prices(self) -> DataFrame:
         """What each item costs in the latest round."""
-        return self._reasonable(last_rounds=1).map(current.current_prices).union()
+        return self._latest.map(current.current_prices).union()
 
     @cached_property
     def offer_rounds(self) -> DataFrame:
         """Each offer's last reasonable quote in every round."""
-        return self._reasonable().map(offers.offer_rounds).union()
+        return self._reasonable.map(offers.offer_rounds).union()
 
     @cached_property
     def live_offers(self) -> DataFrame:
         """The rows of ``offer_rounds`` in the latest round."""
-        return self._reasonable(last_rounds=1).map(offers.offer_rounds).union()
+        return self._latest.map(offers.offer_rounds).union()
+
+    def from_current_prices(self, plan: Plan) -> DataFrame:
+        """``plan(current_prices)`` with a shuffle less, if it treats each part on its own."""
+        return self._latest.map(current.current_prices).map(plan).union()
 
     def from_offer_rounds(self, plan: Plan) -> DataFrame:
-        """``plan(offer_rounds)`` with a shuffle less, if it treats each part number on its own."""
-        return self._reasonable().map(offers.offer_rounds).map(plan).union()
+        """``plan(offer_rounds)`` with a shuffle less, if it treats each part on its own."""
+        return self._reasonable.map(offers.offer_rounds).map(plan).union()
 
     def from_live_offers(self, plan: Plan) -> DataFrame:
-        """``plan(live_offers)`` with a shuffle less, if it treats each part number on its own."""
-        return self._reasonable(last_rounds=1).map(offers.offer_rounds).map(plan).union()
-
-    def _normalized(self, period: Period) -> DataFrame:
-        normalized = quotes.normalize(self.raw, period)
-        if self._parts is None:
-            return normalized
-        return spread_join(normalized, self._parts.select(*PART), PART, "semi")
+        """``plan(live_offers)`` with a shuffle less, if it treats each part on its own."""
+        return self._latest.map(offers.offer_rounds).map(plan).union()
 
-    def _rated(self, last_rounds: int | None = None) -> Lanes:
-        period = self.policy.period
-        if last_rounds and self.latest_round is not None:
-            period = period.of_rounds(self.latest_round - last_rounds + 1, self.latest_round)
-        normalized = self._normalized(period)
-        clean = normalized.where(quotes.is_usable(self.policy.excluded_regions))
+    @cached_property
+    def _rated(self) -> Lanes:
+        return calls.rate(self.clean, self.crowded_parts)
 
-        if self._crowd is None or not self._crowd.period.covers(period):
-            whole = period == self.policy.period
-            parts = self.crowded_parts if whole else calls.crowded_parts(normalized)
-            lanes = parts.split(clean).map(calls.rate_ordinary, calls.rate_crowded)
-            self._crowd = _Crowd(period, parts, lanes.crowded)
-            return lanes
-        in_period = F.col("quote_date").between(period.first_day, period.last_day)
-        lanes = Lanes(self._crowd.parts.split(clean).ordinary, self._crowd.rated)
-        return lanes.map(calls.rate_ordinary, lambda rated: rated.where(in_period))
+    @cached_property
+    def _reasonable(self) -> Lanes:
+        return self._rated.map(partial(calls.reasonable, limits=self.policy.limits))
 
-    def _reasonable(self, last_rounds: int | None = None) -> Lanes:
-        return self._rated(last_rounds).map(partial(calls.reasonable, limits=self.policy.limits))
+    @cached_property
+    def _latest(self) -> Lanes:
+        return self._reasonable_in_last(rounds=1)
 
+    @cached_property
     def _recent(self) -> Lanes:
         rounds = self.policy.history_rounds
         mark = partial(history.recent_quotes, latest_round=self.latest_round, rounds=rounds)
-        return self._reasonable(rounds).map(mark)
+        return self._reasonable_in_last(rounds, history.QUOTES_PER_PART).map(mark)
+
+    def _reasonable_in_last(self, rounds: int, quotes_per_part: int | None = None) -> Lanes:
+        period = self.policy.period
+        if self.latest_round is not None:
+            period = period.of_rounds(self.latest_round - rounds + 1, self.latest_round)
+        normalized = self._normalized(period)
+        clean = normalized.where(quotes.is_usable(self.policy.excluded_regions))
+        rated = calls.rate(clean, calls.crowded_parts(normalized, quotes_per_part))
+        return rated.map(partial(calls.reasonable, limits=self.policy.limits))
+
+    def _normalized(self, period: Period) -> DataFrame:
+        normalized = quotes.normalize(self.raw, period)
+        if self._parts is None:
+            return normalized
+        return spread_join(normalized, self._parts.select(*PART), PART, "semi")

@@ -5,9 +5,9 @@ a half-written batch is never read, and writing it again is harmless.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quoteladder.operators.joins import spread_join
+from quoteladder.operators.ranking import last_per_group
 from quoteladder.sources import folders
 from quoteladder.sources.schemas import empty_table
 
@@ -60,7 +62,7 @@ class BatchLog:
     def append(self, batch: str | int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return it as read from the table."""
         if batch not in self._finished:
-            writer = rows.select(*self._schema.names).write.mode("overwrite")
+            writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
             writer.parquet(f"{self._path}/batch={batch}", partitionBy=self._partition_by)
             self._finished.add(batch)
         return self._read([str(batch)])
@@ -85,13 +87,14 @@ class BatchLog:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         rows = reader.parquet(*(f"{self._path}/batch={batch}" for batch in batches))
-        return rows.select(*self._schema.names)
+        return rows.selectExpr(*self._schema.names)
 
 
 class _Revision(NamedTuple):
     number: int
     batch: str
-    since: date
+    # The first day whose older rows it replaces, or None if it only adds rows.
+    since: date | None
     folder: str
 
 
@@ -129,14 +132,26 @@ class Snapshot:
         """Whether the last complete revision was written for this batch."""
         return any(revision.batch == str(batch) for revision in self._revisions()[:1])
 
+    def pieces(self) -> int:
+        """How many revisions the table is read from."""
+        return len(list(_in_force(self._revisions(), date.min)))
+
+    def add(self, batch: str | int, rows: DataFrame) -> None:
+        """Put the rows beside those that the table has."""
+        self._write(batch, rows, since=None)
+
     def replace(self, batch: str | int, rows: DataFrame, since: date = date.min) -> None:
         """Put the rows in the place of those that ``read(since)`` gives."""
+        self._write(batch, rows, since)
+
+    def _write(self, batch: str | int, rows: DataFrame, since: date | None) -> None:
         revisions = self._revisions()
         needed = {it.folder for age in (0, 1) for it, _ in _in_force(revisions[age:], date.min)}
         folder = next(name for turn in count() if (name := f"turn-{turn}") not in needed)
         number = revisions[0].number + 1 if revisions else 0
-        marker = f"_revision+{number}+{_checked(batch)}+{since.isoformat()}"
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(f"{self._path}/{folder}")
+        marker = f"_revision+{number}+{_checked(batch)}+{since or ''}"
+        writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
+        writer.parquet(f"{self._path}/{folder}")
         folders.touch(self._spark, f"{self._path}/{folder}/{marker}")
 
     def _revisions(self) -> list[_Revision]:
@@ -144,15 +159,50 @@ class Snapshot:
         revisions = []
         for marker in folders.matching(self._spark, f"{self._path}/turn-*/_revision*"):
             folder, name = marker.split("/")[-2:]
-            _, number, batch, since = name.split("+")
-            revisions.append(_Revision(int(number), batch, date.fromisoformat(since), folder))
+            _, number, batch, day = name.split("+")
+            since = date.fromisoformat(day) if day else None
+            revisions.append(_Revision(int(number), batch, since, folder))
         return sorted(revisions, reverse=True)
 
 
+class LatestRows:
+    """Each key's row with the greatest values in the ``order`` columns, over all batches.
+
+    A batch writes only its own rows, and the winners are chosen on reading. Once the table lies in
+    ``most_pieces`` pieces, the next batch folds them into one. Merging rows twice changes nothing.
+    """
+
+    def __init__(
+        self, table: Snapshot, keys: Sequence[str], order: Sequence[str], most_pieces: int = 12
+    ):
+        self._table = table
+        self._keys = keys
+        self._winners = partial(last_per_group, keys=keys, order=order)
+        self._most_pieces = most_pieces
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of only those keys that occur in ``wanted``."""
+        rows = self._table.read()
+        if wanted is not None:
+            rows = spread_join(rows, wanted.select(*self._keys).distinct(), self._keys, "semi")
+        return self._winners(rows)
+
+    def is_from(self, batch: str | int) -> bool:
+        """Whether this batch was the last to be merged."""
+        return self._table.is_from(batch)
+
+    def merge(self, batch: str | int, rows: DataFrame) -> None:
+        """Take in the rows of a batch."""
+        if self._table.pieces() < self._most_pieces:
+            self._table.add(batch, self._winners(rows))
+        else:
+            self._table.replace(batch, self._winners(self._table.read().unionByName(rows)))
+
+
 def _in_force(revisions: list[_Revision], since: date) -> Iterator[tuple[_Revision, date | None]]:
     """The revisions that hold rows from a day on, each with the day where a newer takes over."""
     until = None
     for revision in revisions:
-        if until is None or max(revision.since, since) < until:
+        if until is None or max(revision.since or since, since) < until:
             yield revision, until
-            until = revision.since
+            until = revision.since or until

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from quoteladder.functions.ladders import entry_tier
 from quoteladder.keys import OFFER
 from quoteladder.operators.columns import with_computed
-from quoteladder.operators.grouping import gather
+from quoteladder.operators.crowding import CrowdedGroups
 from quoteladder.operators.running import with_preceding
 from quoteladder.operators.staging import stage
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import quotes
 from quoteladder.sources.schemas import schema_of
-from quoteladder.sources.stores import BatchLog, Snapshot
+from quoteladder.sources.stores import BatchLog, LatestRows, Snapshot
 from quoteladder.streaming.jobs import StreamJob
 
 # Sightings of an offer order by date, then by arrival; the greatest so far is its last known price.
@@ -42,7 +42,8 @@ class PriceAlertStream(StreamJob):
         self._policy = policy
         self._rise = rise
         self._drop = drop
-        self._last_prices = Snapshot(spark, f"{path}/last_prices", _LAST_PRICES)
+        last_prices = Snapshot(spark, f"{path}/last_prices", _LAST_PRICES)
+        self._last_prices = LatestRows(last_prices, OFFER, ["sighting"])
         self._alerts = BatchLog(spark, f"{path}/alerts", _ALERTS)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -54,13 +55,15 @@ class PriceAlertStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if self._last_prices.is_from(batch):
             return
+        arrived = stage(rows)
         # Each offer's last known price arrived before anything in the batch, and so leads it.
-        sightings = stage(rows.unionByName(self._last_prices.read()))
+        sightings = arrived.unionByName(self._last_prices.read(arrived))
+        previous = {"previous": (F.max, F.col("sighting"))}
         arrival = ["sighting.loaded_at", "sighting.quote_id"]
         ratio = F.col("price_ratio")
         direction = F.when(ratio >= self._rise, "up").when(ratio <= self._drop, "down")
         alerts = (
-            with_preceding(sightings, OFFER, arrival, {"previous": (F.max, F.col("sighting"))})
+            with_preceding(sightings, OFFER, arrival, previous, CrowdedGroups(arrived, OFFER))
             .where("sighting > previous")
             .selectExpr(*OFFER, "sighting.*", "previous.price AS previous_price")
             .withColumn("price_ratio", F.expr("price / previous_price"))
@@ -68,8 +71,7 @@ class PriceAlertStream(StreamJob):
             .where("direction IS NOT NULL")
         )
         self._alerts.append(batch, alerts)
-        newest = gather(sightings, OFFER, F.max("sighting").alias("sighting"))
-        self._last_prices.replace(batch, newest)
+        self._last_prices.merge(batch, arrived)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -6,6 +6,7 @@ from quoteladder.keys import ITEM, TERMS
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.policy import PricePolicy, SamplePolicy
 from quoteladder.pricing.tables import PriceTables
+from quoteladder.sources.sinks import store
 from quoteladder.streaming.alerts import PriceAlertStream
 from quoteladder.streaming.health import FeedHealthStream
 from quoteladder.streaming.matches import RequestMatchStream
@@ -35,8 +36,9 @@ def stream_outlier_screen(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """Each arriving quote's verdict against the stored price level of the round before."""
-    levels = PriceTables.read(spark, data_dir, policy).levels
-    job = OutlierScreenStream(spark, scratch_folder(spark, "stream"), levels, policy)
+    path = scratch_folder(spark, "stream")
+    levels = store(PriceTables.read(spark, data_dir, policy).levels, f"{path}/market_levels")
+    job = OutlierScreenStream(spark, path, levels, policy)
     return replay(spark, job, data_dir).select(
         "quote_id", "round", "part_no", "distributor", "base_price", "ratio", "max_ratio", "verdict"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteladder.keys import PART
+from quoteladder.operators.concurrency import together
 from quoteladder.operators.joins import spread_join
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import calls, current, quotes
@@ -24,7 +25,7 @@ class _CleanQuoteJob(StreamJob):
         self._policy = policy
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return quotes.clean(raw, self._policy).select(*CLEAN_QUOTES.names)
+        return quotes.clean(raw, self._policy).selectExpr(*CLEAN_QUOTES.names)
 
 
 class CleanQuoteStream(_CleanQuoteJob):
@@ -68,12 +69,9 @@ class CurrentPriceStream(_CleanQuoteJob):
         touched = arrived.select(*market).distinct()
 
         known = self._quotes.read().where(is_latest)
-        affected = calls.crowded_parts(known).split(spread_join(known, touched, market, "semi"))
-        fresh = (
-            affected.map(calls.rate_ordinary, calls.rate_crowded)
-            .map(partial(calls.reasonable, limits=self._policy.limits))
-            .map(current.current_prices)
-        )
+        rated = calls.rate(spread_join(known, touched, market, "semi"), calls.crowded_parts(known))
+        reasonable = rated.map(partial(calls.reasonable, limits=self._policy.limits))
+        fresh = reasonable.map(current.current_prices)
         carried = spread_join(self._prices.read().where(is_latest), touched, market, "anti")
         self._prices.replace(batch, fresh.union().unionByName(carried))
 
@@ -103,8 +101,11 @@ class OutlierScreenStream(_CleanQuoteJob):
             .withColumnRenamed("median_part_price", "base_price")
             .withColumn("verdict", calls.verdict(self._policy.limits))
         )
-        self.quarantine.append(batch, judged.where("verdict = 'rejected'"))
-        self.passed.append(batch, judged.where("verdict <> 'rejected'"))
+        together(
+            rows.sparkSession,
+            partial(self.quarantine.append, batch, judged.where("verdict = 'rejected'")),
+            partial(self.passed.append, batch, judged.where("verdict <> 'rejected'")),
+        )
 
     def read(self) -> DataFrame:
         return self.passed.read().union(self.quarantine.read())

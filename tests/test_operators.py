@@ -147,6 +147,13 @@ def test_lanes_divide_the_rows_however_many_groups_are_crowded(spark, monkeypatc
     assert_same_rows(lanes.crowded, many)
 
 
+def test_a_large_group_is_crowded_only_if_it_exceeds_its_share(spark):
+    few, cores = crowding.FEW_ROWS, spark.sparkContext.defaultParallelism
+    for total, is_crowded in [(few * cores, cores > 1), (2 * few * cores, False)]:
+        rows = spark.range(total).selectExpr(f"greatest(id, {few}) AS key")
+        assert (crowding.CrowdedGroups(rows, ["key"]).split(rows).crowded is not None) == is_crowded
+
+
 @pytest.mark.parametrize(
     ("how", "nulls_match", "expected"),
     [

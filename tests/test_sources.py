@@ -11,7 +11,7 @@ from quoteladder.sources import sinks
 from quoteladder.sources.archive import Archive
 from quoteladder.sources.responses import ingest_responses
 from quoteladder.sources.schemas import schema_of
-from quoteladder.sources.stores import BatchLog, Snapshot
+from quoteladder.sources.stores import BatchLog, LatestRows, Snapshot
 from tests.building import frame, ladder, quote, table
 from tests.checking import assert_same_rows
 
@@ -113,6 +113,20 @@ def test_a_snapshot_replaces_rows_from_a_day_on_and_reuses_its_folders(spark, tm
     assert len(list(tmp_path.iterdir())) <= 4
 
 
+def test_latest_rows_win_whether_batches_are_added_or_folded(spark, tmp_path):
+    pieces = Snapshot(spark, str(tmp_path), schema_of("part_no", "quote_id"))
+    latest = LatestRows(pieces, ["part_no"], ["quote_id"], most_pieces=2)
+    batches = [[("a", 5), ("b", 1)], [("a", 3)], [("b", 2), ("b", 2)], [("c", 9), ("a", 4)]]
+    sizes = []
+    for number, rows in enumerate(batches):
+        latest.merge(number, frame(spark, "part_no string, quote_id bigint", rows))
+        sizes.append(pieces.pieces())
+
+    assert sizes == [1, 2, 1, 2]
+    assert_same_rows(latest.read(), [("a", 5), ("b", 2), ("c", 9)])
+    assert_same_rows(latest.read(frame(spark, "part_no string", [("a",), ("x",)] * 2)), [("a", 5)])
+
+
 def test_only_bodies_that_follow_the_schema_become_offers(spark, tmp_path):
     # All bodies are made up for the test, and the bad ones are corrupted on purpose.
     def body(**offer):
