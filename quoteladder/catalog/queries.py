@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.catalog import aliases, manufacturers
+from quoteladder.demand.clicks import top_parts
+from quoteladder.functions.text import part_number
 from quoteladder.keys import PART
-from quoteladder.policy import PricePolicy
+from quoteladder.operators.staging import stage
+from quoteladder.policy import PricePolicy, SamplePolicy
+from quoteladder.pricing.sheet import sample_sheet
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources.tables import read_table
 
@@ -27,3 +31,19 @@ def manufacturer_name_resolution(spark: SparkSession, data_dir: str) -> DataFram
     quotes = read_table(spark, data_dir, "raw_quotes")
     clicks = read_table(spark, data_dir, "click_log")
     return manufacturers.resolve_names(quotes.select(*PART).union(clicks.select(*PART)))
+
+
+def unified_price_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    policy: PricePolicy = PricePolicy(),
+    sampling: SamplePolicy = SamplePolicy(),
+) -> DataFrame:
+    """The plotting sheet after giving each part and maker one spelling in quotes and clicks."""
+    names = stage(manufacturer_name_resolution(spark, data_dir))
+
+    def unified(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table).withColumn("part_no", part_number("part_no"))
+        return manufacturers.with_canonical_names(rows, names)
+
+    return sample_sheet(unified("raw_quotes"), top_parts(unified("click_log"), sampling), policy)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -17,7 +18,7 @@ from quoteladder.policy import PricePolicy, SamplePolicy
 from quoteladder.pricing.sheet import price_curves
 from quoteladder.reports import all_queries
 from quoteladder.session import build_session
-from quoteladder.sources import schemas, sinks
+from quoteladder.sources import sinks
 from quoteladder.sources.archive import Archive
 from quoteladder.streaming.alerts import PriceAlertStream
 from quoteladder.streaming.health import FeedHealthStream
@@ -48,13 +49,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("quoteladder").setLevel(logging.INFO)
         options.run(build_session(f"quoteladder {options.command}"), options)
 
 
 def _archive(spark: SparkSession, options: Options) -> None:
     """File a Parquet table of quotes or clicks into yyyy/MM folders."""
     archive = _ARCHIVES[options.kind](spark, options.archive)
-    print(*archive.load(spark.read.parquet(options.source)), sep="\n")
+    derived = {name: F.expr(expression) for name, expression in options.column}
+    print(*archive.load(spark.read.parquet(options.source).withColumns(derived)), sep="\n")
 
 
 def _sample(spark: SparkSession, options: Options) -> None:
@@ -91,7 +95,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Merge one named load of raw quotes into stored tables, unless that is done already."""
-    raw = spark.read.schema(schemas.RAW_QUOTES).parquet(options.source)
+    raw = spark.read.parquet(options.source)
     _LOAD_JOBS[options.job](spark, options.output, _policy(options)).apply({options.name: raw})
 
 
@@ -139,7 +143,12 @@ def _policy(options: Options) -> PricePolicy:
 
 
 def _sampling(options: Options) -> SamplePolicy:
-    return SamplePolicy(website=options.website, month=options.month, top_size=options.top_size)
+    return SamplePolicy(
+        website=options.website,
+        month=options.month,
+        top_size=options.top_size,
+        tidy_part_numbers=options.tidy_part_numbers,
+    )
 
 
 def _month(text: str) -> date:
@@ -156,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     sampling.add_argument("--month", type=_month, default=SamplePolicy.month, help="as yyyy/MM")
     sampling.add_argument("--website", default=SamplePolicy.website)
     sampling.add_argument("--top-size", type=int, default=SamplePolicy.top_size)
+    sampling.add_argument("--tidy-part-numbers", action="store_true", help="ignore case and spaces")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--rows", type=int, default=100, help="how many rows to show")
 
@@ -175,13 +185,22 @@ def _parser() -> argparse.ArgumentParser:
 
     table, archive = "a Parquet file or folder", "the folder that holds the yyyy/MM folders"
     sample, output = "a stored sample of the most-clicked parts", "the job's output folder"
-    command(_archive, kind=_ARCHIVES, source=table, archive=archive)
     command(_sample, sampling, archive=archive, output=output)
     command(_refresh, pricing, archive=archive, sample=sample, output=output)
     command(_sheet, sample=sample, output=output)
     command(_curves, showing, output=output, part_no="a part number of the sample")
     command(_load, pricing, job=_LOAD_JOBS, name="a name for the load", source=table, output=output)
 
+    filing = command(_archive, kind=_ARCHIVES, source=table, archive=archive)
+    filing.add_argument(
+        "--column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "SQL"),
+        help="derive a required column that the source lacks or names differently",
+    )
+
     export = command(_export, source=table, output="the target path; CSV goes there plus '_csv'")
     export.add_argument("--formats", nargs="+", choices=sinks.FORMATS, default=["csv"])
     export.add_argument("--split-csv", action="store_true", help="write many CSV files in parallel")

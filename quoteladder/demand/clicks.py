@@ -1,4 +1,4 @@
-"""Click totals and the samples drawn from them. Parts count as they were typed."""
+"""Click totals and the samples drawn from them."""
 
 from datetime import timedelta
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.dates import month_start
+from quoteladder.functions.text import part_number
 from quoteladder.keys import CATEGORY, PART
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.ranking import sample_per_group, top_per_group
@@ -20,9 +21,7 @@ def sampled_clicks(clicks: DataFrame, sampling: SamplePolicy) -> DataFrame:
     first_day = sampling.month.replace(day=1)
     next_month = (first_day + timedelta(days=31)).replace(day=1)
     moment = F.col("clicked_at")
-    return clicks.where(
-        (F.col("website") == sampling.website) & (moment >= first_day) & (moment < next_month)
-    )
+    return _of_website(clicks, sampling).where((moment >= first_day) & (moment < next_month))
 
 
 def click_totals(clicks: DataFrame, *further_keys: Column) -> DataFrame:
@@ -56,10 +55,8 @@ def coverage(totals: DataFrame) -> DataFrame:
 
 def turnover(clicks: DataFrame, sampling: SamplePolicy) -> DataFrame:
     """For every month of the website, the parts that entered, stayed in or left its top list."""
-    monthly = click_totals(
-        clicks.where(F.col("website") == sampling.website),
-        month_start("clicked_at").alias("click_month"),
-    )
+    month = month_start("clicked_at").alias("click_month")
+    monthly = click_totals(_of_website(clicks, sampling), month)
     lists = stage(top_per_group(monthly, ["click_month"], _most_clicked_first(), sampling.top_size))
     # Each entry appears twice: in its own month, and as the previous rank in the next.
     entries = lists.selectExpr(
@@ -81,5 +78,11 @@ def turnover(clicks: DataFrame, sampling: SamplePolicy) -> DataFrame:
     )
 
 
+def _of_website(clicks: DataFrame, sampling: SamplePolicy) -> DataFrame:
+    if sampling.tidy_part_numbers:
+        clicks = clicks.withColumn("part_no", part_number("part_no"))
+    return clicks.where(F.col("website") == sampling.website)
+
+
 def _most_clicked_first() -> list[Column]:
     return [F.desc_nulls_last("click_count"), *(F.asc_nulls_last(name) for name in PART)]

@@ -31,7 +31,8 @@ def or_unspecified(column: str) -> Column:
 
 def stock_region(column: str) -> Column:
     """The region that a column of stock notes names, or 'Unspecified'."""
-    cases = (f"WHEN contains(lower(`{column}`), '{name.lower()}') THEN '{name}'" for name in REGIONS)
+    note = f"lower(`{column}`)"
+    cases = (f"WHEN contains({note}, '{name.lower()}') THEN '{name}'" for name in REGIONS)
     return F.expr(f"CASE {' '.join(cases)} ELSE '{UNSPECIFIED}' END")
 
 

@@ -32,7 +32,7 @@ def anomaly_scores(tables: PriceTables, threshold: float = 4.0) -> DataFrame:
     * ladder: its steepest rise from tier to tier, or fall beyond what the quantity explains
     * stock: its stock above the offer's own median
 
-    A score of 1 is what nine in ten quotes stay below; from ``threshold`` on, a quote is suspicious.
+    Nine in ten quotes stay below a score of 1; from ``threshold`` on, a quote is suspicious.
     """
     distances = stage(_distances(tables))
     units = distances.agg(
@@ -40,7 +40,7 @@ def anomaly_scores(tables: PriceTables, threshold: float = 4.0) -> DataFrame:
     ).first()
     scores = {name: F.col(name) / max(units[name] or 0, _SMALLEST_UNIT) for name in _SIGNALS}
     worst = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("why")) for name, score in scores.items())
+        *(F.struct(scores[name].alias("score"), F.lit(name).alias("why")) for name in _SIGNALS)
     )
     return distances.select(
         *("quote_id", "quote_date", *PART, "distributor"),
@@ -71,7 +71,7 @@ def _distances(tables: PriceTables) -> DataFrame:
 
 
 def _worst_step(tiers: Column) -> Column:
-    """A step is sound if the unit price doesn't rise and the cost of the whole order doesn't fall."""
+    """In a sound step, the unit price doesn't rise and the cost of the order doesn't fall."""
 
     def worst(ladder: Column) -> Column:
         def excess(tier: Column, index: Column) -> Column:

@@ -20,7 +20,7 @@ _FEWEST_EXAMPLES = 3
 
 
 def forecast_prices(offer_rounds: DataFrame, target_round: int | None, window: int) -> DataFrame:
-    """Forecast ``target_round`` for the offers priced in the round before, from earlier rounds only.
+    """From earlier rounds only, forecast ``target_round`` for the offers priced just before it.
 
     ``actual_price`` is null where the target round has no price, as when it is still to come.
     """

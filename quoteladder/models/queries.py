@@ -54,7 +54,7 @@ def next_round_price_forecast(
 def stock_out_model(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
-    """Each offer's chance of running out of stock in the latest round, as seen one round earlier."""
+    """Each offer's chance of being sold out in the latest round, as seen one round earlier."""
     levels = stock_levels(PriceTables.read(spark, data_dir, policy).normalized)
     return stockouts.predict_stock_outs(levels)
 

@@ -66,11 +66,11 @@ def _centres(points: DataFrame, group: Column) -> tuple[list[list[float]], float
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({name} - double('{x}'), 2)" for name, x in zip(RATIOS, centre))
+
     options = (
-        F.struct(
-            sum((F.col(name) - value) ** 2 for name, value in zip(RATIOS, centre)).alias("distance"),
-            F.lit(number).alias("number"),
-        )
+        F.expr(f"struct({distance(centre)} AS distance, {number} AS number)")
         for number, centre in enumerate(centres)
     )
     return F.array_min(F.array(*options)).number

@@ -4,6 +4,7 @@ A group that is counted to be small can be sorted, windowed or gathered in one t
 single shuffle. A group with a third of all rows can't; it needs a plan that spreads it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from quoteladder.operators.grouping import key_hash
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage_counted
 
+_log = logging.getLogger(__name__)
+
 # The session setting for the most rows that a group may have to be worked on in one task.
 ROWS_PER_GROUP = "spark.quoteladder.rowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 500_000
@@ -70,10 +73,13 @@ class CrowdedGroups:
         if len(large) <= LISTED_GROUPS:
             most = min(limit, total / spark.sparkContext.defaultParallelism)
             self._listed = [group for group, size in large.items() if size > most]
+            found = len(self._listed)
         else:
-            table, size = stage_counted(sizes.where(f"count > {limit}").select("_group").dropna())
-            if size:
-                self._table = F.broadcast(table) if size <= BROADCAST_GROUPS else table
+            table, found = stage_counted(sizes.where(f"count > {limit}").select("_group").dropna())
+            if found:
+                self._table = F.broadcast(table) if found <= BROADCAST_GROUPS else table
+        if found:
+            _log.info("spreading %d crowded groups of (%s)", found, ", ".join(keys))
 
     def split(self, rows: DataFrame) -> Lanes:
         """Divide any frame that has the same keys."""

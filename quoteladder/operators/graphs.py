@@ -1,17 +1,23 @@
 """Connected components and nearest sources in undirected graphs, given as links (a, b).
 
-Every step is an aggregate or a join, never a list of neighbours, so a node may have any number of
-links. Each iteration is staged, which keeps plans short and limits what a lost executor costs.
+Every step is an aggregate or a join, so a node may have any number of links. Each iteration is
+staged, which keeps plans short and limits what a lost executor costs.
 """
 
+from collections import defaultdict
 from functools import reduce
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteladder.operators.crowding import CrowdedGroups, Lanes
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage, stage_counted
+from quoteladder.operators.staging import stage, stage_counted, stage_measured
+
+# A search that is still going after this many hops is following long, thin chains.
+LONG_CHAIN = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,11 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b")
     while True:
         edges = stage(_both_ways(links).distinct())
-        around = stage(
-            edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("degree"))
-        )
+        neighbours = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("degree"))
         # In a star, every node either is smaller than all its neighbours or has just one.
-        if around.where("least < a AND degree > 1").isEmpty():
+        around, found = stage_measured(neighbours, odd=F.expr("count_if(least < a AND degree > 1)"))
+        if not found["odd"]:
             return around.selectExpr("a AS node", "least(a, least) AS component")
         links = _small_star(_large_star(edges, around))
 
@@ -37,25 +42,64 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that can reach one of the source nodes, with ``hops`` and that ``source``.
 
     Of several equally near sources the smallest is taken. This is one breadth-first search from
-    all sources at once, with one step per hop and no limit on their number.
+    all sources at once, with no limit on the hops. Each hop is a Spark job, so what is left after
+    ``LONG_CHAIN`` of them is cut into components, and those that fit a task are finished there.
     """
     frontier = stage(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-    edges = _both_ways(links).toDF("origin", "node")
-    edges = stage(spread_join(edges, frontier.select("node"), ["node"], "anti"))
-    layers = [frontier]
+    edges = stage(_leading_away(_both_ways(links).toDF("origin", "node"), [frontier]))
+    layers, finished = [frontier], []
     for hops in count(1):
-        leaving = frontier.selectExpr("node AS origin", "source")
         reached = (
-            spread_join(edges, leaving, ["origin"])
+            spread_join(edges, frontier.selectExpr("node AS origin", "source"), ["origin"])
             .groupBy("node")
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
         )
         # Links go both ways, so a neighbour that was seen before lies in the last two layers.
-        seen = reduce(DataFrame.union, layers[-2:]).select("node")
-        frontier, size = stage_counted(spread_join(reached, seen, ["node"], "anti"))
+        frontier, size = stage_counted(_leading_away(reached, layers[-2:]))
         if not size:
-            return reduce(DataFrame.union, layers)
+            break
         layers.append(frontier)
+        if hops == LONG_CHAIN:
+            ahead = _components_ahead(stage(_leading_away(edges, layers)), frontier)
+            finished.append(_search_within_tasks(ahead.ordinary, hops))
+            if ahead.crowded is None:
+                break
+            edges = ahead.crowded.select("origin", "node")
+    return reduce(DataFrame.union, layers + finished)
+
+
+def _leading_away(rows: DataFrame, layers: list[DataFrame]) -> DataFrame:
+    return spread_join(rows, reduce(DataFrame.union, layers).select("node"), ["node"], "anti")
+
+
+def _components_ahead(edges: DataFrame, frontier: DataFrame) -> Lanes:
+    """The edges of the components that the frontier touches, with its ``source`` where it does."""
+    labelled = spread_join(edges, connected_components(edges.toDF("a", "b")), ["node"])
+    starts = frontier.selectExpr("node AS origin", "source")
+    marked = stage(spread_join(labelled, starts, ["origin"], "left"))
+    touched = marked.where("source IS NOT NULL").select("component").distinct()
+    reachable = spread_join(marked, touched, ["component"], "semi")
+    return CrowdedGroups(marked, ["component"]).split(reachable)
+
+
+def _search_within_tasks(edges: DataFrame, hops_so_far: int) -> DataFrame:
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        onward, layer, found = defaultdict(list), {}, {}
+        for origin, node, source, is_start in component.iloc[:, 1:].itertuples(index=False):
+            onward[origin].append(node)
+            if is_start:
+                layer[origin] = (hops_so_far, source)
+        while layer:
+            steps = ((b, (hops + 1, it)) for a, (hops, it) in layer.items() for b in onward[a])
+            layer = dict(sorted((step for step in steps if step[0] not in found), reverse=True))
+            found |= layer
+        return pd.DataFrame([(node, *way) for node, way in found.items()], columns=schema.names)
+
+    schema = edges.selectExpr("node", "0 AS hops", "source").schema
+    # pandas would turn whole numbers with nulls among them into floats.
+    filled = ("coalesce(source, origin) AS source", "source IS NOT NULL AS is_start")
+    components = edges.selectExpr("component", "origin", "node", *filled).groupBy("component")
+    return components.applyInPandas(search, schema)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Under one key, n ranges and m quantities can make n * m pairs. The work here grows only with
 (n + m) * log n, and no step brings a key's rows together in one task. Points and ranges are laid
-out as for ``covering_ranges``, with distinct points and without nulls. Both are read more than once.
+out as for ``covering_ranges``, with distinct points and no nulls. Both are read more than once.
 """
 
 from collections.abc import Sequence
@@ -42,10 +42,11 @@ def range_statistics(
             F.expr("sum(size * (mean - median)) / sum(size) AS shift"),
             F.expr("sum(squares + size * pow(mean - median, 2)) AS squares"),
         )
+        .withColumn("squares", F.expr("if(min = max, 0, squares - size * shift * shift)"))
         .selectExpr(
             *(*located.columns, "min", "max"),
             "if(min = max, min, median + shift) AS mean",
-            "sqrt(try_divide(if(min = max, 0, squares - size * shift * shift), size - 1)) AS stddev",
+            "sqrt(try_divide(squares, size - 1)) AS stddev",
         )
     )
 
@@ -60,9 +61,10 @@ def range_quantiles(
     """
     values = stage(ranges.select(*keys, value).distinct())
     ranks, found = stage_measured(number_rows(values, keys, [value], "_rank"), top=F.max("_rank"))
+    both_ends = "stack(2, from_quantity, 1, to_quantity, -1) AS (quantity, _sign)"
     changes = stage(
         spread_join(ranges, ranks, [*keys, value])
-        .selectExpr(*keys, "_rank", "stack(2, from_quantity, 1, to_quantity, -1) AS (quantity, _sign)")
+        .selectExpr(*keys, "_rank", both_ends)
         .groupBy(*keys, "_rank", "quantity", "_sign")
         .agg(F.sum("_sign").alias("_change"))
     )
@@ -88,10 +90,11 @@ def _with_next_digit(
     each search, running sums tell how many covering ranges have at most a given next digit.
     """
     digit = f"shiftright(_rank, {shift}) % {len(_COUNTS)}"
+    sums = (f"sum(if({digit} <= {top}, _change, 0)) AS {name}" for top, name in enumerate(_COUNTS))
     steps = (
         changes.withColumn("_prefix", F.shiftright("_rank", shift + _DIGIT_BITS))
         .groupBy(*keys, "_prefix", "quantity", "_sign")
-        .agg(*(F.expr(f"sum(if({digit} <= {i}, _change, 0)) AS {c}") for i, c in enumerate(_COUNTS)))
+        .agg(*map(F.expr, sums))
     )
     counted = preceding_in_slices(
         searches.withColumn("_sign", F.lit(0)).unionByName(steps, allowMissingColumns=True),

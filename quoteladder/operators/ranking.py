@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quoteladder.operators.grouping import gather, key_hash, shuffle_width
 
+_SHARES_PER_TASK = 128
+
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's row with the greatest values in the ``order`` columns."""
@@ -25,7 +27,7 @@ def top_per_group(
     """The first ``size`` rows of each group, numbered from 1 in the column ``rank``.
 
     Up to a configured size, Spark keeps only the leading rows of each group in every task before
-    it shuffles. Beyond that size the same is done here, in salted shares of each group.
+    it shuffles. Beyond that size the same is done here, in ever fewer salted shares of a group.
     """
 
     def leading(frame: DataFrame, *partition: Column | str) -> DataFrame:
@@ -33,7 +35,10 @@ def top_per_group(
         return frame.withColumn(rank, place).where(F.col(rank) <= size)
 
     if size >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = leading(rows, *keys, F.pmod(key_hash(rows.columns), F.lit(shuffle_width(rows))))
+        shares = shuffle_width(rows)
+        while shares > 1:
+            rows = leading(rows, *keys, F.pmod(key_hash(rows.columns), F.lit(shares)))
+            shares //= _SHARES_PER_TASK
     return leading(rows, *keys)
 
 

@@ -1,9 +1,12 @@
 """Keeping the price tables up to date after each load, without recomputing the year."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteladder.keys import CALL
+from quoteladder.operators.concurrency import together
 from quoteladder.operators.joins import spread_join
 from quoteladder.plans.loads import LoadJob
 from quoteladder.plans.refresh import PriceOutputs
@@ -51,28 +54,39 @@ class IncrementalRefresh(LoadJob):
         self._judge(touched)
 
         latest = max(map(int, self._clean.partitions()))
-        rounds = self._policy.history_rounds
-        recent = self._recent(latest, rounds)
-        if touched[-1] > latest - rounds:
-            sinks.store(history.price_ranges(recent), self._outputs.price_range)
+        updates = [partial(self._update_rejected_calls, touched)]
+        if touched[-1] > latest - self._policy.history_rounds:
+            updates.append(partial(self._update_price_range, latest))
         if touched[-1] == latest:
-            prices = current.current_prices(recent.where("is_current"))
-            sinks.store(prices, self._outputs.current_prices)
+            updates.append(partial(self._update_current_prices, latest))
+        together(self._spark, *updates)
 
     def _judge(self, rounds: list[int]) -> None:
-        limits, is_touched = self._policy.limits, F.col("round").isin(rounds)
-        rated = calls.rate(self._clean.read().where(is_touched)).union()
-        failed = rated.where(calls.verdict(limits) != "kept").select(*_SET_ASIDE.names)
+        touched = self._clean.read().where(F.col("round").isin(rounds))
+        rated = calls.rate(touched.select("quote_id", *CALL)).union()
+        failed = rated.where(calls.verdict(self._policy.limits) != "kept").select(*_SET_ASIDE.names)
         sinks.replace_partitions(failed, self._set_aside_path, "round", rounds)
-        rejected = calls.rejected(self._set_aside().where(is_touched), limits)
+
+    def _update_rejected_calls(self, rounds: list[int]) -> None:
+        failed = self._set_aside().where(F.col("round").isin(rounds))
+        rejected = calls.rejected(failed, self._policy.limits)
         sinks.replace_partitions(rejected, self._outputs.rejected_calls, "round", rounds)
 
-    def _recent(self, latest: int, rounds: int) -> DataFrame:
-        failed = self._set_aside().where(F.col("round") > latest - rounds).select("quote_id")
-        identified = self._clean.read().where(quotes.is_identified())
-        reasonable = spread_join(identified, failed, ["quote_id"], "anti")
-        reasonable = reasonable.withColumn("max_call_price", F.array_max("tiers.price"))
-        return history.recent_quotes(reasonable, latest, rounds)
+    def _update_price_range(self, latest: int) -> None:
+        rounds = self._policy.history_rounds
+        crowded = history.crowded_items(history.recent_quotes(self._clean.read(), latest, rounds))
+        ranges = history.price_ranges(self._reasonable(latest, rounds), crowded)
+        sinks.store(ranges, self._outputs.price_range)
+
+    def _update_current_prices(self, latest: int) -> None:
+        prices = current.current_prices(self._reasonable(latest, rounds=1))
+        sinks.store(prices, self._outputs.current_prices)
+
+    def _reasonable(self, latest: int, rounds: int) -> DataFrame:
+        recent = partial(history.recent_quotes, latest_round=latest, rounds=rounds)
+        identified = recent(self._clean.read()).where(quotes.is_identified())
+        passed = spread_join(identified, recent(self._set_aside()), ["quote_id"], "anti")
+        return passed.withColumn("max_call_price", F.array_max("tiers.price"))
 
     def _set_aside(self) -> DataFrame:
         return sinks.read_or_empty(self._spark, self._set_aside_path, _SET_ASIDE)

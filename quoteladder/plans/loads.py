@@ -1,5 +1,6 @@
 """Jobs that fold raw quotes into stored tables, one named load at a time."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from quoteladder.functions.dates import month_start
 from quoteladder.operators.staging import scratch_scope
 from quoteladder.policy import PricePolicy
+from quoteladder.sources.schemas import RAW_QUOTES, require_schema
 from quoteladder.sources.stores import Ledger
 
+_log = logging.getLogger(__name__)
+
 
 class LoadJob(ABC):
     """Records the loads it has finished, so that after a stop it can be given all of them again."""
@@ -23,10 +27,14 @@ class LoadJob(ABC):
     def apply(self, loads: Mapping[str, DataFrame]) -> None:
         """Merge each of the named loads of raw quotes that is not finished yet."""
         for name, raw in loads.items():
-            if name not in self._finished:
-                with scratch_scope():
-                    self._merge(name, raw)
-                self._finished.add(name)
+            if name in self._finished:
+                _log.info("load %s was merged before", name)
+                continue
+            require_schema(raw, RAW_QUOTES)
+            with scratch_scope():
+                self._merge(name, raw)
+            self._finished.add(name)
+            _log.info("merged load %s", name)
 
     @abstractmethod
     def _merge(self, name: str, raw: DataFrame) -> None:

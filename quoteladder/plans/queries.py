@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteladder.demand.clicks import top_parts
 from quoteladder.keys import CATEGORY, OFFER
 from quoteladder.operators.concurrency import together
-from quoteladder.operators.staging import scratch_folder, stage
+from quoteladder.operators.staging import scratch_folder
 from quoteladder.plans import refresh
 from quoteladder.plans.book import OfferBook
 from quoteladder.plans.incremental import IncrementalRefresh
@@ -69,10 +69,9 @@ def price_curves(
     sampling: SamplePolicy = SamplePolicy(),
 ) -> DataFrame:
     """The points of each distributor's price-quantity curve for the most-clicked parts."""
-    sample = stage(top_parts(read_table(spark, data_dir, "click_log"), sampling))
-    tables = PriceTables(read_table(spark, data_dir, "raw_quotes"), policy, parts=sample)
-    sampled = stage(tables.current_prices)
-    return sheet.price_curves(sheet.price_sheet(sampled, tables.price_range, sample))
+    sample = top_parts(read_table(spark, data_dir, "click_log"), sampling)
+    raw = read_table(spark, data_dir, "raw_quotes")
+    return sheet.price_curves(sheet.sample_sheet(raw, sample, policy))
 
 
 def part_samples_job(

@@ -83,10 +83,15 @@ class PricePolicy:
 
 @dataclass(frozen=True)
 class SamplePolicy:
-    """Which clicks the part samples are drawn from, and how large the samples are."""
+    """Which clicks the part samples are drawn from, and how large the samples are.
+
+    Part numbers count as they were typed, unless ``tidy_part_numbers`` puts them in upper case and
+    trims them, which lets more of the sample find its prices.
+    """
 
     website: str = "site_a"
     month: date = date(2024, 5, 1)
     top_size: int = 1500
     per_category: int = 10
     seed: int = 42
+    tidy_part_numbers: bool = False

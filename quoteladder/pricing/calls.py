@@ -30,7 +30,10 @@ def crowded_parts(quotes: DataFrame, limit: int | None = None) -> CrowdedGroups:
 
 
 def rate(clean: DataFrame, crowded: CrowdedGroups | None = None) -> Lanes:
-    """Rate clean quotes against the markets that they form. They are read more than once."""
+    """Rate clean quotes against the markets that they form.
+
+    They are read more than once, and those of crowded parts are staged with all their columns.
+    """
     return (crowded or crowded_parts(clean)).split(clean).map(_rate_ordinary, _rate_crowded)
 
 
@@ -62,9 +65,14 @@ def verdict(limits: RatioLimits) -> Column:
     return decided.otherwise("undecided")
 
 
-def market_levels(rated: DataFrame) -> DataFrame:
+def market_levels(clean: DataFrame, crowded: CrowdedGroups | None = None) -> DataFrame:
     """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it."""
-    return rated.dropna(subset=PART).selectExpr(*LEVELS.names).distinct()
+
+    def of_ordinary(quotes: DataFrame) -> DataFrame:
+        return _rate_ordinary(quotes).selectExpr(*LEVELS.names).distinct()
+
+    lanes = (crowded or crowded_parts(clean)).split(clean.dropna(subset=PART))
+    return lanes.map(_with_ladder_figures).map(of_ordinary, _crowded_levels).union()
 
 
 def benchmark(rated: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def _rate_ordinary(clean: DataFrame) -> DataFrame:
     The result stays partitioned by part number, so whatever is then done per market, item or offer
     needs no further shuffle.
     """
-    by_part = _with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names).repartition("part_no"))
+    by_part = _with_ladder_figures(clean.repartition("part_no"))
     quotes, market = windowed(by_part, MARKET)
     cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
     voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
@@ -109,16 +117,20 @@ def _rate_ordinary(clean: DataFrame) -> DataFrame:
 
 def _rate_crowded(clean: DataFrame) -> DataFrame:
     """Rate the quotes of parts of any size, without ever bringing those of a part together."""
-    quotes = stage(_with_ladder_figures(clean.selectExpr(*CLEAN_QUOTES.names)))
-    votes = gather(quotes.dropna(subset=PART), CALL, F.max("median_call_price").alias("vote"))
-    levels = exact_quantiles(
+    quotes = stage(_with_ladder_figures(clean))
+    levels = stage(_crowded_levels(quotes.dropna(subset=PART)))
+    return _with_ratios(spread_join(quotes, levels, MARKET, "left"))
+
+
+def _crowded_levels(quotes: DataFrame) -> DataFrame:
+    votes = gather(quotes, CALL, F.max("median_call_price").alias("vote"))
+    return exact_quantiles(
         stage(votes.select(*MARKET, "vote")),
         MARKET,
         "vote",
         {"median_part_price": 0.5},
         F.count("vote").alias("n_calls"),
     )
-    return _with_ratios(spread_join(quotes, stage(levels), MARKET, "left"))
 
 
 def _with_ladder_figures(quotes: DataFrame) -> DataFrame:

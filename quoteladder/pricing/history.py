@@ -52,9 +52,14 @@ def price_history(recent: DataFrame) -> DataFrame:
     return _by_size(recent).map(small_item_history, _crowded_item_history).union()
 
 
-def price_ranges(recent: DataFrame) -> DataFrame:
+def price_ranges(recent: DataFrame, crowded: CrowdedGroups | None = None) -> DataFrame:
     """Extremes, exact quartiles, mean and deviation of ``price_history``, by item and quantity."""
-    return _by_size(recent).map(small_item_ranges, _crowded_item_ranges).union()
+    return _by_size(recent, crowded).map(small_item_ranges, _crowded_item_ranges).union()
+
+
+def crowded_items(quotes: DataFrame) -> CrowdedGroups:
+    """The items with too many quotes to be priced at all of their quantities in one task."""
+    return CrowdedGroups(quotes, ["part_no", "item_key"], QUOTES_PER_ITEM)
 
 
 def small_item_history(recent: DataFrame) -> DataFrame:
@@ -104,21 +109,19 @@ def small_item_ranges(recent: DataFrame) -> DataFrame:
     )
 
 
-def _by_size(recent: DataFrame) -> Lanes:
+def _by_size(recent: DataFrame, crowded: CrowdedGroups | None = None) -> Lanes:
     """The quotes of the small items, and the distinct observations of the crowded ones."""
-
-    def split(rows: DataFrame) -> Lanes:
-        return CrowdedGroups(rows, ["part_no", "item_key"], QUOTES_PER_ITEM).split(rows)
-
-    quotes = split(recent.selectExpr(*ITEM, *_OBSERVATION, "quote_id"))
+    needed = recent.selectExpr(*ITEM, *_OBSERVATION, "quote_id")
+    quotes = (crowded or crowded_items(recent)).split(needed)
     if quotes.crowded is None:
         return quotes
     first = F.min("quote_id").alias("quote_id")
-    observations = split(stage(gather(quotes.crowded, [*ITEM, *_OBSERVATION], first)))
+    distinct = stage(gather(quotes.crowded, [*ITEM, *_OBSERVATION], first))
+    observations = crowded_items(distinct).split(distinct)
     return Lanes(quotes.ordinary.unionByName(observations.ordinary), observations.crowded)
 
 
-def _crowded_items(observations: DataFrame) -> DataFrame:
+def _item_directory(observations: DataFrame) -> DataFrame:
     """Each item with a number that stands for its long key, and how many shares it is cut into."""
     return stage(
         observations.groupBy(*ITEM).agg(
@@ -130,7 +133,7 @@ def _crowded_items(observations: DataFrame) -> DataFrame:
 
 def _crowded_item_history(observations: DataFrame) -> DataFrame:
     """Salt the observations, and give every share all quantities of its item."""
-    numbered = spread_join(observations, _crowded_items(observations), ITEM)
+    numbered = spread_join(observations, _item_directory(observations), ITEM)
     share = ["item_id", "share"]
     salted = numbered.selectExpr("*", "pmod(xxhash64(quote_id), n_shares) AS share")
     quantities = candidate_quantities(numbered, ("item_id", "n_shares")).selectExpr(
@@ -143,7 +146,7 @@ def _crowded_item_history(observations: DataFrame) -> DataFrame:
 
 def _crowded_item_ranges(observations: DataFrame) -> DataFrame:
     """Treat each tier as a range of quantities, so that no observation is priced at all of them."""
-    items = _crowded_items(observations)
+    items = _item_directory(observations)
     numbered = spread_join(observations, items, ITEM)
     ranges = stage(selling_ranges(numbered, lowest=None).select("item_id", *ENDS, "unit_price"))
     points = candidate_quantities(numbered, ("item_id",))

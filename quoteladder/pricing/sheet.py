@@ -7,6 +7,8 @@ from quoteladder.keys import ITEM, ITEM_ATTRIBUTES, PART, TERMS
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.running import number_rows
 from quoteladder.operators.staging import stage
+from quoteladder.policy import PricePolicy
+from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources.schemas import RANGE_STATISTICS, schema_of
 
 SHEET = schema_of(
@@ -41,6 +43,13 @@ def price_sheet(current: DataFrame, ranges: DataFrame, sample: DataFrame) -> Dat
     return spread_join(sheet, bands, [*ITEM, "quantity"], "left").selectExpr(*SHEET.names)
 
 
+def sample_sheet(raw: DataFrame, sample: DataFrame, policy: PricePolicy) -> DataFrame:
+    """``price_sheet`` straight from raw quotes, of which only the sampled parts are priced."""
+    sample = stage(sample)
+    tables = PriceTables(raw, policy, parts=sample)
+    return price_sheet(stage(tables.current_prices), tables.price_range, sample)
+
+
 def price_curves(sheet: DataFrame) -> DataFrame:
     """One curve per part and distributor: its lowest price and historical band by quantity."""
     curve = [*PART, "distributor"]

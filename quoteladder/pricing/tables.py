@@ -4,11 +4,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteladder.keys import PART
 from quoteladder.operators.crowding import CrowdedGroups, Lanes, Plan
 from quoteladder.operators.joins import spread_join
 from quoteladder.policy import Period, PricePolicy
 from quoteladder.pricing import calls, current, history, offers, quotes
+from quoteladder.sources.schemas import CLEAN_QUOTES
 from quoteladder.sources.tables import read_table
 
 
@@ -18,8 +18,8 @@ class PriceTables:
     Rounds are judged independently of each other, so the tables about the present read only the
     days that they need. Parts are independent too. The ordinary ones are shuffled once, by part
     number, and every later step stays within those partitions; crowded parts run beside them in a
-    lane of their own. If ``parts`` is given, the tables cover only its pairs of part number and
-    manufacturer, though the latest round is still that of all quotes.
+    lane of their own. If ``parts`` is given, the tables cover only its part numbers, though the
+    latest round is still that of all quotes.
     """
 
     def __init__(
@@ -64,7 +64,7 @@ class PriceTables:
     @cached_property
     def levels(self) -> DataFrame:
         """The median price of every market."""
-        return self._rated.map(calls.market_levels).union()
+        return calls.market_levels(self.clean, self.crowded_parts)
 
     @cached_property
     def benchmark(self) -> DataFrame:
@@ -130,7 +130,7 @@ class PriceTables:
 
     @cached_property
     def _rated(self) -> Lanes:
-        return calls.rate(self.clean, self.crowded_parts)
+        return calls.rate(self.clean.selectExpr(*CLEAN_QUOTES.names), self.crowded_parts)
 
     @cached_property
     def _reasonable(self) -> Lanes:
@@ -152,11 +152,12 @@ class PriceTables:
             period = period.of_rounds(self.latest_round - rounds + 1, self.latest_round)
         normalized = self._normalized(period)
         clean = normalized.where(quotes.is_usable(self.policy.excluded_regions))
-        rated = calls.rate(clean, calls.crowded_parts(normalized, quotes_per_part))
+        crowded = calls.crowded_parts(normalized, quotes_per_part)
+        rated = calls.rate(clean.selectExpr(*CLEAN_QUOTES.names), crowded)
         return rated.map(partial(calls.reasonable, limits=self.policy.limits))
 
     def _normalized(self, period: Period) -> DataFrame:
         normalized = quotes.normalize(self.raw, period)
         if self._parts is None:
             return normalized
-        return spread_join(normalized, self._parts.select(*PART), PART, "semi")
+        return spread_join(normalized, self._parts.select("part_no"), ["part_no"], "semi")

@@ -70,16 +70,18 @@ def selling_ranges(quotes: DataFrame, lowest: int | None = 1) -> DataFrame:
     The ranges from ``from_quantity`` to ``to_quantity`` include both ends and don't overlap.
     """
     ladder = F.col("_ladder")
-    neighbours = F.arrays_zip(ladder.alias("_tier"), without_first(ladder).alias("_next"))
+    neighbours = F.arrays_zip(ladder.alias("tier"), without_first(ladder).alias("next"))
+    start, next_start = (f"coalesce(_pair.{side}.quantity, 0)" for side in ("tier", "next"))
     return (
         quotes.withColumns({"_ladder": in_order(F.col("tiers")), "_lowest": F.lit(lowest)})
-        .select("*", F.size(ladder).alias("_size"), F.posexplode(neighbours).alias("_index", "_pair"))
+        .withColumn("_top", F.size(ladder) - 1)
+        .select("*", F.posexplode(neighbours).alias("_index", "_pair"))
         .selectExpr(
             *quotes.columns,
-            "greatest(coalesce(_pair._tier.quantity, 0), min_quantity, _lowest) AS from_quantity",
-            """if(_index + 1 = _size OR coalesce(_pair._next.quantity, 0) > stock,
-                  stock, try_subtract(coalesce(_pair._next.quantity, 0), 1)) AS to_quantity""",
-            "_pair._tier.price AS unit_price",
+            f"greatest({start}, min_quantity, _lowest) AS from_quantity",
+            f"""if(_index = _top OR {next_start} > stock, stock, try_subtract({next_start}, 1))
+                AS to_quantity""",
+            "_pair.tier.price AS unit_price",
         )
         .where("from_quantity <= to_quantity AND unit_price > 0")
     )

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteladder.keys import CALL
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage
 from quoteladder.pricing import calls, quotes
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources.sinks import store
 
+_COUNTED = ("quote_id", "distributor", "outcome")
+
 
 def screening_funnel(tables: PriceTables, directory: DataFrame, quarantine_path: str) -> DataFrame:
     """Count each distributor's rows by ``outcome``: the first reason to drop them, or 'kept'.
@@ -16,10 +19,12 @@ def screening_funnel(tables: PriceTables, directory: DataFrame, quarantine_path:
     The dropped rows are stored as they came, with their outcome, for review.
     """
     judged = stage(_judged(tables))
-    dropped = store(_dropped(tables, judged), quarantine_path)
+    faulty = tables.raw.withColumn("outcome", quotes.first_fault(tables.policy))
+    failed = judged.where("outcome <> 'kept'").select("scraped.*", "outcome")
+    dropped = store(faulty.where("outcome IS NOT NULL").unionByName(failed), quarantine_path)
     counts = (
-        dropped.select(*judged.columns)
-        .union(judged.where("outcome = 'kept'"))
+        dropped.select(*_COUNTED)
+        .union(judged.where("outcome = 'kept'").select(*_COUNTED))
         .groupBy("distributor", "outcome")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("quote_id").alias("n_quotes"))
     )
@@ -32,15 +37,16 @@ def screening_funnel(tables: PriceTables, directory: DataFrame, quarantine_path:
 
 
 def _judged(tables: PriceTables) -> DataFrame:
-    """The outcome of each quote that has no fault of its own, and so is left to its market."""
+    """The outcome of each quote that has no fault of its own, and so is left to its market.
+
+    The ``scraped`` row travels along, which spares joining all raw quotes with those that failed.
+    """
     limits = tables.policy.limits
+    clean = quotes.clean(tables.raw.withColumn("scraped", F.struct("*")), tables.policy)
+    rated = calls.rate(clean.select("quote_id", *CALL, "scraped"), tables.crowded_parts).union()
     outcome = F.when(calls.is_rejected(limits), "outlier").otherwise(calls.verdict(limits))
-    identified = tables.rated.where(quotes.is_identified())
-    return identified.select("quote_id", "distributor", outcome.alias("outcome"))
-
-
-def _dropped(tables: PriceTables, judged: DataFrame) -> DataFrame:
-    faulty = tables.raw.withColumn("outcome", quotes.first_fault(tables.policy))
-    failed = stage(judged.where("outcome <> 'kept'").select("quote_id", "outcome").distinct())
-    by_market = spread_join(tables.raw, failed, ["quote_id"])
-    return faulty.where("outcome IS NOT NULL").unionByName(by_market)
+    return (
+        rated.where(quotes.is_identified())
+        .withColumn("outcome", outcome)
+        .selectExpr(*_COUNTED, "if(outcome = 'kept', NULL, scraped) AS scraped")
+    )

@@ -1,5 +1,6 @@
 """Writing result tables for other tools, and reading them back without losing a value."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from quoteladder.sources import folders
 from quoteladder.sources.schemas import empty_table
 
+_log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "csv", "avro")
 
 # Spark 4 ships this class with its core; only the short name needs the external Avro module.
@@ -29,6 +32,7 @@ _CSV = {
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as read from there."""
     frame.write.mode("overwrite").parquet(path)
+    _log.info("stored %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -76,6 +80,7 @@ def export(
         # A shuffle into one partition, unlike coalesce, leaves the work before it parallel.
         parts = frame.repartition(1) if single_csv else frame
         parts.write.mode("overwrite").options(**_CSV).csv(written["csv"])
+    _log.info("exported %s", written)
     return written
 
 

@@ -22,7 +22,7 @@ def prices_as_of(requests: DataFrame, reasonable: DataFrame) -> DataFrame:
     valid = valid_requests(requests)
     requested = spread_join(reasonable, valid.select("part_no").distinct(), ["part_no"], "semi")
     needed = (*PART, "distributor", "quote_date AS as_of_date", "min_quantity", "stock", "tiers")
-    quotes = as_wanted(stage(requested.selectExpr(*needed)))
+    quotes = as_wanted(stage(requested.selectExpr(*needed).distinct()))
 
     days = quotes.groupBy(*WANTED).agg(F.collect_set("as_of_date").alias("days"))
     dated = stage(

@@ -16,12 +16,7 @@ from quoteladder.sourcing.matching import WANTED, WISH, as_wanted, valid_request
 def best_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """Every request with its status and, if it can be served, the offer of lowest total cost."""
     valid = valid_requests(requests)
-    order = F.struct("quote_id", "distributor", "order_quantity", "unit_price", "total_cost")
-    best = (
-        _candidate_orders(valid, offers)
-        .groupBy(*WISH)
-        .agg(F.min_by(order, F.struct("total_cost", "quote_id")).alias("best"))
-    )
+    best = _cheapest_orders(*_wishes_and_ranges(valid, offers))
     answered = spread_join(valid, best, WISH, "left", nulls_match=True).selectExpr(
         "request_id", "if(best IS NULL, 'no_offer', 'priced') AS status", "best.*"
     )
@@ -29,11 +24,35 @@ def best_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:
     return lines.join(answered, "request_id", "left").fillna("invalid", ["status"])
 
 
+def overbuy_savings(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """The requests that cost less in total if more is ordered than their best offer has them buy.
+
+    Within one price an order only gets dearer with its size, so the orders worth a look are the
+    smallest at each price. Such an order serves all wishes up to its size at one fixed cost.
+    """
+    valid = valid_requests(requests)
+    wishes, ranges = _wishes_and_ranges(valid, offers)
+    fixed = ranges.selectExpr(
+        *(*WANTED, "1L AS from_quantity", "first_order AS to_quantity"),
+        """struct(first_order * offer.unit_price AS total_cost, offer.quote_id,
+                  first_order AS order_quantity, distributor, offer.unit_price) AS larger""",
+    )
+    cheapest = F.min("larger").alias("larger")
+    larger = covering_ranges(wishes, fixed, WANTED, [cheapest]).groupBy(*WISH).agg(cheapest)
+    both = spread_join(_cheapest_orders(wishes, ranges), larger, WISH, nulls_match=True)
+    cheaper = stage(both.where("larger.total_cost < best.total_cost"))
+    return spread_join(valid, cheaper, WISH, nulls_match=True).selectExpr(
+        *("request_id", "quantity", "larger.*"),
+        "best.total_cost AS usual_cost",
+        "best.total_cost - larger.total_cost AS saving",
+    )
+
+
 def list_costs(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """What each list costs at each single distributor, against the best mix for the same lines."""
     valid = valid_requests(requests)
     costs = (
-        _candidate_orders(valid, offers)
+        _candidate_orders(*_wishes_and_ranges(valid, offers))
         .groupBy(*WISH, "distributor")
         .agg(F.min("total_cost").alias("cost"))
         .withColumn("best_cost", F.min("cost").over(Window.partitionBy(*WISH)))
@@ -90,18 +109,28 @@ def split_fills(requests: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_orders(valid: DataFrame, offers: DataFrame) -> DataFrame:
+def _wishes_and_ranges(valid: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    ranges = as_wanted(_served_quantities(offers)).drop("manufacturer")
+    return stage(valid.select(*WISH).distinct()), stage(ranges)
+
+
+def _cheapest_orders(wishes: DataFrame, ranges: DataFrame) -> DataFrame:
+    order = F.struct("quote_id", "distributor", "order_quantity", "unit_price", "total_cost")
+    best = F.min_by(order, F.struct("total_cost", "quote_id")).alias("best")
+    return _candidate_orders(wishes, ranges).groupBy(*WISH).agg(best)
+
+
+def _candidate_orders(wishes: DataFrame, ranges: DataFrame) -> DataFrame:
     """For each distinct wish, orders that serve it, among them every distributor's cheapest.
 
     A wish is rounded up to the offer's minimum order and package multiple. Offers on the same terms
     round it alike, so among them the lowest unit price is all that has to be kept.
     """
-    wishes = stage(valid.select(*WISH).distinct())
-    ranges = stage(as_wanted(_served_quantities(offers)).drop("manufacturer"))
     terms = ("distributor", "step", "smallest_order")
     order_quantity = round_up(F.greatest("quantity", "smallest_order"), F.col("step"))
+    cheapest = [F.min("offer").alias("offer")]
     return (
-        covering_ranges(wishes, ranges, WANTED, [F.min("offer").alias("offer")], apart=terms)
+        covering_ranges(wishes, ranges.drop("first_order"), WANTED, cheapest, apart=terms)
         .select(*WISH, "distributor", "offer.*", order_quantity.alias("order_quantity"))
         .withColumn("total_cost", F.expr("order_quantity * unit_price"))
     )
@@ -119,7 +148,7 @@ def _served_quantities(offers: DataFrame) -> DataFrame:
         }
     )
     return orders.where("first_order <= last_order").selectExpr(
-        *("part_no", "manufacturer", "distributor", "step", "smallest_order"),
+        *("part_no", "manufacturer", "distributor", "step", "smallest_order", "first_order"),
         "if(first_order = smallest_order, 1, first_order - step + 1) AS from_quantity",
         "last_order AS to_quantity",
         "struct(unit_price, quote_id) AS offer",

@@ -16,6 +16,14 @@ def request_best_offer(
     return orders.best_offers(read_table(spark, data_dir, "price_requests"), offers)
 
 
+def request_overbuy_savings(
+    spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
+) -> DataFrame:
+    """The requests that get cheaper in total by ordering up to a price break, and by how much."""
+    offers = PriceTables.read(spark, data_dir, policy).live_offers
+    return orders.overbuy_savings(read_table(spark, data_dir, "price_requests"), offers)
+
+
 def request_price_as_of(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all stream jobs share: their source, their start, and exactly-once batches."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteladder.operators.staging import scratch_scope
 from quoteladder.sources.tables import INPUT_TABLES
 
+_log = logging.getLogger(__name__)
+
 
 def arriving_files(
     spark: SparkSession, inbox: str, table: str, max_files: int | None = None
@@ -30,12 +33,13 @@ class StreamJob(ABC):
     inputs: tuple[str, ...] = ("raw_quotes",)
 
     def __init__(self, path: str):
+        self._name = f"{type(self).__name__} at {path}"
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '5 minutes'; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.queryName(type(self).__name__)
+        writer = self.prepare(*streams).writeStream.queryName(self._name)
         writer = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger)
         return writer.foreachBatch(self._process_in_scope).start()
 
@@ -54,3 +58,4 @@ class StreamJob(ABC):
     def _process_in_scope(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             self.process(rows, batch)
+        _log.info("%s finished batch %d", self._name, batch)

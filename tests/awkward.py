@@ -21,6 +21,7 @@ STOCK_NOTES = ["AMERICAS", "Asia and Americas", "in stock", None] * 3 + ["Europe
 ATTRIBUTES = [None, None, "", "null", "NULL", " ", "Reel", 'Cut, "Tape"', "a\\b", "x\r\ny"]
 BAD_DATES = [None, "", "null", "05/06/2024", "2024-02-30", "2024-5-1", "2024-05-01 "]
 BAD_DATES += ["2024-05-01\n", "2024-05-01T10", "0000-01-01", "2025-01-03"]
+PRICE_MOVES = [1] * 9 + [1.25, 20, 1000, 0.01]
 ODD_QUANTITIES = [None, 0, -5, 1, 10, 2**63 - 1]
 ODD_PRICES = [None, 0.0, -1.0, 99999.99, math.nan, math.inf, -math.inf]
 
@@ -78,7 +79,7 @@ def _quotes(random: Random) -> list[Row]:
         tiers = awkward_tiers(random, level)
         for day in sorted(random.choices(range(last_day), k=random.choice([2, 12, 16, 45]))):
             if random.random() < 0.5:
-                tiers = awkward_tiers(random, level * random.choice([1] * 9 + [1.25, 20, 1e3, 0.01]))
+                tiers = awkward_tiers(random, level * random.choice(PRICE_MOVES))
             rows.append({**offer, **_scrape(random, START + timedelta(days=day), tiers)})
     random.shuffle(rows)
     return [quote(number - 50, **row) for number, row in enumerate(rows)]

@@ -43,7 +43,7 @@ def final_bounds(values: list[float]) -> tuple[float, float]:
 
 
 def trimmed(values: list[float]) -> tuple:
-    """How many values there were and stayed, the passes, and the least, median and greatest kept."""
+    """The counts before and after, the passes, and the least, median and greatest value kept."""
     kept, passes = values, 0
     while True:
         low, high = final_bounds(kept)

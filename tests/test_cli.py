@@ -10,6 +10,7 @@ from tests.building import click, ladder, quote, write_file, write_tables
 from tests.checking import assert_same_rows
 
 QUOTES = [quote(1, tiers=ladder((1, 4.25), (10, 3.5))), quote(2, stock_indicator="Asia")]
+CLICKS = [click(1, part_no=" ab-1", website=None)]
 
 
 def run(*arguments):
@@ -18,13 +19,14 @@ def run(*arguments):
 
 @pytest.fixture
 def data(spark, tmp_path):
-    return Path(write_tables(tmp_path / "data", raw_quotes=QUOTES, click_log=[click(1)]))
+    return Path(write_tables(tmp_path / "data", raw_quotes=QUOTES, click_log=CLICKS))
 
 
 def test_the_daily_commands_lead_to_a_price_curve(data, tmp_path, capsys):
     run("archive", "quotes", data / "raw_quotes.parquet", tmp_path / "quotes")
-    run("archive", "clicks", data / "click_log.parquet", tmp_path / "clicks")
-    run("sample", tmp_path / "clicks", tmp_path / "out", "--month", "2024/05")
+    website = ("--column", "website", "'site_a'")
+    run("archive", "clicks", data / "click_log.parquet", tmp_path / "clicks", *website)
+    run("sample", tmp_path / "clicks", tmp_path / "out", "--month=2024/05", "--tidy-part-numbers")
     sample = capsys.readouterr().out.splitlines()[-2]
     run("refresh", tmp_path / "quotes", sample, tmp_path / "out", "--year", 2024)
     run("sheet", sample, tmp_path / "out")
@@ -37,7 +39,7 @@ def test_the_daily_commands_lead_to_a_price_curve(data, tmp_path, capsys):
 
 
 def test_a_query_follows_the_settings_and_stores_its_result(spark, data, tmp_path):
-    run("query", "clean_quotes", data, "--output", tmp_path / "out", "--excluded-regions", "Americas")
+    run("query", "clean_quotes", data, "--output", tmp_path / "out", "--excluded-regions=Americas")
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("quote_id"), [(2,)])
 
 

@@ -138,7 +138,8 @@ def test_half_months_are_numbered_through_the_years(spark):
 
 
 def test_a_span_of_half_months_stays_within_its_period():
-    assert Period.of_year(2024).of_rounds(-3, 4) == Period(2024, date(2024, 1, 1), date(2024, 2, 29))
+    winter = Period.of_year(2024).of_rounds(-3, 4)
+    assert (winter.first_day, winter.last_day) == (date(2024, 1, 1), date(2024, 2, 29))
     back_then = Period.up_to(date(2024, 2, 10)).of_rounds(-2, 3)
     assert (back_then.first_day, back_then.last_day) == (date(2023, 11, 15), date(2024, 2, 10))
 

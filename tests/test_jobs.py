@@ -41,7 +41,8 @@ def test_a_refresh_reads_only_its_year_and_leaves_no_stale_rows(spark, tmp_path)
 def test_sampling_a_month_again_replaces_its_samples_and_no_others(spark, tmp_path):
     clicks = [click(n, part_no=f"P{n % 5}", n_clicks=n % 5) for n in range(30)]
     clicks += [click(30, part_no=None, part_category=None, n_clicks=None)] * 2
-    clicks += [click(31, website="Site_A", n_clicks=999), click(32, clicked_at=datetime(2024, 6, 1))]
+    clicks += [click(31, website="Site_A", n_clicks=999)]
+    clicks += [click(32, clicked_at=datetime(2024, 6, 1))]
     Archive.of_clicks(spark, str(tmp_path / "clicks")).load(table(spark, "click_log", clicks))
 
     def draw(**changes):
@@ -60,11 +61,12 @@ def test_sampling_a_month_again_replaces_its_samples_and_no_others(spark, tmp_pa
 
 
 def test_a_late_older_quote_neither_overwrites_nor_revives_an_offer(spark, tmp_path):
+    between = {"quote_date": "2024-05-10"}
     arrivals = loads(
         spark,
         first=[quote(1, quote_date="2024-05-01"), quote(2, 2.0, distributor="Beta")],
         second=[quote(3, stock=0)],
-        late=[quote(n, quote_date="2024-05-10", distributor=d) for n, d in [(4, "Alpha"), (5, "Beta")]],
+        late=[quote(4, **between), quote(5, distributor="Beta", **between)],
     )
     with stopped_after(OfferBook, "_merge", calls=2):
         OfferBook(spark, str(tmp_path)).apply(arrivals)

@@ -1,7 +1,8 @@
 """Resolving the spellings of manufacturers. All firms are made up."""
 
 from quoteladder.catalog.manufacturers import resolve_names, with_canonical_names
-from tests.building import frame
+from quoteladder.catalog.queries import unified_price_sheet
+from tests.building import click, frame, quote, write_tables
 from tests.checking import assert_same_rows
 
 MENTIONS = "part_no string, manufacturer string"
@@ -33,3 +34,19 @@ def test_spellings_are_joined_but_lookalike_firms_stay_apart(spark):
     typed = frame(spark, MENTIONS, [("1", "Norvex"), ("2", "Unheard"), ("3", None)])
     expected = [("1", "Norvex Devices"), ("2", "Unheard"), ("3", None)]
     assert_same_rows(with_canonical_names(typed, resolved), expected)
+
+
+def test_the_unified_sheet_pools_the_clicks_and_markets_of_all_spellings(spark, tmp_path):
+    quotes = [
+        quote(1, 2.0, stock=1),
+        quote(2, 3.0, stock=1, part_no=" ab-1", manufacturer="ACME Ltd", distributor="Beta"),
+        quote(3, 900.0, stock=1, manufacturer="acme", distributor="Gamma"),
+        quote(4, manufacturer=None),
+    ]
+    clicks = [click(1), click(2, part_no="ab-1 ", manufacturer="Acme, Inc."), click(3, part_no="")]
+    data_dir = write_tables(tmp_path, raw_quotes=quotes, click_log=clicks)
+    columns = ("manufacturer", "distributor", "median_price", "click_count", "number_of_mfr")
+    assert_same_rows(
+        unified_price_sheet(spark, data_dir).select(*columns),
+        [("Acme", "Alpha", 2.0, 2, 1), ("Acme", "Beta", 3.0, 2, 1)],
+    )

@@ -36,11 +36,13 @@ def with_latest_changed(folder, change):
 
 @pytest.fixture(scope="module")
 def repriced_dir(tmp_path_factory):
-    def doubled(row):
-        tiers = row["tiers"]
-        return {"tiers": tiers and [t and {**t, "price": t["price"] and t["price"] * 2} for t in tiers]}
+    def doubled(tier):
+        return tier and {**tier, "price": tier["price"] and tier["price"] * 2}
 
-    return with_latest_changed(tmp_path_factory.mktemp("repriced"), doubled)
+    def repriced(row):
+        return {"tiers": row["tiers"] and [doubled(tier) for tier in row["tiers"]]}
+
+    return with_latest_changed(tmp_path_factory.mktemp("repriced"), repriced)
 
 
 def test_price_estimates_beat_the_median_of_the_part(spark, sample_dir):
@@ -78,7 +80,7 @@ def test_the_latest_prices_have_no_say(spark, awkward_dir, repriced_dir, query,
     before, after = (query(spark, folder).toPandas() for folder in (awkward_dir, repriced_dir))
     assert_all_prices(before[prediction])
     assert after.actual_price.sum() == pytest.approx(2 * before.actual_price.sum())
-    assert_same_rows(*(rows.drop(columns="actual_price").values.tolist() for rows in (before, after)))
+    assert_same_rows(*(rows.drop(columns="actual_price").values for rows in (before, after)))
 
 
 def test_offers_that_run_out_were_given_a_higher_chance(spark, large_dir):

@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -34,7 +34,7 @@ def values():
     rows += [("hot", value) for value in [1e6] * 25 + [400.0] * 10 + [15.0] * 25 + [0.001]]
     rows += [(None, float(number)) for number in range(20)]
     rows += [("small", value) for value in (1.0, 1.0, 1.1, 1.2, 50.0, None, math.inf)]
-    return rows + [("alone", 7.0), ("nothing", None), ("equal", 0.1), ("equal", 0.1), ("nan", math.nan)]
+    return rows + [("alone", 7.0), ("nothing", None), ("nan", math.nan)] + [("equal", 0.1)] * 2
 
 
 def finite_groups(values):
@@ -137,7 +137,7 @@ def test_range_statistics_equal_those_of_the_listed_pairs(crowded_spark):
 
 
 @pytest.mark.parametrize(("listed", "broadcast"), [(10, 10), (1, 10), (1, 1)])
-def test_lanes_divide_the_rows_however_many_groups_are_crowded(spark, monkeypatch, listed, broadcast):
+def test_lanes_divide_any_number_of_crowded_groups(spark, monkeypatch, listed, broadcast):
     monkeypatch.setattr(crowding, "LISTED_GROUPS", listed)
     monkeypatch.setattr(crowding, "BROADCAST_GROUPS", broadcast)
     many, few = [("a",), ("b",), (None,)] * 4, [("c",)] * 3
@@ -191,7 +191,7 @@ def links():
     """A long shuffled chain, a large star, a cycle, a repeated link and a loop."""
     chain = Random(4).sample(range(100, 160), 60)
     star = [(500, leaf) for leaf in range(300, 420)]
-    return [*zip(chain, chain[1:]), *star, (1, 2), (2, 3), (3, 1), (3, 1), (3, 3)]
+    return [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (3, 1), (3, 3)]
 
 
 def test_components_are_named_after_their_smallest_node(spark, links):
@@ -200,8 +200,15 @@ def test_components_are_named_after_their_smallest_node(spark, links):
     assert_same_rows(graphs.connected_components(frame(spark, "a int, b int", links)), expected)
 
 
-def test_the_smallest_of_the_nearest_sources_is_found(spark, links):
-    sources = [*range(100, 160, 7), 310, 305, 999]
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_the_smallest_of_the_nearest_sources_is_found_however_far(request, links, session):
+    spark = request.getfixturevalue(session)
+    # Two chains meet halfway and go on as one. Where that is crowded, each hop costs a job.
+    length = 3000 if session == "spark" else 8
+    meeting = [*range(1000, 1035)]
+    links = [*links, *pairwise(meeting), *pairwise([1017, *range(2000, 2000 + length)])]
+    links += pairwise([1000, *range(9000, 9019)])
+    sources = [*range(100, 160, 7), 310, 305, 999, meeting[0], meeting[-1]]
     reach = plain.grouped(
         (node, (hops, source))
         for source in sources

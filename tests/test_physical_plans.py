@@ -35,7 +35,8 @@ def test_the_price_tables_take_one_scan_and_one_shuffle(spark, sample_dir, plan_
 
 
 def test_market_reports_stay_within_that_shuffle(spark, sample_dir, plan_of):
-    assert operators(plan_of(market.cheapest_distributors(spark, sample_dir))).count("Exchange") == 1
+    steps = operators(plan_of(market.cheapest_distributors(spark, sample_dir)))
+    assert steps.count("Exchange") == 1
 
 
 def test_current_prices_ask_the_files_for_the_latest_days_only(spark, awkward_dir, plan_of):

@@ -16,7 +16,7 @@ from tests.building import frame, ladder, quote, table
 from tests.checking import assert_same_rows
 
 TEXTS = [None, "", " ", " padded ", 'a, "b"', '""', "back\\", "two\nlines", "cr\r\nlf", "cr\ronly"]
-TEXTS += ["#comment", "null", "\\N", "Émile 在庫 𝒵", "﻿mark", "\ttab", "nul\x00"]
+TEXTS += ["#comment", "null", "\\N", "Émile 在庫 𝒵", "\ufeffmark", "\ttab", "nul\x00"]
 NUMBERS = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, math.nan]
 
 
@@ -78,7 +78,8 @@ def test_impossible_exports_are_refused(spark, tmp_path, formats):
 
 def test_a_replaced_partition_that_gets_no_rows_is_emptied(spark, tmp_path):
     path, columns = str(tmp_path / "table"), "quote_id bigint, round int"
-    sinks.replace_partitions(frame(spark, columns, [(1, 1), (2, 2), (3, 3)]), path, "round", [1, 2, 3])
+    first = frame(spark, columns, [(1, 1), (2, 2), (3, 3)])
+    sinks.replace_partitions(first, path, "round", [1, 2, 3])
     sinks.replace_partitions(frame(spark, columns, [(9, 3)]), path, "round", [2, 3])
     stored = sinks.read_or_empty(spark, path, schema_of("quote_id", "round"))
     assert_same_rows(stored, [(1, 1), (9, 3)])
@@ -132,8 +133,9 @@ def test_only_bodies_that_follow_the_schema_become_offers(spark, tmp_path):
     def body(**offer):
         return json.dumps({"offers": [offer]})
 
+    tiers = ladder((1, 2), (9, 1.5e-3), (5, None))
     offers = [
-        {"manufacturer": ' É"\n', "stock": 2**63 - 1, "tiers": ladder((1, 2), (9, 1.5e-3), (5, None))},
+        {"manufacturer": ' É"\n', "stock": 2**63 - 1, "tiers": tiers},
         {"stock": None, "tiers": [], "unknown": [1, {}]},
         {},
     ]

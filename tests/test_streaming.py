@@ -29,7 +29,7 @@ def as_loaded(rows):
 
 
 def run_with_crashes(spark, job, inbox, arrange):
-    """Three batches; the second dies after its first write, and the third just before its commit."""
+    """Three batches; the second dies after its first write, the third just before its commit."""
 
     def deliver(number):
         for name in job.inputs:
