@@ -55,10 +55,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _archive(spark: SparkSession, options: Options) -> None:
-    """File a Parquet table of quotes or clicks into yyyy/MM folders."""
+    """File a Parquet table of quotes or clicks into yyyy/MM folders, replacing its months."""
     archive = _ARCHIVES[options.kind](spark, options.archive)
     derived = {name: F.expr(expression) for name, expression in options.column}
-    print(*archive.load(spark.read.parquet(options.source).withColumns(derived)), sep="\n")
+    rows = spark.read.parquet(options.source).withColumns(derived)
+    print(*(archive.add(options.add, rows) if options.add else archive.load(rows)), sep="\n")
 
 
 def _sample(spark: SparkSession, options: Options) -> None:
@@ -192,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, pricing, job=_LOAD_JOBS, name="a name for the load", source=table, output=output)
 
     filing = command(_archive, kind=_ARCHIVES, source=table, archive=archive)
+    filing.add_argument("--add", metavar="NAME", help="add the rows, once, instead of replacing")
     filing.add_argument(
         "--column",
         nargs=2,

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.operators.grouping import key_hash
@@ -53,29 +53,34 @@ class CrowdedGroups:
     """The groups of ``rows`` that are too large for one task, by an exact count.
 
     Those are the ones above the session's setting or a lower ``limit``, and the ones with more than
-    one core's share of all rows. Without keys, all rows form one group.
+    one core's share of all rows. If the limit is ``per`` some further columns, it holds for each
+    part of a group that agrees in them. Without keys, all rows form one group.
 
     Groups are counted under a hash of their keys, so the count shuffles only numbers. Should two
     hashes collide, a small group is taken for a crowded one, which costs time but changes nothing.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
-        spark = rows.sparkSession
-        setting = int(spark.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
-        limit = min(limit or setting, setting)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        limit: int | None = None,
+        per: Sequence[str] = (),
+    ):
         self._group = key_hash(keys)
         self._listed: list[int] = []
         self._table: DataFrame | None = None
 
-        sizes = rows.select(self._group.alias("_group")).rollup("_group").count()
-        large = dict(sizes.where(f"count > {min(limit, FEW_ROWS)}").take(LISTED_GROUPS + 2))
-        total = large.pop(None, 0)
-        if len(large) <= LISTED_GROUPS:
-            most = min(limit, total / spark.sparkContext.defaultParallelism)
-            self._listed = [group for group, size in large.items() if size > most]
+        large = _large_groups(rows, self._group, limit, per)
+        fetched = large.take(LISTED_GROUPS + 2)
+        if len(fetched) <= LISTED_GROUPS + 1:
+            total = max((row.size for row in fetched), default=0)
+            share = total / rows.sparkSession.sparkContext.defaultParallelism
+            self._listed = [*{row.id for row in fetched if row.over or row.size > share} - {None}]
             found = len(self._listed)
         else:
-            table, found = stage_counted(sizes.where(f"count > {limit}").select("_group").dropna())
+            ids = large.where("over AND id IS NOT NULL").selectExpr("id AS _group").distinct()
+            table, found = stage_counted(ids)
             if found:
                 self._table = F.broadcast(table) if found <= BROADCAST_GROUPS else table
         if found:
@@ -91,3 +96,16 @@ class CrowdedGroups:
         hashed = rows.withColumn("_group", self._group)
         sides = (spread_join(hashed, self._table, ["_group"], how) for how in ("anti", "semi"))
         return Lanes(*(side.drop("_group") for side in sides))
+
+
+def _large_groups(
+    rows: DataFrame, group: Column, limit: int | None, per: Sequence[str]
+) -> DataFrame:
+    """The ``size`` of each group that is large or ``over`` a limit; a null ``id`` is all rows."""
+    setting = int(rows.sparkSession.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
+    hashed = rows.select(group.alias("id"), *([key_hash(per).alias("part")] if per else []))
+    most = f"if({hashed.columns[-1]} IS NULL, {setting}, {min(limit or setting, setting)})"
+    sizes = hashed.rollup(*hashed.columns).agg(F.count("*").alias("size"))
+    return sizes.selectExpr("id", "size", f"size > {most} AS over").where(
+        f"over OR size > {FEW_ROWS}"
+    )

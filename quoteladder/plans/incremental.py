@@ -48,7 +48,8 @@ class IncrementalRefresh(LoadJob):
 
     def _merge(self, name: str, raw: DataFrame) -> None:
         self._clean.append(name, quotes.clean(raw, self._policy))
-        touched = sorted(map(int, self._clean.partitions(name)))
+        # A load that was stopped halfway may have left quotes that are not judged yet, too.
+        touched = sorted(map(int, self._clean.partitions(ignoring=self._finished.names())))
         if not touched:
             return
         self._judge(touched)

@@ -5,6 +5,9 @@ its calls' median prices, so a ladder that was scraped many times still has only
 quote carries its ladder's median and highest price, its market's level and their two ratios.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +26,30 @@ FIGURES = ("median_call_price", "max_call_price", "median_part_price", "ratio",
 CALLS = schema_of("first_quote_id", *CALL, *FIGURES)
 LEVELS = schema_of(*MARKET, "median_part_price", "n_calls")
 
+# Markets are counted without their region, which would take reading the long stock notes.
+_ALL_REGIONS = (*PART, "round")
+
 
-def crowded_parts(quotes: DataFrame, limit: int | None = None) -> CrowdedGroups:
-    """The part numbers with too many quotes for one task."""
-    return CrowdedGroups(quotes, ["part_no"], limit)
+def crowded_markets(quotes: DataFrame) -> CrowdedGroups:
+    """The markets with too many quotes for one task."""
+    return CrowdedGroups(quotes, _ALL_REGIONS)
 
 
 def rate(clean: DataFrame, crowded: CrowdedGroups | None = None) -> Lanes:
     """Rate clean quotes against the markets that they form.
 
-    They are read more than once, and those of crowded parts are staged with all their columns.
+    They are read more than once, and those of ``crowded_markets`` are staged with all columns. The
+    others stay partitioned by market, so what is then done within one needs no further shuffle.
     """
-    return (crowded or crowded_parts(clean)).split(clean).map(_rate_ordinary, _rate_crowded)
+    lanes = (crowded or crowded_markets(clean)).split(clean)
+    return lanes.map(partial(_rate_within, keys=_ALL_REGIONS), _rate_across_tasks)
+
+
+def rate_by_part(clean: DataFrame, crowded_parts: CrowdedGroups) -> Lanes:
+    """Like ``rate``, but all rounds and makers of an ordinary part number share a partition."""
+    return crowded_parts.split(clean).map(
+        partial(_rate_within, keys=["part_no"]), lambda many: rate(stage(many)).union()
+    )
 
 
 def rate_against(quotes: DataFrame, levels: DataFrame) -> DataFrame:
@@ -69,10 +84,10 @@ def market_levels(clean: DataFrame, crowded: CrowdedGroups | None = None) -> Dat
     """Per market, its level ``median_part_price`` and the ``n_calls`` with prices behind it."""
 
     def of_ordinary(quotes: DataFrame) -> DataFrame:
-        return _rate_ordinary(quotes).selectExpr(*LEVELS.names).distinct()
+        return _rate_within(quotes, _ALL_REGIONS).selectExpr(*LEVELS.names).distinct()
 
-    lanes = (crowded or crowded_parts(clean)).split(clean.dropna(subset=PART))
-    return lanes.map(_with_ladder_figures).map(of_ordinary, _crowded_levels).union()
+    lanes = (crowded or crowded_markets(clean)).split(clean.dropna(subset=PART))
+    return lanes.map(of_ordinary, _levels_across_tasks).union()
 
 
 def benchmark(rated: DataFrame) -> DataFrame:
@@ -93,14 +108,9 @@ def reasonable(rated: DataFrame, limits: RatioLimits) -> DataFrame:
     return kept.selectExpr(*CLEAN_QUOTES.names, "max_call_price")
 
 
-def _rate_ordinary(clean: DataFrame) -> DataFrame:
-    """Rate the quotes of parts that are counted to fit one task, with a single shuffle.
-
-    The result stays partitioned by part number, so whatever is then done per market, item or offer
-    needs no further shuffle.
-    """
-    by_part = _with_ladder_figures(clean.repartition("part_no"))
-    quotes, market = windowed(by_part, MARKET)
+def _rate_within(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rate with a single shuffle, on keys whose groups are counted to fit one task."""
+    quotes, market = windowed(_with_ladder_figures(clean.repartition(*keys)), MARKET)
     cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
     voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
     middle = F.expr(
@@ -115,22 +125,18 @@ def _rate_ordinary(clean: DataFrame) -> DataFrame:
     )
 
 
-def _rate_crowded(clean: DataFrame) -> DataFrame:
-    """Rate the quotes of parts of any size, without ever bringing those of a part together."""
-    quotes = stage(_with_ladder_figures(clean))
-    levels = stage(_crowded_levels(quotes.dropna(subset=PART)))
-    return _with_ratios(spread_join(quotes, levels, MARKET, "left"))
+def _rate_across_tasks(clean: DataFrame) -> DataFrame:
+    """Rate markets of any size, without ever bringing the quotes of one together."""
+    quotes = stage(clean)
+    levels = stage(_levels_across_tasks(quotes.dropna(subset=PART)))
+    return _with_ratios(spread_join(_with_ladder_figures(quotes), levels, MARKET, "left"))
 
 
-def _crowded_levels(quotes: DataFrame) -> DataFrame:
-    votes = gather(quotes, CALL, F.max("median_call_price").alias("vote"))
-    return exact_quantiles(
-        stage(votes.select(*MARKET, "vote")),
-        MARKET,
-        "vote",
-        {"median_part_price": 0.5},
-        F.count("vote").alias("n_calls"),
-    )
+def _levels_across_tasks(clean: DataFrame) -> DataFrame:
+    vote = median_price(F.col("tiers")).alias("vote")
+    votes = stage(clean.select(*CALL).distinct().select(*MARKET, vote))
+    n_calls = F.count("vote").alias("n_calls")
+    return exact_quantiles(votes, MARKET, "vote", {"median_part_price": 0.5}, n_calls)
 
 
 def _with_ladder_figures(quotes: DataFrame) -> DataFrame:

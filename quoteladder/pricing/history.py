@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import can_order, price_at
 from quoteladder.functions.numbers import moments_of, quantile_of_sorted
-from quoteladder.keys import ITEM, TERMS
-from quoteladder.operators.columns import with_computed
+from quoteladder.keys import ITEM, ITEM_ATTRIBUTES, TERMS
 from quoteladder.operators.crowding import CrowdedGroups, Lanes
 from quoteladder.operators.grouping import gather, shuffle_width, windowed
 from quoteladder.operators.joins import spread_join
@@ -23,9 +22,7 @@ from quoteladder.pricing.tiers import priced_orders, selling_ranges
 from quoteladder.sources.schemas import PRICE_RANGE
 
 # The work on an item grows with its quotes times its quantities, so few quotes make it crowded.
-# Items are counted only within the parts that have more than ``QUOTES_PER_PART``.
 QUOTES_PER_ITEM = 2_000
-QUOTES_PER_PART = 20_000
 _OBSERVATIONS_PER_SHARE = 200
 
 # Quotes of an item that are equal in these columns are one observation.
@@ -62,6 +59,14 @@ def crowded_items(quotes: DataFrame) -> CrowdedGroups:
     return CrowdedGroups(quotes, ["part_no", "item_key"], QUOTES_PER_ITEM)
 
 
+def crowded_parts(quotes: DataFrame) -> CrowdedGroups:
+    """The part numbers that are crowded themselves or may have one of the ``crowded_items``.
+
+    Quotes whose items are not described yet will do.
+    """
+    return CrowdedGroups(quotes, ["part_no"], QUOTES_PER_ITEM, ("distributor", *ITEM_ATTRIBUTES))
+
+
 def small_item_history(recent: DataFrame) -> DataFrame:
     """``price_history`` for items that are known to fit one task."""
     quotes, item = windowed(recent, ITEM)
@@ -78,22 +83,24 @@ def small_item_history(recent: DataFrame) -> DataFrame:
 
 def small_item_ranges(recent: DataFrame) -> DataFrame:
     """``price_ranges`` for items that are known to fit one task. Each is worked on as one row."""
-    quantity, prices = F.col("quantity"), F.col("prices")
+    observations, prices = F.col("observations"), F.col("prices")
 
-    def offered(seen: Column) -> Column:
-        sells = can_order(quantity, seen.min_quantity, seen.stock)
-        return F.when(sells, price_at(seen.tiers, quantity))
+    def own_quantities(seen: Column) -> Column:
+        return F.array_append(seen.tiers.quantity, F.when(seen.is_current, seen.stock))
 
-    items = gather(
-        recent,
-        ITEM,
-        F.expr(f"array_distinct(collect_list(struct({', '.join(_OBSERVATION)}))) AS observations"),
-        F.expr(f"array_distinct(flatten(collect_list({_OWN_QUANTITIES}))) AS wanted"),
-    )
-    wanted = items.selectExpr("*", "explode(wanted) AS quantity").where("quantity IS NOT NULL")
-    found = F.filter(F.transform("observations", offered), lambda price: price > 0)
+    def with_prices(quantity: Column) -> Column:
+        def offered(seen: Column) -> Column:
+            sells = can_order(quantity, seen.min_quantity, seen.stock)
+            return F.when(sells, price_at(seen.tiers, quantity))
+
+        found = F.filter(F.transform(observations, offered), lambda price: price > 0)
+        return F.struct(quantity.alias("quantity"), F.sort_array(found).alias("prices"))
+
+    distinct = F.expr(f"array_distinct(collect_list(struct({', '.join(_OBSERVATION)})))")
+    wanted = F.array_distinct(F.flatten(F.transform(observations, own_quantities)))
     return (
-        with_computed(wanted, prices=F.sort_array(found))
+        gather(recent, ITEM, distinct.alias("observations"))
+        .select("*", F.inline(F.transform(wanted, with_prices)))
         .where("size(prices) > 0")
         .withColumn("moments", moments_of(prices))
         .withColumns(

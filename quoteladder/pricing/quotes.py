@@ -20,10 +20,12 @@ _REQUIREMENTS = {
 
 
 def normalize(raw: DataFrame, period: Period) -> DataFrame:
-    """The quotes dated within the period, with round, region, item key and filled-in attributes.
+    """The quotes dated within the period, with round, region, item key and filled-in attributes."""
+    return describe_items(place_in_markets(raw, period))
 
-    The item key is made of the attributes as they came, before the missing ones are filled in.
-    """
+
+def place_in_markets(raw: DataFrame, period: Period) -> DataFrame:
+    """The quotes dated within the period, with round, region and upper-case part numbers."""
     dated = raw.where(is_day_of("quote_date", period))
     return dated.withColumns(
         {
@@ -31,12 +33,16 @@ def normalize(raw: DataFrame, period: Period) -> DataFrame:
             "region": stock_region("stock_indicator"),
             "part_no": F.upper("part_no"),
             "quoted_part_no": F.upper("quoted_part_no"),
-            "item_key": item_key(),
-            **{name: or_unspecified(name) for name in ITEM_ATTRIBUTES},
         }
     ).withColumn("round", half_month_round("quote_date", period.year))
 
 
+def describe_items(quotes: DataFrame) -> DataFrame:
+    """Add the item key, made of the attributes as they came, and then fill in the missing ones."""
+    filled = {name: or_unspecified(name) for name in ITEM_ATTRIBUTES}
+    return quotes.withColumns({"item_key": item_key(), **filled})
+
+
 def is_usable(excluded_regions: Sequence[str]) -> Column:
     """Whether a normalised quote can be bought at a stated price; null counts as no."""
     can_be_bought = F.expr(" AND ".join(_REQUIREMENTS.values()))

@@ -16,10 +16,10 @@ class PriceTables:
     """Each attribute is one derived table, planned when it is first asked for.
 
     Rounds are judged independently of each other, so the tables about the present read only the
-    days that they need. Parts are independent too. The ordinary ones are shuffled once, by part
-    number, and every later step stays within those partitions; crowded parts run beside them in a
-    lane of their own. If ``parts`` is given, the tables cover only its part numbers, though the
-    latest round is still that of all quotes.
+    days that they need. Quotes are shuffled once, by market or, for the tables that look beyond
+    one market, by part number. Every later step stays within those partitions; crowded groups run
+    beside them in a lane of their own. If ``parts`` is given, the tables cover only its part
+    numbers, though the latest round is still that of all quotes.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class PriceTables:
     @cached_property
     def normalized(self) -> DataFrame:
         """All quotes of the period."""
-        return self._normalized(self.policy.period)
+        return quotes.describe_items(self._placed)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -54,7 +54,12 @@ class PriceTables:
     @cached_property
     def crowded_parts(self) -> CrowdedGroups:
         """The part numbers with too many quotes in the period for one task."""
-        return calls.crowded_parts(self.normalized)
+        return CrowdedGroups(self._placed, ["part_no"])
+
+    @cached_property
+    def crowded_markets(self) -> CrowdedGroups:
+        """The markets with too many quotes for one task."""
+        return calls.crowded_markets(self._placed)
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -64,7 +69,7 @@ class PriceTables:
     @cached_property
     def levels(self) -> DataFrame:
         """The median price of every market."""
-        return calls.market_levels(self.clean, self.crowded_parts)
+        return calls.market_levels(self.clean, self.crowded_markets)
 
     @cached_property
     def benchmark(self) -> DataFrame:
@@ -79,7 +84,7 @@ class PriceTables:
     @cached_property
     def reasonable(self) -> DataFrame:
         """The clean quotes with a believable ladder."""
-        return self._reasonable.union()
+        return calls.reasonable(self.rated, self.policy.limits)
 
     @cached_property
     def recent(self) -> DataFrame:
@@ -109,7 +114,7 @@ class PriceTables:
     @cached_property
     def offer_rounds(self) -> DataFrame:
         """Each offer's last reasonable quote in every round."""
-        return self._reasonable.map(offers.offer_rounds).union()
+        return self._offer_rounds.union()
 
     @cached_property
     def live_offers(self) -> DataFrame:
@@ -122,42 +127,53 @@ class PriceTables:
 
     def from_offer_rounds(self, plan: Plan) -> DataFrame:
         """``plan(offer_rounds)`` with a shuffle less, if it treats each part on its own."""
-        return self._reasonable.map(offers.offer_rounds).map(plan).union()
+        return self._offer_rounds.map(plan).union()
 
     def from_live_offers(self, plan: Plan) -> DataFrame:
         """``plan(live_offers)`` with a shuffle less, if it treats each part on its own."""
         return self._latest.map(offers.offer_rounds).map(plan).union()
 
+    @cached_property
+    def _placed(self) -> DataFrame:
+        return self._placed_in(self.policy.period)
+
     @cached_property
     def _rated(self) -> Lanes:
-        return calls.rate(self.clean.selectExpr(*CLEAN_QUOTES.names), self.crowded_parts)
+        rated = calls.rate(self._usable(self._placed), self.crowded_markets)
+        return rated.map(quotes.describe_items)
 
     @cached_property
-    def _reasonable(self) -> Lanes:
-        return self._rated.map(partial(calls.reasonable, limits=self.policy.limits))
+    def _offer_rounds(self) -> Lanes:
+        return self._reasonable_by_part(self._placed, self.crowded_parts).map(offers.offer_rounds)
 
     @cached_property
     def _latest(self) -> Lanes:
-        return self._reasonable_in_last(rounds=1)
+        placed = self._placed_in_last(rounds=1)
+        return self._reasonable_by_part(placed, CrowdedGroups(placed, ["part_no"]))
 
     @cached_property
     def _recent(self) -> Lanes:
         rounds = self.policy.history_rounds
+        placed = self._placed_in_last(rounds)
         mark = partial(history.recent_quotes, latest_round=self.latest_round, rounds=rounds)
-        return self._reasonable_in_last(rounds, history.QUOTES_PER_PART).map(mark)
-
-    def _reasonable_in_last(self, rounds: int, quotes_per_part: int | None = None) -> Lanes:
-        period = self.policy.period
-        if self.latest_round is not None:
-            period = period.of_rounds(self.latest_round - rounds + 1, self.latest_round)
-        normalized = self._normalized(period)
-        clean = normalized.where(quotes.is_usable(self.policy.excluded_regions))
-        crowded = calls.crowded_parts(normalized, quotes_per_part)
-        rated = calls.rate(clean.selectExpr(*CLEAN_QUOTES.names), crowded)
-        return rated.map(partial(calls.reasonable, limits=self.policy.limits))
+        return self._reasonable_by_part(placed, history.crowded_parts(placed)).map(mark)
 
-    def _normalized(self, period: Period) -> DataFrame:
-        normalized = quotes.normalize(self.raw, period)
+    def _placed_in_last(self, rounds: int) -> DataFrame:
+        if (latest := self.latest_round) is None:
+            return self._placed
+        return self._placed_in(self.policy.period.of_rounds(latest - rounds + 1, latest))
+
+    def _placed_in(self, period: Period) -> DataFrame:
+        placed = quotes.place_in_markets(self.raw, period)
         if self._parts is None:
-            return normalized
-        return spread_join(normalized, self._parts.select("part_no"), ["part_no"], "semi")
+            return placed
+        return spread_join(placed, self._parts.select("part_no"), ["part_no"], "semi")
+
+    def _usable(self, placed: DataFrame) -> DataFrame:
+        """Items are described only after the shuffle, as that makes the rows much longer."""
+        usable = placed.where(quotes.is_usable(self.policy.excluded_regions))
+        return usable.selectExpr(*(name for name in CLEAN_QUOTES.names if name != "item_key"))
+
+    def _reasonable_by_part(self, placed: DataFrame, crowded: CrowdedGroups) -> Lanes:
+        rated = calls.rate_by_part(self._usable(placed), crowded).map(quotes.describe_items)
+        return rated.map(partial(calls.reasonable, limits=self.policy.limits))

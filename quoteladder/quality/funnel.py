@@ -43,7 +43,7 @@ def _judged(tables: PriceTables) -> DataFrame:
     """
     limits = tables.policy.limits
     clean = quotes.clean(tables.raw.withColumn("scraped", F.struct("*")), tables.policy)
-    rated = calls.rate(clean.select("quote_id", *CALL, "scraped"), tables.crowded_parts).union()
+    rated = calls.rate(clean.select("quote_id", *CALL, "scraped"), tables.crowded_markets).union()
     outcome = F.when(calls.is_rejected(limits), "outlier").otherwise(calls.verdict(limits))
     return (
         rated.where(quotes.is_identified())

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from quoteladder.functions.dates import strict_date
 from quoteladder.sources import folders, schemas
+from quoteladder.sources.stores import BatchLog
 
 QUARANTINE = "quarantine"
 _MONTHS = "[0-9][0-9]"
@@ -35,22 +36,34 @@ class Archive:
         return cls(spark, root, schemas.CLICK_LOG, F.to_date("clicked_at"))
 
     def load(self, rows: DataFrame) -> list[str]:
-        """File the rows unchanged, and return the names of the folders that they went to.
+        """File whole months unchanged, and return the names of the folders that they went to.
 
         Those folders are replaced and the others left alone, so loading twice does no harm. The
         rows are split in a single pass without a shuffle, however many months they span.
         """
-        schemas.require_schema(rows, self._schema)
-        month = F.coalesce(F.date_format(self._day, "yyyy-MM"), F.lit(QUARANTINE))
+        labelled = self._labelled(rows)
         incoming = folders.OwnFolder(self._spark, f"{self._root}/incoming-{uuid.uuid4().hex}")
         try:
-            split = f"{incoming.path}/rows"
-            rows.withColumn("filed_as", month).write.partitionBy("filed_as").parquet(split)
-            parts = folders.matching(self._spark, f"{split}/filed_as=*")
+            labelled.write.parquet(f"{incoming.path}/rows", partitionBy="filed_as")
+            parts = folders.matching(self._spark, f"{incoming.path}/rows/filed_as=*")
             return [self._publish(part, rows.schema) for part in parts]
         finally:
             incoming.remove()
 
+    def add(self, delivery: str, rows: DataFrame) -> list[str]:
+        """Like ``load``, but for a named delivery that goes beside the rows filed before.
+
+        Each name is filed once. After a stop, adding it again files what is still missing.
+        """
+        labelled, path = self._labelled(rows), f"{self._root}/deliveries"
+        BatchLog(self._spark, path, labelled.schema, "filed_as").append(delivery, labelled)
+        parts = folders.matching(self._spark, f"{path}/batch={delivery}/filed_as=*")
+        for part in parts:
+            for file in folders.matching(self._spark, f"{part}/*.parquet"):
+                target = f"{self._root}/{_folder_name(part)}{file.removeprefix(part)}"
+                folders.move(self._spark, file, target)
+        return [_folder_name(part) for part in parts]
+
     def read_month(self, month: date) -> DataFrame:
         """The rows of the month that holds the given day."""
         return self._read(f"{month.year:04d}/{month.month:02d}")
@@ -66,8 +79,13 @@ class Archive:
         folder = F.regexp_extract(file, f"/({_YEARS}/{_MONTHS}|{QUARANTINE})/[^/]+$", 1)
         return self._read_paths(paths).withColumn("folder", folder)
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        schemas.require_schema(rows, self._schema)
+        month = F.date_format(self._day, "yyyy-MM")
+        return rows.withColumn("filed_as", F.coalesce(month, F.lit(QUARANTINE)))
+
     def _publish(self, part: str, schema: StructType) -> str:
-        name = part.rpartition("=")[2].replace("-", "/")
+        name = _folder_name(part)
         target = f"{self._root}/{name}"
         if folders.exists(self._spark, target):
             self._spark.read.schema(schema).parquet(part).write.mode("overwrite").parquet(target)
@@ -102,3 +120,7 @@ def quote_inventory(archive: Archive, year: int) -> DataFrame:
         )
         .withColumn("in_year", F.col("folder").startswith(f"{year:04d}/"))
     )
+
+
+def _folder_name(partition_path: str) -> str:
+    return partition_path.rpartition("=")[2].replace("-", "/")

@@ -28,7 +28,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Publish a finished folder under a name that is still free."""
+    """Publish a finished file or folder under a name that is still free."""
     system, destination = _resolve(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)

@@ -5,7 +5,7 @@ a half-written batch is never read, and writing it again is harmless.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import count
@@ -67,20 +67,18 @@ class BatchLog:
             self._finished.add(batch)
         return self._read([str(batch)])
 
-    def read(self, *, without: str | int | None = None) -> DataFrame:
-        """The rows of all finished batches, but for the one named ``without``."""
-        skipped = None if without is None else str(without)
-        return self._read([batch for batch in self._finished.names() if batch != skipped])
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._read(self._finished.names())
 
-    def partitions(self, batch: str | int | None = None) -> set[str]:
-        """The partition values in one finished batch or in all, as text, from the folder names."""
-        finished = set(self._finished.names())
-        pattern = f"{self._path}/batch={'*' if batch is None else batch}/{self._partition_by}=*"
+    def partitions(self, ignoring: Collection[str] = ()) -> set[str]:
+        """The partition values in the finished batches, as text, from the folder names alone."""
+        batches = set(self._finished.names()).difference(ignoring)
         found = (
             [folder.partition("=")[2] for folder in path.split("/")[-2:]]
-            for path in folders.matching(self._spark, pattern)
+            for path in folders.matching(self._spark, f"{self._path}/batch=*/*=*")
         )
-        return {value for name, value in found if name in finished}
+        return {value for batch, value in found if batch in batches}
 
     def _read(self, batches: list[str]) -> DataFrame:
         if not batches:

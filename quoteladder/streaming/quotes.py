@@ -69,7 +69,8 @@ class CurrentPriceStream(_CleanQuoteJob):
         touched = arrived.select(*market).distinct()
 
         known = self._quotes.read().where(is_latest)
-        rated = calls.rate(spread_join(known, touched, market, "semi"), calls.crowded_parts(known))
+        affected = spread_join(known, touched, market, "semi")
+        rated = calls.rate(affected, calls.crowded_markets(known))
         reasonable = rated.map(partial(calls.reasonable, limits=self._policy.limits))
         fresh = reasonable.map(current.current_prices)
         carried = spread_join(self._prices.read().where(is_latest), touched, market, "anti")

@@ -35,9 +35,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def crowded_spark(spark: SparkSession) -> SparkSession:
-    """A session in which a dozen rows make a group crowded, so that those plans are run too."""
+    """A session in which ten rows make a group crowded, so that those plans are run too."""
     session = spark.newSession()
-    session.conf.set(ROWS_PER_GROUP, "12")
+    session.conf.set(ROWS_PER_GROUP, "9")
     return session
 
 

@@ -10,8 +10,8 @@ _MESSAGE = "stopped by the test"
 
 
 @contextmanager
-def stopped_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
-    """The block has to fail right after the method has done its work for the given time."""
+def stopped_after(owner: object, method: str, calls: int = 1) -> Iterator[None]:
+    """Make the block fail as soon as the method has finished so many ``calls``."""
     original, numbers = getattr(owner, method), count(1)
 
     def stopping(*arguments, **keywords):

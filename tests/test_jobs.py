@@ -3,6 +3,8 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
+
 from quoteladder.plans.book import OfferBook
 from quoteladder.plans.incremental import IncrementalRefresh
 from quoteladder.plans.refresh import refresh_prices
@@ -10,6 +12,7 @@ from quoteladder.plans.samples import draw_samples
 from quoteladder.plans.versions import LadderVersions
 from quoteladder.policy import SamplePolicy
 from quoteladder.sources.archive import Archive
+from quoteladder.sources.stores import BatchLog
 from tests.building import click, frame, quote, table, write_file, write_tables
 from tests.checking import assert_matches_statement, assert_same_rows
 from tests.stopping import stopped_after
@@ -116,3 +119,17 @@ def test_each_load_leaves_what_a_full_refresh_would(spark, tmp_path):
         assert_matches_statement(job.rejected_calls().drop("tiers"), "rejected_calls", data_dir)
         assert_matches_statement(job.current_prices(), "current_prices", data_dir)
         assert_matches_statement(job.price_range(), "price_range", data_dir)
+
+
+def test_the_next_load_judges_what_a_stopped_one_left_behind(spark, tmp_path):
+    job = IncrementalRefresh(spark, str(tmp_path))
+    with stopped_after(BatchLog, "append"):
+        job.apply(loads(spark, stopped=[quote(1), quote(2, 99.0)]))
+    job.apply(loads(spark, of_january=[quote(3, quote_date="2024-01-02")]))
+    assert_same_rows(job.rejected_calls().select("first_quote_id"), [(2,)])
+    assert_same_rows(job.current_prices().select("quantity", "price"), [(1, 1.0), (500, 1.0)])
+
+
+def test_a_load_without_a_required_column_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="tiers should be"):
+        OfferBook(spark, str(tmp_path)).apply({"a": table(spark, "raw_quotes", []).drop("tiers")})

@@ -7,13 +7,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from quoteladder.sources import sinks
+from quoteladder.sources import folders, sinks
 from quoteladder.sources.archive import Archive
 from quoteladder.sources.responses import ingest_responses
 from quoteladder.sources.schemas import schema_of
 from quoteladder.sources.stores import BatchLog, LatestRows, Snapshot
 from tests.building import frame, ladder, quote, table
 from tests.checking import assert_same_rows
+from tests.stopping import stopped_after
 
 TEXTS = [None, "", " ", " padded ", 'a, "b"', '""', "back\\", "two\nlines", "cr\r\nlf", "cr\ronly"]
 TEXTS += ["#comment", "null", "\\N", "Émile 在庫 𝒵", "\ufeffmark", "\ttab", "nul\x00"]
@@ -39,6 +40,17 @@ def test_an_archive_keeps_rows_unchanged_and_replaces_only_the_months_loaded(spa
     assert archive.read_year(2020).isEmpty()
 
 
+def test_a_delivery_is_added_once_even_across_a_stop(spark, tmp_path):
+    archive = Archive.of_quotes(spark, str(tmp_path))
+    archive.load(table(spark, "raw_quotes", [quote(1)]))
+    delivery = table(spark, "raw_quotes", [quote(2), quote(3, quote_date="2024-06-01")])
+    with stopped_after(folders, "move"):
+        archive.add("monday", delivery)
+    for _ in range(2):
+        assert archive.add("monday", delivery) == ["2024/05", "2024/06"]
+    assert_same_rows(archive.read_year(2024).select("quote_id"), [(1,), (2,), (3,)])
+
+
 def test_an_archive_refuses_rows_of_another_schema(spark, tmp_path):
     rows = table(spark, "raw_quotes", [quote(1)]).drop("stock")
     rows = rows.withColumn("tiers", F.col("tiers").cast("array<struct<quantity:int,price:double>>"))
