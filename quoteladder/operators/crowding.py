@@ -54,7 +54,7 @@ class CrowdedGroups:
 
     Those are the ones above the session's setting or a lower ``limit``, and the ones with more than
     one core's share of all rows. If the limit is ``per`` some further columns, it holds for each
-    part of a group that agrees in them. Without keys, all rows form one group.
+    subgroup that agrees in them. Without keys, all rows form one group.
 
     Groups are counted under a hash of their keys, so the count shuffles only numbers. Should two
     hashes collide, a small group is taken for a crowded one, which costs time but changes nothing.
@@ -103,9 +103,12 @@ def _large_groups(
 ) -> DataFrame:
     """The ``size`` of each group that is large or ``over`` a limit; a null ``id`` is all rows."""
     setting = int(rows.sparkSession.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
-    hashed = rows.select(group.alias("id"), *([key_hash(per).alias("part")] if per else []))
-    most = f"if({hashed.columns[-1]} IS NULL, {setting}, {min(limit or setting, setting)})"
-    sizes = hashed.rollup(*hashed.columns).agg(F.count("*").alias("size"))
-    return sizes.selectExpr("id", "size", f"size > {most} AS over").where(
-        f"over OR size > {FEW_ROWS}"
+    levels = ["id", "subgroup"] if per else ["id"]
+    most = f"if({levels[-1]} IS NULL, {setting}, {min(limit or setting, setting)})"
+    return (
+        rows.select(group.alias("id"), key_hash(per).alias("subgroup"))
+        .rollup(*levels)
+        .agg(F.count("*").alias("size"))
+        .selectExpr("id", "size", f"size > {most} AS over")
+        .where(f"over OR size > {FEW_ROWS}")
     )

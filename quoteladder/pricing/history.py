@@ -25,6 +25,9 @@ from quoteladder.sources.schemas import PRICE_RANGE
 QUOTES_PER_ITEM = 2_000
 _OBSERVATIONS_PER_SHARE = 200
 
+# An item's prices are held in memory for at most this many quantities at a time.
+_QUANTITIES_AT_ONCE = 256
+
 # Quotes of an item that are equal in these columns are one observation.
 _OBSERVATION = ("round", "is_current", *TERMS, "tiers")
 _HISTORY = ("quote_id AS first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
@@ -71,9 +74,9 @@ def small_item_history(recent: DataFrame) -> DataFrame:
     """``price_history`` for items that are known to fit one task."""
     quotes, item = windowed(recent, ITEM)
     seen = F.expr(f"struct({', '.join(_OBSERVATION)})")
-    in_order = item.orderBy(*_OBSERVATION, "quote_id")
+    alike_together = item.orderBy(*_OBSERVATION, "quote_id")
     observations = (
-        quotes.withColumn("repeated", F.lag(seen).over(in_order).eqNullSafe(seen))
+        quotes.withColumn("repeated", F.lag(seen).over(alike_together).eqNullSafe(seen))
         .where("NOT repeated")
         .withColumn("wanted", F.collect_set(F.expr(_OWN_QUANTITIES)).over(item))
     )
@@ -98,9 +101,12 @@ def small_item_ranges(recent: DataFrame) -> DataFrame:
 
     distinct = F.expr(f"array_distinct(collect_list(struct({', '.join(_OBSERVATION)})))")
     wanted = F.array_distinct(F.flatten(F.transform(observations, own_quantities)))
+    some_wanted = F.expr(f"slice(wanted, start, {_QUANTITIES_AT_ONCE})")
     return (
         gather(recent, ITEM, distinct.alias("observations"))
-        .select("*", F.inline(F.transform(wanted, with_prices)))
+        .withColumn("wanted", wanted)
+        .selectExpr("*", f"explode(sequence(1, size(wanted), {_QUANTITIES_AT_ONCE})) AS start")
+        .select("*", F.inline(F.transform(some_wanted, with_prices)))
         .where("size(prices) > 0")
         .withColumn("moments", moments_of(prices))
         .withColumns(

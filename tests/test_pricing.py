@@ -126,6 +126,12 @@ def test_old_ladders_are_priced_at_new_breaks_and_at_the_current_stock(spark):
     )
 
 
+def test_a_very_long_ladder_has_a_range_at_every_break(spark):
+    tiers = [(size, 2 - size / 1000) for size in range(700, 0, -1)]
+    ranges = tables_of(spark, [quote(1, tiers=ladder(*tiers), stock=700)]).price_range
+    assert_same_rows(ranges.select("quantity", "median_price"), tiers)
+
+
 def test_the_sheet_matches_the_sample_exactly_and_counts_all_carriers(spark):
     quotes = [quote(n, part_no=part, stock=1) for n, part in enumerate(["A", "B", "C", "D"])]
     quotes += [quote(9, part_no="A", stock=1, manufacturer="Borg", distributor="Beta")]
