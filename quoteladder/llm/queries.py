@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteladder.llm import bpe, corpus, language_id, quality, text_dedup, toxicity
+from quoteladder.llm import (
+    bpe,
+    corpus,
+    embedding_dedup,
+    graph_search,
+    language_id,
+    main_text,
+    nn_descent,
+    quality,
+    text_dedup,
+    toxicity,
+)
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +32,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*verdict, "toxicity_threshold", "is_toxic")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near copies with its label, its component, and whether it is kept."""
+    return embedding_dedup.duplicate_vectors(corpus.read(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, comments and other furniture."""
+    pages = corpus.read(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_block_tree())
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose and not junk."""
     model = corpus.quality_model(spark, data_dir)
@@ -60,6 +83,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, query_every: int = 20, k: int = 20
+) -> DataFrame:
+    """The k vectors of largest inner product with each one whose id is a multiple of the given."""
+    embeddings = corpus.read(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return graph_search.nearest(nn_descent.build_graph(embeddings), queries, k)
+
+
 def _verdict(score: str, threshold: float) -> list[Column]:
     return [
         F.col("doc_id"),
