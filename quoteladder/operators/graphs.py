@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteladder.operators.crowding import CrowdedGroups, Lanes
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage, stage_counted, stage_measured
+from quoteladder.operators.staging import discard, stage, stage_measured
 
 # A search that is still going after this many hops is following long, thin chains.
 LONG_CHAIN = 16
@@ -27,59 +27,66 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). They never add links, and they roughly halve the length of
     chains each time, until each component is a star around its smallest node.
     """
-    links = links.where("a <> b")
+    edges = stage(_both_ways(links.where("a <> b")).distinct())
     while True:
-        edges = stage(_both_ways(links).distinct())
         neighbours = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("degree"))
         # In a star, every node either is smaller than all its neighbours or has just one.
         around, found = stage_measured(neighbours, odd=F.expr("count_if(least < a AND degree > 1)"))
         if not found["odd"]:
+            discard(edges)
             return around.selectExpr("a AS node", "least(a, least) AS component")
-        links = _small_star(_large_star(edges, around))
+        earlier, edges = edges, stage(
+            _both_ways(_small_star(_large_star(edges, around))).distinct()
+        )
+        discard(earlier, around)
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that can reach one of the source nodes, with ``hops`` and that ``source``.
 
     Of several equally near sources the smallest is taken. This is one breadth-first search from
-    all sources at once, with no limit on the hops. Each hop is a Spark job, so what is left after
-    ``LONG_CHAIN`` of them is cut into components, and those that fit a task are finished there.
+    all sources at once, with no limit on the hops. Each hop hands on only the edges that still lead
+    to unreached nodes. What is left after ``LONG_CHAIN`` hops is cut into components, and those
+    that fit a task are finished there.
     """
     frontier = stage(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-    edges = stage(_leading_away(_both_ways(links).toDF("origin", "node"), [frontier]))
-    layers, finished = [frontier], []
+    edges, goes_on = _edges_ahead(_both_ways(links).toDF("origin", "node"), frontier)
+    layers = [frontier]
     for hops in count(1):
-        reached = (
-            spread_join(edges, frontier.selectExpr("node AS origin", "source"), ["origin"])
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        )
-        # Links go both ways, so a neighbour that was seen before lies in the last two layers.
-        frontier, size = stage_counted(_leading_away(reached, layers[-2:]))
-        if not size:
+        if not goes_on:
+            discard(edges)
             break
+        steps = edges.where("source IS NOT NULL").groupBy("node")
+        frontier = stage(steps.agg(F.lit(hops).alias("hops"), F.min("source").alias("source")))
         layers.append(frontier)
-        if hops == LONG_CHAIN:
-            ahead = _components_ahead(stage(_leading_away(edges, layers)), frontier)
-            finished.append(_search_within_tasks(ahead.ordinary, hops))
+        earlier, (edges, goes_on) = edges, _edges_ahead(edges.where("source IS NULL"), frontier)
+        discard(earlier)
+        if goes_on and hops == LONG_CHAIN:
+            ahead = _reachable_components(edges)
+            layers.append(_search_within_tasks(ahead.ordinary, hops))
             if ahead.crowded is None:
                 break
-            edges = ahead.crowded.select("origin", "node")
-    return reduce(DataFrame.union, layers + finished)
-
-
-def _leading_away(rows: DataFrame, layers: list[DataFrame]) -> DataFrame:
-    return spread_join(rows, reduce(DataFrame.union, layers).select("node"), ["node"], "anti")
-
-
-def _components_ahead(edges: DataFrame, frontier: DataFrame) -> Lanes:
-    """The edges of the components that the frontier touches, with its ``source`` where it does."""
-    labelled = spread_join(edges, connected_components(edges.toDF("a", "b")), ["node"])
-    starts = frontier.selectExpr("node AS origin", "source")
-    marked = stage(spread_join(labelled, starts, ["origin"], "left"))
-    touched = marked.where("source IS NOT NULL").select("component").distinct()
-    reachable = spread_join(marked, touched, ["component"], "semi")
-    return CrowdedGroups(marked, ["component"]).split(reachable)
+            edges = stage(ahead.crowded)
+    return reduce(DataFrame.union, layers)
+
+
+def _edges_ahead(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, bool]:
+    """The edges not into the frontier, with its ``source`` on those out of it, and if any is."""
+    onward = spread_join(edges.select("origin", "node"), frontier, ["node"], "anti")
+    marked = spread_join(
+        onward, frontier.selectExpr("node AS origin", "source"), ["origin"], "left"
+    )
+    ahead, found = stage_measured(marked, leaving=F.count("source"))
+    return ahead, found["leaving"] > 0
+
+
+def _reachable_components(edges: DataFrame) -> Lanes:
+    """The edges of the components in which an edge has a ``source``."""
+    links = edges.select("origin", "node").toDF("a", "b")
+    labelled = stage(spread_join(edges, connected_components(links), ["node"]))
+    touched = labelled.where("source IS NOT NULL").select("component").distinct()
+    reachable = spread_join(labelled, touched, ["component"], "semi")
+    return CrowdedGroups(labelled, ["component"]).split(reachable)
 
 
 def _search_within_tasks(edges: DataFrame, hops_so_far: int) -> DataFrame:

@@ -28,6 +28,10 @@ def spread_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    # Equal values of different types have different hashes, and would silently fail to match.
+    types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if types[0].get(key) != types[1].get(key)]:
+        raise TypeError(f"join keys must have the same type on both sides: {', '.join(unlike)}")
     renamed = {key: f"_right_{key}" for key in keys}
     ours = [f"`{name}`" for name in renamed]
     theirs = [f"`{name}`" for name in renamed.values()]

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,22 @@ from pyspark.sql import functions as F
 from quoteladder.sources.folders import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_staged_in: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame now and return it as read from a scratch table."""
-    path = f"{scratch_folder(frame.sparkSession, 'stage')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = _new_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path := f"{folder.path}/rows")
+    staged = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _staged_in[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove the tables behind frames that ``stage`` returned, once nothing reads them any more."""
+    for frame in staged:
+        _staged_in.pop(frame).remove()
 
 
 def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -41,10 +51,7 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the ``scratch_scope``, or else the application."""
-    folder = OwnFolder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -64,13 +71,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{_shared_root(spark)}/quoteladder-{purpose}-{uuid.uuid4().hex}")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    local = OwnFolder(spark, f"file://{tempfile.gettempdir()}/quoteladder-{uuid.uuid4().hex}")
-    context.setCheckpointDir(local.path)
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
