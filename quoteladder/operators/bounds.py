@@ -153,31 +153,44 @@ def trim_outliers(
 def _trim_within_rows(
     rows: DataFrame, keys: Sequence[str], value: str, fences: Fences
 ) -> DataFrame:
-    def progress(kept: Column, passes: Column, settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), settled.alias("settled"))
+    """A pass only cuts the ends off a group's sorted values, so it hands on two positions."""
+    values = F.col("_values")
+
+    def progress(*fields: Column) -> Column:
+        names = ("start", "end", "passes", "settled")
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+    def kept(state: Column) -> Column:
+        return F.slice(values, state.start + 1, state.end - state.start)
 
     def one_pass(state: Column, _: Column) -> Column:
-        def outcome(kept: Column) -> Column:
-            removed = F.size(kept) < F.size(state.kept)
-            return progress(kept, state.passes + removed.cast("int"), ~removed)
+        def outcome(bounds: Column) -> Column:
+            low, high = bounds[0], bounds[1]
+            start = F.greatest(state.start, F.size(F.filter(values, lambda x: x < low)))
+            end = F.least(state.end, F.size(F.filter(values, lambda x: x <= high)))
+            holds = (values[state.start] >= low) & (values[state.end - 1] <= high)
+            settled = progress(state.start, state.end, state.passes, F.lit(True))
+            return F.when(holds, settled).otherwise(
+                progress(start, end, state.passes + 1, F.lit(False))
+            )
 
-        bounds = F.array(*fences.final(_summary_of_sorted(state.kept)))
-        kept = let(bounds, lambda it: F.filter(state.kept, lambda x: x.between(it[0], it[1])))
-        return F.when(state.settled, state).otherwise(let(kept, outcome))
+        bounds = let(kept(state), lambda it: F.array(*fences.final(_summary_of_sorted(it))))
+        return F.when(state.settled, state).otherwise(let(bounds, outcome))
 
     # Every pass but the last removes a value, so there can't be more passes than values.
-    start = progress(F.col("_values"), F.lit(0), F.lit(False))
-    kept = F.col("_end.kept")
+    whole = progress(F.lit(0), F.size(values), F.lit(0), F.lit(False))
+    rest = F.col("_kept")
     return (
         gather(rows, keys, F.sort_array(F.collect_list(value)).alias("_values"))
-        .withColumn("_end", F.aggregate("_values", start, one_pass))
+        .withColumn("_end", F.aggregate(values, whole, one_pass))
+        .withColumn("_kept", kept(F.col("_end")))
         .select(
             *keys,
-            F.size("_values").alias("n_values"),
+            F.size(values).alias("n_values"),
             F.col("_end.passes").alias("n_passes"),
-            F.array_min(kept).alias("min"),
-            F.array_max(kept).alias("max"),
-            *(column.alias(name) for name, column in _summary_of_sorted(kept).items()),
+            F.array_min(rest).alias("min"),
+            F.array_max(rest).alias("max"),
+            *(column.alias(name) for name, column in _summary_of_sorted(rest).items()),
         )
     )
 
