@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from quoteladder.keys import PART
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage
+from quoteladder.pricing.current import gives_a_price
 from quoteladder.pricing.tables import PriceTables
 
 
 def unpriced_demand(totals: DataFrame, tables: PriceTables) -> DataFrame:
     """The clicked parts without a current price, each with the step at which it was lost."""
-    priced = stage(tables.current_prices.select(*PART).distinct())
-    steps = (
-        tables.normalized.selectExpr("part_no", "1 AS step")
-        .union(tables.reasonable.selectExpr("part_no", "2"))
-        .union(priced.selectExpr("part_no", "3"))
+    is_priced = (F.col("round") == F.lit(tables.latest_round)) & gives_a_price()
+    step = F.max(F.when(is_priced, 3).otherwise(2)).alias("step")
+    reasonable = stage(tables.reasonable.groupBy(*PART).agg(step))
+    priced = reasonable.where("step = 3").select(*PART)
+    steps = tables.normalized.selectExpr("part_no", "1 AS step").union(
+        reasonable.drop("manufacturer")
     )
     furthest = steps.groupBy(F.col("part_no").alias("tidy")).agg(F.max("step").alias("step"))
     respelled = priced.selectExpr("part_no AS tidy", "manufacturer", "true AS priced_if_tidied")

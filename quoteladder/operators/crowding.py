@@ -49,40 +49,35 @@ class Lanes:
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
 
+@dataclass(frozen=True)
+class WorkLimit:
+    """The most that the rows' ``weight`` may add up to in a group, or ``per`` further columns."""
+
+    most: int
+    weight: str = "1"
+    per: Sequence[str] = ()
+
+
 class CrowdedGroups:
-    """The groups of ``rows`` that are too large for one task, by an exact count.
+    """The groups of ``rows`` that are too large for one task, by an exact count in one pass.
 
-    Those are the ones above the session's setting or a lower ``limit``, and the ones with more than
-    one core's share of all rows. If the limit is ``per`` some further columns, it holds for each
-    subgroup that agrees in them. Without keys, all rows form one group.
+    Those are the ones above the session's setting, the ones with more than one core's share of all
+    rows, and the ones that break the ``limit``. Without keys, all rows form one group.
 
     Groups are counted under a hash of their keys, so the count shuffles only numbers. Should two
     hashes collide, a small group is taken for a crowded one, which costs time but changes nothing.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        limit: int | None = None,
-        per: Sequence[str] = (),
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: WorkLimit | None = None):
         self._group = key_hash(keys)
         self._listed: list[int] = []
         self._table: DataFrame | None = None
 
-        large = _large_groups(rows, self._group, limit, per)
-        fetched = large.take(LISTED_GROUPS + 2)
-        if len(fetched) <= LISTED_GROUPS + 1:
-            total = max((row.size for row in fetched), default=0)
-            share = total / rows.sparkSession.sparkContext.defaultParallelism
-            self._listed = [*{row.id for row in fetched if row.over or row.size > share} - {None}]
-            found = len(self._listed)
-        else:
-            ids = large.where("over AND id IS NOT NULL").selectExpr("id AS _group").distinct()
-            table, found = stage_counted(ids)
-            if found:
-                self._table = F.broadcast(table) if found <= BROADCAST_GROUPS else table
+        large = _large_groups(rows, self._group, limit).persist()
+        try:
+            found = self._remember(large)
+        finally:
+            large.unpersist()
         if found:
             _log.info("spreading %d crowded groups of (%s)", found, ", ".join(keys))
 
@@ -97,18 +92,39 @@ class CrowdedGroups:
         sides = (spread_join(hashed, self._table, ["_group"], how) for how in ("anti", "semi"))
         return Lanes(*(side.drop("_group") for side in sides))
 
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Say of each row whether its group is crowded. Unlike two lanes, that reads it once."""
+        if self._table is None:
+            return rows.withColumn(flag, self._group.isin(self._listed))
+        marks = self._table.withColumn(flag, F.lit(True))
+        marked = spread_join(rows.withColumn("_group", self._group), marks, ["_group"], "left")
+        return marked.drop("_group").fillna(False, [flag])
+
+    def _remember(self, large: DataFrame) -> int:
+        fetched = large.orderBy(F.desc("size")).take(LISTED_GROUPS + 2)
+        total = fetched[0].size if fetched else 0
+        share = total / large.sparkSession.sparkContext.defaultParallelism
+        if len(fetched) <= LISTED_GROUPS + 1:
+            self._listed = [*{row.id for row in fetched if row.over or row.size > share} - {None}]
+            return len(self._listed)
+        ids = large.where(F.col("over") | (F.col("size") > share)).selectExpr("id AS _group")
+        table, found = stage_counted(ids.dropna().distinct())
+        if found:
+            self._table = F.broadcast(table) if found <= BROADCAST_GROUPS else table
+        return found
+
 
-def _large_groups(
-    rows: DataFrame, group: Column, limit: int | None, per: Sequence[str]
-) -> DataFrame:
+def _large_groups(rows: DataFrame, group: Column, limit: WorkLimit | None) -> DataFrame:
     """The ``size`` of each group that is large or ``over`` a limit; a null ``id`` is all rows."""
     setting = int(rows.sparkSession.conf.get(ROWS_PER_GROUP, str(DEFAULT_ROWS_PER_GROUP)))
-    levels = ["id", "subgroup"] if per else ["id"]
-    most = f"if({levels[-1]} IS NULL, {setting}, {min(limit or setting, setting)})"
+    limit = limit or WorkLimit(setting)
+    levels = ["id", "subgroup"] if limit.per else ["id"]
+    over = f"size > {setting} OR {levels[-1]} IS NOT NULL AND zeroifnull(work) > {limit.most}"
     return (
-        rows.select(group.alias("id"), key_hash(per).alias("subgroup"))
+        rows.select(group, key_hash(limit.per), F.expr(limit.weight))
+        .toDF("id", "subgroup", "weight")
         .rollup(*levels)
-        .agg(F.count("*").alias("size"))
-        .selectExpr("id", "size", f"size > {most} AS over")
+        .agg(F.count("*").alias("size"), F.sum("weight").alias("work"))
+        .selectExpr("id", "size", f"{over} AS over")
         .where(f"over OR size > {FEW_ROWS}")
     )

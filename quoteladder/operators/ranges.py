@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from quoteladder.operators.crowding import CrowdedGroups
+from quoteladder.operators.crowding import CrowdedGroups, WorkLimit
 from quoteladder.operators.joins import spread_join
 
 # Up to this many points of one key are compared with each of its ranges directly.
@@ -34,7 +34,7 @@ def covering_ranges(
     so its ranges are cut into aligned blocks whose lengths are powers of two. The ranges of a block
     are merged, and a point looks up the one block of each length that it lies in.
     """
-    crowded = CrowdedGroups(points, keys, FEW_POINTS)
+    crowded = CrowdedGroups(points, keys, WorkLimit(FEW_POINTS))
     lanes, offered = crowded.split(points), crowded.split(ranges)
     direct = _compare_directly(lanes.ordinary, offered.ordinary, keys)
     if lanes.crowded is None:

@@ -1,14 +1,13 @@
 """The main job: from a year of archived quotes to the price tables and the plotting sheet."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.operators.concurrency import together
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing.sheet import SHEET, price_sheet
-from quoteladder.pricing.tables import PriceTables
+from quoteladder.pricing.tables import PriceTables, SharedRating
 from quoteladder.sources import schemas, sinks
 from quoteladder.sources.archive import Archive
 
@@ -54,21 +53,21 @@ def refresh_prices(
     the job is simply run again. ``year`` takes the place of the policy's period.
     """
     tables = PriceTables(Archive.of_quotes(spark, quote_dir).read_year(year), policy.for_year(year))
-    outputs = PriceOutputs(output_dir)
+    rating, outputs = tables.rate_once(whole_period=True), PriceOutputs(output_dir)
     together(
         spark,
-        lambda: sinks.store(tables.rejected, outputs.rejected_calls),
-        lambda: store_price_tables(tables, outputs),
+        lambda: sinks.store(rating.rejected, outputs.rejected_calls),
+        lambda: store_price_tables(rating, outputs),
     )
     return write_sheet(spark, sample_path, output_dir)
 
 
-def store_price_tables(tables: PriceTables, outputs: PriceOutputs) -> None:
+def store_price_tables(rating: SharedRating, outputs: PriceOutputs) -> None:
     """Replace the stored price ranges and current prices."""
     together(
-        tables.raw.sparkSession,
-        partial(sinks.store, tables.price_range, outputs.price_range),
-        lambda: sinks.store(tables.current_prices, outputs.current_prices),
+        rating.rated.sparkSession,
+        lambda: sinks.store(rating.price_range, outputs.price_range),
+        lambda: sinks.store(rating.current_prices, outputs.current_prices),
     )
 
 
@@ -76,9 +75,9 @@ def write_sheet(spark: SparkSession, sample_path: str, output_dir: str) -> DataF
     """Make the plotting sheet from stored tables alone, and return it as read from its CSV file."""
     outputs = PriceOutputs(output_dir)
     sheet = price_sheet(
-        spark.read.schema(schemas.CURRENT_PRICES).parquet(outputs.current_prices),
-        spark.read.schema(schemas.PRICE_RANGE).parquet(outputs.price_range),
-        spark.read.schema(schemas.TOP_CLICK_PARTS).parquet(sample_path),
+        sinks.read_stored(spark, outputs.current_prices, schemas.CURRENT_PRICES),
+        sinks.read_stored(spark, outputs.price_range, schemas.PRICE_RANGE),
+        sinks.read_stored(spark, sample_path, schemas.TOP_CLICK_PARTS),
     )
     sinks.export(sheet, outputs.sheet, ["csv"])
     return read_sheet(spark, output_dir)

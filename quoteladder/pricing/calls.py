@@ -8,7 +8,7 @@ quote carries its ladder's median and highest price, its market's level and thei
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import median_price
@@ -17,7 +17,7 @@ from quoteladder.operators.crowding import CrowdedGroups, Lanes
 from quoteladder.operators.grouping import SORT_PREFIX, gather, windowed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.quantiles import exact_quantiles
-from quoteladder.operators.staging import stage
+from quoteladder.operators.staging import stage, stage_measured
 from quoteladder.policy import RatioLimits
 from quoteladder.pricing.quotes import is_identified
 from quoteladder.sources.schemas import CLEAN_QUOTES, schema_of
@@ -42,7 +42,7 @@ def rate(clean: DataFrame, crowded: CrowdedGroups | None = None) -> Lanes:
     others stay partitioned by market, so what is then done within one needs no further shuffle.
     """
     lanes = (crowded or crowded_markets(clean)).split(clean)
-    return lanes.map(partial(_rate_within, keys=_ALL_REGIONS), _rate_across_tasks)
+    return lanes.map(partial(_rate_within, keys=_ALL_REGIONS), lambda it: _rate_staged(stage(it)))
 
 
 def rate_by_part(clean: DataFrame, crowded_parts: CrowdedGroups) -> Lanes:
@@ -52,6 +52,28 @@ def rate_by_part(clean: DataFrame, crowded_parts: CrowdedGroups) -> Lanes:
     )
 
 
+def rate_and_stage(
+    clean: DataFrame, crowded: CrowdedGroups, wanted: Column
+) -> tuple[DataFrame, int | None]:
+    """The ``wanted`` ones of the rated quotes, staged, and the last round of all, from one scan.
+
+    The quotes of crowded markets pass through the same shuffle, but each as a market of its own.
+    They are then rated properly from the staged table.
+    """
+    apart = crowded.mark(clean, "_apart").withColumn("_apart", F.expr("if(_apart, quote_id, NULL)"))
+    rounds = Observation()
+    rated = _rate_within(apart, [*_ALL_REGIONS, "_apart"], [*MARKET, "_apart"]).drop("n_calls")
+    rated = rated.observe(rounds, F.max("round").alias("last"))
+    staged, found = stage_measured(
+        rated.where(wanted | F.isnotnull("_apart")), apart=F.count("_apart")
+    )
+    done = staged.where("_apart IS NULL").drop("_apart")
+    if found["apart"]:
+        again = _rate_staged(staged.where("_apart IS NOT NULL").select(*clean.columns))
+        done = done.unionByName(stage(again.where(wanted).select(*done.columns)))
+    return done, rounds.get.get("last")
+
+
 def rate_against(quotes: DataFrame, levels: DataFrame) -> DataFrame:
     """Rate quotes against levels that were worked out beforehand."""
     leveled = spread_join(quotes, levels.select(*MARKET, "median_part_price"), MARKET, "left")
@@ -108,9 +130,11 @@ def reasonable(rated: DataFrame, limits: RatioLimits) -> DataFrame:
     return kept.selectExpr(*CLEAN_QUOTES.names, "max_call_price")
 
 
-def _rate_within(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _rate_within(
+    clean: DataFrame, keys: Sequence[str], market_keys: Sequence[str] = MARKET
+) -> DataFrame:
     """Rate with a single shuffle, on keys whose groups are counted to fit one task."""
-    quotes, market = windowed(_with_ladder_figures(clean.repartition(*keys)), MARKET)
+    quotes, market = windowed(_with_ladder_figures(clean.repartition(*keys)), market_keys)
     cheapest_first = market.orderBy(F.asc_nulls_last("median_call_price"), "distributor", "tiers")
     voter = F.expr("nvl2(median_call_price, _call_no, NULL)")
     middle = F.expr(
@@ -125,9 +149,8 @@ def _rate_within(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _rate_across_tasks(clean: DataFrame) -> DataFrame:
+def _rate_staged(quotes: DataFrame) -> DataFrame:
     """Rate markets of any size, without ever bringing the quotes of one together."""
-    quotes = stage(clean)
     levels = stage(_levels_across_tasks(quotes.dropna(subset=PART)))
     return _with_ratios(spread_join(_with_ladder_figures(quotes), levels, MARKET, "left"))
 

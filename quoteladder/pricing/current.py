@@ -1,6 +1,6 @@
 """What each item costs now."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import can_order, price_at
@@ -11,17 +11,19 @@ from quoteladder.sources.schemas import CURRENT_PRICES
 
 def current_prices(reasonable: DataFrame) -> DataFrame:
     """The distinct prices of one round's quotes, at each ladder break and at their full stock."""
-    stock = F.col("stock")
-    whole_stock = F.struct(stock.alias("quantity"), price_at(F.col("tiers"), stock).alias("price"))
     return (
-        reasonable.select("*", F.inline(F.concat("tiers", F.array(whole_stock))))
-        .where(can_order(F.col("quantity"), F.col("min_quantity"), stock))
-        .where("price > 0 AND quantity > 0")
+        reasonable.select("*", F.inline(_price_points()))
+        .where(_can_be_bought(F.col("quantity"), F.col("price")))
         .selectExpr(*CURRENT_PRICES.names)
         .distinct()
     )
 
 
+def gives_a_price() -> Column:
+    """Whether ``current_prices`` gets a row from a quote."""
+    return F.exists(_price_points(), lambda point: _can_be_bought(point.quantity, point.price))
+
+
 def compare_with_range(current: DataFrame, ranges: DataFrame) -> DataFrame:
     """Say of each current price whether it is low, usual or high for its item and quantity."""
     prices = current.select(*ITEM, "quantity", "price").distinct()
@@ -35,3 +37,13 @@ def compare_with_range(current: DataFrame, ranges: DataFrame) -> DataFrame:
         "median_price",
         "price / median_price AS price_to_median",
     )
+
+
+def _price_points() -> Column:
+    stock = F.col("stock")
+    whole_stock = F.struct(stock.alias("quantity"), price_at(F.col("tiers"), stock).alias("price"))
+    return F.concat("tiers", F.array(whole_stock))
+
+
+def _can_be_bought(quantity: Column, price: Column) -> Column:
+    return can_order(quantity, F.col("min_quantity"), F.col("stock")) & (price > 0) & (quantity > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteladder.functions.ladders import can_order, price_at
 from quoteladder.functions.numbers import moments_of, quantile_of_sorted
 from quoteladder.keys import ITEM, ITEM_ATTRIBUTES, TERMS
-from quoteladder.operators.crowding import CrowdedGroups, Lanes
+from quoteladder.operators.crowding import CrowdedGroups, Lanes, WorkLimit
 from quoteladder.operators.grouping import gather, shuffle_width, windowed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.quantiles import quartiles
@@ -21,9 +21,11 @@ from quoteladder.operators.staging import stage
 from quoteladder.pricing.tiers import priced_orders, selling_ranges
 from quoteladder.sources.schemas import PRICE_RANGE
 
-# The work on an item grows with its quotes times its quantities, so few quotes make it crowded.
-QUOTES_PER_ITEM = 2_000
-_OBSERVATIONS_PER_SHARE = 200
+# Every tier and stock level of an item can be a quantity at which all its tiers are looked at. The
+# work grows with the square of their number, and this many take a task a few seconds at worst.
+TIERS_PER_ITEM = 3_000
+_TIERS = "size(tiers.quantity) + 1"
+_TIERS_PER_SHARE = 200
 
 # An item's prices are held in memory for at most this many quantities at a time.
 _QUANTITIES_AT_ONCE = 256
@@ -58,8 +60,8 @@ def price_ranges(recent: DataFrame, crowded: CrowdedGroups | None = None) -> Dat
 
 
 def crowded_items(quotes: DataFrame) -> CrowdedGroups:
-    """The items with too many quotes to be priced at all of their quantities in one task."""
-    return CrowdedGroups(quotes, ["part_no", "item_key"], QUOTES_PER_ITEM)
+    """The items with too many tiers to be priced at all of their quantities in one task."""
+    return CrowdedGroups(quotes, ["part_no", "item_key"], WorkLimit(TIERS_PER_ITEM, _TIERS))
 
 
 def crowded_parts(quotes: DataFrame) -> CrowdedGroups:
@@ -67,7 +69,8 @@ def crowded_parts(quotes: DataFrame) -> CrowdedGroups:
 
     Quotes whose items are not described yet will do.
     """
-    return CrowdedGroups(quotes, ["part_no"], QUOTES_PER_ITEM, ("distributor", *ITEM_ATTRIBUTES))
+    limit = WorkLimit(TIERS_PER_ITEM, _TIERS, per=("distributor", *ITEM_ATTRIBUTES))
+    return CrowdedGroups(quotes, ["part_no"], limit)
 
 
 def small_item_history(recent: DataFrame) -> DataFrame:
@@ -139,22 +142,24 @@ def _item_directory(observations: DataFrame) -> DataFrame:
     return stage(
         observations.groupBy(*ITEM).agg(
             F.min("quote_id").alias("item_id"),
-            F.ceil(F.count("*") / _OBSERVATIONS_PER_SHARE).alias("n_shares"),
+            F.ceil(F.sum(F.expr(_TIERS)) / _TIERS_PER_SHARE).alias("n_shares"),
         )
     )
 
 
 def _crowded_item_history(observations: DataFrame) -> DataFrame:
-    """Salt the observations, and give every share all quantities of its item."""
+    """Salt the tiers, as ranges of quantities, and give every share all quantities of its item."""
     numbered = spread_join(observations, _item_directory(observations), ITEM)
     share = ["item_id", "share"]
-    salted = numbered.selectExpr("*", "pmod(xxhash64(quote_id), n_shares) AS share")
+    ranges = selling_ranges(numbered, lowest=None).drop("tiers")
+    salted = ranges.selectExpr("*", "pmod(xxhash64(quote_id, from_quantity), n_shares) AS share")
     quantities = candidate_quantities(numbered, ("item_id", "n_shares")).selectExpr(
         "item_id", "quantity", "explode(sequence(0, n_shares - 1)) AS share"
     )
     # The join puts out far more than it takes in, so Spark must not merge its small partitions.
     salted = salted.repartition(shuffle_width(salted), *share).hint("merge")
-    return priced_orders(quantities.join(salted, share)).selectExpr(*_HISTORY)
+    sold = quantities.join(salted, share).where("quantity BETWEEN from_quantity AND to_quantity")
+    return sold.withColumnRenamed("unit_price", "price").selectExpr(*_HISTORY)
 
 
 def _crowded_item_ranges(observations: DataFrame) -> DataFrame:

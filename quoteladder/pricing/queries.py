@@ -124,8 +124,8 @@ def current_vs_range(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """Whether each current price is low, usual or high against its item's own history."""
-    tables = PriceTables.read(spark, data_dir, policy)
-    return current.compare_with_range(tables.current_prices, tables.price_range)
+    rating = PriceTables.read(spark, data_dir, policy).rate_once()
+    return current.compare_with_range(rating.current_prices, rating.price_range)
 
 
 def carrier_counts(

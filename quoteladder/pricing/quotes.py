@@ -11,6 +11,9 @@ from quoteladder.functions.text import item_key, or_unspecified, stock_region
 from quoteladder.keys import ITEM_ATTRIBUTES
 from quoteladder.policy import Period, PricePolicy
 
+# Some reports gather a market's distributors in one row, or keep a figure for every two of them.
+MOST_DISTRIBUTORS = 1_000
+
 # What a quote has to meet in any region, each under the name of the fault of failing it.
 _REQUIREMENTS = {
     "no_url": "buy_url IS NOT NULL",
@@ -59,6 +62,13 @@ def clean(raw: DataFrame, policy: PricePolicy) -> DataFrame:
     return normalize(raw, policy.period).where(is_usable(policy.excluded_regions))
 
 
+def require_few_distributors(rows: DataFrame) -> None:
+    """Raise ``ValueError`` if the rows name more distributors than those reports can hold."""
+    names = rows.select("distributor").dropna().distinct()
+    if len(names.take(MOST_DISTRIBUTORS + 1)) > MOST_DISTRIBUTORS:
+        raise ValueError(f"there are over {MOST_DISTRIBUTORS} distributors; is that column broken?")
+
+
 def first_fault(policy: PricePolicy) -> Column:
     """Why a raw quote is not both clean and identified, or null if it is."""
     region = stock_region("stock_indicator")
@@ -72,18 +82,18 @@ def first_fault(policy: PricePolicy) -> Column:
     return F.coalesce(*(F.when(~met.eqNullSafe(True), fault) for fault, met in hurdles.items()))
 
 
-def latest_round(raw: DataFrame, policy: PricePolicy) -> int | None:
-    """The last round with a clean quote; None if there is none.
-
-    It nearly always is the last round with any quote, which the date column alone tells.
-    """
-    period = policy.period
+def last_dated_round(raw: DataFrame, period: Period) -> int | None:
+    """The last round with any quote, from the date column alone; None if there is none."""
     day = F.when(is_day_of("quote_date", period), F.col("quote_date").try_cast("date"))
     days = raw.select("quote_date").distinct().select(day.alias("day"))
     newest = days.orderBy(F.desc("day")).first()
-    if newest is None or newest.day is None:
+    return None if newest is None or newest.day is None else period.round_of(newest.day)
+
+
+def latest_round(raw: DataFrame, policy: PricePolicy) -> int | None:
+    """The last round with a clean quote, which nearly always is the ``last_dated_round``."""
+    if (number := last_dated_round(raw, policy.period)) is None:
         return None
-    number = period.round_of(newest.day)
-    if not clean(raw, replace(policy, period=period.of_rounds(number, number))).isEmpty():
+    if not clean(raw, replace(policy, period=policy.period.of_rounds(number, number))).isEmpty():
         return number
     return clean(raw, policy).agg(F.max("round")).first()[0]

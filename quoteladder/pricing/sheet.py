@@ -46,8 +46,8 @@ def price_sheet(current: DataFrame, ranges: DataFrame, sample: DataFrame) -> Dat
 def sample_sheet(raw: DataFrame, sample: DataFrame, policy: PricePolicy) -> DataFrame:
     """``price_sheet`` straight from raw quotes, of which only the sampled parts are priced."""
     sample = stage(sample)
-    tables = PriceTables(raw, policy, parts=sample)
-    return price_sheet(stage(tables.current_prices), tables.price_range, sample)
+    rating = PriceTables(raw, policy, parts=sample).rate_once()
+    return price_sheet(stage(rating.current_prices), rating.price_range, sample)
 
 
 def price_curves(sheet: DataFrame) -> DataFrame:

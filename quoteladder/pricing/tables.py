@@ -1,8 +1,10 @@
 """The chain of tables that is derived from raw quotes, wired together under one policy."""
 
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteladder.operators.crowding import CrowdedGroups, Lanes, Plan
 from quoteladder.operators.joins import spread_join
@@ -12,6 +14,34 @@ from quoteladder.sources.schemas import CLEAN_QUOTES
 from quoteladder.sources.tables import read_table
 
 
+@dataclass(frozen=True)
+class SharedRating:
+    """The main price tables, all derived from one staged table of rated quotes."""
+
+    rated: DataFrame
+    latest_round: int | None
+    policy: PricePolicy
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The distinct ladders that are absurd for their market, in the rounds that were rated."""
+        return calls.rejected(self.rated, self.policy.limits)
+
+    @property
+    def price_range(self) -> DataFrame:
+        """What each item has recently cost at each quantity."""
+        return history.price_ranges(self._recent(self.policy.history_rounds))
+
+    @property
+    def current_prices(self) -> DataFrame:
+        """What each item costs in the latest round."""
+        return current.current_prices(self._recent(rounds=1))
+
+    def _recent(self, rounds: int) -> DataFrame:
+        reasonable = calls.reasonable(quotes.describe_items(self.rated), self.policy.limits)
+        return history.recent_quotes(reasonable, self.latest_round, rounds)
+
+
 class PriceTables:
     """Each attribute is one derived table, planned when it is first asked for.
 
@@ -121,6 +151,31 @@ class PriceTables:
         """The rows of ``offer_rounds`` in the latest round."""
         return self._latest.map(offers.offer_rounds).union()
 
+    def rate_once(self, *, whole_period: bool = False) -> SharedRating:
+        """Scan, shuffle and rate the quotes a single time, for a job that needs several tables.
+
+        Only the history's rounds are rated, unless rejected calls are wanted for the whole period.
+        """
+        rounds = self.policy.history_rounds
+        latest = quotes.last_dated_round(self.raw, self.policy.period)
+        while latest is not None:
+            recent = self.policy.period.of_rounds(latest - rounds + 1, latest)
+            placed = self._placed if whole_period else self._placed_in(recent)
+            wanted = (F.col("round") > latest - rounds) | calls.is_rejected(self.policy.limits)
+            rated, last = calls.rate_and_stage(
+                self._usable(placed), calls.crowded_markets(placed), wanted
+            )
+            if last == latest or self.latest_round == latest:
+                return SharedRating(rated, latest, self.policy)
+            # The last round had quotes but no clean one, so the history starts earlier.
+            latest = self.latest_round
+        return SharedRating(self.rated, None, self.policy)
+
+    def with_few_distributors(self) -> "PriceTables":
+        """These tables, after checking that all distributors can be gathered or paired."""
+        quotes.require_few_distributors(self.raw)
+        return self
+
     def from_current_prices(self, plan: Plan) -> DataFrame:
         """``plan(current_prices)`` with a shuffle less, if it treats each part on its own."""
         return self._latest.map(current.current_prices).map(plan).union()

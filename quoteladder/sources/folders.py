@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of their names."""
     system, location = _resolve(spark, pattern)

@@ -16,6 +16,9 @@ _log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "avro")
 
+# Overwriting a table removes this marker first and writes it last.
+_FINISHED = "_SUCCESS"
+
 # Spark 4 ships this class with its core; only the short name needs the external Avro module.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -32,6 +35,7 @@ _CSV = {
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as read from there."""
     frame.write.mode("overwrite").parquet(path)
+    _mark_finished(frame.sparkSession, path)
     _log.info("stored %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -48,13 +52,20 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequenc
     for value in set(values) - set(observation.get["written"]):
         if folders.exists(frame.sparkSession, stale := f"{path}/{column}={value}"):
             store(frame.drop(column).limit(0), stale)
+    _mark_finished(frame.sparkSession, path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet table, and refuse one that a failed write has left behind."""
+    _require_finished(spark, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table that may not have been written yet."""
+    """``read_stored`` for a table that may not have been begun yet."""
     if not folders.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_stored(spark, path, schema)
 
 
 def export(
@@ -80,6 +91,7 @@ def export(
         # A shuffle into one partition, unlike coalesce, leaves the work before it parallel.
         parts = frame.repartition(1) if single_csv else frame
         parts.write.mode("overwrite").options(**_CSV).csv(written["csv"])
+        _mark_finished(frame.sparkSession, written["csv"])
     _log.info("exported %s", written)
     return written
 
@@ -91,6 +103,7 @@ def csv_path(path: str) -> str:
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     """Read a table from one of the paths that ``export`` returned."""
+    _require_finished(spark, path)
     reader = spark.read.schema(schema)
     if file_format == "csv":
         # Spark would read "" as null too, unless its null marker is a text that never occurs.
@@ -107,4 +120,16 @@ def _store_avro(frame: DataFrame, path: str) -> DataFrame:
         if "Failed to find" in str(error):
             raise RuntimeError("this Spark installation can't write Avro") from error
         raise
+    _mark_finished(frame.sparkSession, path)
     return read_export(frame.sparkSession, path, "avro", frame.schema)
+
+
+def _mark_finished(spark: SparkSession, path: str) -> None:
+    """Spark usually writes the marker itself, but not with every setting or way of writing."""
+    if not folders.exists(spark, marker := f"{path}/{_FINISHED}"):
+        folders.touch(spark, marker)
+
+
+def _require_finished(spark: SparkSession, path: str) -> None:
+    if not folders.exists(spark, f"{path}/{_FINISHED}") and folders.is_folder(spark, path):
+        raise OSError(f"{path} has no {_FINISHED} marker; run the job that writes it again")

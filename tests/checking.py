@@ -6,7 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quoteladder.sources.tables import INPUT_TABLES
 from quoteladder.statements import statement
@@ -40,6 +42,18 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
 
 
+def counting_reads(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many values of the column any job has computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    passing = F.udf(counted, rows.schema[column].dataType).asNondeterministic()
+    return rows.withColumn(column, passing(column)), reads
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).removeprefix("large_") for field in table.schema}
 

@@ -1,11 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.operators.crowding import ROWS_PER_GROUP
 from quoteladder.session import build_session
@@ -46,6 +46,17 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Runs a query on a data folder that holds just the given rows."""
+
+    def run(query: Callable, raw_quotes=(), **other_tables) -> DataFrame:
+        folder = tmp_path_factory.mktemp("rows")
+        return query(spark, write_tables(folder, raw_quotes=raw_quotes, **other_tables))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

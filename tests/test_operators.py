@@ -2,13 +2,15 @@
 
 import math
 import statistics
+import time
 from itertools import accumulate, pairwise
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from quoteladder.operators import bounds, crowding, graphs, ranking
+from quoteladder.operators import bounds, crowding, graphs, ranking, staging
 from quoteladder.operators.columns import suffix_except
 from quoteladder.operators.concurrency import together
 from quoteladder.operators.joins import spread_join
@@ -20,7 +22,7 @@ from quoteladder.operators.staging import scratch_folder, scratch_scope, stage
 from quoteladder.sources import folders
 from tests import plain
 from tests.building import frame
-from tests.checking import assert_same_rows
+from tests.checking import assert_same_rows, counting_reads
 
 VALUES = "key string, value double"
 RANGES = "key string, from_quantity bigint, to_quantity bigint, value double"
@@ -37,6 +39,14 @@ def values():
     return rows + [("alone", 7.0), ("nothing", None), ("nan", math.nan)] + [("equal", 0.1)] * 2
 
 
+def sharing(spark, folder):
+    """A session whose shared folder is the given one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(folder))
+    return session
+
+
 def finite_groups(values):
     return plain.grouped(row for row in values if row[1] is not None and math.isfinite(row[1]))
 
@@ -79,6 +89,17 @@ def test_trimming_goes_on_until_the_bounds_hold(any_spark, values):
     assert_same_rows(found, expected)
 
 
+def test_trimming_a_large_group_within_its_row_takes_seconds(spark):
+    values = [1 + n % 1000 / 5000 for n in range(280_000)] + [15.0] * 60_000 + [1e6] * 60_000
+    rows = frame(spark, VALUES, [("hot", value) for value in values])
+    never = crowding.CrowdedGroups(rows.limit(0), ["key"])
+    started = time.monotonic()
+    found = bounds.trim_outliers(rows, ["key"], "value", crowded=never).collect()
+    assert time.monotonic() - started < 60
+    assert_same_rows(found, [("hot", *plain.trimmed(values))])
+    assert found[0].n_passes == 2
+
+
 def test_running_totals_carry_across_slices(any_spark):
     random = Random(2)
     rows = [(random.choice(["hot"] * 40 + ["a", None]), n, random.randrange(9)) for n in range(300)]
@@ -142,9 +163,18 @@ def test_lanes_divide_any_number_of_crowded_groups(spark, monkeypatch, listed, b
     monkeypatch.setattr(crowding, "BROADCAST_GROUPS", broadcast)
     many, few = [("a",), ("b",), (None,)] * 4, [("c",)] * 3
     rows = frame(spark, "key string", many + few)
-    lanes = crowding.CrowdedGroups(rows, ["key"], limit=3).split(rows)
+    crowded = crowding.CrowdedGroups(rows, ["key"], crowding.WorkLimit(3))
+    lanes = crowded.split(rows)
     assert_same_rows(lanes.ordinary, few)
     assert_same_rows(lanes.crowded, many)
+    assert_same_rows(crowded.mark(rows, "flag"), [(*row, row in many) for row in many + few])
+
+
+def test_rows_are_read_once_however_many_groups_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(crowding, "LISTED_GROUPS", 1)
+    rows, reads = counting_reads(spark.range(100).selectExpr("id % 10 AS key"), "key")
+    crowding.CrowdedGroups(rows, ["key"], crowding.WorkLimit(3))
+    assert reads.value == 100
 
 
 def test_a_large_group_is_crowded_only_if_it_exceeds_its_share(spark):
@@ -170,6 +200,11 @@ def test_null_keys_join_only_on_request(spark, how, nulls_match, expected):
     assert_same_rows(spread_join(left, right, ["key"], how, nulls_match=nulls_match), expected)
 
 
+def test_keys_of_unlike_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same type on both sides: key"):
+        spread_join(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), ["key"])
+
+
 @pytest.mark.parametrize("size", [3, 1200])
 def test_top_rows_are_numbered_for_short_and_long_lists(spark, size):
     rows = spark.range(4000).selectExpr("if(id < 2, NULL, 'hot') AS key", "id")
@@ -219,15 +254,30 @@ def test_the_smallest_of_the_nearest_sources_is_found_however_far(request, links
     assert_same_rows(found, [(node, *min(options)) for node, options in reach.items()])
 
 
+def test_each_hop_joins_fewer_edges_and_leaves_only_its_nodes_behind(spark, tmp_path, monkeypatch):
+    session, sizes, edges_ahead = sharing(spark, tmp_path), [], graphs._edges_ahead
+
+    def measured(edges, frontier):
+        ahead, goes_on = edges_ahead(edges, frontier)
+        sizes.append(ahead.count())
+        return ahead, goes_on
+
+    monkeypatch.setattr(graphs, "_edges_ahead", measured)
+    chain = frame(session, "a int, b int", pairwise(range(5)))
+    assert graphs.nearest_sources(chain, frame(session, "node int", [(0,)])).count() == 5
+    assert sizes == [7, 5, 3, 1, 0]
+    assert len(list(tmp_path.iterdir())) == 5
+    assert graphs.connected_components(chain).count() == 5
+    assert len(list(tmp_path.iterdir())) == 6
+
+
 def test_all_columns_but_the_keys_get_the_suffix(spark):
     renamed = suffix_except(frame(spark, "a int, key int, b int", []), ["key"], "old")
     assert renamed.columns == ["a_old", "key", "b_old"]
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    session = sharing(spark, tmp_path)
     (tmp_path / "of-another-job").mkdir()
     with scratch_scope():
         assert stage(session.range(5)).count() == 5
@@ -235,6 +285,17 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, tm
     assert [path.name for path in tmp_path.iterdir()] == ["of-another-job"]
 
 
+def test_only_a_local_session_may_stage_without_a_shared_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert staging._shared_root(session("local[8]")).startswith("file:///")
+    for master in ("yarn", "local-cluster[3,2,1024]"):
+        with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+            staging._shared_root(session(master))
+
+
 def test_actions_that_run_together_share_the_scope_and_report_failures(spark):
     with scratch_scope():
         folder, size = together(spark, lambda: scratch_folder(spark, "test"), spark.range(3).count)

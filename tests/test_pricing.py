@@ -7,12 +7,13 @@ from datetime import date
 import pytest
 
 from quoteladder.policy import Period, PricePolicy, RatioLimits
+from quoteladder.pricing import history
 from quoteladder.pricing.sheet import price_sheet
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.quality.outliers import trimmed_tiers
 from tests import plain
 from tests.building import frame, ladder, quote, table
-from tests.checking import assert_same_rows, run_statement
+from tests.checking import assert_same_rows, counting_reads, run_statement
 
 
 def tables_of(spark, quotes, policy=PricePolicy()):
@@ -132,6 +133,43 @@ def test_a_very_long_ladder_has_a_range_at_every_break(spark):
     assert_same_rows(ranges.select("quantity", "median_price"), tiers)
 
 
+def test_an_item_is_crowded_by_its_tiers_and_priced_alike_either_way(spark, monkeypatch):
+    def long(number):
+        tiers = ((size * 30 + number, 2 - size / 200) for size in range(150))
+        return quote(number, tiers=ladder(*tiers), stock=4000 + number)
+
+    quotes = [*map(long, range(21)), *(quote(100 + n, part_no="SHORT") for n in range(300))]
+    clean = tables_of(spark, quotes).clean
+    assert ids(history.crowded_items(clean).split(clean).crowded) == list(range(21))
+
+    spread = tables_of(spark, quotes)
+    ranges = spread.price_range.collect()
+    prices = spread.price_history.select("first_quote_id", "quantity", "price").collect()
+    monkeypatch.setattr(history, "TIERS_PER_ITEM", 10_000)
+    whole = tables_of(spark, quotes)
+    assert_same_rows(whole.price_range, ranges)
+    assert_same_rows(whole.price_history.select("first_quote_id", "quantity", "price"), prices)
+
+
+def test_one_reading_of_the_ladders_gives_all_three_tables(any_spark):
+    quotes = [*calm_market(12), quote(1, 99.0), quote(2, part_no="B", quote_date="2024-04-01")]
+    quotes += [quote(n, 99.0**n, quote_date="2024-01-02") for n in (3, 4)]
+    raw, reads = counting_reads(table(any_spark, "raw_quotes", quotes), "tiers")
+    shared, separate = PriceTables(raw).rate_once(whole_period=True), tables_of(any_spark, quotes)
+    for name in ("rejected", "current_prices", "price_range"):
+        assert_same_rows(getattr(shared, name), getattr(separate, name).collect())
+    assert ids(shared.rejected, "first_quote_id") == [1, 4]
+    assert reads.value == len(quotes)
+
+
+def test_a_shared_rating_looks_past_half_months_without_a_clean_quote(spark):
+    quotes = [quote(1, quote_date="2024-02-15", part_no="OLD"), quote(2)]
+    quotes += [quote(3, quote_date="2024-06-20", stock=0)]
+    shared = tables_of(spark, quotes).rate_once()
+    assert ids(shared.current_prices, "part_no") == ["AB-1", "AB-1"]
+    assert ids(shared.price_range, "part_no") == ["AB-1", "AB-1", "OLD"]
+
+
 def test_the_sheet_matches_the_sample_exactly_and_counts_all_carriers(spark):
     quotes = [quote(n, part_no=part, stock=1) for n, part in enumerate(["A", "B", "C", "D"])]
     quotes += [quote(9, part_no="A", stock=1, manufacturer="Borg", distributor="Beta")]
