@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteladder.functions.dates import strict_date
+from quoteladder.operators.joins import spread_join
 from quoteladder.sources import folders, schemas
 from quoteladder.sources.stores import BatchLog
 
@@ -19,39 +20,41 @@ _YEARS = "[0-9][0-9][0-9][0-9]"
 class Archive:
     """The month folders under ``root``, and a quarantine folder for rows without a date."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: Column):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, day: Column):
         self._spark = spark
         self._root = root.rstrip("/")
         self._schema = schema
+        self._key = key
         self._day = day
 
     @classmethod
     def of_quotes(cls, spark: SparkSession, root: str) -> "Archive":
         """Raw quotes, filed by the day of their scrape."""
-        return cls(spark, root, schemas.RAW_QUOTES, strict_date("quote_date"))
+        return cls(spark, root, schemas.RAW_QUOTES, "quote_id", strict_date("quote_date"))
 
     @classmethod
     def of_clicks(cls, spark: SparkSession, root: str) -> "Archive":
         """The click log, filed by the day of the clicks."""
-        return cls(spark, root, schemas.CLICK_LOG, F.to_date("clicked_at"))
+        return cls(spark, root, schemas.CLICK_LOG, "log_id", F.to_date("clicked_at"))
 
-    def load(self, rows: DataFrame) -> list[str]:
-        """File whole months unchanged, and return the names of the folders that they went to.
+    def load(self, rows: DataFrame, *, replace_months: bool = False) -> list[str]:
+        """File the rows that are not filed yet, and return the names of the folders they belong in.
 
-        Those folders are replaced and the others left alone, so loading twice does no harm. The
-        rows are split in a single pass without a shuffle, however many months they span.
+        Stored rows stay, so loading a table again, or after it has grown, does no harm. Only with
+        ``replace_months`` do the rows take the place of the months that they have; the quarantine
+        is never replaced. The rows are split in one pass, however many months they span.
         """
         labelled = self._labelled(rows)
         incoming = folders.OwnFolder(self._spark, f"{self._root}/incoming-{uuid.uuid4().hex}")
         try:
             labelled.write.parquet(f"{incoming.path}/rows", partitionBy="filed_as")
             parts = folders.matching(self._spark, f"{incoming.path}/rows/filed_as=*")
-            return [self._publish(part, rows.schema) for part in parts]
+            return [self._publish(part, rows.schema, replace_months) for part in parts]
         finally:
             incoming.remove()
 
     def add(self, delivery: str, rows: DataFrame) -> list[str]:
-        """Like ``load``, but for a named delivery that goes beside the rows filed before.
+        """File a named delivery whole, without reading or comparing the rows filed before.
 
         Each name is filed once. After a stop, adding it again files what is still missing.
         """
@@ -84,13 +87,19 @@ class Archive:
         month = F.date_format(self._day, "yyyy-MM")
         return rows.withColumn("filed_as", F.coalesce(month, F.lit(QUARANTINE)))
 
-    def _publish(self, part: str, schema: StructType) -> str:
+    def _publish(self, part: str, schema: StructType, replace_months: bool) -> str:
         name = _folder_name(part)
-        target = f"{self._root}/{name}"
-        if folders.exists(self._spark, target):
-            self._spark.read.schema(schema).parquet(part).write.mode("overwrite").parquet(target)
-        else:
+        target, reader = f"{self._root}/{name}", self._spark.read.schema(schema)
+        if not folders.exists(self._spark, target):
             folders.move(self._spark, part, target)
+        elif replace_months and name != QUARANTINE:
+            reader.parquet(part).write.mode("overwrite").parquet(target)
+        else:
+            arrived = reader.parquet(part)
+            known = spread_join(
+                reader.parquet(target), arrived.select(self._key), [self._key], "semi"
+            )
+            arrived.exceptAll(known).write.mode("append").parquet(target)
         return name
 
     def _paths(self, pattern: str) -> list[str]:

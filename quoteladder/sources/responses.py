@@ -6,10 +6,13 @@ each value's own type, and are checked against the declared schema before they a
 """
 
 import operator
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,17 +33,25 @@ _ACCEPTED = {
     T.DoubleType(): ("BIGINT", "DECIMAL", "DOUBLE"),
 }
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_setting_in_use = threading.Lock()
+
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """One row per response with its decoded ``answer``, or else the ``body`` that is broken."""
+    """One staged row per response with its decoded ``answer``, or else the broken ``body``.
+
+    Of a key that an object repeats, the last value counts.
+    """
     bodies = responses.select("response_id", "body").distinct()
-    parsed = with_computed(bodies, json=_parse_completely(F.col("body")))
     answer = F.when(_conforms(F.col("json"), BODY), F.col("json").try_cast(BODY))
-    return with_computed(parsed, answer=answer).selectExpr(
-        "response_id",
-        "if(answer.offers IS NULL, NULL, answer) AS answer",
-        "if(answer.offers IS NULL, body, NULL) AS body",
-    )
+    with _allowing_repeated_keys(responses.sparkSession):
+        parsed = with_computed(bodies, json=_parse_completely(F.col("body")))
+        decoded = with_computed(parsed, answer=answer).selectExpr(
+            "response_id",
+            "if(answer.offers IS NULL, NULL, answer) AS answer",
+            "if(answer.offers IS NULL, body, NULL) AS body",
+        )
+        return stage(decoded)
 
 
 def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
@@ -49,7 +60,7 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     Returns an account of every response: a row with status 'ok' per stored offer, and one row with
     status 'empty' or 'bad' for a response that gave none.
     """
-    decoded = stage(decode_responses(responses))
+    decoded = decode_responses(responses)
     offers = decoded.select(
         "response_id", "answer.*", F.posexplode("answer.offers").alias("index", "offer")
     ).selectExpr("response_id", "index + 1 AS offer_no", *_HEADER, "offer.*")
@@ -70,6 +81,18 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     return stored.unionByName(without_offers, allowMissingColumns=True)
 
 
+@contextmanager
+def _allowing_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """The variant parser takes this option only from the session, so it is set and put back."""
+    with _setting_in_use:
+        before = spark.conf.get(_REPEATED_KEYS)
+        spark.conf.set(_REPEATED_KEYS, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_REPEATED_KEYS, before)
+
+
 def _parse_completely(body: Column) -> Column:
     """The body as a variant, or null unless it is one JSON value with nothing after it."""
     end = uuid.uuid4().hex

@@ -67,9 +67,9 @@ class BatchLog:
             self._finished.add(batch)
         return self._read([str(batch)])
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._read(self._finished.names())
+    def read(self, ignoring: Collection[str] = ()) -> DataFrame:
+        """The rows of all finished batches, or of all but some."""
+        return self._read([batch for batch in self._finished.names() if batch not in ignoring])
 
     def partitions(self, ignoring: Collection[str] = ()) -> set[str]:
         """The partition values in the finished batches, as text, from the folder names alone."""

@@ -32,7 +32,7 @@ def test_an_archive_keeps_rows_unchanged_and_replaces_only_the_months_loaded(spa
     archive = Archive.of_quotes(spark, str(tmp_path))
     filed = archive.load(table(spark, "raw_quotes", [quote(9), *others]))
     assert filed == ["2023/12", "2024/05", "quarantine"]
-    assert archive.load(table(spark, "raw_quotes", may)) == ["2024/05"]
+    assert archive.load(table(spark, "raw_quotes", may), replace_months=True) == ["2024/05"]
 
     assert sorted(path.name for path in tmp_path.iterdir()) == ["2023", "2024", "quarantine"]
     assert_same_rows(archive.read_year(2024), table(spark, "raw_quotes", may).collect())
@@ -40,6 +40,22 @@ def test_an_archive_keeps_rows_unchanged_and_replaces_only_the_months_loaded(spa
     assert archive.read_year(2020).isEmpty()
 
 
+def test_a_later_load_keeps_the_stored_months_and_the_quarantine(spark, tmp_path):
+    january = [quote(n, quote_date="2024-01-05") for n in (1, 2, 2)] + [quote(3, quote_date="")]
+    february = [quote(4, quote_date="2024-02-05"), quote(5, quote_date=None)]
+    late = [quote(6, quote_date="2024-01-31")]
+    archive = Archive.of_quotes(spark, str(tmp_path))
+
+    def stored_after(rows, **how):
+        archive.load(table(spark, "raw_quotes", rows), **how)
+        return sorted(row.quote_id for row in archive.read_all().collect())
+
+    assert stored_after(january) == [1, 2, 2, 3]
+    assert stored_after(february + late) == [1, 2, 2, 3, 4, 5, 6]
+    assert stored_after(january + february + january[:1]) == [1, 1, 2, 2, 3, 4, 5, 6]
+    assert stored_after(february + late, replace_months=True) == [3, 4, 5, 6]
+
+
 def test_a_delivery_is_added_once_even_across_a_stop(spark, tmp_path):
     archive = Archive.of_quotes(spark, str(tmp_path))
     archive.load(table(spark, "raw_quotes", [quote(1)]))
@@ -97,6 +113,19 @@ def test_a_replaced_partition_that_gets_no_rows_is_emptied(spark, tmp_path):
     assert_same_rows(stored, [(1, 1), (9, 3)])
 
 
+def test_a_table_whose_write_failed_is_refused_until_it_is_written_again(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), schema_of("quote_id")
+    rows = frame(spark, "quote_id bigint", [(-1,), (2,)])
+    assert sinks.read_or_empty(spark, path, schema).isEmpty()
+    sinks.store(rows, path)
+    with pytest.raises(Exception, match="is not true"):
+        sinks.store(failing(spark.range(-1, 2).toDF("quote_id")), path)
+    with pytest.raises(OSError, match="run the job that writes it again"):
+        sinks.read_or_empty(spark, path, schema)
+    sinks.store(rows, path)
+    assert sinks.read_or_empty(spark, path, schema).count() == 2
+
+
 def test_a_log_holds_each_finished_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), schema_of("quote_id"))
     rows = frame(spark, "quote_id bigint", [(-1,), (2,)])
@@ -180,3 +209,12 @@ def test_only_bodies_that_follow_the_schema_become_offers(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), enumerate(bad, 2))
     stored = spark.read.parquet(str(tmp_path / "offers")).where("offer_no = 1").first()
     assert stored.tiers == [(1, 2.0), (9, 0.0015), (5, None)]
+
+
+def test_a_key_repeated_in_an_unknown_field_does_not_spoil_a_body(spark, tmp_path):
+    # The body is made up for the test.
+    body = '{"offers": [{"stock": 1, "meta": {"a": 1, "a": 2}}]}'
+    rows = [{"response_id": 1, "loaded_at": datetime(2024, 5, 1), "body": body}]
+    account = ingest_responses(table(spark, "scrape_responses", rows), str(tmp_path))
+    assert_same_rows(account.select("status", "stock"), [("ok", 1)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
