@@ -1,19 +1,23 @@
 """Stream jobs along the main price chain: clean quotes, their verdicts and current prices."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from quoteladder.keys import PART
+from quoteladder.keys import MARKET
 from quoteladder.operators.concurrency import together
 from quoteladder.operators.joins import spread_join
+from quoteladder.operators.staging import stage
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import calls, current, quotes
 from quoteladder.sources.schemas import CLEAN_QUOTES, CURRENT_PRICES, schema_of
 from quoteladder.sources.stores import BatchLog, Snapshot
 from quoteladder.streaming.jobs import StreamJob
 
+_PRICED = schema_of(*CURRENT_PRICES.names, "batch", batch=LongType())
 _JUDGED = schema_of(*CLEAN_QUOTES.names, "base_price", "ratio", "max_ratio", "verdict")
 
 
@@ -51,33 +55,45 @@ class CurrentPriceStream(_CleanQuoteJob):
     """Keeps the current price table equal to what a full run over all quotes so far would give.
 
     It remembers the clean quotes of the latest round. A new ladder can move its market's level,
-    so a batch prices the markets that it touches afresh and carries the others over.
+    so a batch prices the markets that it touches afresh, and stores only those. Each also gets a
+    row without a price, which retires the market's rows of earlier batches even if none is left.
+    Once the table lies in ``most_pieces`` pieces, the next batch folds them into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, policy: PricePolicy = PricePolicy()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        policy: PricePolicy = PricePolicy(),
+        most_pieces: int = 12,
+    ):
         super().__init__(path, policy)
+        self._most_pieces = most_pieces
         self._quotes = BatchLog(spark, f"{path}/latest_quotes", CLEAN_QUOTES, "round")
-        self._prices = Snapshot(spark, f"{path}/current_prices", CURRENT_PRICES)
+        self._prices = Snapshot(spark, f"{path}/prices_by_batch", _PRICED)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newest = rows.agg(F.max("round")).first()[0]
-        if newest is None or any(int(known) > newest for known in self._quotes.partitions()):
+        latest = max(map(int, self._quotes.partitions(ignoring=[str(batch)])), default=-math.inf)
+        if newest is None or newest < latest or self._prices.is_from(batch):
             return
         is_latest = F.col("round") == newest
-        market = ("region", *PART)
-        arrived = self._quotes.append(batch, rows.where(is_latest))
-        touched = arrived.select(*market).distinct()
-
-        known = self._quotes.read().where(is_latest)
-        affected = spread_join(known, touched, market, "semi")
-        rated = calls.rate(affected, calls.crowded_markets(known))
-        reasonable = rated.map(partial(calls.reasonable, limits=self._policy.limits))
-        fresh = reasonable.map(current.current_prices)
-        carried = spread_join(self._prices.read().where(is_latest), touched, market, "anti")
-        self._prices.replace(batch, fresh.union().unionByName(carried))
+        touched = self._quotes.append(batch, rows.where(is_latest)).select(*MARKET).distinct()
+        affected = stage(spread_join(self._quotes.read().where(is_latest), touched, MARKET, "semi"))
+        reasonable = calls.rate(affected).map(partial(calls.reasonable, limits=self._policy.limits))
+        prices = reasonable.map(current.current_prices).union()
+        fresh = prices.unionByName(touched, allowMissingColumns=True)
+        fresh = fresh.withColumn("batch", F.lit(batch).cast("long"))
+
+        if newest > latest:
+            self._prices.replace(batch, fresh)
+        elif self._prices.pieces() < self._most_pieces:
+            self._prices.add(batch, fresh)
+        else:
+            self._prices.replace(batch, _in_force(self._prices.read().unionByName(fresh)))
 
     def read(self) -> DataFrame:
-        return self._prices.read()
+        return _in_force(self._prices.read()).where("price IS NOT NULL").drop("batch")
 
 
 class OutlierScreenStream(_CleanQuoteJob):
@@ -110,3 +126,9 @@ class OutlierScreenStream(_CleanQuoteJob):
 
     def read(self) -> DataFrame:
         return self.passed.read().union(self.quarantine.read())
+
+
+def _in_force(prices: DataFrame) -> DataFrame:
+    """Each market's rows from the last batch that touched it."""
+    last = prices.where("price IS NULL").groupBy(*MARKET).agg(F.max("batch").alias("batch"))
+    return spread_join(prices, last, [*MARKET, "batch"], "semi")

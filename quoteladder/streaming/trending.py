@@ -12,6 +12,7 @@ from quoteladder.sources.schemas import CLICK_LOG, schema_of
 from quoteladder.sources.stores import BatchLog, Snapshot
 from quoteladder.streaming.jobs import StreamJob
 
+_SEEN = schema_of("log_id", "load_date")
 _DAILY = schema_of("click_date", *PART, "click_count")
 _CHARTS = schema_of("window_start", "place", *PART, "click_count")
 
@@ -19,8 +20,8 @@ _CHARTS = schema_of("window_start", "place", *PART, "click_count")
 class TrendingPartStream(StreamJob):
     """Keeps a chart of the top parts for the window that starts at each midnight.
 
-    Clicks must arrive in order of ``loaded_at``, to within a day, which lets a watermark bound the
-    state that removes copies. Rows loaded too long after their click go to ``too_late`` instead.
+    Files may arrive in any order: a copy has the load date of its original, and is dropped against
+    the stored ids of that date. Rows loaded too long after their click go to ``too_late``.
     A batch adds to daily totals, and only the windows that hold one of its days are ranked again.
     """
 
@@ -40,6 +41,7 @@ class TrendingPartStream(StreamJob):
         self._places = places
         self._reach = window_days - 1
         self._patience_hours = patience_hours
+        self._seen = BatchLog(spark, f"{path}/seen_clicks", _SEEN)
         self._daily = BatchLog(spark, f"{path}/daily_clicks", _DAILY)
         self._charts = Snapshot(spark, f"{path}/charts", _CHARTS)
         self.too_late = BatchLog(spark, f"{path}/too_late", CLICK_LOG)
@@ -48,21 +50,19 @@ class TrendingPartStream(StreamJob):
         return (
             clicks.where((F.col("website") == self._website) & (F.col("n_clicks") > 0))
             .dropna(subset=PART)
-            .withColumn("arrival", F.col("loaded_at").cast("timestamp_ltz"))
-            .withWatermark("arrival", "1 day")
-            .dropDuplicates(["log_id", "arrival"])
-            .drop("arrival")
+            .withColumn("load_date", F.to_date("loaded_at"))
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
         in_time = F.expr(f"loaded_at <= clicked_at + INTERVAL {self._patience_hours:d} HOURS")
         day = F.to_date("clicked_at")
         clicks, found = stage_measured(
-            rows,
+            self._unseen(rows, batch),
             n_late=F.count_if(~in_time),
             first=F.min(F.when(in_time, day)),
             last=F.max(F.when(in_time, day)),
         )
+        self._seen.append(batch, clicks)
         if found["n_late"]:
             self.too_late.append(batch, clicks.where(~in_time))
         if found["first"] is None:
@@ -86,3 +86,9 @@ class TrendingPartStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._charts.read()
+
+    def _unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The clicks that no other batch had. A stopped attempt at this one doesn't count."""
+        days = rows.agg(F.collect_set("load_date")).first()[0]
+        seen = self._seen.read(ignoring=[str(batch)]).where(F.col("load_date").isin(days))
+        return rows.dropDuplicates(["log_id"]).join(seen.select("log_id"), "log_id", "anti")

@@ -13,8 +13,8 @@ from quoteladder.streaming.matches import RequestMatchStream
 from quoteladder.streaming.quotes import CleanQuoteStream, CurrentPriceStream, OutlierScreenStream
 from quoteladder.streaming.trending import TrendingPartStream
 from tests.awkward import awkward_tables
-from tests.building import write_file
-from tests.checking import assert_matches_statement
+from tests.building import quote, table, write_file
+from tests.checking import assert_matches_statement, assert_same_rows
 from tests.stopping import stopped_after
 
 TABLES = awkward_tables()
@@ -80,9 +80,10 @@ def test_rejected_quotes_and_only_those_go_to_quarantine(spark, tmp_path, awkwar
     assert {row.verdict for row in job.passed.read().collect()} == {"kept", "undecided"}
 
 
-def test_clicks_that_come_too_late_are_set_aside(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize("arrange", [as_loaded, shuffled])
+def test_only_clicks_that_come_too_late_are_set_aside(spark, tmp_path, awkward_dir, arrange):
     job = TrendingPartStream(spark, str(tmp_path / "job"))
-    result = run_with_crashes(spark, job, tmp_path, as_loaded)
+    result = run_with_crashes(spark, job, tmp_path, arrange)
     assert_matches_statement(result, "trending_parts", awkward_dir)
     late = {
         row["log_id"]
@@ -93,3 +94,25 @@ def test_clicks_that_come_too_late_are_set_aside(spark, tmp_path, awkward_dir):
         and (row["n_clicks"] or 0) > 0
     }
     assert sorted(row.log_id for row in job.too_late.read().collect()) == sorted(late)
+
+
+def test_a_batch_stores_only_its_markets_until_the_pieces_are_folded(spark, tmp_path):
+    job = CurrentPriceStream(spark, str(tmp_path), most_pieces=3)
+
+    def parts_written(batch, *quotes):
+        job.process(job.prepare(table(spark, "raw_quotes", quotes)), batch)
+        (marker,) = tmp_path.glob(f"prices_by_batch/*/_revision+*+{batch}+*")
+        return {row.part_no for row in spark.read.parquet(str(marker.parent)).collect()}
+
+    def of(part, number, price=1.0, **changes):
+        return quote(number, price, part_no=part, stock=1, **changes)
+
+    assert parts_written(0, of("A", 1), of("B", 2), of("C", 3)) == {"A", "B", "C"}
+    assert parts_written(1, of("A", 4, 0.01)) == {"A"}
+    # A level of zero leaves the market without any price.
+    assert parts_written(2, of("B", 5, 0.0)) == {"B"}
+    assert_same_rows(job.read().select("part_no", "price"), [("A", 0.01), ("C", 1.0)])
+    assert parts_written(3, of("D", 6)) == {"A", "B", "C", "D"}
+    assert_same_rows(job.read().select("part_no"), "ACD")
+    assert parts_written(4, of("E", 7, quote_date="2024-06-01")) == {"E"}
+    assert_same_rows(job.read().select("part_no"), "E")
