@@ -15,7 +15,7 @@ def market_price_band(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """The spread of the distributors' best prices for each part at the standard order sizes."""
-    tables = PriceTables.read(spark, data_dir, policy)
+    tables = PriceTables.read(spark, data_dir, policy).with_few_distributors()
     return tables.from_live_offers(lambda live: prices.price_band(prices.distributor_prices(live)))
 
 
@@ -52,7 +52,7 @@ def distributor_scorecard(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """How often each distributor is the cheapest, and its prices against the market median."""
-    offers = PriceTables.read(spark, data_dir, policy).live_offers
+    offers = PriceTables.read(spark, data_dir, policy).with_few_distributors().live_offers
     return distributors.scorecard(offers, read_table(spark, data_dir, "distributors"))
 
 
@@ -60,7 +60,8 @@ def distributor_head_to_head(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """Every two distributors compared on the parts and order sizes that both sell."""
-    return distributors.head_to_head(PriceTables.read(spark, data_dir, policy).live_offers)
+    tables = PriceTables.read(spark, data_dir, policy).with_few_distributors()
+    return distributors.head_to_head(tables.live_offers)
 
 
 def supply_concentration(

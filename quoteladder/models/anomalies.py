@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.binding import let
-from quoteladder.functions.ladders import effective_tiers
+from quoteladder.functions.ladders import effective_tiers, price_at
+from quoteladder.functions.numbers import is_price
 from quoteladder.keys import OFFER, PART
 from quoteladder.operators.columns import with_computed
 from quoteladder.operators.joins import spread_join
@@ -20,8 +21,10 @@ _ORDINARY_SHARE = 0.9
 _SMALLEST_UNIT = 0.25
 _ACCURACY = 1000
 
-# The distance given to a ladder whose prices are of no use at all, as for a factor of about 150.
+# The distances given to a price that is of no use at all, as for a factor of about 150, and to a
+# tier without a positive quantity, which is odd but not suspicious by itself.
 _USELESS = 5.0
+_MISPLACED = 0.5
 
 
 def anomaly_scores(tables: PriceTables, threshold: float = 4.0) -> DataFrame:
@@ -29,10 +32,12 @@ def anomaly_scores(tables: PriceTables, threshold: float = 4.0) -> DataFrame:
 
     * market: its price level against the median of its market, in either direction
     * move: its price level against the offer's own median over the period
-    * ladder: its steepest rise from tier to tier, or fall beyond what the quantity explains
+    * ladder: its steepest rise from tier to tier, or fall beyond what the quantity explains; a
+      tier without a usable price or quantity, or overruled by another price, counts too
     * stock: its stock above the offer's own median
 
-    Nine in ten quotes stay below a score of 1; from ``threshold`` on, a quote is suspicious.
+    Nine in ten quotes stay below a score of 1; from ``threshold`` on, a quote is suspicious. With
+    nothing odd about it at all, its reason is null.
     """
     distances = stage(_distances(tables))
     units = distances.agg(
@@ -46,15 +51,16 @@ def anomaly_scores(tables: PriceTables, threshold: float = 4.0) -> DataFrame:
         *("quote_id", "quote_date", *PART, "distributor"),
         *(score.alias(f"{name}_score") for name, score in scores.items()),
         worst.score.alias("anomaly_score"),
-        worst.why.alias("reason"),
+        F.when(worst.score > 0, worst.why).alias("reason"),
         (worst.score >= threshold).alias("is_suspicious"),
     )
 
 
 def _distances(tables: PriceTables) -> DataFrame:
     rated = tables.rated.where(is_identified() & calls.is_kept(tables.policy.limits))
+    tiers = F.col("tiers")
     figures = stage(
-        with_computed(rated, ladder=_worst_step(F.col("tiers")))
+        with_computed(rated, ladder=F.greatest(_worst_step(tiers), _worst_dropped_tier(tiers)))
         .select("quote_id", "quote_date", *OFFER, "stock", "ratio", "median_call_price", "ladder")
         .distinct()
     )
@@ -82,3 +88,17 @@ def _worst_step(tiers: Column) -> Column:
         return F.coalesce(F.array_max(F.transform(ladder, excess)), F.lit(_USELESS))
 
     return let(effective_tiers(tiers), worst)
+
+
+def _worst_dropped_tier(tiers: Column) -> Column:
+    """The distance of the tiers that don't apply, and that the steps therefore never show."""
+    has_repeats = F.size(F.array_distinct(tiers.quantity)) < F.size(tiers)
+
+    def distance(tier: Column, may_be_overruled: Column) -> Column:
+        return (
+            F.when(~is_price(tier.price).eqNullSafe(True), _USELESS)
+            .when(F.zeroifnull(tier.quantity) <= 0, _MISPLACED)
+            .when(may_be_overruled, F.abs(F.ln(tier.price) - F.ln(price_at(tiers, tier.quantity))))
+        )
+
+    return let(has_repeats, lambda it: F.array_max(F.transform(tiers, lambda x: distance(x, it))))

@@ -16,10 +16,14 @@ from quoteladder.keys import PART
 from quoteladder.market.rivals import tally_rivals
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage_counted
+from quoteladder.pricing.quotes import require_few_distributors
 
 # Up to this many coefficients are fetched; with more, each solver step runs as a Spark job.
 FETCHED_COEFFICIENTS = 1_000_000
 
+# Without rounding errors, the solver would need at most one step per distributor.
+_STEPS_PER_EQUATION = 100
+
 _MARKET = (*PART, "round", "entry_quantity")
 _RESULT = "distributor string, n_observations bigint, price_factor double"
 _Product = Callable[[np.ndarray], np.ndarray]
@@ -46,6 +50,7 @@ def price_factors(offer_rounds: DataFrame, fetch_limit: int = FETCHED_COEFFICIEN
                ) AS (distributor, rival, gap)""",
         )
     )
+    require_few_distributors(rivals)
     sums = (F.sum(name).alias(name) for name in ("weight", "gap", "rival_share"))
     equations = rivals.groupBy("distributor").agg(*sums).toArrow().to_pandas()
     names = pd.Index(equations["distributor"])
@@ -90,10 +95,14 @@ def _conjugate_gradients(multiply: _Product, target: np.ndarray, scale: np.ndarr
     error = residual @ direction
     # Below this, the residual is only the rounding noise of the sums.
     negligible = 1e-24 * max(error, scale.sum())
-    while error > negligible:
+    for _ in range(_STEPS_PER_EQUATION * len(target) + 1):
+        if not np.isfinite(error):
+            break
+        if error <= negligible:
+            return x
         moved = multiply(direction)
         step = error / (direction @ moved)
         x, residual = x + step * direction, residual - step * moved
         previous_error, error = error, residual @ (residual / scale)
         direction = residual / scale + error / previous_error * direction
-    return x
+    raise RuntimeError(f"the price factors did not converge; the squared residual is {error}")

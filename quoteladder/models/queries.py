@@ -85,7 +85,8 @@ def distributor_price_levels(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """Each distributor's general mark-up, corrected for its range of parts and its rivals."""
-    return markups.price_factors(PriceTables.read(spark, data_dir, policy).offer_rounds)
+    tables = PriceTables.read(spark, data_dir, policy).with_few_distributors()
+    return markups.price_factors(tables.offer_rounds)
 
 
 def quote_anomaly_scores(

@@ -23,13 +23,14 @@ def ladder_shapes(offers: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(
-    shapes: DataFrame, clusters: int = 4, tolerance: float = 0.001, max_steps: int = 30
+    shapes: DataFrame, clusters: int = 4, tolerance: float = 0.001, max_steps: int = 1_000
 ) -> DataFrame:
     """Add each shape's ``cluster``, by Lloyd's algorithm.
 
     It starts from equally large groups by depth of discount instead of at random. Every step can
     only tighten the groups, so the result is repeatable and never looser than that simple split.
-    It stops once a step lowers the sum of squared distances by less than the share ``tolerance``.
+    It stops once a step lowers the sum of squared distances by less than the share ``tolerance``,
+    and raises an error if that takes more than ``max_steps``.
     """
     points, size = stage_counted(shapes)
     if not size:
@@ -40,8 +41,8 @@ def cluster_shapes(
         previous_cost = cost
         centres, cost = _centres(points, _nearest(centres))
         if not cost < previous_cost * (1 - tolerance):
-            break
-    return points.withColumn("cluster", _nearest(centres))
+            return points.withColumn("cluster", _nearest(centres))
+    raise RuntimeError(f"the clusters did not converge in {max_steps} steps")
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

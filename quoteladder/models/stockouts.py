@@ -20,33 +20,36 @@ _FEATURES = (
 )
 
 
-def predict_stock_outs(levels: DataFrame) -> DataFrame:
+def predict_stock_outs(levels: DataFrame, max_steps: int = 1_000) -> DataFrame:
     """For the offers in stock in the last round but one, the chance of being empty in the last.
 
     A logistic regression learns from all earlier pairs of successive rounds. ``ran_out`` is what
-    really happened, or null if the offer was not seen in the last round.
+    really happened, or null if the offer was not seen in the last round. A fit that has not
+    converged after ``max_steps`` raises an error.
     """
     situations, rounds = stage_measured(_situations(levels), last=F.max("round"))
     last = F.lit(rounds["last"]).cast("int")
     stocked = situations.where("stock > 0")
-    chance = _fit(stocked.where((F.col("round") + 1 < last) & F.isnotnull("ran_out")))
+    chance = _fit(stocked.where((F.col("round") + 1 < last) & F.isnotnull("ran_out")), max_steps)
     at_risk = stocked.where(F.col("round") + 1 == last)
     return at_risk.select(*OFFER, "stock", "ran_out", chance.alias("probability"))
 
 
-def _fit(examples: DataFrame) -> Column:
+def _fit(examples: DataFrame, max_steps: int) -> Column:
     """The fitted probability as a plain expression on an offer's situation."""
     n_out, n_all = examples.agg(F.count_if("ran_out"), F.count("*")).first()
     if n_out in (0, n_all):
         # With one outcome only there is nothing to fit; this is Laplace's rule of succession.
         return F.lit((n_out + 1) / (n_all + 2))
     features = [F.expr(feature) for feature in _FEATURES]
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(
+    model = LogisticRegression(regParam=0.001, maxIter=max_steps, tol=1e-4).fit(
         examples.select(
             array_to_vector(F.array(*features)).alias("features"),
             F.col("ran_out").cast("double").alias("label"),
         )
     )
+    if model.summary.totalIterations >= max_steps:
+        raise RuntimeError(f"the regression did not converge in {max_steps} steps")
     weighted = (feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
     return 1 / (1 + F.exp(-sum(weighted, model.intercept)))
 

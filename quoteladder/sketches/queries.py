@@ -43,7 +43,8 @@ def approx_catalog_overlap(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
     """How much the catalogs of every two distributors overlap, estimated."""
-    return catalogs.catalog_overlap(PriceTables.read(spark, data_dir, policy).clean)
+    tables = PriceTables.read(spark, data_dir, policy).with_few_distributors()
+    return catalogs.catalog_overlap(tables.clean)
 
 
 def approx_heavy_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quoteladder.models import markups, queries
+from quoteladder.models import markups, queries, shapes, stockouts
 from quoteladder.models.estimates import PriceModel
 from quoteladder.models.shapes import RATIOS
 from quoteladder.pricing.tables import PriceTables
+from quoteladder.trends.stock import stock_levels
 from tests.awkward import awkward_tables
 from tests.building import click, frame, ladder, quote, table, write_tables
 from tests.checking import assert_same_rows
@@ -213,3 +214,39 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark, tmp_path):
     assert reasons.pop(200) in ("market", "move")
     assert reasons == {201: "stock", 202: "ladder"}
     assert scores.count() == 123
+
+
+def test_tiers_that_do_not_apply_raise_the_ladder_score(spark, tmp_path):
+    last_tiers = {
+        200: (100, -1.0),
+        201: (100, 0.0),
+        202: (100, None),
+        203: (10, 0.2),
+        204: (0, 0.8),
+    }
+    quotes = [
+        quote(
+            number, tiers=ladder((1, 1.0), (5, 0.9), (10, 0.9), last_tiers.get(number, (100, 0.8)))
+        )
+        for number in (*range(100), *last_tiers)
+    ]
+    scores = queries.quote_anomaly_scores(spark, write_tables(tmp_path, raw_quotes=quotes))
+    assert_same_rows(
+        scores.selectExpr("quote_id", "ladder_score > 0", "reason", "is_suspicious"),
+        [(number, False, None, False) for number in range(100)]
+        + [(number, True, "ladder", number != 204) for number in last_tiers],
+    )
+
+
+def test_fits_that_have_not_converged_raise_an_error(spark, sample_dir):
+    tables = PriceTables.read(spark, sample_dir)
+    with pytest.raises(RuntimeError, match="did not converge in 1 steps"):
+        shapes.cluster_shapes(shapes.ladder_shapes(tables.live_offers), max_steps=1)
+    with pytest.raises(RuntimeError, match="did not converge in 2 steps"):
+        stockouts.predict_stock_outs(stock_levels(tables.normalized), max_steps=2)
+
+
+@pytest.mark.parametrize("matrix", [[[math.nan, 0], [0, 1]], [[1, 3], [-3, 1]]])
+def test_the_solver_of_the_price_factors_fails_loudly(matrix):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        markups._conjugate_gradients(lambda x: matrix @ x, np.array([1.0, 2.0]), np.ones(2))
