@@ -7,7 +7,7 @@ from quoteladder.functions.ladders import can_order, price_at
 from quoteladder.functions.numbers import round_down, round_up
 from quoteladder.operators.columns import with_computed
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.ranges import covering_ranges
+from quoteladder.operators.ranges import ENDS, covering_ranges
 from quoteladder.operators.staging import stage
 from quoteladder.pricing.tiers import selling_ranges
 from quoteladder.sourcing.matching import WANTED, WISH, as_wanted, valid_requests
@@ -48,17 +48,28 @@ def overbuy_savings(requests: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def list_costs(requests: DataFrame, offers: DataFrame) -> DataFrame:
-    """What each list costs at each single distributor, against the best mix for the same lines."""
+def line_costs(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each request's lowest ``cost`` at every distributor that can serve it.
+
+    ``best_cost`` is the lowest of them, and ``is_best`` marks the distributor of its best offer.
+    """
     valid = valid_requests(requests)
     costs = (
-        _candidate_orders(*_wishes_and_ranges(valid, offers))
+        _candidate_orders(*_wishes_and_ranges(valid, offers), "distributor")
         .groupBy(*WISH, "distributor")
-        .agg(F.min("total_cost").alias("cost"))
-        .withColumn("best_cost", F.min("cost").over(Window.partitionBy(*WISH)))
+        .agg(F.expr("min(struct(total_cost, quote_id)) AS own"))
+        .withColumn("best", F.min("own").over(Window.partitionBy(*WISH)))
+    )
+    return spread_join(valid, costs, WISH, nulls_match=True).selectExpr(
+        *("request_id", "list_id", "distributor"),
+        *("own.total_cost AS cost", "best.total_cost AS best_cost", "own = best AS is_best"),
     )
+
+
+def list_costs(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """What each list costs at each single distributor, against the best mix for the same lines."""
     covered = (
-        spread_join(valid, costs, WISH, nulls_match=True)
+        line_costs(requests, offers)
         .groupBy("list_id", "distributor")
         .agg(
             F.count("*").alias("n_covered"),
@@ -120,18 +131,29 @@ def _cheapest_orders(wishes: DataFrame, ranges: DataFrame) -> DataFrame:
     return _candidate_orders(wishes, ranges).groupBy(*WISH).agg(best)
 
 
-def _candidate_orders(wishes: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each distinct wish, orders that serve it, among them every distributor's cheapest.
+def _candidate_orders(wishes: DataFrame, ranges: DataFrame, *apart: str) -> DataFrame:
+    """For each distinct wish, orders that serve it, among them the cheapest for each of ``apart``.
 
-    A wish is rounded up to the offer's minimum order and package multiple. Offers on the same terms
-    round it alike, so among them the lowest unit price is all that has to be kept.
+    Wishes up to an offer's smallest order all cost the same, so of such ranges only the lowest
+    total has to be kept. Larger ones are rounded up to its package multiple, the ``step``. Offers
+    with the same step round alike, so of theirs the lowest unit price is enough.
     """
-    terms = ("distributor", "step", "smallest_order")
-    order_quantity = round_up(F.greatest("quantity", "smallest_order"), F.col("step"))
-    cheapest = [F.min("offer").alias("offer")]
+    kinds = ranges.selectExpr(
+        *(*WANTED, "distributor", "offer.*", "smallest_order"),
+        """stack(2,
+            from_quantity, least(to_quantity, smallest_order), NULL,
+            smallest_order * offer.unit_price,
+            greatest(from_quantity, smallest_order), to_quantity, step, offer.unit_price
+        ) AS (from_quantity, to_quantity, step, cost)""",
+    ).where("from_quantity <= to_quantity")
+    offered = kinds.selectExpr(
+        *(*WANTED, *ENDS, "step", *apart),
+        "struct(cost, quote_id, distributor, unit_price, smallest_order) AS offer",
+    )
+    order_quantity = F.coalesce(round_up(F.col("quantity"), F.col("step")), "offer.smallest_order")
     return (
-        covering_ranges(wishes, ranges.drop("first_order"), WANTED, cheapest, apart=terms)
-        .select(*WISH, "distributor", "offer.*", order_quantity.alias("order_quantity"))
+        covering_ranges(wishes, offered, WANTED, [F.min("offer").alias("offer")], ("step", *apart))
+        .select(*WISH, "offer.*", order_quantity.alias("order_quantity"))
         .withColumn("total_cost", F.expr("order_quantity * unit_price"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources.tables import read_table
-from quoteladder.sourcing import hindsight, orders
+from quoteladder.sourcing import baskets, hindsight, orders
 
 
 def request_best_offer(
@@ -46,3 +46,15 @@ def list_distributor_costs(
     """Each shopping list's cost at each distributor, against buying each line where cheapest."""
     offers = PriceTables.read(spark, data_dir, policy).live_offers
     return orders.list_costs(read_table(spark, data_dir, "price_requests"), offers)
+
+
+def list_order_plan(
+    spark: SparkSession,
+    data_dir: str,
+    policy: PricePolicy = PricePolicy(),
+    fee: float = baskets.FEE,
+) -> DataFrame:
+    """The distributor to buy each line from, when every further one costs a list a shipping fee."""
+    offers = PriceTables.read(spark, data_dir, policy).with_few_distributors().live_offers
+    requests = read_table(spark, data_dir, "price_requests")
+    return baskets.order_plans(requests, orders.line_costs(requests, offers), fee)
