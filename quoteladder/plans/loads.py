@@ -55,10 +55,20 @@ def loads_between(raw: DataFrame, borders: Sequence[date]) -> dict[str, DataFram
 def _loads(raw: DataFrame, start: Column) -> dict[str, DataFrame]:
     """One load for each value of ``start``, in order of arrival.
 
-    Spark can't skip row groups by a timestamp without a zone, so a load also names its ids' range.
+    A load's name holds its number of rows and a checksum of their ids, so a period that has gained
+    rows since it was merged is a new load. Spark can't skip row groups by a timestamp without a
+    zone, so a load is also filtered by the range of its ids.
     """
-    spans = raw.groupBy(start).agg(F.min("quote_id"), F.max("quote_id"), F.min("loaded_at"))
+    spans = raw.groupBy(start).agg(
+        F.min("loaded_at"),
+        F.min("quote_id"),
+        F.max("quote_id"),
+        F.count("*"),
+        F.sum(F.xxhash64("quote_id").cast("decimal(28)")),
+    )
     return {
-        f"from_{day}": raw.where((start == day) & F.col("quote_id").between(low, high))
-        for day, low, high, _ in sorted(spans.collect(), key=lambda span: span[-1])
+        f"from_{day}_{size}_rows_{int(checksum) % 2**64:016x}": raw.where(
+            (start == day) & F.col("quote_id").between(low, high)
+        )
+        for day, _, low, high, size, checksum in sorted(spans.collect(), key=lambda span: span[1])
     }

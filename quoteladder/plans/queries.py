@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteladder.demand.clicks import top_parts
 from quoteladder.keys import CATEGORY, OFFER
@@ -17,6 +18,7 @@ from quoteladder.plans import refresh
 from quoteladder.plans.book import OfferBook
 from quoteladder.plans.incremental import IncrementalRefresh
 from quoteladder.plans.loads import loads_between, monthly_loads
+from quoteladder.plans.release import LEAST_SHARE, PriceRelease
 from quoteladder.plans.samples import draw_samples
 from quoteladder.plans.versions import LadderVersions
 from quoteladder.policy import PricePolicy, SamplePolicy
@@ -26,6 +28,8 @@ from quoteladder.sources import schemas, sinks
 from quoteladder.sources.archive import Archive
 from quoteladder.sources.tables import read_table
 
+RELEASE_DATES = (date(2024, 6, 10), date(2024, 6, 17), date(2024, 6, 24), date(2024, 7, 1))
+
 
 def price_refresh_job(
     spark: SparkSession,
@@ -54,9 +58,10 @@ def top_click_sheet(
 ) -> DataFrame:
     """Current prices of the most-clicked parts beside their ranges, made from stored tables."""
     outputs = refresh.PriceOutputs(output_dir or scratch_folder(spark, "prices"))
+    tables = PriceTables.read(spark, data_dir, policy)
     _, sample_path = together(
         spark,
-        lambda: refresh.store_price_tables(PriceTables.read(spark, data_dir, policy), outputs),
+        lambda: refresh.store_price_tables(tables.rate_once(), outputs),
         lambda: _stored_sample(spark, data_dir, sampling),
     )
     return refresh.write_sheet(spark, sample_path, outputs.root)
@@ -136,6 +141,23 @@ def incremental_price_refresh(
     return job.price_range()
 
 
+def price_release_job(
+    spark: SparkSession,
+    data_dir: str,
+    policy: PricePolicy = PricePolicy(),
+    run_dates: Sequence[date] = RELEASE_DATES,
+    least_share: float = LEAST_SHARE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """For each run date, whether its prices were published or held back, and what they changed."""
+    release = PriceRelease(
+        spark, output_dir or scratch_folder(spark, "release"), policy, least_share
+    )
+    for run_date in sorted(run_dates):
+        release.run(read_table(spark, data_dir, "raw_quotes"), run_date)
+    return release.reports().where(F.col("run_date").isin(list(run_dates)))
+
+
 def _stored_sample(spark: SparkSession, data_dir: str, sampling: SamplePolicy) -> str:
     path = f"{scratch_folder(spark, 'samples')}/top_clicks"
     sinks.store(top_parts(read_table(spark, data_dir, "click_log"), sampling), path)

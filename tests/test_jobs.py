@@ -5,14 +5,17 @@ from datetime import date, datetime
 
 import pytest
 
+from quoteladder.plans import queries
 from quoteladder.plans.book import OfferBook
 from quoteladder.plans.incremental import IncrementalRefresh
 from quoteladder.plans.refresh import refresh_prices
+from quoteladder.plans.release import PriceRelease
 from quoteladder.plans.samples import draw_samples
 from quoteladder.plans.versions import LadderVersions
 from quoteladder.policy import SamplePolicy
+from quoteladder.sources import sinks
 from quoteladder.sources.archive import Archive
-from quoteladder.sources.stores import BatchLog
+from quoteladder.sources.stores import BatchLog, Snapshot
 from tests.building import click, frame, quote, table, write_file, write_tables
 from tests.checking import assert_matches_statement, assert_same_rows
 from tests.stopping import stopped_after
@@ -133,3 +136,65 @@ def test_the_next_load_judges_what_a_stopped_one_left_behind(spark, tmp_path):
 def test_a_load_without_a_required_column_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="tiers should be"):
         OfferBook(spark, str(tmp_path)).apply({"a": table(spark, "raw_quotes", []).drop("tiers")})
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (queries.offer_book_upsert, 2),
+        (queries.ladder_versions, 2),
+        (queries.incremental_price_refresh, 4),
+    ],
+)
+def test_a_rerun_on_a_grown_table_equals_a_fresh_run(spark, tmp_path, job, n_rows):
+    before = write_tables(tmp_path / "before", raw_quotes=[quote(1)])
+    grown = write_tables(tmp_path / "grown", raw_quotes=[quote(1), quote(2, distributor="Beta")])
+    job(spark, before, output_dir=str(tmp_path / "stored"))
+    rerun = job(spark, grown, output_dir=str(tmp_path / "stored")).collect()
+    assert len(rerun) == n_rows
+    assert_same_rows(rerun, job(spark, grown).collect())
+
+
+def scraped(day, prices):
+    """One quote for each part, dated and loaded at the very start of a day in June."""
+    when = {"quote_date": f"2024-06-{day:02d}", "loaded_at": datetime(2024, 6, day), "stock": 1}
+    return [quote(100 * day + n, prices[it], part_no=it, **when) for n, it in enumerate(prices)]
+
+
+RELEASE_QUOTES = [
+    *scraped(3, {"A": 1.0, "B": 1.0, "C": 1.0, "D": 1.0}) * 2,
+    *scraped(16, {"A": 1.0, "B": 2.0}),
+    *scraped(17, {"E": 1.0, "A": 3.0}),
+]
+
+
+def test_prices_are_held_until_they_cover_three_quarters_of_the_published_parts(spark, tmp_path):
+    days = [date(2024, 6, day) for day in (3, 10, 17, 24)]
+    data_dir = write_tables(tmp_path / "data", raw_quotes=RELEASE_QUOTES)
+    expected = [
+        (days[0], "held", 0, 0, 0, 0, 0, 0),
+        (days[1], "published", 4, 4, 0, 0, 0, 4),
+        (days[2], "held", 2, 0, 2, 1, 1, 4),
+        (days[3], "published", 3, 1, 2, 1, 1, 4),
+    ]
+    for _ in range(2):
+        reports = queries.price_release_job(
+            spark, data_dir, run_dates=days, output_dir=str(tmp_path)
+        )
+        assert_same_rows(reports, expected)
+    published = PriceRelease(spark, str(tmp_path)).published()
+    assert_matches_statement(published, "current_prices", data_dir)
+
+
+def test_a_stopped_release_leaves_a_whole_table_and_is_finished_later(spark, tmp_path):
+    release, raw = PriceRelease(spark, str(tmp_path)), table(spark, "raw_quotes", RELEASE_QUOTES)
+    release.run(raw, date(2024, 6, 10))
+    for moment, parts in [((sinks, "store"), "ABCD"), ((Snapshot, "replace"), "AABE")]:
+        with stopped_after(*moment):
+            release.run(raw, date(2024, 6, 24))
+        assert_same_rows(release.published().select("part_no"), parts)
+        assert release.reports().count() == 1
+    release.run(raw, date(2024, 6, 24))
+    assert_same_rows(release.reports().select("n_added", "n_removed"), [(4, 0), (1, 2)])
+    with pytest.raises(ValueError, match="would undo"):
+        release.run(raw, date(2024, 6, 17))
