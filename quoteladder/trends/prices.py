@@ -56,12 +56,10 @@ def price_series(offer_rounds: DataFrame, latest_round: int | None, window: int)
     )
 
 
-def category_index(
-    offer_rounds: DataFrame, categories: DataFrame, implausible_move: float = 20.0
-) -> DataFrame:
-    """A chained Jevons price index per category, at 100 in the first round.
+def price_moves(offer_rounds: DataFrame, implausible_move: float = 20.0) -> DataFrame:
+    """Per part number and round, its offers' ``n_matches`` and the sum of their log ``moves``.
 
-    Each link compares only offers seen in both rounds with the same entry quantity, so a changing
+    A match is an offer seen in the round before too, with the same entry quantity, so a changing
     assortment does not pass for inflation. Moves by the factor ``implausible_move`` or more, up or
     down, are taken for errors.
     """
@@ -72,14 +70,18 @@ def category_index(
               entry_price / before.entry_price, NULL)"""
     )
     plausible = (relative > 1 / implausible_move) & (relative < implausible_move)
-    by_part = (
+    return (
         offer_rounds.withColumn("before", F.lag(entry).over(history))
         .withColumn("move", F.when(plausible, F.ln(relative)))
         .groupBy("part_no", "round")
         .agg(F.count("move").alias("n_matches"), F.sum("move").alias("moves"))
     )
+
+
+def category_index(offer_rounds: DataFrame, categories: DataFrame) -> DataFrame:
+    """A Jevons price index per category, chained from ``price_moves`` and starting at 100."""
     links, span = stage_measured(
-        with_category(by_part, categories)
+        with_category(price_moves(offer_rounds), categories)
         .groupBy(*CATEGORY, "round")
         .agg(F.sum("n_matches").alias("n_matches"), F.sum("moves").alias("moves")),
         first=F.min("round"),

@@ -6,7 +6,7 @@ from quoteladder.demand.categories import part_categories
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources.tables import read_table
-from quoteladder.trends import churn, prices, stock
+from quoteladder.trends import churn, lead, prices, stock
 
 
 def price_changes(
@@ -34,6 +34,15 @@ def category_price_index(
     return prices.category_index(offers, part_categories(read_table(spark, data_dir, "click_log")))
 
 
+def demand_price_lead(
+    spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
+) -> DataFrame:
+    """Per category, how strongly prices follow a change in clicks, up to three rounds later."""
+    clicks = read_table(spark, data_dir, "click_log")
+    moves = PriceTables.read(spark, data_dir, policy).from_offer_rounds(prices.price_moves)
+    return lead.price_lead(lead.demand_moves(clicks, policy.period), moves, part_categories(clicks))
+
+
 def stock_out_spells(
     spark: SparkSession, data_dir: str, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
