@@ -55,11 +55,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _archive(spark: SparkSession, options: Options) -> None:
-    """File a Parquet table of quotes or clicks into yyyy/MM folders, replacing its months."""
+    """File a Parquet table of quotes or clicks into yyyy/MM folders, beside what they hold."""
     archive = _ARCHIVES[options.kind](spark, options.archive)
     derived = {name: F.expr(expression) for name, expression in options.column}
     rows = spark.read.parquet(options.source).withColumns(derived)
-    print(*(archive.add(options.add, rows) if options.add else archive.load(rows)), sep="\n")
+    if options.add:
+        print(*archive.add(options.add, rows), sep="\n")
+    else:
+        print(*archive.load(rows, replace_months=options.replace_months), sep="\n")
 
 
 def _sample(spark: SparkSession, options: Options) -> None:
@@ -116,7 +119,14 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> None:
     """Run one of the listed queries on a data folder, and show or store its result."""
     query = all_queries()[options.name]
+    beside_result = options.output and f"{options.output.rstrip('/')}_tables"
     settings = {"policy": _policy(options), "sampling": _sampling(options)}
+    settings["output_dir"] = options.tables or beside_result
+    if options.run_date:
+        dates = _accepted(query, {"run_date": options.run_date, "run_dates": [options.run_date]})
+        if not dates:
+            raise SystemExit(f"{options.name} takes no run date")
+        settings |= dates
     result = query(spark, options.data, **_accepted(query, settings))
     if options.output:
         sinks.store(result, options.output)
@@ -193,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, pricing, job=_LOAD_JOBS, name="a name for the load", source=table, output=output)
 
     filing = command(_archive, kind=_ARCHIVES, source=table, archive=archive)
-    filing.add_argument("--add", metavar="NAME", help="add the rows, once, instead of replacing")
+    ways = filing.add_mutually_exclusive_group()
+    ways.add_argument("--add", metavar="NAME", help="add all rows, once, without comparing them")
+    ways.add_argument("--replace-months", action="store_true", help="drop the months' stored rows")
     filing.add_argument(
         "--column",
         nargs=2,
@@ -214,4 +226,6 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, pricing, sampling, showing, name=all_queries(), data="the data folder")
     query.add_argument("--output", help="store the result at this path as Parquet")
+    query.add_argument("--tables", help="where the query's own tables go; OUTPUT_tables by default")
+    query.add_argument("--run-date", type=date.fromisoformat, help="as yyyy-MM-dd")
     return parser

@@ -43,6 +43,22 @@ def test_a_query_follows_the_settings_and_stores_its_result(spark, data, tmp_pat
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("quote_id"), [(2,)])
 
 
+def test_a_query_keeps_its_own_tables_beside_its_result(spark, data, tmp_path):
+    run("query", "screening_funnel", data, "--output", tmp_path / "funnel")
+    (quarantine,) = (tmp_path / "funnel_tables").iterdir()
+    assert_same_rows(spark.read.parquet(str(quarantine)).select("quote_id"), [(2,)])
+
+
+def test_a_run_date_reaches_the_queries_that_take_one(spark, data, tmp_path):
+    for name in ("price_range_as_of", "price_release_job"):
+        run("query", name, data, "--run-date=2024-05-21", "--output", tmp_path / name)
+    assert spark.read.parquet(str(tmp_path / "price_range_as_of")).count() == 3
+    reports = spark.read.parquet(str(tmp_path / "price_release_job"))
+    assert_same_rows(reports.selectExpr("day(run_date)", "published_rows"), [(21, 3)])
+    with pytest.raises(SystemExit, match="takes no run date"):
+        run("query", "clean_quotes", data, "--run-date=2024-05-21")
+
+
 def test_loads_and_streams_store_their_tables(spark, data, tmp_path):
     run("load", "prices", "monday", data / "raw_quotes.parquet", tmp_path / "prices")
     assert spark.read.parquet(str(tmp_path / "prices/current_prices")).count() == 3
