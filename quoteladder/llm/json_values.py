@@ -34,7 +34,9 @@ _NOTES = {"$schema", "title", "description", "default", "examples", "format"}
 def parse(text: str) -> Any:
     """Read JSON. Repeated keys, non-finite numbers and very deep nesting raise ``ValueError``."""
     try:
-        value = json.loads(text, object_pairs_hook=_object, parse_float=_finite, parse_constant=_finite)
+        value = json.loads(
+            text, object_pairs_hook=_object, parse_float=_finite, parse_constant=_finite
+        )
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
     level = [value]
@@ -52,7 +54,9 @@ def canonical(value: Any) -> str:
     """
     if isinstance(value, str):
         spelled = json.encoder.encode_basestring(value)
-        return spelled if value.isascii() else _SURROGATE.sub(lambda half: f"\\u{ord(half[0]):x}", spelled)
+        return spelled if value.isascii() else _SURROGATE.sub(
+            lambda half: f"\\u{ord(half[0]):x}", spelled
+        )
     if isinstance(value, dict):
         keys = sorted(value, key=lambda key: key.encode("utf-16-be", "surrogatepass"))
         return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"
@@ -78,12 +82,16 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
         yield from () if schema else (f"{path}: not allowed",)
         return
     kind = _KINDS.get(type(value), "number")
-    yield from (f"{path}: {word}" for word in sorted(schema) if not _holds(word, schema[word], value, kind))
+    yield from (
+        f"{path}: {word}" for word in sorted(schema) if not _holds(word, schema[word], value, kind)
+    )
     if kind == "array":
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     elif kind == "object":
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value
+        )
         for key in sorted(value):
             inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], inner, f"{path}.{key}")
@@ -96,7 +104,8 @@ def _holds(keyword: str, setting: Any, value: Any, kind: str) -> bool:
     match keyword:
         case "type":
             allowed = [setting] if isinstance(setting, str) else setting
-            return kind in allowed or "integer" in allowed and kind == "number" and value == int(value)
+            is_integer = kind == "number" and value == int(value)
+            return kind in allowed or (is_integer and "integer" in allowed)
         case "enum":
             return canonical(value) in map(canonical, setting)
         case "const":
@@ -127,4 +136,6 @@ def _finite(text: str) -> float:
 
 
 def _members(value: Any) -> list[Any]:
-    return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else []
+    if isinstance(value, dict):
+        return list(value.values())
+    return value if isinstance(value, list) else []

@@ -3,15 +3,16 @@
 A turn has conv_id, turn, role, text, ``tool_calls`` and ``tool_call_id``. The calls are a JSON
 array of objects with id, name, arguments (an object, or its JSON as a string) and optionally
 depends_on, the ids of the calls whose results it needs. A turn with the role 'tool' holds the
-result for its ``tool_call_id``. Ids count within a conversation, and results may come in any order.
+result for its ``tool_call_id``. An id means the conversation's latest call with it, since some
+models number their calls afresh in every turn. Results may come in any order.
 
 Calls are put in an order in which each follows those it depends on, and a linked result moves into
 its call. Nothing else is dropped but exact repeats of a row. What is wrong is listed as a problem:
 
 * of a message: malformed_calls, unknown_role, and orphan_result (it answers no earlier call, or
   one that was answered before);
-* of a call: missing_id, repeated_id, missing_result, unknown_tool, malformed_arguments,
-  invalid_arguments, unknown_dependency (not made by this turn) and circular_dependency.
+* of a call: missing_id, repeated_id (within its turn), missing_result, unknown_tool,
+  malformed_arguments, invalid_arguments, unknown_dependency and circular_dependency.
 
 Null conversation ids form one conversation, null turn numbers come first, and null texts stay
 null. No step gathers a conversation, so one may have any length.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from quoteladder.llm.batches import transform_column
 from quoteladder.llm.joins import text_digest
 from quoteladder.llm.json_values import Schema, canonical, parse, require_supported, violations
-from quoteladder.operators.joins import spread_join
+from quoteladder.operators.running import with_preceding
 from quoteladder.operators.staging import stage
 
 ROLES = ("system", "developer", "user", "assistant", "tool")
@@ -50,7 +51,9 @@ def format_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     for schema in tools.values():
         require_supported(schema)
     turns = _distinct_turns(turns)
-    fields = F.struct("role", "text", "tool_call_id", "calls", "unreadable_calls", "links")
+    fields = F.struct(
+        "role", "text", "tool_call_id", "calls", "unreadable_calls", "results", "known"
+    )
     data_type = "struct<message: string, problems: array<string>>"
     return (
         turns.join(_links_by_turn(turns), "moment", "left")
@@ -71,32 +74,48 @@ def _distinct_turns(turns: DataFrame) -> DataFrame:
         .selectExpr(
             *("conv_id", "turn", "moment", "role", "text", "tool_call_id"),
             "coalesce(array_compact(parsed), array()) AS calls",
-            "if(parsed IS NULL AND trim(tool_calls) NOT IN ('', 'null'), tool_calls, NULL) AS unreadable_calls",
+            """if(parsed IS NULL AND trim(tool_calls) NOT IN ('', 'null'), tool_calls, NULL)
+               AS unreadable_calls""",
         )
     )
 
 
-def _links_by_turn(turns: DataFrame) -> DataFrame:
-    """For each turn that names call ids, what it needs to know about those calls."""
-    key = F.struct("conv_id", "id").alias("key")
-    # Only an id's first call and first result can be linked. Both sides of the hash join therefore
-    # have one row per key, however often an id is used.
-    calls = turns.selectExpr("conv_id", "moment", "explode(calls.id) AS id").where("id IS NOT NULL")
-    first_calls = calls.groupBy(key).agg(F.min("moment").alias("called"))
-    results = turns.where("role = 'tool'").selectExpr("conv_id", "moment", "tool_call_id AS id", "text")
-    first_results = results.groupBy(key).agg(F.expr("min(struct(moment, text)) AS result"))
-    linked = first_calls.join(first_results.hint("shuffle_hash"), "key", "left").selectExpr(
-        "key", "called", "if(struct(result.moment.turn) >= struct(called.turn), result, NULL) AS result"
+def _mentions(turns: DataFrame) -> DataFrame:
+    """Each ``kind`` of use of an id, with the moment at which that id was last ``called``."""
+    ids = """stack(3,
+        'call', calls.id,
+        'need', flatten(array_compact(calls.depends_on)),
+        'result', array(if(role = 'tool', tool_call_id, NULL))) AS (kind, ids)"""
+    mentions = turns.selectExpr("*", ids).selectExpr(
+        *("conv_id", "turn", "moment", "kind", "if(kind = 'result', text, NULL) AS text"),
+        "explode(array_distinct(array_compact(ids))) AS id",
     )
+    called = {"called": (F.max, F.expr("if(kind = 'call', moment, NULL)"))}
+    return stage(with_preceding(mentions, ["conv_id", "id"], ["turn", "kind", "moment"], called))
 
-    named = "concat(calls.id, flatten(array_compact(calls.depends_on)), array(tool_call_id))"
-    mentions = turns.selectExpr("conv_id", "moment", f"explode(array_distinct(array_compact({named}))) AS id")
-    link = """struct(key.id, called = moment AS is_own, called < moment AS is_earlier,
-        result IS NOT NULL AS is_answered, if(called = moment, result.text, NULL) AS result)"""
+
+def _links_by_turn(turns: DataFrame) -> DataFrame:
+    """For each turn, its calls' ``results`` and ``known`` dependencies, or that it is linked."""
+    mentions = _mentions(turns)
+    calls = mentions.where("kind = 'call'").selectExpr("moment AS called", "id")
+    # Only a call's first result counts, so both sides of the hash join have one row per key.
+    results = mentions.where("kind = 'result'").groupBy("called", "id")
+    first_results = results.agg(F.expr("min(struct(moment, text)) AS result"))
+    linked = calls.join(first_results.hint("shuffle_hash"), ["called", "id"])
+    both_ends = linked.selectExpr(
+        """stack(2, called, 'call', result.text, result.moment, 'result', NULL)
+           AS (moment, kind, text)""",
+        "id",
+    )
+    met = mentions.where("kind = 'need' AND called IS NOT NULL").select(*both_ends.columns)
     return (
-        spread_join(mentions.select(key, "moment"), linked, ["key"])
+        both_ends.union(met)
         .groupBy("moment")
-        .agg(F.expr(f"collect_list({link}) AS links"), F.expr("any(result.moment = moment) AS is_linked_result"))
+        .agg(
+            F.expr("collect_list(struct(id, text)) FILTER (WHERE kind = 'call') AS results"),
+            F.expr("collect_list(id) FILTER (WHERE kind = 'need') AS known"),
+            F.expr("any(kind = 'result') AS is_linked_result"),
+        )
     )
 
 
@@ -115,18 +134,16 @@ def _format_turn(tools: Mapping[str, Schema], turn: Record) -> Record:
         message["unreadable_calls"] = turn["unreadable_calls"]
         problems.add("malformed_calls")
     if turn["calls"]:
-        links = {link["id"]: link for link in turn["links"] or ()}
-        message["tool_calls"] = _format_calls(tools, turn["calls"], links)
+        message["tool_calls"] = _format_calls(tools, turn)
         problems.update(*(call["problems"] for call in message["tool_calls"]))
     return {"message": canonical(message), "problems": sorted(problems)}
 
 
-def _format_calls(tools: Mapping[str, Schema], calls: list[Record], links: Record) -> list[Record]:
-    places: dict[str, int] = {}
-    for place, call in enumerate(calls):
-        if call["id"] is not None and links[call["id"]]["is_own"]:
-            places.setdefault(call["id"], place)
-    known = places.keys() | {name for name, link in links.items() if link["is_earlier"]}
+def _format_calls(tools: Mapping[str, Schema], turn: Record) -> list[Record]:
+    calls, known = turn["calls"], set(turn["known"] or ())
+    results = {result["id"]: result["text"] for result in turn["results"] or ()}
+    places = {call["id"]: place for place, call in reversed(list(enumerate(calls)))}
+    places.pop(None, None)
 
     formatted, needs = [], []
     for place, call in enumerate(calls):
@@ -136,8 +153,8 @@ def _format_calls(tools: Mapping[str, Schema], calls: list[Record], links: Recor
         own |= _checked_arguments(call["arguments"], tools.get(call["name"]))
         if places.get(call["id"]) != place:
             own["problems"].append("missing_id" if call["id"] is None else "repeated_id")
-        elif links[call["id"]]["is_answered"]:
-            own["result"] = links[call["id"]]["result"]
+        elif call["id"] in results:
+            own["result"] = results[call["id"]]
         else:
             own["problems"].append("missing_result")
         if not wanted <= known:
@@ -163,7 +180,7 @@ def _checked_arguments(text: str | None, schema: Schema | None) -> Record:
 
 
 def topological_order(needs: list[set[int]]) -> list[int]:
-    """Kahn's order, always taking the first item that is ready. Items behind a cycle are left out."""
+    """Kahn's order, always taking the first ready item. Those behind a cycle are left out."""
     needed_by, lacking = defaultdict(list), [len(needed) for needed in needs]
     for item, needed in enumerate(needs):
         for other in needed:
