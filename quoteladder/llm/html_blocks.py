@@ -1,14 +1,16 @@
 """A web page as a flat list of text blocks with shallow features (Kohlschütter et al., 2010).
 
-Any tag that isn't inline ends a block. Markup may be broken in any way: a stray end tag is ignored,
+Any tag that isn't inline ends a block. Markup may be broken in any way: a stray end tag is a space,
 and an element that is never closed ends with the one around it.
 """
 
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 
@@ -16,8 +18,9 @@ FEATURES = (
     *("words", "link_density"),
     *("words_before", "link_density_before", "words_after", "link_density_after"),
     *("is_title", "is_prose", "in_header", "in_furniture", "in_content", "page_marks_content"),
-    "in_densest",
+    *("in_densest", "beside_densest"),
 )
+_PURPOSES = ("header", "furniture", "content")
 
 
 def _names(text: str) -> frozenset[str]:
@@ -32,9 +35,12 @@ _INLINE = _names(
 _VOID = _names("area base br col embed frame hr input link meta param source track")
 _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
 _UNSEEN = _names("audio button canvas datalist dialog label object select svg template video")
+_IN_PARAGRAPHS = _INLINE | _UNSEEN | _names("input")
+_ENDED_BY_THE_NEXT = _names("dd dt li td th")
 _PROSE = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre")
 _WITHIN_PROSE = _PROSE | _names("dl figure ol ul")
 _FURNITURE = _names("aside footer menu nav")
+_CONTENT = _names("article main")
 
 # Words in a class, id or role that tell what an element is for.
 _FURNITURE_WORDS = _names(
@@ -64,6 +70,7 @@ class Element:
     """An element that isn't inline, with the unlinked words in it, in all and as its own prose."""
 
     tag: str
+    attributes: str
     purpose: str | None
     parent: "Element | None"
     is_unseen: bool = False
@@ -87,7 +94,7 @@ class Page:
 
     def __init__(self, markup: str):
         self.blocks: list[Block] = []
-        self._elements = [Element("", None, None)]
+        self._elements = [Element("body", "", None, None)]
         self._current = self._elements[0]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -113,19 +120,19 @@ class Page:
         if not self.blocks:
             return np.empty((0, len(FEATURES)))
         around = self._purposes_around()
-        densest = self._within_densest(around)
-        purposes = [around[block.element] for block in self.blocks]
-        marks_content = {"content"} in purposes
-        sizes = [(0, 0), *((block.words, block.link_density) for block in self.blocks), (0, 0)]
-        return np.array(
+        body = self._densest(around)
+        densest, beside = self._within(body), self._within({body[0].parent})
+        elements = [block.element for block in self.blocks]
+        sizes = np.array([(0, 0), *((it.words, it.link_density) for it in self.blocks), (0, 0)])
+        seen = np.cumsum([0, *(element in densest for element in elements)])
+        return np.column_stack(
             [
-                (
-                    *(*own, *before, *after),
-                    *(block.element.tag == "h1", block.element.tag in _PROSE),
-                    *("header" in within, "furniture" in within, "content" in within),
-                    *(marks_content, block.element in densest),
-                )
-                for block, within, before, own, after in zip(self.blocks, purposes, sizes, sizes[1:], sizes[2:])
+                *(sizes[1:-1], sizes[:-2], sizes[2:]),
+                [(element.tag == "h1", element.tag in _PROSE) for element in elements],
+                [[purpose in around[element] for purpose in _PURPOSES] for element in elements],
+                np.full(len(elements), {"content"} in map(around.get, elements)),
+                (seen[1:] > 0) & (seen[:-1] < seen[-1]),
+                [element in beside for element in elements],
             ]
         )
 
@@ -142,23 +149,34 @@ class Page:
         for element in self._elements[1:]:
             purpose = element.purpose
             wraps_page = element.holds_title and 2 * element.words > root.words
-            if purpose == "furniture" and wraps_page and element.tag not in _FURNITURE:
+            if element.tag in _CONTENT and element.holds_title:
+                purpose = "content"
+            elif purpose == "furniture" and wraps_page and element.tag not in _FURNITURE:
                 purpose = None
-            around[element] = around[element.parent] | {purpose} if purpose else around[element.parent]
+            around[element] = around[element.parent].union([purpose] if purpose else ())
         return around
 
-    def _within_densest(self, around: dict[Element, frozenset[str]]) -> set[Element]:
-        """The element with the most prose of its own, preferably marked as content, and all in it."""
+    def _densest(self, around: dict[Element, frozenset[str]]) -> list[Element]:
+        """The element with the most prose of its own, preferably among those marked as content.
+
+        If it is only a section, it stands for the article around it, or else for all the siblings
+        that look like it and share a title with it.
+        """
         candidates = (element for element, within in around.items() if within <= {"content"})
-        densest = max(
+        outer = densest = max(
             candidates,
             key=lambda element: (bool(element.own_words and around[element]), element.own_words),
         )
-        # An article may be split into sections, or have its title beside its body.
-        outer = densest
         while outer is not None and outer.tag != "article":
             outer = outer.parent
-        inside = {outer or densest}
+        parent = densest.parent
+        if outer is not None or parent is None or parent.tag == "body" or not parent.holds_title:
+            return [outer or densest]
+        looks = attrgetter("parent", "tag", "attributes", "holds_title")
+        return [element for element in self._elements if looks(element) == looks(densest)]
+
+    def _within(self, outer: Iterable[Element | None]) -> set[Element | None]:
+        inside = set(outer)
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
@@ -173,33 +191,47 @@ class Page:
                 self._linked_letters += sum(map(len, text.split()))
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _INLINE:
-            if tag == "a" and "href" in attributes.lower():
-                self._link_within = self._current
-        elif tag == "br":
-            self._texts.append(" ")
-        else:
-            self._end_block()
-            if self._current.tag == "p" and tag not in _UNSEEN or self._current.tag == tag == "li":
+        if tag == "br":
+            self._add_text(" ")
+        elif tag == "a" and "href" in attributes.lower():
+            self._link_within = self._current
+        elif tag not in _INLINE or tag == "span" and self._stands_apart(attributes):
+            purpose = _purpose(tag, attributes)
+            ends_paragraph = self._current.tag == "p" and tag not in _IN_PARAGRAPHS
+            if ends_paragraph or (tag == self._current.tag and tag in _ENDED_BY_THE_NEXT):
                 self._end(self._current.tag)
-            if tag not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
-                purpose = _purpose(tag, attributes)
-                is_unseen = self._current.is_unseen or purpose == "unseen"
-                self._current = Element(tag, purpose, self._current, is_unseen, tag in ("h1", "main"))
+            is_unseen = self._current.is_unseen or purpose == "unseen"
+            if not is_unseen:
+                self._end_block()
+            if tag not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /")):
+                self._current = Element(
+                    tag, attributes, purpose, self._current, is_unseen, tag in ("h1", "main")
+                )
                 self._elements.append(self._current)
                 self._open[tag] += 1
 
+    def _stands_apart(self, attributes: str) -> bool:
+        """Whether a span is hidden, is furniture outside a paragraph, or lies within such a one."""
+        purpose = _purpose("span", attributes)
+        is_furniture = purpose == "furniture" and self._current.tag not in _PROSE
+        return purpose == "unseen" or is_furniture or self._open["span"] > 0
+
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_within = None
+        elif depth := self._open[tag]:
+            while self._open[tag] == depth:
+                self._close()
         elif tag not in _INLINE:
+            self._add_text(" ")
+
+    def _close(self) -> None:
+        if not self._current.is_unseen:
             self._end_block()
-            still_open = self._open[tag] - 1
-            while self._open[tag] > max(still_open, 0):
-                if self._link_within is self._current:
-                    self._link_within = None
-                self._open[self._current.tag] -= 1
-                self._current = self._current.parent
+        if self._link_within is self._current:
+            self._link_within = None
+        self._open[self._current.tag] -= 1
+        self._current = self._current.parent
 
     def _end_block(self) -> None:
         if words := "".join(self._texts).split():
@@ -211,7 +243,7 @@ class Page:
         self._texts, self._linked_letters = [], 0
 
     def _credit(self, words: float) -> None:
-        """Count words as the own prose of the nearest element that is more than a paragraph or list."""
+        """Count words as the prose of the nearest element that is more than a paragraph or list."""
         holder = self._current
         for _ in range(4):
             holder = holder.parent if holder.tag in _WITHIN_PROSE else holder
@@ -233,4 +265,4 @@ def _purpose(tag: str, attribute_text: str) -> str | None:
         return "furniture"
     if tag == "header" or "header" in words:
         return "header"
-    return "content" if tag in ("article", "main") or words & _CONTENT_WORDS else None
+    return "content" if tag in _CONTENT or words & _CONTENT_WORDS else None

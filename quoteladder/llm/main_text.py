@@ -65,4 +65,5 @@ def _parse(markups: pa.Array) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
     """Each page's block texts, the features of all blocks, and the pages' borders among those."""
     pages = [Page(markup) for markup in markups.to_pylist()]
     texts = [[block.text for block in page.blocks] for page in pages]
-    return texts, np.concatenate([page.features() for page in pages]), offsets_of(list(map(len, texts)))
+    features = [page.features() for page in pages]
+    return texts, np.concatenate(features), offsets_of(list(map(len, features)))

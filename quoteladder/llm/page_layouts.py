@@ -11,7 +11,7 @@ import numpy as np
 
 from quoteladder.llm.html_blocks import Page
 
-PAGES = 240
+PAGES = 400
 
 # The semantic element, if there is one, and a telling class for each part of a page.
 _PARTS = {
@@ -49,32 +49,47 @@ class ExamplePage:
     def markup(self) -> str:
         """The page's HTML."""
         top = [
-            self._maybe(self._part("header", self._site_name() + self._maybe(self._menu()))),
+            self._maybe(self._part("header", self._masthead() + self._maybe(self._menu()))),
             self._menu(),
             self._maybe(self._part("notice", self._line(8, 40) + self._maybe(self._link()))),
             self._maybe(self._advert()),
         ]
         column = self._article() + self._maybe(self._related()) + self._maybe(self._comments())
-        middle = [self._random.choice((column, self._part("column", column))), self._maybe(self._sidebar())]
+        middle = [
+            self._random.choice((column, self._part("column", column))),
+            self._maybe(self._sidebar()),
+        ]
         self._random.shuffle(middle)
         form = f"<form>{self._line(3, 30)}<input></form>"
         footer = self._part("footer", self._line(3, 60) + self._maybe(self._links()))
-        return "".join([*top, *middle, self._maybe(form), footer])
+        if self._random.random() < 0.15:
+            middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
+        return "".join([*top, *middle, self._maybe(self._advert()), self._maybe(form), footer])
 
     def _article(self) -> str:
-        title = f"<h1>{self._words('main', 1, 14)}</h1>"
-        title = self._random.choice((title, title, self._part("heading", title), ""))
         pieces = [self._paragraph()]
         for _ in range(self._random.choice((0, 1, 3, 6, 12))):
-            pieces += [self._interlude() if self._random.random() < 0.3 else "", self._paragraph()]
-        body = "".join(pieces)
-        return self._part("article", title + self._random.choice((body, body, f"<div>{body}</div>")))
+            pieces.append(
+                (self._interlude() if self._random.random() < 0.3 else "") + self._paragraph()
+            )
+        title, body = f"<h1>{self._words('main', 1, 14)}</h1>", "".join(pieces)
+        forms = (
+            body,
+            title + body,
+            f"{title}<div>{body}</div>",
+            f"{self._part('heading', title)}<div>{body}</div>",
+            title + "".join(f"<div>{piece}</div>" for piece in pieces),
+            title + body.replace("<p>", "<div>").replace("</p>", "</div>"),
+        )
+        return self._part("article", self._random.choice(forms))
 
     def _paragraph(self) -> str:
         text = self._words("main", *self._random.choice(((1, 12), (10, 60), (40, 250))))
         if self._random.random() < 0.25:
             text += f" <a href=/>{self._words('main', 1, 4)}</a> {self._words('main', 4, 20)}"
-        return f"<p>{text}</p>" if self._random.random() < 0.9 else f"{text} {self._words('main', 30, 90)}<hr>"
+        if self._random.random() < 0.9:
+            return f"<p>{text}</p>"
+        return f"{text} {self._words('main', 30, 90)}<hr>"
 
     def _interlude(self) -> str:
         items = "".join(f"<li>{self._words('main', 1, 20)}" for _ in range(3))
@@ -92,16 +107,20 @@ class ExamplePage:
 
     def _comments(self) -> str:
         posts = (
-            f"<div><div>{self._maybe(self._link())} other</div><p>{self._words('other', 3, 70)}</p></div>"
+            f"<div><div>{self._maybe(self._link())} other</div>"
+            f"<p>{self._words('other', 3, 70)}</p></div>"
             for _ in range(self._random.randint(1, 5))
         )
         return self._part("comments", "<h3>other</h3>" + "".join(posts))
 
     def _sidebar(self) -> str:
-        return self._part("sidebar", "<h3>other other</h3>" + self._maybe(self._line(8, 70)) + self._links())
+        return self._part(
+            "sidebar", "<h3>other other</h3>" + self._maybe(self._line(8, 70)) + self._links()
+        )
 
-    def _site_name(self) -> str:
-        return self._random.choice((f"<h1>{self._link()}</h1>", "<h1>other</h1>", self._line(1, 12)))
+    def _masthead(self) -> str:
+        name = self._random.choice((f"<h1>{self._link()}</h1>", "<h1>other</h1>", self._line(1, 4)))
+        return name + self._maybe(self._line(3, 30))
 
     def _advert(self) -> str:
         return self._part("advert", self._random.choice((self._line(2, 30), self._link())))
@@ -114,7 +133,9 @@ class ExamplePage:
 
     def _links(self, longest: int = 3) -> str:
         links = [self._link(longest) for _ in range(self._random.randint(2, 6))]
-        return self._random.choice((f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>"))
+        return self._random.choice(
+            (f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>")
+        )
 
     def _link(self, longest: int = 3) -> str:
         return f"<a href=/>{self._words('other', 1, longest)}</a>"
