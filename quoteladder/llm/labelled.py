@@ -61,7 +61,7 @@ class Sample:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, *carried: Column | str) -> DataFrame:
-    """The staged ``text`` and ``label`` of the labelled documents, with a hash ``draw`` of the text.
+    """The staged ``text`` and ``label`` of the labelled documents, with the text's hash ``draw``.
 
     Left out are null ids, null texts, labels other than 0 and 1, and ids with both labels.
     """
@@ -72,7 +72,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, *carried: Column | str) -
         .agg(F.avg("label").alias("label"))
         .where("label IN (0, 1)")
     )
-    texts = docs.where("text IS NOT NULL").select("doc_id", plain_text("text").alias("text"), *carried)
+    texts = docs.where("text IS NOT NULL").select(
+        "doc_id", plain_text("text").alias("text"), *carried
+    )
     measures = ("xxhash64(text) AS draw", "octet_length(text) AS bytes")
     joined = texts.join(lookup_table(verdicts), "doc_id").drop("doc_id")
     return stage(joined.selectExpr("*", *measures))

@@ -26,17 +26,22 @@ from quoteladder.llm.word_vectors import VectorSpace, WordVectors, learn_word_ve
 from quoteladder.operators.staging import scratch_scope
 
 THRESHOLD = 0.5
-LEARNING_RATE = 0.003
-WEIGHT_DECAY = 0.3
+LEARNING_RATE = 0.01
+WEIGHT_DECAY = 0.1
+
+# Noise on the scaled inputs keeps the network from telling its few junk texts apart by their words.
+INPUT_NOISE = 0.3
 
 
 class TwoLayerNetwork:
-    """Standardised inputs, one layer of rectified units, and a logit."""
+    """Centred and scaled inputs, one layer of rectified units, and a logit."""
 
-    def __init__(self, examples: np.ndarray, hidden_units: int, random: np.random.Generator):
-        self._centre, self._scale = examples.mean(axis=0), np.maximum(examples.std(axis=0), 1e-3)
+    def __init__(
+        self, centre: np.ndarray, scale: np.ndarray, hidden_units: int, random: np.random.Generator
+    ):
+        self._centre, self._scale = centre, scale
         self.weights = [
-            random.normal(0, 0.01, (examples.shape[1], hidden_units)),
+            random.normal(0, 0.1, (len(centre), hidden_units)),
             np.zeros(hidden_units),
             random.normal(0, hidden_units**-0.5, hidden_units),
             np.zeros(1),
@@ -102,15 +107,19 @@ def fit_quality(
 
     random = np.random.default_rng(seed)
     learned, aside = sample.split()
-    network = TwoLayerNetwork(features[learned], hidden_units, random)
+    # Each kind of feature gets the same total variance, or the many axes would drown the others.
+    scale = np.maximum(features[learned].std(axis=0), 1e-3) * np.sqrt(vectors.group_sizes())
+    network = TwoLayerNetwork(features[learned].mean(axis=0), scale, hidden_units, random)
     optimiser = Adam(network.weights, LEARNING_RATE, WEIGHT_DECAY)
-    train_until_stalled(
-        network.weights,
-        lambda batch: optimiser.step(network.gradients(features[batch], sample.labels[batch])),
-        lambda: log_loss(network.logits(features[aside]), sample.labels[aside]),
-        learned,
-        random,
-    )
+
+    def learn(batch: np.ndarray) -> None:
+        blurred = random.normal(features[batch], INPUT_NOISE * scale)
+        optimiser.step(network.gradients(blurred, sample.labels[batch]))
+
+    def loss() -> float:
+        return log_loss(network.logits(features[aside]), sample.labels[aside])
+
+    train_until_stalled(network.weights, learn, loss, learned, random)
     temperature = fit_temperature(network.logits(features[aside]), sample.labels[aside])
     return QualityModel(vectors, network, Calibration(temperature, sample.shift))
 

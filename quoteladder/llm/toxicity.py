@@ -44,7 +44,7 @@ class ToxicityModel:
         return transform_column(plain_text(text), self._scores, "double")
 
     def threshold(self, language: str) -> Column:
-        """The score from which a text counts as toxic; the usual one for a null or rare language."""
+        """The score from which a text is toxic; the usual one for a null or rare language."""
         if not self.thresholds:
             return F.lit(self.usual_threshold)
         by_language = F.create_map(*map(F.lit, chain.from_iterable(self.thresholds.items())))

@@ -40,11 +40,16 @@ class WordVectors:
     table: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """A row per text: its vectors' mean and spread, the likeness of neighbours, and its size."""
+        """A row per text: its vectors' mean and spread, how alike near ones are, and its size."""
         words = split_words(texts, SYMBOLS_APART)
         buckets = _buckets(words.hashes(), len(self.table))
         return np.stack([self._pool(buckets[start:end]) for start, end in pairwise(words.offsets)])
 
+    def group_sizes(self) -> np.ndarray:
+        """For each column of ``pool``, how many columns of its kind there are."""
+        sizes = [self.table.shape[1], self.table.shape[1], LIKENESS_REACH, 1, 1]
+        return np.repeat(sizes, sizes)
+
     def _pool(self, buckets: np.ndarray) -> np.ndarray:
         sums, squares = np.zeros((2, self.table.shape[1]))
         likeness = np.zeros(LIKENESS_REACH)
@@ -59,7 +64,9 @@ class WordVectors:
         count = max(len(buckets), 1)
         mean = sums / count
         spread = np.sqrt(np.maximum(squares / count - mean**2, 0))
-        return np.concatenate([mean, spread, likeness / count, [np.linalg.norm(mean), np.log(count)]])
+        return np.concatenate(
+            [mean, spread, likeness / count, [np.linalg.norm(mean), np.log(count)]]
+        )
 
 
 def learn_word_vectors(docs: DataFrame, space: VectorSpace = VectorSpace()) -> WordVectors:
