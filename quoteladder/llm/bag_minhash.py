@@ -34,7 +34,7 @@ class Bags:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "Bags":
-        """The runs of ``width`` lower-cased words. A shorter text is one shingle of all its words."""
+        """The runs of ``width`` lower-cased words. A shorter text is a single shingle."""
         words = split_words(pc.utf8_lower(texts), AT_WHITE_SPACE)
         counts = np.diff(words.offsets)
         missing = np.maximum(width - counts, 0)
@@ -44,7 +44,9 @@ class Bags:
             runs = runs * GOLDEN_GAMMA + hashes[place : place + len(runs)]
         runs, sizes = scramble(runs), counts + missing - width + 1
         starts = offsets_of(counts + missing)
-        return cls(np.concatenate([np.sort(runs[at : at + n]) for at, n in zip(starts, sizes)]), sizes)
+        return cls(
+            np.concatenate([np.sort(runs[at : at + n]) for at, n in zip(starts, sizes)]), sizes
+        )
 
     def weighted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every distinct element of every bag: the bag's number, the element and its count."""
@@ -69,7 +71,9 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
     while len(owners):
         # All bags draw in the same portions, so that equal elements get bit-equal points.
         portion = min(drawn + 1, POINTS_AT_ONCE)
-        bits = scramble(seeds + np.arange(drawn, drawn + portion, dtype=np.uint64)[:, None] * GOLDEN_GAMMA)
+        bits = scramble(
+            seeds + np.arange(drawn, drawn + portion, dtype=np.uint64)[:, None] * GOLDEN_GAMMA
+        )
         gaps = -np.log(((bits >> 11).view(np.int64) + 1) * 2.0**-53) / rates
         points = times + (gaps.cumsum(axis=0) if portion > 1 else gaps)
 
@@ -118,7 +122,7 @@ def similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.
 def _processes(
     owners: np.ndarray, elements: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """For each subtree that a weight reaches into: bag, seed, levels reached, and all its levels."""
+    """For each subtree that a weight reaches into: bag, seed, levels reached, and all levels."""
     subtrees, below = [], 0
     while len(owners):
         levels = max(below, 1)

@@ -38,7 +38,8 @@ from quoteladder.operators.staging import stage
 COSINE = 0.93
 BLOCK_POINTS = 2_048
 
-_BLOCK = "space long, block long, root long, weight long, centre array<double>, radius double, tree binary"
+_BLOCK = """space long, block long, root long, weight long,
+    centre array<double>, radius double, tree binary"""
 
 
 def duplicate_vectors(
@@ -57,7 +58,9 @@ def duplicate_vectors(
         partial(_count_and_merge, cosine),
         "point long, near long, root long",
     )
-    found = stage(by_traversal.union(_count_and_merge_whole(pairs.where("all_near"), points, blocks)))
+    found = stage(
+        by_traversal.union(_count_and_merge_whole(pairs.where("all_near"), points, blocks))
+    )
 
     components = connected_components(found.selectExpr("point AS a", "root AS b"))
     counted = stage(
@@ -80,12 +83,14 @@ def duplicate_vectors(
 def similar_pairs(
     embeddings: DataFrame, cosine: float = COSINE, block_points: int = BLOCK_POINTS
 ) -> DataFrame:
-    """Each linked pair of different vectors once, as ids a and b. Copies go by their smallest id."""
+    """Each linked pair of different vectors once, as ids a and b. Copies go by their least id."""
     points, blocks = _blocks(_rows(embeddings), block_points)
     trees = _with_trees(_block_pairs(blocks, cosine), blocks)
     pairs = map_batches(trees, partial(_list_pairs, cosine), "left long, right long")
     for side in ("left", "right"):
-        pairs = spread_join(pairs, points.select("point", "first_id").toDF(side, f"{side}_id"), [side])
+        pairs = spread_join(
+            pairs, points.select("point", "first_id").toDF(side, f"{side}_id"), [side]
+        )
     return pairs.selectExpr("least(left_id, right_id) AS a", "greatest(left_id, right_id) AS b")
 
 
@@ -105,7 +110,11 @@ def _blocks(rows: DataFrame, block_points: int) -> tuple[DataFrame, DataFrame]:
     distinct = stage(
         rows.where("vector IS NOT NULL")
         .groupBy("fingerprint", "space")
-        .agg(*map(F.expr, ("first(vector) AS vector", "min(vec_id) AS first_id", "count(*) AS copies")))
+        .agg(
+            *map(
+                F.expr, ("first(vector) AS vector", "min(vec_id) AS first_id", "count(*) AS copies")
+            )
+        )
         .withColumn("corner", transform_column(F.col("vector"), _corners, "long"))
         .withColumn("point", F.monotonically_increasing_id())
     )
@@ -116,7 +125,7 @@ def _blocks(rows: DataFrame, block_points: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _block_pairs(blocks: DataFrame, cosine: float) -> DataFrame:
-    """Each block with itself and the earlier ones in reach, and whether their points are ``all_near``."""
+    """Each block with itself and the earlier ones in reach, and whether they are ``all_near``."""
     if not -1 < cosine <= 1 - SLACK:
         raise ValueError(f"the cosine must lie between -1 and {1 - SLACK}, not {cosine}")
     balls = blocks.select("space", "block", "root", "weight", "centre", "radius")
@@ -190,7 +199,7 @@ def _tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[CoverTree,
 
 
 def _count_and_merge(cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each point, the vectors ``near`` it in the other tree and a ``root`` it is connected to."""
+    """For each point, the vectors ``near`` it in the other tree, and a ``root`` it connects to."""
     for left, right in _tree_pairs(batches):
         ids = left.ids if left is right else np.concatenate([left.ids, right.ids])
         shift = len(ids) - len(right.ids)
@@ -199,7 +208,13 @@ def _count_and_merge(cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterat
         near, chained = np.zeros((2, len(ids) + 1), dtype=np.int64)
         forest = Forest(len(ids))
         for a, b in near_nodes(left, right, cosine):
-            sides = [(left.starts[a], left.ends[a], weights[1][right.ends[b]] - weights[1][right.starts[b]])]
+            sides = [
+                (
+                    left.starts[a],
+                    left.ends[a],
+                    weights[1][right.ends[b]] - weights[1][right.starts[b]],
+                )
+            ]
             if left is not right:
                 copies = weights[0][left.ends[a]] - weights[0][left.starts[a]]
                 sides.append((right.starts[b] + shift, right.ends[b] + shift, copies))
@@ -210,10 +225,14 @@ def _count_and_merge(cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterat
         followers = np.flatnonzero(chained.cumsum())
         forest.link(followers - 1, followers)
         linked = np.flatnonzero(near := near.cumsum())
-        yield pa.record_batch({"point": ids[linked], "near": near[linked], "root": ids[forest.roots[linked]]})
+        yield pa.record_batch(
+            {"point": ids[linked], "near": near[linked], "root": ids[forest.roots[linked]]}
+        )
 
 
-def _add_to_ranges(steps: np.ndarray, starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray | int) -> None:
+def _add_to_ranges(
+    steps: np.ndarray, starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray | int
+) -> None:
     np.add.at(steps, starts, amounts)
     np.subtract.at(steps, ends, amounts)
 

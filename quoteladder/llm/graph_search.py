@@ -72,7 +72,9 @@ class Shard:
 Strategy = Callable[[Shard, np.ndarray], np.ndarray]
 
 
-def nearest(graph: NeighbourGraph, queries: DataFrame, k: int, beam_width: int = BEAM_WIDTH) -> DataFrame:
+def nearest(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam_width: int = BEAM_WIDTH
+) -> DataFrame:
     """The k nearest that greedy search finds. A wider beam costs time and raises the recall."""
     return _search(graph, queries, k, partial(Shard.greedy, width=max(beam_width, k + 1)))
 
@@ -92,11 +94,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _search(graph: NeighbourGraph, queries: DataFrame, k: int, strategy: Strategy) -> DataFrame:
     asked, count = stage_counted(searchable(queries))
     blocks = max(math.ceil(count / QUERIES_PER_BLOCK), 1)
+    first_shard = f"size(vector) * {graph.shards}L"
     asked = asked.selectExpr(
         "bigint(vec_id) AS query_id",
         "vector",
         f"int(pmod(xxhash64(vec_id), {blocks})) AS block",
-        f"explode(sequence(size(vector) * {graph.shards}L, (size(vector) + 1) * {graph.shards}L - 1)) AS shard",
+        f"explode(sequence({first_shard}, {first_shard} + {graph.shards - 1})) AS shard",
     )
     nodes = graph.nodes.withColumns(
         {"node": F.col("node").cast("long"), "block": F.expr(f"explode(sequence(0, {blocks - 1}))")}
@@ -110,8 +113,12 @@ def _search(graph: NeighbourGraph, queries: DataFrame, k: int, strategy: Strateg
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "node"], k + 1).drop("place")
     members = top_per_group(graph.members, ["node"], ["vec_id"], k + 1)
-    rows = spread_join(best, members.selectExpr("bigint(node) AS node", "bigint(vec_id) AS vec_id"), ["node"])
-    ranked = top_per_group(rows.where("vec_id <> query_id"), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    rows = spread_join(
+        best, members.selectExpr("bigint(node) AS node", "bigint(vec_id) AS vec_id"), ["node"]
+    )
+    ranked = top_per_group(
+        rows.where("vec_id <> query_id"), ["query_id"], [F.desc("score"), "vec_id"], k, "rank"
+    )
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -126,4 +133,7 @@ def _answer(strategy: Strategy, wanted: int, rows: pa.Table) -> pa.Table:
         # Summed in order, so that a score doesn't depend on which others were computed with it.
         scores.append(np.cumsum(shard.vectors[slots[-1]] * query, axis=1)[:, -1])
     query_ids = np.repeat(queries["query_id"].to_numpy(), [len(found) for found in slots])
-    return pa.table([query_ids, nodes["node"].take(np.concatenate(slots)), np.concatenate(scores)], schema=_FOUND)
+    return pa.table(
+        [query_ids, nodes["node"].take(np.concatenate(slots)), np.concatenate(scores)],
+        schema=_FOUND,
+    )

@@ -55,7 +55,9 @@ def plan_mix(
     sized = docs.select("doc_id", "source", text_digest("text").alias("digest"), size.alias("size"))
     sized = stage(sized.withColumn("draw", F.xxhash64("digest", "doc_id", F.lit(seed))))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = _targets(spread_join(sources, _integrated(schedules), ["source"], "left", nulls_match=True), budget)
+    targets = _targets(
+        spread_join(sources, _integrated(schedules), ["source"], "left", nulls_match=True), budget
+    )
 
     order = ["draw", "doc_id", "digest"]
     queued = preceding_in_slices(sized, ["source"], order, {"before": (F.sum, F.col("size"))})
@@ -67,7 +69,9 @@ def plan_mix(
     )
 
 
-def training_order(docs: DataFrame, plan: DataFrame, position: str | None = "position") -> DataFrame:
+def training_order(
+    docs: DataFrame, plan: DataFrame, position: str | None = "position"
+) -> DataFrame:
     """The documents as often as the plan takes them, range-sorted by their positions.
 
     The position is added as a column of the given name, unless that is None. Rows that agree in
@@ -114,7 +118,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 
 
 def _targets(sources: DataFrame, budget: Budget) -> DataFrame:
-    """Share out the budget by weight, and reshare what lies above a source's limit until none does."""
+    """Share the budget by weight, and reshare what lies above a source's limit until none does."""
     sources, found = stage_measured(sources.fillna({"weight": 0.0}), words=F.sum("source_size"))
     limit = F.col("source_size") * budget.most_epochs
     words_per_weight = 0.0

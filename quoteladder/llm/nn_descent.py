@@ -38,7 +38,7 @@ _UNRATED = _NO_LINK + (1 << SLOT_BITS)
 
 @dataclass(frozen=True)
 class GraphShape:
-    """Links per node, the usual number of nodes in a shard, and the share of new links to stop at."""
+    """Links per node, the usual size of a shard, and the share of new links at which to stop."""
 
     degree: int = 20
     shard_nodes: int = 16_384
@@ -71,11 +71,15 @@ def build_graph(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Neig
     """Index every searchable row of a table with vec_id and embedding."""
     rows = stage(searchable(embeddings).withColumn("fingerprint", fingerprint("vector")))
     distinct, size = stage_counted(
-        rows.groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.first("vector").alias("vector"))
+        rows.groupBy("fingerprint").agg(
+            F.min("vec_id").alias("node"), F.first("vector").alias("vector")
+        )
     )
     shards = max(math.ceil(size / shape.shard_nodes), 1)
     placed = stage(
-        distinct.selectExpr("*", f"size(vector) * {shards}L + pmod(fingerprint.low, {shards}) AS shard")
+        distinct.selectExpr(
+            "*", f"size(vector) * {shards}L + pmod(fingerprint.low, {shards}) AS shard"
+        )
         .withColumn("slot", F.expr("row_number() OVER (PARTITION BY shard ORDER BY node) - 1"))
         .withColumn("slots", F.expr("count(*) OVER (PARTITION BY shard)"))
         .withColumn("place", F.expr(f"shiftleft(shard, {SLOT_BITS}) + slot"))
@@ -83,11 +87,15 @@ def build_graph(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Neig
 
     state = stage(_random_start(placed.repartition("place"), shape.degree))
     for iteration in count():
-        state, found = stage_measured(_descend(state, shape.degree, iteration), new=F.sum(F.size("fresh")))
+        state, found = stage_measured(
+            _descend(state, shape.degree, iteration), new=F.sum(F.size("fresh"))
+        )
         if (found["new"] or 0) <= shape.settled_share * shape.degree * size:
             break
 
-    neighbours = state.selectExpr("place", f"transform(links, link -> int(link & {SLOT_MASK})) AS neighbours")
+    neighbours = state.selectExpr(
+        "place", f"transform(links, link -> int(link & {SLOT_MASK})) AS neighbours"
+    )
     nodes = placed.join(neighbours, "place").select("shard", "slot", "node", "vector", "neighbours")
     members = spread_join(rows, distinct.select("fingerprint", "node"), ["fingerprint"])
     return NeighbourGraph(stage(nodes), members.select("node", "vec_id"), shards)
@@ -95,9 +103,12 @@ def build_graph(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Neig
 
 def _random_start(placed: DataFrame, degree: int) -> DataFrame:
     """Each node's rounded vector, with random links that any rated link will displace."""
-    drawn = f"transform(sequence(1, {degree}), draw -> {_UNRATED}L + pmod(xxhash64(node, draw), slots))"
+    link = f"{_UNRATED}L + pmod(xxhash64(node, draw), slots)"
+    drawn = f"transform(sequence(1, {degree}), draw -> {link})"
     return placed.selectExpr(
-        "*", "greatest(array_max(vector), -array_min(vector)) AS scale", f"array_distinct({drawn}) AS links"
+        "*",
+        "greatest(array_max(vector), -array_min(vector)) AS scale",
+        f"array_distinct({drawn}) AS links",
     ).selectExpr(
         "place",
         "transform(vector, component -> tinyint(rint(component / scale * 127))) AS code",
@@ -115,15 +126,20 @@ def _descend(state: DataFrame, degree: int, iteration: int) -> DataFrame:
         "array_contains(fresh, link) AS is_new",
     )
     visits = edges.selectExpr(
-        "stack(2, place, neighbour, false, neighbour, place, true) AS (host, place, is_reverse)", "is_new"
+        "stack(2, place, neighbour, false, neighbour, place, true) AS (host, place, is_reverse)",
+        "is_new",
+    )
+    guests = state.selectExpr(
+        "place", "code", "scale", f"coalesce(get(links, {degree - 1}), {_UNRATED}L) AS worst"
     )
-    guests = state.selectExpr("place", "code", "scale", f"coalesce(get(links, {degree - 1}), {_UNRATED}L) AS worst")
     meetings = (
         spread_join(visits, guests, ["place"])
         .repartition("host")
         .sortWithinPartitions("host", "is_reverse", F.xxhash64("host", "place", F.lit(iteration)))
     )
-    proposals = map_batches(meetings, partial(_propose, 2 * degree), "place long, proposed array<long>")
+    proposals = map_batches(
+        meetings, partial(_propose, 2 * degree), "place long, proposed array<long>"
+    )
 
     own = (F.first(name, ignorenulls=True).alias(name) for name in ("code", "scale", "links"))
     best = f"slice(sort_array(array_union(links, proposed), false), 1, {degree})"

@@ -25,7 +25,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, judged by the usual threshold and by its language's."""
+    """Each document's chance of being toxic, judged by the usual threshold and its language's."""
     model = corpus.toxicity_model(spark, data_dir)
     scored = toxicity.score_toxicity(corpus.read(spark, data_dir, "documents"), model)
     verdict = _verdict("toxicity", model.usual_threshold)
@@ -71,7 +71,7 @@ def token_round_trip(
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language that codes each document shortest, with its probability and the bits it takes."""
+    """The language that codes each document shortest, with its probability and code length."""
     docs, held_out = corpus.read(spark, data_dir, "documents"), corpus.language_held_out()
     model = language_id.fit_languages(docs.where(~held_out))
     return language_id.identify_languages(docs, model).select(
