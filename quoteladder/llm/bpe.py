@@ -27,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows with the text that their ``token_ids`` spell, as ``decoded``."""
-    ids = F.col("token_ids").cast("array<int>")
+    ids = F.array_compact(F.col("token_ids").try_cast("array<int>"))
     return encoded.withColumn("decoded", transform_column(ids, _Codec(vocabulary).decode, "string"))
 
 
@@ -67,11 +67,11 @@ class _Codec:
 
     def _encode_text(self, text: str) -> np.ndarray:
         fed = (self._encoder.feed(text[part], last=last) for part, last in _parts(len(text)))
-        return np.concatenate([np.array(ids, dtype=np.int32) for ids in fed])
+        return np.concatenate([np.asarray(ids) for ids in fed])
 
     def _decode_ids(self, ids: np.ndarray) -> str:
         parts = _parts(len(ids))
-        return "".join(self._decoder.feed(ids[part].tolist(), last=last) for part, last in parts)
+        return "".join(self._decoder.feed(ids[part], last=last) for part, last in parts)
 
 
 def _parts(length: int) -> Iterator[tuple[slice, bool]]:

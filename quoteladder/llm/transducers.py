@@ -9,39 +9,48 @@ Tokenization", 2023). It is final at once where the tokenizer's pattern ends a p
 import codecs
 import heapq
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import repeat
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import regex
 
+from quoteladder.llm.words import text_bytes
+
 # The pieces that a byte-level tokenizer cuts a text into before it merges within each.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 SHORT_PIECE = 48
-REMEMBERED_PIECES = 1 << 17
+REMEMBERED_PIECES = 1 << 18
 
-_NO_RANK = 1 << 62
+_NO_RANK = 1 << 29
 
-Tokens = Sequence[int]
+Merge = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, the merge list, and the bytes of lookahead that it needs."""
+    """The bytes of each token id, the merge list, and the bytes of lookahead that it needs.
+
+    ``ranks[left][right]`` is the place of a pair in the merge list, and ``merged[rank]`` its token.
+    """
 
     token_bytes: list[bytes]
     byte_tokens: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     merged: list[int]
     special: dict[str, int]
     lookahead: int
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
-        """Read a byte-level BPE in the JSON format of the tokenizers library; refuse other kinds."""
+        """Read a byte-level BPE in the tokenizers library's JSON format; refuse other kinds."""
         described = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(described)
         ids = described["model"]["vocab"]
@@ -57,41 +66,49 @@ class Vocabulary:
         listed = described["model"]["merges"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        return cls(
-            token_bytes,
-            [ids[letter] for letter in letters],
-            {(left, right): rank for rank, (left, right, _) in enumerate(merges)},
-            [result for _, _, result in merges],
-            special,
-            sufficient_lookahead(merges, token_bytes),
-        )
-
-    def merge(self, piece: bytes) -> Tokens:
-        """The tokens of a piece: the pair of lowest rank is merged first, of equals the leftmost."""
-        tokens = list(map(self.byte_tokens.__getitem__, piece))
-        by = self._merge_by_scanning if len(tokens) <= SHORT_PIECE else self._merge_by_heap
-        return by(tokens)
+        return cls.of(token_bytes, [ids[letter] for letter in letters], merges, special)
 
-    def _merge_by_scanning(self, tokens: list[int]) -> Tokens:
-        rank_of = self.ranks.get
-        ranks = list(map(rank_of, pairwise(tokens), repeat(_NO_RANK)))
+    @classmethod
+    def of(
+        cls,
+        token_bytes: list[bytes],
+        byte_tokens: list[int],
+        merges: Sequence[Merge],
+        special: dict[str, int],
+    ) -> "Vocabulary":
+        """The vocabulary with these merges, each a left token, a right token and their result."""
+        ranks: list[dict[int, int]] = [{} for _ in token_bytes]
+        for rank, (left, right, _) in enumerate(merges):
+            ranks[left][right] = rank
+        merged = [result for _, _, result in merges]
+        lookahead = sufficient_lookahead(merges, token_bytes)
+        return cls(token_bytes, byte_tokens, ranks, merged, special, lookahead)
+
+    def merge(self, piece: bytes) -> list[int]:
+        """The tokens of a piece. The pair of lowest rank merges first, of equals the leftmost."""
+        tokens = list(map(self.byte_tokens.__getitem__, piece))
+        if len(tokens) > SHORT_PIECE:
+            return self._merge_by_heap(tokens)
+        table, merged = self.ranks, self.merged
+        ranks = list(map(dict.get, map(table.__getitem__, tokens), tokens[1:], repeat(_NO_RANK)))
         while ranks and (rank := min(ranks)) != _NO_RANK:
             at = ranks.index(rank)
-            tokens[at] = token = self.merged[rank]
+            tokens[at] = token = merged[rank]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], token), _NO_RANK)
+                ranks[at - 1] = table[tokens[at - 1]].get(token, _NO_RANK)
             if at < len(ranks):
-                ranks[at] = rank_of((token, tokens[at + 1]), _NO_RANK)
-        return tuple(tokens)
+                ranks[at] = table[token].get(tokens[at + 1], _NO_RANK)
+        return tokens
 
-    def _merge_by_heap(self, symbols: list[int]) -> Tokens:
+    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
+        """The same on a linked list, for pieces that are too long to scan for every merge."""
         tokens: list[int | None] = [None, *symbols, None]
         before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
         waiting: list[tuple[int, int]] = []
 
         def rank_at(at: int) -> int | None:
-            return self.ranks.get((tokens[at], tokens[after[at]]))
+            return None if tokens[at] is None else self.ranks[tokens[at]].get(tokens[after[at]])
 
         def offer(places: Iterable[int]) -> None:
             for at in places:
@@ -109,7 +126,7 @@ class Vocabulary:
         return [token for token in tokens if token is not None]
 
 
-def sufficient_lookahead(merges: Sequence[tuple[int, int, int]], token_bytes: list[bytes]) -> int:
+def sufficient_lookahead(merges: Sequence[Merge], token_bytes: list[bytes]) -> int:
     """How many bytes back from its end the tokens of a piece can change when the piece goes on.
 
     ``reach[t]`` is the farthest from the end that a token t can start while still in doubt. A merge
@@ -139,13 +156,13 @@ class Encoder:
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._special_starts = {text[:end] for text in longest_first for end in range(1, len(text))}
         self._longest_special = max(map(len, longest_first), default=0)
-        self._short_piece = _remembering(vocabulary)
+        self._short_pieces = _ShortPieces(vocabulary)
         self._maybe_special = self._undecided = ""
         self._open_piece = b""
 
-    def feed(self, text: str, *, last: bool = False) -> list[int]:
+    def feed(self, text: str, *, last: bool = False) -> array:
         """The tokens that have become final. After the ``last`` part, a new text begins."""
-        text, tokens, done = self._maybe_special + text, [], 0
+        text, tokens, done = self._maybe_special + text, array("i"), 0
         for match in self._special.finditer(text):
             if not last and match.start() >= self._start_of_doubt(text, done):
                 break
@@ -167,23 +184,23 @@ class Encoder:
         starts = range(max(len(text) - self._longest_special, earliest), len(text))
         return next((start for start in starts if text[start:] in self._special_starts), len(text))
 
-    def _feed_plain(self, text: str, last: bool) -> list[int]:
+    def _feed_plain(self, text: str, last: bool) -> array:
         pieces = PIECES.findall(self._undecided + text, concurrent=False)
         unfinished, self._undecided = ("", "") if last or not pieces else _take_unfinished(pieces)
-        tokens: list[int] = []
-        if self._open_piece and pieces:
-            tokens += self._stream(pieces.pop(0), ends=True)
-        all_short = max(map(len, pieces), default=0) <= SHORT_PIECE
-        tokens += chain.from_iterable(map(self._short_piece if all_short else self._whole, pieces))
-        tokens += self._stream(unfinished, ends=False)
-        return tokens
-
-    def _whole(self, piece: str) -> Iterable[int]:
-        return self._short_piece(piece) if len(piece) <= SHORT_PIECE else self._stream(piece, True)
-
-    def _stream(self, text: str, ends: bool) -> Iterator[int]:
+        tokens = self._stream(pieces.pop(0) if self._open_piece and pieces else "", ends=True)
+        try:
+            tokens.frombytes(b"".join(map(self._short_pieces.__getitem__, pieces)))
+        except KeyError:
+            for piece in pieces:
+                if len(piece) <= SHORT_PIECE:
+                    tokens.frombytes(self._short_pieces[piece])
+                else:
+                    tokens += self._stream(piece, ends=True)
+        return tokens + self._stream(unfinished, ends=False)
+
+    def _stream(self, text: str, ends: bool) -> array:
         """Go on with the open piece, a window of a few lookaheads at a time."""
-        vocabulary = self._vocabulary
+        vocabulary, tokens = self._vocabulary, array("i")
         step = max(8 * vocabulary.lookahead, SHORT_PIECE)
         for start in range(0, len(text), step):
             window = self._open_piece + text[start : start + step].encode()
@@ -193,8 +210,9 @@ class Encoder:
                 if given + len(vocabulary.token_bytes[token]) > len(window) - in_doubt:
                     break
                 given += len(vocabulary.token_bytes[token])
-                yield token
+                tokens.append(token)
             self._open_piece = window[given:]
+        return tokens
 
 
 class Decoder:
@@ -205,19 +223,33 @@ class Decoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._bytes_of = dict(enumerate(vocabulary.token_bytes)).get
+        self._token_bytes = pa.array(vocabulary.token_bytes, pa.large_binary())
         self._unfinished = b""
 
-    def feed(self, tokens: Iterable[int | None], *, last: bool = False) -> str:
+    def feed(self, tokens: Sequence[int], *, last: bool = False) -> str:
         """The text that has become final. After the ``last`` part, a new text begins."""
-        data = self._unfinished + b"".join(map(self._bytes_of, tokens, repeat(b"")))
+        ids = np.asarray(tokens, dtype=np.int64)
+        spelled = self._token_bytes.take(ids[(ids >= 0) & (ids < len(self._token_bytes))])
+        data = self._unfinished + text_bytes(spelled)[0].tobytes()
         text, used = codecs.utf_8_decode(data, "replace", last)
         self._unfinished = data[used:]
         return text
 
 
-def _remembering(vocabulary: Vocabulary) -> Callable[[str], Tokens]:
-    return lru_cache(REMEMBERED_PIECES)(lambda piece: vocabulary.merge(piece.encode()))
+class _ShortPieces(dict[str, bytes]):
+    """The packed tokens of short pieces, remembered up to a bound. Long ones raise ``KeyError``."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._merge = vocabulary.merge
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(piece) > SHORT_PIECE:
+            raise KeyError(piece)
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        packed = self[piece] = array("i", self._merge(piece.encode())).tobytes()
+        return packed
 
 
 def _take_unfinished(pieces: list[str]) -> tuple[str, str]:
