@@ -5,11 +5,11 @@ similarity, and a class is all that links connect. Texts are compared if they sh
 which puts them in one bucket. No bucket is cut short, and none is expanded into its pairs:
 
 1. Exact copies become one node before the bands are shuffled.
-2. Every node is compared with the most central node of each of its buckets. That settles a bucket
-   of near copies, however large, with one comparison per member.
-3. Members that did not match their centre (strays) are compared with all the others, in tiles of
-   bounded size that return a spanning forest. Where that would take many tiles, a count of
-   shingles first sets aside the members that have too few in common with anyone.
+2. Every node follows the most central node of each of its buckets, and is compared with it. That
+   settles a group of near copies, however large, with about one comparison per member.
+3. Followers that did not match their centre (strays) are compared with all its other followers, in
+   tiles of bounded size that return a spanning forest. Where that would take many tiles, a count
+   of shingles first sets aside the followers that have too few in common with anyone.
 
 A null text is an empty one, and all texts without words form one class.
 """
@@ -39,6 +39,8 @@ from quoteladder.operators.graphs import connected_components
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage, stage_measured
 
+_FOLLOWER = "centre long, node long, size long, stray boolean"
+
 
 @dataclass(frozen=True)
 class NearCopies:
@@ -64,7 +66,9 @@ def duplicate_classes(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataF
     kept. Rows that repeat it in id and text are marked as kept too; ``drop_duplicates`` keeps one.
     """
     sketch = transform_column(plain_text("text"), partial(_sketch, rule), "array<long>")
-    sketched = stage(docs.select("doc_id", text_digest("text").alias("digest"), sketch.alias("sketch")))
+    sketched = stage(
+        docs.select("doc_id", text_digest("text").alias("digest"), sketch.alias("sketch"))
+    )
     nodes = stage(
         sketched.groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch"))
@@ -99,38 +103,34 @@ def _sketch(rule: NearCopies, texts: pa.Array) -> pa.Array:
     """For each text, its number of shingles and then the hash of each band."""
     bags = Bags.of(texts, rule.shingle_words)
     buckets = band_hashes(signatures(bags, rule.bands * rule.band_rows), rule.bands)
-    return list_array(np.column_stack([bags.sizes, buckets]).ravel(), np.full(len(texts), 1 + rule.bands))
+    return list_array(
+        np.column_stack([bags.sizes, buckets]).ravel(), np.full(len(texts), 1 + rule.bands)
+    )
 
 
 def _links(docs: DataFrame, nodes: DataFrame, rule: NearCopies) -> DataFrame:
-    """Verified links (a, b) that connect whatever a comparison of all pairs in each bucket would."""
+    """Verified links (a, b) that connect all that comparing every pair in each bucket would."""
     involved = _involved(nodes, rule)
-    members = involved.select("node", "size", "centrality", F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(
-        F.expr("max(struct(centrality, node)).node AS centre"), F.count("*").alias("members")
-    )
-    led = stage(spread_join(members, centres, ["bucket"]).where("node <> centre").drop("centrality"))
+    members = involved.select("node", "centrality", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS centre"))
+    followers = spread_join(members, centres, ["bucket"]).where("node <> centre")
 
     bags = _bags(docs, nodes.join(involved, "node", "semi"), rule)
-    pairs = led.select("node", "centre").distinct().join(bags, "node")
+    pairs = followers.select("node", "centre").distinct().join(bags, "node")
     pairs = spread_join(pairs, bags.toDF("centre", "centre_bag"), ["centre"])
-    stars = stage(map_batches(pairs, partial(_similar_pairs, rule), "node long, centre long"))
-
-    matched = stars.withColumn("matched", F.lit(True))
-    marked = led.where("members > 2").join(matched, ["node", "centre"], "left")
-    marked = marked.selectExpr("bucket", "node", "size", "matched IS NULL AS stray")
-    return stars.toDF("a", "b").union(_links_of_strays(marked, bags, rule))
+    compared = stage(map_batches(pairs, partial(_compare_with_centres, rule), _FOLLOWER))
+    stars = compared.where("NOT stray").selectExpr("node AS a", "centre AS b")
+    return stars.union(_links_of_strays(compared, bags, rule))
 
 
 def _involved(nodes: DataFrame, rule: NearCopies) -> DataFrame:
-    """The nodes that share ``buckets``; the more they share them with, the higher ``centrality``."""
+    """The nodes that share ``buckets``, whose sizes add up to a node's ``centrality``."""
     banded = nodes.selectExpr("node", f"explode(slice(sketch, 2, {rule.bands})) AS bucket")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return stage(
         spread_join(banded, lookup_table(shared), ["bucket"])
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("members").alias("centrality"))
-        .join(nodes.selectExpr("node", "sketch[0] AS size"), "node")
     )
 
 
@@ -142,54 +142,60 @@ def _bags(docs: DataFrame, nodes: DataFrame, rule: NearCopies) -> DataFrame:
         return list_array(bags.as_sets(), bags.sizes)
 
     wanted = lookup_table(nodes.selectExpr("first_id AS doc_id", "digest", "node"))
-    texts = docs.select("doc_id", text_digest("text").alias("digest"), plain_text("text").alias("text"))
-    found = spread_join(texts, wanted, ["doc_id", "digest"], nulls_match=True).dropDuplicates(["node"])
-    return stage(found.select("node", transform_column(F.col("text"), as_sets, "array<long>").alias("bag")))
+    texts = docs.select(
+        "doc_id", text_digest("text").alias("digest"), plain_text("text").alias("text")
+    )
+    found = spread_join(texts, wanted, ["doc_id", "digest"], nulls_match=True)
+    found = found.dropDuplicates(["node"])
+    return stage(
+        found.select("node", transform_column(F.col("text"), as_sets, "array<long>").alias("bag"))
+    )
 
 
-def _links_of_strays(members: DataFrame, bags: DataFrame, rule: NearCopies) -> DataFrame:
-    """Compare each stray with every other member of its bucket."""
+def _links_of_strays(followers: DataFrame, bags: DataFrame, rule: NearCopies) -> DataFrame:
+    """Compare each stray with every other follower of its centre."""
     is_crowded = F.expr("stray_blocks > 1 OR blocks > 2")
-    unsettled, found = stage_measured(_unsettled(stage(members), rule), crowded=F.count_if(is_crowded))
+    unsettled, found = stage_measured(_unsettled(followers, rule), crowded=F.count_if(is_crowded))
     if found["crowded"]:
         hopeful = _without_hopeless(unsettled.where(is_crowded), bags, rule)
-        unsettled = unsettled.where(~is_crowded).union(_unsettled(hopeful, rule))
+        unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(hopeful, rule))
 
-    # The strays fill the first blocks of a bucket. Only those meet every other block.
+    # The strays fill the first blocks of a centre. Only those meet every other block.
     block = """if(stray, pmod(xxhash64(node), stray_blocks),
         stray_blocks + pmod(xxhash64(node), blocks - stray_blocks))"""
-    tiled = (
-        unsettled.withColumn("block", F.expr(block))
+    tiles = (
+        unsettled.join(bags, "node")
+        .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, if(stray, blocks, stray_blocks) - 1))"))
-        .selectExpr("bucket", "node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("centre", "low", "high", "block", "node", "bag")
     )
-    tiles = spread_join(tiled, bags, ["node"])
-    return map_groups(tiles, ["bucket", "low", "high"], partial(_tile_links, rule), "a long, b long")
+    return map_groups(tiles, tiles.columns[:3], partial(_tile_links, rule), "a long, b long")
 
 
-def _unsettled(members: DataFrame, rule: NearCopies) -> DataFrame:
-    """The members of the buckets where a stray has company, with the bucket's numbers of blocks."""
+def _unsettled(followers: DataFrame, rule: NearCopies) -> DataFrame:
+    """The followers of the centres where a stray has company, with their numbers of blocks."""
     load = F.greatest(F.col("size") / rule.block_shingles, F.lit(1 / rule.block_texts))
 
     def blocks(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1))).otherwise(0)))
 
-    buckets = members.groupBy("bucket").agg(
+    centres = followers.groupBy("centre").agg(
         blocks(F.col("stray")).alias("stray_blocks"),
         (blocks(F.col("stray")) + blocks(~F.col("stray"))).alias("blocks"),
         F.min("size").alias("smallest"),
-        F.count("*").alias("members"),
+        F.count("*").alias("followers"),
     )
-    return spread_join(members, buckets.where("stray_blocks > 0 AND members > 1"), ["bucket"])
+    return spread_join(followers, centres.where("stray_blocks > 0 AND followers > 1"), ["centre"])
 
 
-def _without_hopeless(members: DataFrame, bags: DataFrame, rule: NearCopies) -> DataFrame:
-    """Drop the members that share too few shingles with all the others together to match any one.
+def _without_hopeless(followers: DataFrame, bags: DataFrame, rule: NearCopies) -> DataFrame:
+    """Drop the followers that share too few shingles with all the others to match any one.
 
     That empties the buckets which a common passage has filled with unrelated texts.
     """
     own = (
-        bags.join(members.select("node").distinct(), "node")
+        bags.join(followers.select("node").distinct(), "node")
         .select("node", F.explode("bag").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
@@ -199,8 +205,8 @@ def _without_hopeless(members: DataFrame, bags: DataFrame, rule: NearCopies) ->
     )
     common = F.col("size") - F.zeroifnull("own")
     at_best = common / (F.col("size") + F.greatest(F.col("smallest") - common, F.lit(0)))
-    hopeful = members.join(own, "node", "left").where(at_best >= rule.similarity)
-    return stage(hopeful.select("bucket", "node", "size", "stray"))
+    hopeful = followers.join(own, "node", "left").where(at_best >= rule.similarity)
+    return stage(hopeful.select("centre", "node", "size", "stray"))
 
 
 def _sets(bags: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -208,14 +214,18 @@ def _sets(bags: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return np.split(shingles, offsets_of(sizes)[1:-1])
 
 
-def _similar_pairs(rule: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
-        overlap = len(np.intersect1d(left, right, assume_unique=True))
-        return overlap / (len(left) + len(right) - overlap) >= rule.similarity
+def _compare_with_centres(
+    rule: NearCopies, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def strays(own: np.ndarray, centre: np.ndarray) -> bool:
+        overlap = len(np.intersect1d(own, centre, assume_unique=True))
+        return overlap / (len(own) + len(centre) - overlap) < rule.similarity
 
     for batch in batches:
-        similar = list(map(is_similar, _sets(batch["bag"]), _sets(batch["centre_bag"])))
-        yield batch.select(["node", "centre"]).filter(similar)
+        sets = _sets(batch["bag"])
+        verdicts = list(map(strays, sets, _sets(batch["centre_bag"])))
+        columns = [batch["centre"], batch["node"], list(map(len, sets)), verdicts]
+        yield pa.record_batch(columns, names=["centre", "node", "size", "stray"])
 
 
 def _tile_links(rule: NearCopies, tile: pa.Table) -> pa.Table:
