@@ -47,7 +47,7 @@ class WordVectors:
 
     def group_sizes(self) -> np.ndarray:
         """For each column of ``pool``, how many columns of its kind there are."""
-        sizes = [self.table.shape[1], self.table.shape[1], LIKENESS_REACH, 1, 1]
+        sizes = [self.table.shape[1], self.table.shape[1], LIKENESS_REACH, 1]
         return np.repeat(sizes, sizes)
 
     def _pool(self, buckets: np.ndarray) -> np.ndarray:
@@ -64,9 +64,7 @@ class WordVectors:
         count = max(len(buckets), 1)
         mean = sums / count
         spread = np.sqrt(np.maximum(squares / count - mean**2, 0))
-        return np.concatenate(
-            [mean, spread, likeness / count, [np.linalg.norm(mean), np.log(count)]]
-        )
+        return np.concatenate([mean, spread, likeness / count, [np.log(count)]])
 
 
 def learn_word_vectors(docs: DataFrame, space: VectorSpace = VectorSpace()) -> WordVectors:
