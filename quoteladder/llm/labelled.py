@@ -1,10 +1,13 @@
 """Labelled documents, and the bounded sample of them that a classifier is fitted on."""
 
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +15,36 @@ from quoteladder.llm.batches import plain_text
 from quoteladder.llm.joins import lookup_table
 from quoteladder.operators.staging import stage
 
-# Every fifth row of a class is set aside for calibration, if each class has at least ten.
+# One text in five is set aside for calibration, if that leaves a few of each class on both sides.
 ASIDE_EVERY = 5
-FEWEST_TO_SPLIT = 10
+FEWEST_ON_A_SIDE = 3
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most rows and bytes of text to fit a classifier on. Each class may use half."""
+    """The most rows and bytes to fit a classifier on, half for each class, and bytes per text."""
 
     rows: int = 6_000
     text_bytes: int = 16 << 20
+    longest_text: int = 1 << 20
 
 
 @dataclass(frozen=True)
 class Sample:
-    """Distinct whole texts with their labels, and how many texts of each class there were."""
+    """Distinct whole texts in order of their draws, and how many of each class there were."""
 
-    texts: pa.Array
+    rows: DataFrame
+    is_drawn: Column
     labels: np.ndarray
     draws: np.ndarray
     available: tuple[int, int]
 
+    def fetch(self, value: Column) -> pa.Array:
+        """Compute something from each ``text`` in Spark, and fetch only that."""
+        table = self.rows.select("draw", "label", value.alias("value")).toArrow()
+        order = pc.sort_indices(table, [("draw", "ascending"), ("label", "ascending")])
+        return table["value"].combine_chunks().take(order)
+
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to tell apart."""
@@ -52,12 +63,14 @@ class Sample:
 
     def split(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows to learn from and those to calibrate on. A tiny sample serves as both."""
-        rows = np.arange(len(self.labels))
-        classes = [rows[self.labels == label] for label in (0, 1)]
-        if min(map(len, classes)) < FEWEST_TO_SPLIT:
-            return rows, rows
-        aside = np.concatenate([members[ASIDE_EVERY - 1 :: ASIDE_EVERY] for members in classes])
-        return np.setdiff1d(rows, aside), aside
+        is_aside = self.draws % ASIDE_EVERY == 0
+        if np.bincount(2 * is_aside + (self.labels == 1), minlength=4).min() < FEWEST_ON_A_SIDE:
+            return (np.arange(len(self.labels)),) * 2
+        return np.flatnonzero(~is_aside), np.flatnonzero(is_aside)
+
+    def is_unseen(self) -> Column:
+        """Whether a labelled text was left out of the sample or set aside within it."""
+        return ~self.is_drawn | (F.pmod("draw", F.lit(ASIDE_EVERY)) == 0)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, *carried: Column | str) -> DataFrame:
@@ -81,26 +94,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, *carried: Column | str) -
 
 
 def draw_sample(labelled: DataFrame, bound: SampleBound) -> Sample:
-    """Fetch the texts of each class that have the smallest draws and fit within the bound."""
+    """As many texts of each class, by ascending draw, as fit within the bound."""
     distinct = stage(labelled.select("label", "draw", "bytes").distinct())
     available = dict(distinct.groupBy("label").count().collect())
-    chosen = []
+    room = bound.text_bytes // 2
+    chosen, is_drawn = [], F.lit(False)
     for label in available:
-        room = bound.text_bytes // 2
-        for row in distinct.where(F.col("label") == label).orderBy("draw").take(bound.rows // 2):
-            if row.bytes <= room:
-                room -= row.bytes
-                chosen.append(row.draw)
-    wanted = labelled.where(has_draw_among(chosen)).select("draw", "label", "text")
-    fetched = wanted.distinct().toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+        eligible = (F.col("label") == label) & (F.col("bytes") <= min(bound.longest_text, room))
+        first = distinct.where(eligible).orderBy("draw").take(bound.rows // 2)
+        if fitting := bisect_right(list(accumulate(row.bytes for row in first)), room):
+            chosen += [(row.draw, label) for row in first[:fitting]]
+            is_drawn |= eligible & (F.col("draw") <= first[fitting - 1].draw)
+    chosen.sort()
     return Sample(
-        fetched["text"].combine_chunks(),
-        fetched["label"].to_numpy().astype(np.float32),
-        fetched["draw"].to_numpy(),
+        labelled.where(is_drawn).select("draw", "label", "text").dropDuplicates(["draw", "label"]),
+        is_drawn,
+        np.array([label for _, label in chosen], dtype=np.float32),
+        np.array([draw for draw, _ in chosen], dtype=np.int64),
         (available.get(0, 0), available.get(1, 0)),
     )
-
-
-def has_draw_among(draws: list[int]) -> Column:
-    """Whether a labelled text is one of those of a sample."""
-    return F.expr(f"draw IN ({', '.join(f'{draw}L' for draw in draws)})" if draws else "false")

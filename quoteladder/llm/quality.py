@@ -6,13 +6,14 @@ share of good labels (0.5 without any, so that nothing is dropped).
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteladder.llm.batches import chunks, plain_text, transform_column
+from quoteladder.llm.batches import list_array, plain_text, transform_column
 from quoteladder.llm.labelled import SampleBound, draw_sample, labelled_texts
 from quoteladder.llm.learning import (
     Adam,
@@ -22,6 +23,7 @@ from quoteladder.llm.learning import (
     sigmoid,
     train_until_stalled,
 )
+from quoteladder.llm.vectors import as_matrix
 from quoteladder.llm.word_vectors import VectorSpace, WordVectors, learn_word_vectors
 from quoteladder.operators.staging import scratch_scope
 
@@ -100,10 +102,11 @@ def fit_quality(
     """
     with scratch_scope():
         sample = draw_sample(labelled_texts(docs, labels), bound)
-    if not sample.has_both_classes:
-        return QualityModel(None, None, Calibration(shift=sample.log_odds))
-    vectors = learn_word_vectors(docs, space)
-    features = np.concatenate([vectors.pool(texts) for texts in chunks(sample.texts)])
+        if not sample.has_both_classes:
+            return QualityModel(None, None, Calibration(shift=sample.log_odds))
+        vectors = learn_word_vectors(docs, space)
+        pooled = transform_column(F.col("text"), partial(_pooled, vectors), "array<float>")
+        features = as_matrix(sample.fetch(pooled))
 
     random = np.random.default_rng(seed)
     learned, aside = sample.split()
@@ -132,3 +135,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least the threshold, unchanged and unshuffled."""
     return docs.where(model.score("text") >= threshold)
+
+
+def _pooled(vectors: WordVectors, texts: pa.Array) -> pa.Array:
+    rows = vectors.pool(texts).astype(np.float32)
+    return list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))

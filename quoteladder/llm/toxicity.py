@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quoteladder.llm.batches import plain_text, transform_column
-from quoteladder.llm.labelled import SampleBound, draw_sample, has_draw_among, labelled_texts
+from quoteladder.llm.labelled import SampleBound, draw_sample, labelled_texts
 from quoteladder.llm.learning import Calibration, fit_temperature
 from quoteladder.llm.text_cnn import Architecture, TextCnn, train_cnn
 from quoteladder.operators.staging import scratch_scope
@@ -75,11 +75,12 @@ def fit_toxicity(
         if not sample.has_both_classes:
             return ToxicityModel(None, Calibration(shift=sample.log_odds), usual_threshold)
         learned, aside = sample.split()
-        network, logits = train_cnn(sample.texts, sample.labels, (learned, aside), shape, seed)
+        texts = sample.fetch(F.col("text"))
+        network, logits = train_cnn(texts, sample.labels, (learned, aside), shape, seed)
         calibration = Calibration(fit_temperature(logits, sample.labels[aside]), sample.shift)
         model = ToxicityModel(network, calibration, usual_threshold)
 
-        unseen = labelled.where(~has_draw_among(sample.draws[learned].tolist()))
+        unseen = labelled.where(sample.is_unseen())
         scored = unseen.select("lang", "label", model.score("text").alias("score"))
         return replace(model, thresholds=language_thresholds(scored, usual_threshold))
 

@@ -161,7 +161,7 @@ def test_a_sample_has_distinct_whole_texts_with_clear_labels_within_its_bound(sp
     for bound, per_class in [(SampleBound(8, 10_000), 4), (SampleBound(100, 120), 6)]:
         sample = draw_sample(labelled, bound)
         assert sample.available == (30, 11)
-        assert len(set(sample.texts.to_pylist()) & set(texts)) == 2 * per_class
+        assert len(set(sample.fetch(F.col("text")).to_pylist()) & set(texts)) == 2 * per_class
         assert sample.labels.sum() == per_class
 
 
