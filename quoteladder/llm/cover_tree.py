@@ -79,6 +79,10 @@ class CoverTree:
         """The nodes one level down."""
         return np.arange(self.first_child[node], self.first_child[node + 1])
 
+    def ranges(self, nodes: Nodes) -> np.ndarray:
+        """The nodes' starts and their ends, as two rows."""
+        return np.stack([self.starts[nodes], self.ends[nodes]])
+
     def is_leaf(self, nodes: Nodes) -> np.ndarray:
         """Whether each node covers only its own point."""
         return self.ends[nodes] - self.starts[nodes] == 1

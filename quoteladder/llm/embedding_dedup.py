@@ -88,9 +88,8 @@ def similar_pairs(
     trees = _with_trees(_block_pairs(blocks, cosine), blocks)
     pairs = map_batches(trees, partial(_list_pairs, cosine), "left long, right long")
     for side in ("left", "right"):
-        pairs = spread_join(
-            pairs, points.select("point", "first_id").toDF(side, f"{side}_id"), [side]
-        )
+        ids = points.select("point", "first_id").toDF(side, f"{side}_id")
+        pairs = spread_join(pairs, ids, [side])
     return pairs.selectExpr("least(left_id, right_id) AS a", "greatest(left_id, right_id) AS b")
 
 
@@ -111,9 +110,9 @@ def _blocks(rows: DataFrame, block_points: int) -> tuple[DataFrame, DataFrame]:
         rows.where("vector IS NOT NULL")
         .groupBy("fingerprint", "space")
         .agg(
-            *map(
-                F.expr, ("first(vector) AS vector", "min(vec_id) AS first_id", "count(*) AS copies")
-            )
+            F.first("vector").alias("vector"),
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("copies"),
         )
         .withColumn("corner", transform_column(F.col("vector"), _corners, "long"))
         .withColumn("point", F.monotonically_increasing_id())
@@ -203,25 +202,17 @@ def _count_and_merge(cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterat
     for left, right in _tree_pairs(batches):
         ids = left.ids if left is right else np.concatenate([left.ids, right.ids])
         shift = len(ids) - len(right.ids)
-        weights = offsets_of(left.copies), offsets_of(right.copies)
+        left_copies, right_copies = offsets_of(left.copies), offsets_of(right.copies)
         # A node's points are a range, so it is enough to note where each range starts and ends.
         near, chained = np.zeros((2, len(ids) + 1), dtype=np.int64)
         forest = Forest(len(ids))
         for a, b in near_nodes(left, right, cosine):
-            sides = [
-                (
-                    left.starts[a],
-                    left.ends[a],
-                    weights[1][right.ends[b]] - weights[1][right.starts[b]],
-                )
-            ]
-            if left is not right:
-                copies = weights[0][left.ends[a]] - weights[0][left.starts[a]]
-                sides.append((right.starts[b] + shift, right.ends[b] + shift, copies))
-            for starts, ends, copies in sides:
-                _add_to_ranges(near, starts, ends, copies)
+            ours, theirs = left.ranges(a), right.ranges(b)
+            sides = [(ours, right_copies[theirs]), (theirs + shift, left_copies[ours])]
+            for (starts, ends), (before, through) in sides[:1] if left is right else sides:
+                _add_to_ranges(near, starts, ends, through - before)
                 _add_to_ranges(chained, starts + 1, ends, 1)
-            forest.link(left.starts[a], right.starts[b] + shift)
+            forest.link(ours[0], theirs[0] + shift)
         followers = np.flatnonzero(chained.cumsum())
         forest.link(followers - 1, followers)
         linked = np.flatnonzero(near := near.cumsum())
