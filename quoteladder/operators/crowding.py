@@ -75,11 +75,11 @@ class CrowdedGroups:
 
         large = _large_groups(rows, self._group, limit).persist()
         try:
-            found = self._remember(large)
+            self.count = self._remember(large)
         finally:
             large.unpersist()
-        if found:
-            _log.info("spreading %d crowded groups of (%s)", found, ", ".join(keys))
+        if self.count:
+            _log.info("spreading %d crowded groups of (%s)", self.count, ", ".join(keys))
 
     def split(self, rows: DataFrame) -> Lanes:
         """Divide any frame that has the same keys."""

@@ -17,7 +17,7 @@ from quoteladder.operators.crowding import CrowdedGroups, Lanes
 from quoteladder.operators.grouping import SORT_PREFIX, gather, windowed
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.quantiles import exact_quantiles
-from quoteladder.operators.staging import stage, stage_measured
+from quoteladder.operators.staging import stage
 from quoteladder.policy import RatioLimits
 from quoteladder.pricing.quotes import is_identified
 from quoteladder.sources.schemas import CLEAN_QUOTES, schema_of
@@ -60,17 +60,17 @@ def rate_and_stage(
     The quotes of crowded markets pass through the same shuffle, but each as a market of its own.
     They are then rated properly from the staged table.
     """
-    apart = crowded.mark(clean, "_apart").withColumn("_apart", F.expr("if(_apart, quote_id, NULL)"))
-    rounds = Observation()
-    rated = _rate_within(apart, [*_ALL_REGIONS, "_apart"], [*MARKET, "_apart"]).drop("n_calls")
-    rated = rated.observe(rounds, F.max("round").alias("last"))
-    staged, found = stage_measured(
-        rated.where(wanted | F.isnotnull("_apart")), apart=F.count("_apart")
-    )
-    done = staged.where("_apart IS NULL").drop("_apart")
-    if found["apart"]:
-        again = _rate_staged(staged.where("_apart IS NOT NULL").select(*clean.columns))
-        done = done.unionByName(stage(again.where(wanted).select(*done.columns)))
+    marked = crowded.mark(clean, "_crowded").selectExpr("*", "if(_crowded, quote_id, NULL) AS _own")
+    # A key that Spark can see to be constant would cost a second shuffle.
+    own = ["_own"] if crowded.count else []
+    rated, rounds = _rate_within(marked, [*_ALL_REGIONS, *own], [*MARKET, *own]), Observation()
+    rated = rated.observe(rounds, F.max("round").alias("last")).where(wanted | F.col("_crowded"))
+    columns = [*clean.columns, *FIGURES]
+    staged = stage(rated.select(*columns, "_crowded"))
+    done = staged.where("NOT _crowded").select(*columns)
+    if crowded.count:
+        again = _rate_staged(staged.where("_crowded").select(*clean.columns))
+        done = done.union(stage(again.where(wanted).select(*columns)))
     return done, rounds.get.get("last")
 
 

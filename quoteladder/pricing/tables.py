@@ -30,15 +30,20 @@ class SharedRating:
     @property
     def price_range(self) -> DataFrame:
         """What each item has recently cost at each quantity."""
-        return history.price_ranges(self._recent(self.policy.history_rounds))
+        rated = history.recent_quotes(self.rated, self.latest_round, self.policy.history_rounds)
+        lanes = history.crowded_parts(rated).split(rated)
+        # Items are described only after the shuffle, as that makes the rows much longer.
+        lanes = lanes.map(lambda few: few.repartition("part_no"), lambda many: many)
+        recent = lanes.map(partial(self._reasonable, rounds=self.policy.history_rounds))
+        return recent.map(history.small_item_ranges, history.price_ranges).union()
 
     @property
     def current_prices(self) -> DataFrame:
         """What each item costs in the latest round."""
-        return current.current_prices(self._recent(rounds=1))
+        return current.current_prices(self._reasonable(self.rated, rounds=1))
 
-    def _recent(self, rounds: int) -> DataFrame:
-        reasonable = calls.reasonable(quotes.describe_items(self.rated), self.policy.limits)
+    def _reasonable(self, rated: DataFrame, rounds: int) -> DataFrame:
+        reasonable = calls.reasonable(quotes.describe_items(rated), self.policy.limits)
         return history.recent_quotes(reasonable, self.latest_round, rounds)
 
 

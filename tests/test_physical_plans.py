@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quoteladder.demand import queries as demand
 from quoteladder.market import queries as market
 from quoteladder.operators.joins import spread_join
+from quoteladder.operators.staging import stage
+from quoteladder.pricing import calls
 from quoteladder.pricing import queries as pricing
 from quoteladder.pricing.tables import PriceTables
 
@@ -34,6 +36,16 @@ def test_the_price_tables_take_one_scan_and_one_shuffle(spark, sample_dir, plan_
     assert not [step for step in steps if re.search("Python|Join|Cartesian", step)]
 
 
+def test_a_shared_rating_takes_one_scan_and_one_shuffle(
+    any_spark, awkward_dir, plan_of, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(calls, "stage", lambda frame: plans.append(plan_of(frame)) or stage(frame))
+    PriceTables.read(any_spark, awkward_dir).rate_once(whole_period=True)
+    steps = operators([plan for plan in plans if "raw_quotes" in plan][-1])
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 1)
+
+
 def test_market_reports_stay_within_that_shuffle(spark, sample_dir, plan_of):
     steps = operators(plan_of(market.cheapest_distributors(spark, sample_dir)))
     assert steps.count("Exchange") == 1
