@@ -25,6 +25,9 @@ from quoteladder.operators.staging import stage, stage_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark's name for an output file: the number of the task that wrote it, and its number there.
+_FILE_NUMBERS = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -92,7 +95,8 @@ def with_stored_order(docs: DataFrame) -> DataFrame:
     Spark writes a sorted table to files numbered in that order, but reads the largest files first.
     """
     place = F.struct(
-        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
+        F.regexp_extract(F.input_file_name(), _FILE_NUMBERS, 1).try_cast("long").alias("task"),
+        F.regexp_extract(F.input_file_name(), _FILE_NUMBERS, 2).try_cast("long").alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
