@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.operators.concurrency import together
 from quoteladder.policy import PricePolicy
+from quoteladder.pricing.shared import SharedRating
 from quoteladder.pricing.sheet import SHEET, price_sheet
-from quoteladder.pricing.tables import PriceTables, SharedRating
+from quoteladder.pricing.tables import PriceTables
 from quoteladder.sources import schemas, sinks
 from quoteladder.sources.archive import Archive
 
@@ -65,7 +66,7 @@ def refresh_prices(
 def store_price_tables(rating: SharedRating, outputs: PriceOutputs) -> None:
     """Replace the stored price ranges and current prices."""
     together(
-        rating.rated.sparkSession,
+        rating.spark,
         lambda: sinks.store(rating.price_range, outputs.price_range),
         lambda: sinks.store(rating.current_prices, outputs.current_prices),
     )

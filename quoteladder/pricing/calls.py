@@ -8,7 +8,7 @@ quote carries its ladder's median and highest price, its market's level and thei
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteladder.functions.ladders import median_price
@@ -52,26 +52,17 @@ def rate_by_part(clean: DataFrame, crowded_parts: CrowdedGroups) -> Lanes:
     )
 
 
-def rate_and_stage(
-    clean: DataFrame, crowded: CrowdedGroups, wanted: Column
-) -> tuple[DataFrame, int | None]:
-    """The ``wanted`` ones of the rated quotes, staged, and the last round of all, from one scan.
+def rate_unless_crowded(clean: DataFrame, crowded_parts: CrowdedGroups) -> DataFrame:
+    """``rate_by_part`` with a single scan, which leaves the crowded parts to be rated later.
 
-    The quotes of crowded markets pass through the same shuffle, but each as a market of its own.
-    They are then rated properly from the staged table.
+    Their quotes pass through the same shuffle, each as a market of its own. They have an
+    ``unrated_id``, and their figures mean nothing.
     """
-    marked = crowded.mark(clean, "_crowded").selectExpr("*", "if(_crowded, quote_id, NULL) AS _own")
+    marked = crowded_parts.mark(clean, "unrated_id")
+    marked = marked.withColumn("unrated_id", F.expr("if(unrated_id, quote_id, NULL)"))
     # A key that Spark can see to be constant would cost a second shuffle.
-    own = ["_own"] if crowded.count else []
-    rated, rounds = _rate_within(marked, [*_ALL_REGIONS, *own], [*MARKET, *own]), Observation()
-    rated = rated.observe(rounds, F.max("round").alias("last")).where(wanted | F.col("_crowded"))
-    columns = [*clean.columns, *FIGURES]
-    staged = stage(rated.select(*columns, "_crowded"))
-    done = staged.where("NOT _crowded").select(*columns)
-    if crowded.count:
-        again = _rate_staged(staged.where("_crowded").select(*clean.columns))
-        done = done.union(stage(again.where(wanted).select(*columns)))
-    return done, rounds.get.get("last")
+    own = ["unrated_id"] if crowded_parts.count else []
+    return _rate_within(marked, ["part_no", *own], [*MARKET, *own])
 
 
 def rate_against(quotes: DataFrame, levels: DataFrame) -> DataFrame:

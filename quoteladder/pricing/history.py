@@ -26,12 +26,13 @@ from quoteladder.sources.schemas import PRICE_RANGE
 TIERS_PER_ITEM = 3_000
 _TIERS = "size(tiers.quantity) + 1"
 _TIERS_PER_SHARE = 200
+_RAW_ITEM = ("distributor", *ITEM_ATTRIBUTES)
 
 # An item's prices are held in memory for at most this many quantities at a time.
 _QUANTITIES_AT_ONCE = 256
 
 # Quotes of an item that are equal in these columns are one observation.
-_OBSERVATION = ("round", "is_current", *TERMS, "tiers")
+OBSERVATION = ("round", "is_current", *TERMS, "tiers")
 _HISTORY = ("quote_id AS first_quote_id", "quantity", "round", *ITEM, *TERMS, "price")
 _OWN_QUANTITIES = "array_append(tiers.quantity, if(is_current, stock, NULL))"
 
@@ -69,15 +70,27 @@ def crowded_parts(quotes: DataFrame) -> CrowdedGroups:
 
     Quotes whose items are not described yet will do.
     """
-    limit = WorkLimit(TIERS_PER_ITEM, _TIERS, per=("distributor", *ITEM_ATTRIBUTES))
-    return CrowdedGroups(quotes, ["part_no"], limit)
+    return CrowdedGroups(quotes, ["part_no"], WorkLimit(TIERS_PER_ITEM, _TIERS, per=_RAW_ITEM))
+
+
+def parts_too_large_to_gather(quotes: DataFrame) -> CrowdedGroups:
+    """Those of the ``crowded_parts`` that can be told without reading a ladder.
+
+    The items of all others fit one row each, on which ``is_heavy`` then tells the rest.
+    """
+    return CrowdedGroups(quotes, ["part_no"], WorkLimit(TIERS_PER_ITEM, per=_RAW_ITEM))
+
+
+def is_heavy() -> Column:
+    """Whether an item's gathered ``observations`` have too many tiers for ``ranges_of_items``."""
+    return F.expr("size(flatten(observations.tiers)) + size(observations)") > TIERS_PER_ITEM
 
 
 def small_item_history(recent: DataFrame) -> DataFrame:
     """``price_history`` for items that are known to fit one task."""
     quotes, item = windowed(recent, ITEM)
-    seen = F.expr(f"struct({', '.join(_OBSERVATION)})")
-    alike_together = item.orderBy(*_OBSERVATION, "quote_id")
+    seen = F.expr(f"struct({', '.join(OBSERVATION)})")
+    alike_together = item.orderBy(*OBSERVATION, "quote_id")
     observations = (
         quotes.withColumn("repeated", F.lag(seen).over(alike_together).eqNullSafe(seen))
         .where("NOT repeated")
@@ -88,7 +101,13 @@ def small_item_history(recent: DataFrame) -> DataFrame:
 
 
 def small_item_ranges(recent: DataFrame) -> DataFrame:
-    """``price_ranges`` for items that are known to fit one task. Each is worked on as one row."""
+    """``price_ranges`` for items that are known to fit one task."""
+    observations = F.collect_list(F.struct(*OBSERVATION)).alias("observations")
+    return ranges_of_items(gather(recent, ITEM, observations))
+
+
+def ranges_of_items(items: DataFrame) -> DataFrame:
+    """``price_ranges`` within rows that each hold an item and all its ``observations``."""
     observations, prices = F.col("observations"), F.col("prices")
 
     def own_quantities(seen: Column) -> Column:
@@ -102,11 +121,10 @@ def small_item_ranges(recent: DataFrame) -> DataFrame:
         found = F.filter(F.transform(observations, offered), lambda price: price > 0)
         return F.struct(quantity.alias("quantity"), F.sort_array(found).alias("prices"))
 
-    distinct = F.expr(f"array_distinct(collect_list(struct({', '.join(_OBSERVATION)})))")
     wanted = F.array_distinct(F.flatten(F.transform(observations, own_quantities)))
     some_wanted = F.expr(f"slice(wanted, start, {_QUANTITIES_AT_ONCE})")
     return (
-        gather(recent, ITEM, distinct.alias("observations"))
+        items.withColumn("observations", F.array_distinct(observations))
         .withColumn("wanted", wanted)
         .selectExpr("*", f"explode(sequence(1, size(wanted), {_QUANTITIES_AT_ONCE})) AS start")
         .select("*", F.inline(F.transform(some_wanted, with_prices)))
@@ -127,12 +145,12 @@ def small_item_ranges(recent: DataFrame) -> DataFrame:
 
 def _by_size(recent: DataFrame, crowded: CrowdedGroups | None = None) -> Lanes:
     """The quotes of the small items, and the distinct observations of the crowded ones."""
-    needed = recent.selectExpr(*ITEM, *_OBSERVATION, "quote_id")
+    needed = recent.selectExpr(*ITEM, *OBSERVATION, "quote_id")
     quotes = (crowded or crowded_items(recent)).split(needed)
     if quotes.crowded is None:
         return quotes
     first = F.min("quote_id").alias("quote_id")
-    distinct = stage(gather(quotes.crowded, [*ITEM, *_OBSERVATION], first))
+    distinct = stage(gather(quotes.crowded, [*ITEM, *OBSERVATION], first))
     observations = crowded_items(distinct).split(distinct)
     return Lanes(quotes.ordinary.unionByName(observations.ordinary), observations.crowded)
 

@@ -1,52 +1,18 @@
 """The chain of tables that is derived from raw quotes, wired together under one policy."""
 
-from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteladder.operators.crowding import CrowdedGroups, Lanes, Plan
 from quoteladder.operators.joins import spread_join
 from quoteladder.policy import Period, PricePolicy
 from quoteladder.pricing import calls, current, history, offers, quotes
+from quoteladder.pricing.shared import SharedRating
 from quoteladder.sources.schemas import CLEAN_QUOTES
 from quoteladder.sources.tables import read_table
 
 
-@dataclass(frozen=True)
-class SharedRating:
-    """The main price tables, all derived from one staged table of rated quotes."""
-
-    rated: DataFrame
-    latest_round: int | None
-    policy: PricePolicy
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The distinct ladders that are absurd for their market, in the rounds that were rated."""
-        return calls.rejected(self.rated, self.policy.limits)
-
-    @property
-    def price_range(self) -> DataFrame:
-        """What each item has recently cost at each quantity."""
-        rated = history.recent_quotes(self.rated, self.latest_round, self.policy.history_rounds)
-        lanes = history.crowded_parts(rated).split(rated)
-        # Items are described only after the shuffle, as that makes the rows much longer.
-        lanes = lanes.map(lambda few: few.repartition("part_no"), lambda many: many)
-        recent = lanes.map(partial(self._reasonable, rounds=self.policy.history_rounds))
-        return recent.map(history.small_item_ranges, history.price_ranges).union()
-
-    @property
-    def current_prices(self) -> DataFrame:
-        """What each item costs in the latest round."""
-        return current.current_prices(self._reasonable(self.rated, rounds=1))
-
-    def _reasonable(self, rated: DataFrame, rounds: int) -> DataFrame:
-        reasonable = calls.reasonable(quotes.describe_items(rated), self.policy.limits)
-        return history.recent_quotes(reasonable, self.latest_round, rounds)
-
-
 class PriceTables:
     """Each attribute is one derived table, planned when it is first asked for.
 
@@ -161,20 +127,19 @@ class PriceTables:
 
         Only the history's rounds are rated, unless rejected calls are wanted for the whole period.
         """
-        rounds = self.policy.history_rounds
-        latest = quotes.last_dated_round(self.raw, self.policy.period)
-        while latest is not None:
-            recent = self.policy.period.of_rounds(latest - rounds + 1, latest)
-            placed = self._placed if whole_period else self._placed_in(recent)
-            wanted = (F.col("round") > latest - rounds) | calls.is_rejected(self.policy.limits)
-            rated, last = calls.rate_and_stage(
-                self._usable(placed), calls.crowded_markets(placed), wanted
-            )
-            if last == latest or self.latest_round == latest:
-                return SharedRating(rated, latest, self.policy)
-            # The last round had quotes but no clean one, so the history starts earlier.
-            latest = self.latest_round
-        return SharedRating(self.rated, None, self.policy)
+
+        def up_to(latest: int | None) -> SharedRating:
+            recent = self._placed_in_last(self.policy.history_rounds, latest)
+            placed = self._placed if whole_period else recent
+            crowded = history.parts_too_large_to_gather(placed)
+            return SharedRating(self._usable(placed), crowded, latest, self.policy)
+
+        # The dates alone nearly always tell the latest round. Rarely it turns out to have no clean
+        # quote, and the history starts earlier.
+        rating = up_to(guess := quotes.last_dated_round(self.raw, self.policy.period))
+        if rating.has_latest_round or guess == self.latest_round:
+            return rating
+        return up_to(self.latest_round)
 
     def with_few_distributors(self) -> "PriceTables":
         """These tables, after checking that all distributors can be gathered or paired."""
@@ -208,18 +173,18 @@ class PriceTables:
 
     @cached_property
     def _latest(self) -> Lanes:
-        placed = self._placed_in_last(rounds=1)
+        placed = self._placed_in_last(1, self.latest_round)
         return self._reasonable_by_part(placed, CrowdedGroups(placed, ["part_no"]))
 
     @cached_property
     def _recent(self) -> Lanes:
         rounds = self.policy.history_rounds
-        placed = self._placed_in_last(rounds)
+        placed = self._placed_in_last(rounds, self.latest_round)
         mark = partial(history.recent_quotes, latest_round=self.latest_round, rounds=rounds)
         return self._reasonable_by_part(placed, history.crowded_parts(placed)).map(mark)
 
-    def _placed_in_last(self, rounds: int) -> DataFrame:
-        if (latest := self.latest_round) is None:
+    def _placed_in_last(self, rounds: int, latest: int | None) -> DataFrame:
+        if latest is None:
             return self._placed
         return self._placed_in(self.policy.period.of_rounds(latest - rounds + 1, latest))
 

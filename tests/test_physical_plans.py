@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from quoteladder.demand import queries as demand
 from quoteladder.market import queries as market
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage
-from quoteladder.pricing import calls
+from quoteladder.operators.staging import stage_measured
 from quoteladder.pricing import queries as pricing
+from quoteladder.pricing import shared
 from quoteladder.pricing.tables import PriceTables
 
 
@@ -40,9 +40,14 @@ def test_a_shared_rating_takes_one_scan_and_one_shuffle(
     any_spark, awkward_dir, plan_of, monkeypatch
 ):
     plans = []
-    monkeypatch.setattr(calls, "stage", lambda frame: plans.append(plan_of(frame)) or stage(frame))
+
+    def recording(frame, **measures):
+        plans.append(plan_of(frame))
+        return stage_measured(frame, **measures)
+
+    monkeypatch.setattr(shared, "stage_measured", recording)
     PriceTables.read(any_spark, awkward_dir).rate_once(whole_period=True)
-    steps = operators([plan for plan in plans if "raw_quotes" in plan][-1])
+    steps = operators(plans[-1])
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 1)
 
 

@@ -145,6 +145,7 @@ def test_an_item_is_crowded_by_its_tiers_and_priced_alike_either_way(spark, monk
     spread = tables_of(spark, quotes)
     ranges = spread.price_range.collect()
     prices = spread.price_history.select("first_quote_id", "quantity", "price").collect()
+    assert_same_rows(spread.rate_once().price_range, ranges)
     monkeypatch.setattr(history, "TIERS_PER_ITEM", 10_000)
     whole = tables_of(spark, quotes)
     assert_same_rows(whole.price_range, ranges)
