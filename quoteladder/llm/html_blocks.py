@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from operator import attrgetter
 
 import numpy as np
@@ -22,6 +23,9 @@ FEATURES = (
 )
 _PURPOSES = ("header", "furniture", "content")
 
+# Unmarked comments have to be this many times as long as the titled article to be taken for it.
+TITLE_WEIGHT = 6
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -51,6 +55,7 @@ _FURNITURE_WORDS = _names(
     "responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget"
 )
+_FURNITURE_STEMS = tuple(word for word in _FURNITURE_WORDS if len(word) >= 6)
 _CONTENT_WORDS = _names("article content entry main post story")
 
 _MARKUP = re.compile(
@@ -67,7 +72,7 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that isn't inline, with the unlinked words in it, in all and as its own prose."""
+    """An element that isn't inline, with the number of words in it."""
 
     tag: str
     attributes: str
@@ -76,7 +81,6 @@ class Element:
     is_unseen: bool = False
     holds_title: bool = False
     words: int = 0
-    own_words: float = 0
 
 
 @dataclass(frozen=True, slots=True)
@@ -163,9 +167,9 @@ class Page:
         that look like it and share a title with it.
         """
         candidates = (element for element, within in around.items() if within <= {"content"})
+        prose = self._prose()
         outer = densest = max(
-            candidates,
-            key=lambda element: (bool(element.own_words and around[element]), element.own_words),
+            candidates, key=lambda it: (bool(prose[it] and around[it]), prose[it])
         )
         while outer is not None and outer.tag != "article":
             outer = outer.parent
@@ -175,6 +179,23 @@ class Page:
         looks = attrgetter("parent", "tag", "attributes", "holds_title")
         return [element for element in self._elements if looks(element) == looks(densest)]
 
+    def _prose(self) -> Counter[Element]:
+        """The unlinked words in each element's own paragraphs. Those under a title weigh more."""
+        titled = {
+            _holder(block.element)
+            for title, after in pairwise(self.blocks)
+            if title.element.tag == "h1" and not title.link_density
+            for block in (title, after)
+            if _holder(block.element).tag != "body"
+        }
+        parents, prose = {element.parent for element in self._elements}, Counter()
+        for block in self.blocks:
+            is_paragraph = block.element not in parents and block.element.parent in titled
+            holder = block.element.parent if is_paragraph else _holder(block.element)
+            weight = TITLE_WEIGHT if holder in titled else 1
+            prose[holder] += weight * block.words * (1 - block.link_density)
+        return prose
+
     def _within(self, outer: Iterable[Element | None]) -> set[Element | None]:
         inside = set(outer)
         for element in self._elements:
@@ -239,15 +260,14 @@ class Page:
             density = self._linked_letters / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, len(words), density, self._current))
             self._current.words += len(words)
-            self._credit(len(words) * (1 - density))
         self._texts, self._linked_letters = [], 0
 
-    def _credit(self, words: float) -> None:
-        """Count words as the prose of the nearest element that is more than a paragraph or list."""
-        holder = self._current
-        for _ in range(4):
-            holder = holder.parent if holder.tag in _WITHIN_PROSE else holder
-        holder.own_words += words
+
+def _holder(element: Element) -> Element:
+    """The element itself, or the nearest around it that is more than a paragraph or list."""
+    for _ in range(4):
+        element = element.parent if element.tag in _WITHIN_PROSE else element
+    return element
 
 
 @lru_cache(4_096)
@@ -261,7 +281,10 @@ def _purpose(tag: str, attribute_text: str) -> str | None:
         return None
     if tag in _UNSEEN or "hidden" in attributes or "display:none" in style:
         return "unseen"
-    if tag in _FURNITURE or tag == "form" or words & _FURNITURE_WORDS:
+    says_furniture = words & _FURNITURE_WORDS or any(
+        it.startswith(_FURNITURE_STEMS) for it in words
+    )
+    if tag in _FURNITURE or tag == "form" or says_furniture:
         return "furniture"
     if tag == "header" or "header" in words:
         return "header"

@@ -106,9 +106,9 @@ class ExamplePage:
         )
 
     def _comments(self) -> str:
+        form = self._random.choice(("<div><div>{} other</div><p>{}</p></div>", "<p>{} {}</p>"))
         posts = (
-            f"<div><div>{self._maybe(self._link())} other</div>"
-            f"<p>{self._words('other', 3, 70)}</p></div>"
+            form.format(self._maybe(self._link()), self._words("other", 3, 70))
             for _ in range(self._random.randint(1, 5))
         )
         return self._part("comments", "<h3>other</h3>" + "".join(posts))

@@ -37,6 +37,7 @@ LAYOUTS = {
         <aside>{ASIDE}</aside></div></form>""",
     "bare comments": f"""<main><article>{BODY}</article>
         <div><h3>Replies</h3><p>{FIRST}</p></div></main>""",
+    "long comments": f"<div>{BODY}</div><div>{f'<p>{FIRST}</p>' * 9}</div>",
     "split": f"""{MENU}<div><h1>The title</h1><div><p>{FIRST}</p></div><div><h2>Next</h2><p>Yes.</p>
         <p>{SECOND}</p></div></div><div>{ASIDE}</div>""",
     "div paragraphs": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>{ASIDE}</div>",
