@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.llm import bpe, corpus, mixing, quality, text_dedup, toxicity
-from quoteladder.operators.staging import scratch_folder
+from quoteladder.operators.staging import scratch_folder, scratch_scope
 from quoteladder.session import build_session
 
 
@@ -66,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = corpus.read(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        apply(spark, docs, sf_dir).write.parquet(path := f"{output_dir}/{name}")
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet(path := f"{output_dir}/{name}")
         docs = spark.read.parquet(path)
     return docs
 

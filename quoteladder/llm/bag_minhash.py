@@ -44,9 +44,8 @@ class Bags:
             runs = runs * GOLDEN_GAMMA + hashes[place : place + len(runs)]
         runs, sizes = scramble(runs), counts + missing - width + 1
         starts = offsets_of(counts + missing)
-        return cls(
-            np.concatenate([np.sort(runs[at : at + n]) for at, n in zip(starts, sizes)]), sizes
-        )
+        by_text = [np.sort(runs[start : start + size]) for start, size in zip(starts, sizes)]
+        return cls(np.concatenate(by_text), sizes)
 
     def weighted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every distinct element of every bag: the bag's number, the element and its count."""
@@ -71,12 +70,12 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
     while len(owners):
         # All bags draw in the same portions, so that equal elements get bit-equal points.
         portion = min(drawn + 1, POINTS_AT_ONCE)
-        bits = scramble(
-            seeds + np.arange(drawn, drawn + portion, dtype=np.uint64)[:, None] * GOLDEN_GAMMA
-        )
+        numbers = np.arange(drawn, drawn + portion, dtype=np.uint64)[:, None]
+        bits = scramble(seeds + numbers * GOLDEN_GAMMA)
         gaps = -np.log(((bits >> 11).view(np.int64) + 1) * 2.0**-53) / rates
         points = times + (gaps.cumsum(axis=0) if portion > 1 else gaps)
 
+        # The high bits deal a point to a component, and the low ones lead it down to a level.
         bits = scramble(bits)
         component = (bits >> 32).view(np.int64) * components >> 32
         counts = (bits.view(np.int64) & (rates - 1)) < reached

@@ -113,12 +113,9 @@ def _search(graph: NeighbourGraph, queries: DataFrame, k: int, strategy: Strateg
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "node"], k + 1).drop("place")
     members = top_per_group(graph.members, ["node"], ["vec_id"], k + 1)
-    rows = spread_join(
-        best, members.selectExpr("bigint(node) AS node", "bigint(vec_id) AS vec_id"), ["node"]
-    )
-    ranked = top_per_group(
-        rows.where("vec_id <> query_id"), ["query_id"], [F.desc("score"), "vec_id"], k, "rank"
-    )
+    members = members.selectExpr("bigint(node) AS node", "bigint(vec_id) AS vec_id")
+    others = spread_join(best, members, ["node"]).where("vec_id <> query_id")
+    ranked = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

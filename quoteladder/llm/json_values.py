@@ -12,7 +12,6 @@ DEEPEST = 64
 
 Schema = Mapping[str, Any] | bool
 
-_SURROGATE = re.compile("[\ud800-\udfff]")
 _KINDS = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
 
 # The limits of JSON Schema: the kind of value that each applies to, its measure, and the test.
@@ -54,9 +53,8 @@ def canonical(value: Any) -> str:
     """
     if isinstance(value, str):
         spelled = json.encoder.encode_basestring(value)
-        return spelled if value.isascii() else _SURROGATE.sub(
-            lambda half: f"\\u{ord(half[0]):x}", spelled
-        )
+        # Half of a surrogate pair is no character, and can only be written as an escape.
+        return spelled.encode(errors="backslashreplace").decode()
     if isinstance(value, dict):
         keys = sorted(value, key=lambda key: key.encode("utf-16-be", "surrogatepass"))
         return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quoteladder.llm.batches import flat_lists, list_array, map_batches, run_starts
 from quoteladder.llm.vectors import as_matrix, fingerprint, usable_vector
 from quoteladder.operators.joins import spread_join
-from quoteladder.operators.staging import stage, stage_counted, stage_measured
+from quoteladder.operators.staging import discard, stage, stage_counted, stage_measured
 
 SLOT_BITS = 24
 SLOT_MASK = (1 << SLOT_BITS) - 1
@@ -70,16 +70,12 @@ def searchable(embeddings: DataFrame) -> DataFrame:
 def build_graph(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> NeighbourGraph:
     """Index every searchable row of a table with vec_id and embedding."""
     rows = stage(searchable(embeddings).withColumn("fingerprint", fingerprint("vector")))
-    distinct, size = stage_counted(
-        rows.groupBy("fingerprint").agg(
-            F.min("vec_id").alias("node"), F.first("vector").alias("vector")
-        )
-    )
+    one_node = F.min("vec_id").alias("node"), F.first("vector").alias("vector")
+    distinct, size = stage_counted(rows.groupBy("fingerprint").agg(*one_node))
     shards = max(math.ceil(size / shape.shard_nodes), 1)
+    shard = F.expr(f"size(vector) * {shards}L + pmod(fingerprint.low, {shards})")
     placed = stage(
-        distinct.selectExpr(
-            "*", f"size(vector) * {shards}L + pmod(fingerprint.low, {shards}) AS shard"
-        )
+        distinct.withColumn("shard", shard)
         .withColumn("slot", F.expr("row_number() OVER (PARTITION BY shard ORDER BY node) - 1"))
         .withColumn("slots", F.expr("count(*) OVER (PARTITION BY shard)"))
         .withColumn("place", F.expr(f"shiftleft(shard, {SLOT_BITS}) + slot"))
@@ -87,9 +83,9 @@ def build_graph(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Neig
 
     state = stage(_random_start(placed.repartition("place"), shape.degree))
     for iteration in count():
-        state, found = stage_measured(
-            _descend(state, shape.degree, iteration), new=F.sum(F.size("fresh"))
-        )
+        earlier, improved = state, _descend(state, shape.degree, iteration)
+        state, found = stage_measured(improved, new=F.sum(F.size("fresh")))
+        discard(earlier)
         if (found["new"] or 0) <= shape.settled_share * shape.degree * size:
             break
 
@@ -119,7 +115,10 @@ def _random_start(placed: DataFrame, degree: int) -> DataFrame:
 
 
 def _descend(state: DataFrame, degree: int, iteration: int) -> DataFrame:
-    """One iteration. ``fresh`` lists the links that it added."""
+    """One iteration, in which every node hosts a meeting of its neighbours in both directions.
+
+    ``fresh`` lists the links that it added. Two guests that both came by older links have met.
+    """
     edges = state.selectExpr("place", "fresh", "explode(links) AS link").selectExpr(
         "place",
         f"place & ~{SLOT_MASK}L | link & {SLOT_MASK} AS neighbour",

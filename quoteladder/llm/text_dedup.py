@@ -65,13 +65,12 @@ def duplicate_classes(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataF
     A class is named after its smallest id (null if it has only null ids), and that document is
     kept. Rows that repeat it in id and text are marked as kept too; ``drop_duplicates`` keeps one.
     """
-    sketch = transform_column(plain_text("text"), partial(_sketch, rule), "array<long>")
-    sketched = stage(
-        docs.select("doc_id", text_digest("text").alias("digest"), sketch.alias("sketch"))
-    )
+    buckets = transform_column(plain_text("text"), partial(_buckets, rule), "array<long>")
+    digest = text_digest("text").alias("digest")
+    sketched = stage(docs.select("doc_id", digest, buckets.alias("buckets")))
     nodes = stage(
         sketched.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(_links(docs, nodes, rule))
@@ -99,18 +98,15 @@ def drop_duplicates(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFra
     return rows.dropDuplicates(["key"]).join(keys, "key").select("row.*")
 
 
-def _sketch(rule: NearCopies, texts: pa.Array) -> pa.Array:
-    """For each text, its number of shingles and then the hash of each band."""
-    bags = Bags.of(texts, rule.shingle_words)
-    buckets = band_hashes(signatures(bags, rule.bands * rule.band_rows), rule.bands)
-    return list_array(
-        np.column_stack([bags.sizes, buckets]).ravel(), np.full(len(texts), 1 + rule.bands)
-    )
+def _buckets(rule: NearCopies, texts: pa.Array) -> pa.Array:
+    """For each text, the hash of each band of its signature."""
+    signed = signatures(Bags.of(texts, rule.shingle_words), rule.bands * rule.band_rows)
+    return list_array(band_hashes(signed, rule.bands).ravel(), np.full(len(texts), rule.bands))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, rule: NearCopies) -> DataFrame:
     """Verified links (a, b) that connect all that comparing every pair in each bucket would."""
-    involved = _involved(nodes, rule)
+    involved = _involved(nodes)
     members = involved.select("node", "centrality", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS centre"))
     followers = spread_join(members, centres, ["bucket"]).where("node <> centre")
@@ -123,9 +119,9 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: NearCopies) -> DataFrame:
     return stars.union(_links_of_strays(compared, bags, rule))
 
 
-def _involved(nodes: DataFrame, rule: NearCopies) -> DataFrame:
+def _involved(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets``, whose sizes add up to a node's ``centrality``."""
-    banded = nodes.selectExpr("node", f"explode(slice(sketch, 2, {rule.bands})) AS bucket")
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return stage(
         spread_join(banded, lookup_table(shared), ["bucket"])
@@ -142,14 +138,10 @@ def _bags(docs: DataFrame, nodes: DataFrame, rule: NearCopies) -> DataFrame:
         return list_array(bags.as_sets(), bags.sizes)
 
     wanted = lookup_table(nodes.selectExpr("first_id AS doc_id", "digest", "node"))
-    texts = docs.select(
-        "doc_id", text_digest("text").alias("digest"), plain_text("text").alias("text")
-    )
+    texts = docs.select("doc_id", "text", text_digest("text").alias("digest"))
     found = spread_join(texts, wanted, ["doc_id", "digest"], nulls_match=True)
-    found = found.dropDuplicates(["node"])
-    return stage(
-        found.select("node", transform_column(F.col("text"), as_sets, "array<long>").alias("bag"))
-    )
+    bag = transform_column(plain_text("text"), as_sets, "array<long>")
+    return stage(found.dropDuplicates(["node"]).select("node", bag.alias("bag")))
 
 
 def _links_of_strays(followers: DataFrame, bags: DataFrame, rule: NearCopies) -> DataFrame:

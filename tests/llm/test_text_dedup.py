@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quoteladder.llm import bag_minhash
+from quoteladder.llm import bag_minhash, joins
 from quoteladder.llm.bag_minhash import Bags, signatures, similarities
 from quoteladder.llm.text_dedup import NearCopies, drop_duplicates, duplicate_classes
 from tests import plain
@@ -98,7 +98,11 @@ def test_the_similarities_of_a_tile_are_exact_in_any_number_of_steps(texts, monk
     assert similarities(sets, sets[10:]).tolist() == expected
 
 
-def test_odd_rows_all_get_a_class_and_one_row_of_each_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_odd_rows_all_get_a_class_and_one_row_of_each_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [*odd_rows(), (9008, odd_rows()[8][1] + " a different end", "en", "web")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     assert_same_rows(
