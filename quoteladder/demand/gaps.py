@@ -16,9 +16,8 @@ def unpriced_demand(totals: DataFrame, tables: PriceTables) -> DataFrame:
     step = F.max(F.when(is_priced, 3).otherwise(2)).alias("step")
     reasonable = stage(tables.reasonable.groupBy(*PART).agg(step))
     priced = reasonable.where("step = 3").select(*PART)
-    steps = tables.normalized.selectExpr("part_no", "1 AS step").union(
-        reasonable.drop("manufacturer")
-    )
+    quoted = tables.normalized.selectExpr("part_no", "1 AS step")
+    steps = quoted.union(reasonable.select("part_no", "step"))
     furthest = steps.groupBy(F.col("part_no").alias("tidy")).agg(F.max("step").alias("step"))
     respelled = priced.selectExpr("part_no AS tidy", "manufacturer", "true AS priced_if_tidied")
 

@@ -170,9 +170,8 @@ def _trim_within_rows(
             end = F.least(state.end, F.size(F.filter(values, lambda x: x <= high)))
             holds = (values[state.start] >= low) & (values[state.end - 1] <= high)
             settled = progress(state.start, state.end, state.passes, F.lit(True))
-            return F.when(holds, settled).otherwise(
-                progress(start, end, state.passes + 1, F.lit(False))
-            )
+            trimmed = progress(start, end, state.passes + 1, F.lit(False))
+            return F.when(holds, settled).otherwise(trimmed)
 
         bounds = let(kept(state), lambda it: F.array(*fences.final(_summary_of_sorted(it))))
         return F.when(state.settled, state).otherwise(let(bounds, outcome))

@@ -35,10 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not found["odd"]:
             discard(edges)
             return around.selectExpr("a AS node", "least(a, least) AS component")
-        earlier, edges = edges, stage(
-            _both_ways(_small_star(_large_star(edges, around))).distinct()
-        )
-        discard(earlier, around)
+        shorter = stage(_both_ways(_small_star(_large_star(edges, around))).distinct())
+        discard(edges, around)
+        edges = shorter
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -71,11 +70,13 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _edges_ahead(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, bool]:
-    """The edges not into the frontier, with its ``source`` on those out of it, and if any is."""
+    """The edges that don't end in the frontier, and whether any starts in it.
+
+    Those that do carry the ``source`` of the node that they start from.
+    """
+    starts = frontier.selectExpr("node AS origin", "source")
     onward = spread_join(edges.select("origin", "node"), frontier, ["node"], "anti")
-    marked = spread_join(
-        onward, frontier.selectExpr("node AS origin", "source"), ["origin"], "left"
-    )
+    marked = spread_join(onward, starts, ["origin"], "left")
     ahead, found = stage_measured(marked, leaving=F.count("source"))
     return ahead, found["leaving"] > 0
 

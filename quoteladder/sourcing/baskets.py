@@ -71,12 +71,11 @@ def _starting_plans(costs: DataFrame, fee: float) -> DataFrame:
         F.expr("sort_array(collect_list(distributor)) AS sellers"),
         F.expr("collect_list(distributor) FILTER (WHERE mixed.lines > 0) AS mix"),
         F.expr("struct(sum(mixed.lines) AS lines, sum(mixed.cost) AS cost) AS mixed"),
-        F.expr("min(struct(-alone.lines AS lacks, alone.cost, distributor)) AS single"),
+        F.expr("min(struct(-alone.lines AS negated_lines, alone.cost, distributor)) AS single"),
     )
     fees_saved = fee * (F.size("mix") - 1)
-    single_wins = F.expr("single.lacks + mixed.lines = 0") & (
-        F.expr("single.cost - mixed.cost") < fees_saved
-    )
+    covers_all = F.expr("-single.negated_lines = mixed.lines")
+    single_wins = covers_all & (F.expr("single.cost - mixed.cost") < fees_saved)
     chosen = F.when(single_wins, F.array("single.distributor")).otherwise(F.col("mix"))
     plan = F.transform(chosen, lambda name: F.array_position("sellers", name).cast("int") - 1)
     return lists.select(
