@@ -9,6 +9,7 @@ Tokenization", 2023). It is final at once where the tokenizer's pattern ends a p
 import codecs
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -17,15 +18,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 
+from quoteladder.llm.pieces import split_pieces
 from quoteladder.llm.words import text_bytes
 
-# The pieces that a byte-level tokenizer cuts a text into before it merges within each.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-
 SHORT_PIECE = 48
 REMEMBERED_PIECES = 1 << 18
 
@@ -153,7 +149,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._special_starts = {text[:end] for text in longest_first for end in range(1, len(text))}
         self._longest_special = max(map(len, longest_first), default=0)
         self._short_pieces = _ShortPieces(vocabulary)
@@ -185,7 +181,7 @@ class Encoder:
         return next((start for start in starts if text[start:] in self._special_starts), len(text))
 
     def _feed_plain(self, text: str, last: bool) -> array:
-        pieces = PIECES.findall(self._undecided + text, concurrent=False)
+        pieces = split_pieces(self._undecided + text)
         unfinished, self._undecided = ("", "") if last or not pieces else _take_unfinished(pieces)
         tokens = self._stream(pieces.pop(0) if self._open_piece and pieces else "", ends=True)
         try:

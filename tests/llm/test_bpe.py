@@ -1,14 +1,17 @@
 """The streaming transducers against the tokenizers library, however a text is cut into parts."""
 
+import sys
 from itertools import pairwise
 from random import Random
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quoteladder.llm import bpe
+from quoteladder.llm.pieces import split_pieces
 from quoteladder.llm.transducers import Decoder, Encoder, Vocabulary, sufficient_lookahead
 from tests.building import frame
 from tests.llm.corpora import DOCUMENTS, odd_rows, tokenizer_path, with_clashing_columns
@@ -20,7 +23,7 @@ FRAGMENTS = [
     "text|>",
     "'ll",
 ]
-FRAGMENTS += [" the", "a" * 70, " " * 60, "=" * 200]
+FRAGMENTS += [" the", "a" * 70, " " * 60, "=" * 200, "𝒵", "\u088f", "\U000323b0"]
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +56,20 @@ def test_the_ids_do_not_depend_on_where_a_text_is_cut(vocabulary, library, text,
     assert Encoder(vocabulary).feed(text, last=True).tolist() == expected
 
 
+def test_every_character_is_split_off_as_in_the_library(library):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.sub(r"[\p{Unassigned}\p{Private_Use}\p{Surrogate}]+", "", everything)
+    for start in range(0, len(assigned), 512):
+        text = "".join(f"a{it}1{it}!" for it in assigned[start : start + 512])
+        expected = [text[slice(*span)] for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert split_pieces(text) == expected
+
+
+def test_a_letter_that_the_library_does_not_know_takes_the_apostrophe(vocabulary, library):
+    text = "\u088f's \U000323b0'll 😀's"
+    assert Encoder(vocabulary).feed(text, last=True).tolist() == library.encode(text).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(90, 260) | st.integers(50_000, 50_300), max_size=20), st.integers(1, 5))
 def test_any_ids_decode_as_in_the_library(decoder, library, ids, length):
