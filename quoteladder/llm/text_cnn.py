@@ -1,11 +1,12 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
 A word's vector is the sum of the embeddings of its hash and of the hashes of its stems. Filters
-of several widths slide over the vectors, each keeps its strongest response, and a linear layer
-turns those into a logit.
+of several widths slide over the vectors, each keeps its strongest responses, and a linear layer
+turns those into a logit. Keeping the runner-up beside the maximum (k-max pooling, Kalchbrenner et
+al., 2014) lets the network tell one stray word from a pattern, where the labels do.
 
-Under max pooling a single word decides a text, so a harmless word must not share a bucket with an
-offensive one. The hashes therefore keep all 64 bits, and the table stores only the buckets that
+Under max pooling a single word can decide a text, so a harmless word must not share a bucket with
+an offensive one. The hashes therefore keep all 64 bits, and the table stores only the buckets that
 training saw repeatedly. All others have the zero vector.
 """
 
@@ -37,6 +38,7 @@ class Architecture:
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 16
+    peaks_per_filter: int = 2
     stem_bytes: tuple[int, ...] = (4, 6)
     buckets: int = 1 << 16
 
@@ -64,8 +66,8 @@ class TextCnn:
         filters = random.normal(0, 0.1, (len(widths), self._span, shape.dimensions))
         filters[::2, 0, 0] = 1
         self.filters = (filters * self._taps).astype(np.float32)
-        self.filter_bias = np.zeros(len(widths), dtype=np.float32)
-        self.output = np.full(len(widths), 0.1, dtype=np.float32)
+        self.filter_bias = np.zeros((len(widths), shape.peaks_per_filter), dtype=np.float32)
+        self.output = np.full_like(self.filter_bias, 0.1)
         self.output_bias = np.zeros(1, dtype=np.float32)
 
     @property
@@ -83,31 +85,35 @@ class TextCnn:
     def logits(self, texts: list[np.ndarray]) -> np.ndarray:
         """The logit of each looked-up text."""
         pooled = (np.maximum(self._pool(rows)[0] + self.filter_bias, 0) for rows in texts)
-        return np.array([hidden @ self.output for hidden in pooled]) + self.output_bias
+        return np.array([np.vdot(hidden, self.output) for hidden in pooled]) + self.output_bias
 
     def learn(self, texts: list[np.ndarray], labels: np.ndarray, optimiser: Adam) -> None:
-        """Take one step down the log loss. Each filter's gradient goes to the window it kept."""
+        """Take one step down the log loss. Each filter's gradient goes to the windows it kept."""
         peaks, places = zip(*map(self._pool, texts))
         hidden = np.maximum(np.stack(peaks) + self.filter_bias, 0)
-        errors = (sigmoid(hidden @ self.output + self.output_bias) - labels) / len(labels)
-        by_filter = errors[:, None] * self.output * (hidden > 0)
+        logits = np.tensordot(hidden, self.output) + self.output_bias
+        errors = (sigmoid(logits) - labels) / len(labels)
+        by_peak = errors[:, None, None] * self.output * (hidden > 0)
 
         taps = np.arange(self._span)
-        rows = np.stack([text[:, at[:, None] + taps] for text, at in zip(texts, places)], axis=1)
-        windows = self.embeddings[rows].sum(axis=0)
-        by_window = by_filter[:, :, None, None]
-        np.subtract.at(self.embeddings, rows, EMBEDDING_RATE * by_window * self.filters)
+        rows = np.stack([text[:, at[..., None] + taps] for text, at in zip(texts, places)], axis=1)
+        windows = self.embeddings.take(rows, axis=0).sum(axis=0)
+        filters = np.einsum("nfk,nfktd->ftd", by_peak, windows) * self._taps
+        steps = EMBEDDING_RATE * np.einsum("nfk,ftd->dnfkt", by_peak, self.filters)
+        for dimension, step in zip(self.embeddings.T, steps):
+            np.subtract.at(dimension, rows.ravel(), np.broadcast_to(step, rows.shape).ravel())
         self.embeddings[-1] = 0
-        filters = (by_window * windows).sum(axis=0) * self._taps
-        optimiser.step([filters, by_filter.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)])
+        output = np.tensordot(errors, hidden, axes=1)
+        optimiser.step([filters, by_peak.sum(axis=0), output, errors.sum(keepdims=True)])
 
     def _pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response anywhere in a text, and the word at which it starts."""
+        """Each filter's strongest responses anywhere in a text, and the words where they start."""
         blocks = self._pool_blocks(rows)
         peaks, places = next(blocks)
         for more_peaks, more_places in blocks:
-            places = np.where(more_peaks > peaks, more_places, places)
-            peaks = np.maximum(peaks, more_peaks)
+            both = np.hstack([peaks, more_peaks]), np.hstack([places, more_places])
+            best = np.argsort(-both[0], axis=1, kind="stable")[:, : peaks.shape[1]]
+            peaks, places = (np.take_along_axis(values, best, axis=1) for values in both)
         return peaks, places
 
     def _pool_blocks(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,9 +123,8 @@ class TextCnn:
             vectors = self.embeddings.take(block, axis=0).sum(axis=0)
             count = len(vectors) - reach
             windows = np.hstack([vectors[tap : tap + count] for tap in range(self._span)])
-            responses = filters @ windows.T
-            places = responses.argmax(axis=1)
-            yield responses[np.arange(len(filters)), places], places + start
+            peaks, places = _take_largest(filters @ windows.T, self._shape.peaks_per_filter)
+            yield peaks, places + start
 
 
 def train_cnn(
@@ -146,6 +151,18 @@ def train_cnn(
     return network, network.logits(checked)
 
 
+def _take_largest(responses: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Remove each row's largest values, and give them with their columns; -inf if it runs out."""
+    lines = np.arange(len(responses))
+    peaks = np.empty((len(lines), count), dtype=responses.dtype)
+    places = np.empty((len(lines), count), dtype=np.int64)
+    for rank in range(count):
+        places[:, rank] = at = responses.argmax(axis=1)
+        peaks[:, rank] = responses[lines, at]
+        responses[lines, at] = -np.inf
+    return peaks, places
+
+
 def _hashed_words(texts: pa.Array, shape: Architecture) -> tuple[Words, np.ndarray]:
     words = split_words(pc.utf8_lower(texts), WITHOUT_SYMBOLS)
     stems = (words.hashes(length) + np.uint64(length) for length in shape.stem_bytes)

@@ -90,6 +90,16 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless_alone(spark):
     assert scored.where("is_toxic = (doc_id % 2 = 1)").count() >= 190
 
 
+def test_a_stray_insult_is_told_from_repeated_ones_if_the_labels_do(spark):
+    def repeatedly(random, count):
+        insult = random.choice(INSULTS)
+        return f"{prose(random, 5)} {insult} {prose(random, count)} {insult} {prose(random, 5)}"
+
+    model = toxicity.fit_toxicity(*examples(spark, 8, 600, insulting, repeatedly))
+    scored = toxicity.score_toxicity(examples(spark, 9, 200, insulting, repeatedly)[0], model)
+    assert scored.where("is_toxic = (doc_id % 2 = 1)").count() >= 190
+
+
 def test_each_language_gets_the_threshold_of_fewest_errors(spark):
     scores = {"low": (0.1, 0.4), "high": (0.855, 0.95), "usual": (0.1, 0.9), None: (0.1, 0.2)}
     rows = [(lang, label, pair[label]) for lang, pair in scores.items() for label in (0, 1)] * 20
