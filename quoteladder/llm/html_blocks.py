@@ -18,7 +18,8 @@ import numpy as np
 FEATURES = (
     *("words", "link_density"),
     *("words_before", "link_density_before", "words_after", "link_density_after"),
-    *("is_title", "is_prose", "in_header", "in_furniture", "in_content", "page_marks_content"),
+    *("is_title", "is_heading", "is_prose"),
+    *("in_header", "in_furniture", "in_content", "page_marks_content"),
     *("in_densest", "beside_densest"),
 )
 _PURPOSES = ("header", "furniture", "content")
@@ -26,6 +27,9 @@ _PURPOSES = ("header", "furniture", "content")
 # Unmarked comments have to be this many times as long as the titled article to be taken for it.
 TITLE_WEIGHT = 6
 
+# Beside an empty article element, unmarked prose needs more words than this to be the main text.
+EMPTY_ARTICLE_WORDS = 100
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -41,7 +45,8 @@ _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title
 _UNSEEN = _names("audio button canvas datalist dialog label object select svg template video")
 _IN_PARAGRAPHS = _INLINE | _UNSEEN | _names("input")
 _ENDED_BY_THE_NEXT = _names("dd dt li td th")
-_PROSE = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names("blockquote caption dd dt figcaption li p pre")
 _WITHIN_PROSE = _PROSE | _names("dl figure ol ul")
 _FURNITURE = _names("aside footer menu nav")
 _CONTENT = _names("article main")
@@ -56,7 +61,11 @@ _FURNITURE_WORDS = _names(
     "topbar widget"
 )
 _FURNITURE_STEMS = tuple(word for word in _FURNITURE_WORDS if len(word) >= 6)
-_CONTENT_WORDS = _names("article content entry main post story")
+_CONTENT_WORDS = _names("article commentary content entry main post story")
+
+# Classes like 'has-sidebar' or 'tag-social' tell what lies beside an element or what it is about.
+_QUALIFIER = re.compile(r"\b(?:(?:has|no|with|without)|(?<!-)(?:category|tag|topic))[-_][\w-]+")
+_COMMENTS_HEADING = re.compile(r"[\W\d]*(?:reader )?(?:comments?|replies)[\W\d]*", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*>?
@@ -132,7 +141,7 @@ class Page:
         return np.column_stack(
             [
                 *(sizes[1:-1], sizes[:-2], sizes[2:]),
-                [(element.tag == "h1", element.tag in _PROSE) for element in elements],
+                [(it.tag == "h1", it.tag in _HEADINGS, it.tag in _PROSE) for it in elements],
                 [[purpose in around[element] for purpose in _PURPOSES] for element in elements],
                 np.full(len(elements), {"content"} in map(around.get, elements)),
                 (seen[1:] > 0) & (seen[:-1] < seen[-1]),
@@ -143,7 +152,7 @@ class Page:
     def _purposes_around(self) -> dict[Element, frozenset[str]]:
         """The purposes of each element and of those around it.
 
-        A form or a class like 'has-sidebar' is no furniture if it wraps the title and most words.
+        A form or a class like 'sidebar-left' is no furniture if it wraps the title and most words.
         """
         for element in reversed(self._elements[1:]):
             element.parent.words += element.words
@@ -164,19 +173,28 @@ class Page:
         """The element with the most prose of its own, preferably among those marked as content.
 
         If it is only a section, it stands for the article around it, or else for all the siblings
-        that look like it and share a title with it.
+        that look like it and are marked as content or share a title with it.
         """
         candidates = (element for element, within in around.items() if within <= {"content"})
         prose = self._prose()
-        outer = densest = max(
-            candidates, key=lambda it: (bool(prose[it] and around[it]), prose[it])
-        )
+
+        def claim(element: Element) -> tuple[bool, float]:
+            if element.tag == "article" and not element.words:
+                return False, EMPTY_ARTICLE_WORDS
+            return bool(prose[element] and around[element]), prose[element]
+
+        outer = densest = max(candidates, key=claim)
         while outer is not None and outer.tag != "article":
             outer = outer.parent
         parent = densest.parent
-        if outer is not None or parent is None or parent.tag == "body" or not parent.holds_title:
+        if outer is not None or parent is None:
             return [outer or densest]
-        looks = attrgetter("parent", "tag", "attributes", "holds_title")
+        if densest.purpose == "content":
+            looks = attrgetter("parent", "tag", "attributes")
+        elif parent.tag != "body" and parent.holds_title:
+            looks = attrgetter("parent", "tag", "attributes", "holds_title")
+        else:
+            return [densest]
         return [element for element in self._elements if looks(element) == looks(densest)]
 
     def _prose(self) -> Counter[Element]:
@@ -258,10 +276,20 @@ class Page:
         if words := "".join(self._texts).split():
             text = " ".join(words)
             density = self._linked_letters / (len(text) - len(words) + 1)
+            if self._heads_its_section() and _COMMENTS_HEADING.fullmatch(text):
+                self._current.parent.purpose = "furniture"
             self.blocks.append(Block(text, len(words), density, self._current))
             self._current.words += len(words)
         self._texts, self._linked_letters = [], 0
 
+    def _heads_its_section(self) -> bool:
+        """Whether the current element is a subheading and the first thing in an unmarked one."""
+        heading, section = self._current, self._current.parent
+        if heading.tag not in _HEADINGS or heading.tag == "h1":
+            return False
+        is_unmarked = section.tag in ("div", "section") and section.purpose is None
+        return is_unmarked and not section.words and self._elements[-2] is section
+
 
 def _holder(element: Element) -> Element:
     """The element itself, or the nearest around it that is more than a paragraph or list."""
@@ -275,14 +303,17 @@ def _purpose(tag: str, attribute_text: str) -> str | None:
     """What an element's tag and attributes say it is: unseen, furniture, header or content."""
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
     style = attributes.get("style", "").replace(" ", "").lower()
-    named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    # The id of a heading is made from its text, as in 'related-work'.
+    telling = ("class", "role", "itemprop", *(() if tag in _HEADINGS else ("id",)))
+    named = _QUALIFIER.sub(" ", " ".join(attributes.get(name, "") for name in telling))
     words = {word.lower() for word in _NAME_WORD.findall(named)}
     if tag in ("html", "body"):
         return None
-    if tag in _UNSEEN or "hidden" in attributes or "display:none" in style:
+    is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+    if tag in _UNSEEN or is_hidden:
         return "unseen"
     says_furniture = words & _FURNITURE_WORDS or any(
-        it.startswith(_FURNITURE_STEMS) for it in words
+        it.startswith(_FURNITURE_STEMS) for it in words - _CONTENT_WORDS
     )
     if tag in _FURNITURE or tag == "form" or says_furniture:
         return "furniture"

@@ -67,12 +67,14 @@ class ExamplePage:
         return "".join([*top, *middle, self._maybe(self._advert()), self._maybe(form), footer])
 
     def _article(self) -> str:
+        if self._random.random() < 0.04:
+            return "<article></article>"
         pieces = [self._paragraph()]
         for _ in range(self._random.choice((0, 1, 3, 6, 12))):
             pieces.append(
                 (self._interlude() if self._random.random() < 0.3 else "") + self._paragraph()
             )
-        title, body = f"<h1>{self._words('main', 1, 14)}</h1>", "".join(pieces)
+        title, body = self._heading("h1", 14), "".join(pieces)
         forms = (
             body,
             title + body,
@@ -83,7 +85,14 @@ class ExamplePage:
         )
         return self._part("article", self._random.choice(forms))
 
+    def _heading(self, tag: str, most: int) -> str:
+        words = self._words("main", 1, most)
+        text = f"<a href=#>{words}</a>" if self._random.random() < 0.3 else words
+        return f"<{tag}>{text}</{tag}>"
+
     def _paragraph(self) -> str:
+        if self._random.random() < 0.1:
+            return f"<p>{self._words('main', 1, 4)} <a href=/>{self._words('main', 2, 12)}</a></p>"
         text = self._words("main", *self._random.choice(((1, 12), (10, 60), (40, 250))))
         if self._random.random() < 0.25:
             text += f" <a href=/>{self._words('main', 1, 4)}</a> {self._words('main', 4, 20)}"
@@ -96,7 +105,7 @@ class ExamplePage:
         cells = "".join(f"<td>{self._words('main', 1, 8)}</td>" for _ in range(4))
         return self._random.choice(
             (
-                f"<h2>{self._words('main', 1, 8)}</h2>",
+                self._heading("h2", 8),
                 f"<ul>{items}</ul>",
                 f"<table><tr>{cells}</tr></table>",
                 f"<blockquote>{self._words('main', 5, 60)}</blockquote>",

@@ -41,6 +41,17 @@ LAYOUTS = {
     "split": f"""{MENU}<div><h1>The title</h1><div><p>{FIRST}</p></div><div><h2>Next</h2><p>Yes.</p>
         <p>{SECOND}</p></div></div><div>{ASIDE}</div>""",
     "div paragraphs": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>{ASIDE}</div>",
+    "topic classes": f"""<div class='post tag-social category-ads'>{BODY}</div>
+        <aside>{FIRST} {SECOND} {ASIDE}</aside>""",
+    "long sidebar": f"""<div class='page has-sidebar'><article>{BODY}</article>
+        <aside>{ASIDE}</aside></div><footer>{FIRST} {SECOND} {FIRST}</footer>""",
+    "commentary": f"<div class=commentary>{BODY}</div><aside>{FIRST} {SECOND} {ASIDE}</aside>",
+    "parted by an advert": f"""{MENU}<div class=story><h1>The title</h1><p>{FIRST}</p></div>
+        <div class=ad>{ASIDE}</div><div class=story><h2>Next</h2><p>Yes.<p>{SECOND}</div>""",
+    "comments within": f"""<article>{BODY}<section><h3>2 Comments</h3>
+        <article><p>{ASIDE}</article><article><p>{ASIDE}</article></section></article>""",
+    "linked": f"""{MENU}<article><h1><a href=/p>The title</a></h1><p>{FIRST}</p>
+        <h2 id=related-work><a href=#r>Next</a></h2><p><a href=/y>Yes</a>.<p>{SECOND}</article>""",
 }
 
 
@@ -61,6 +72,11 @@ def test_the_article_is_found_however_the_page_is_built(tree, layout):
     assert main_text(tree, LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_notice_does_not_stand_in_for_an_empty_article(tree):
+    assert main_text(tree, f"{MENU}<div>{ASIDE}</div><article><p></p></article>") == ""
+    assert main_text(tree, f"{MENU}<div>{BODY}</div><article></article>") == ARTICLE
+
+
 def test_blocks_of_pages_that_were_not_learned_from_are_classified_right(tree):
     features, labels = example_blocks(pages=200, seed=1)
     assert (tree.predict(features) == labels).mean() > 0.98
@@ -76,6 +92,7 @@ def test_blocks_of_pages_that_were_not_learned_from_are_classified_right(tree):
         ("<div hidden>a</div><p style='display: none'>b<p>c<button>d</button>", ["c"]),
         ("a <span hidden>b <span>c</span> d</span>e<span class=advert>f</span>", ["a e", "f"]),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
+        ("<p>a<div style='visibility: hidden'>b</div>", ["a"]),
         ("<svg/>kept<script>never closed", ["kept"]),
     ],
 )
