@@ -25,8 +25,10 @@ _LIMITS = {
     "minItems": ("array", len, operator.ge),
     "maxItems": ("array", len, operator.le),
 }
-_STRUCTURE = {"type", "enum", "const", "pattern", "anyOf"}
-_MEMBERS = {"required", "properties", "additionalProperties", "items"}
+_WITH_ONE_SCHEMA = ("items", "additionalProperties", "not")
+_WITH_SCHEMAS = ("allOf", "anyOf", "oneOf")
+_STRUCTURE = {"type", "enum", "const", "pattern", *_WITH_SCHEMAS}
+_MEMBERS = {"required", "properties", "uniqueItems", *_WITH_ONE_SCHEMA}
 _NOTES = {"$schema", "title", "description", "default", "examples", "format"}
 
 
@@ -63,14 +65,39 @@ def canonical(value: Any) -> str:
     return _number(value) if isinstance(value, float) else json.dumps(value)
 
 
+def without_references(schema: Schema, defined: Mapping[str, Schema] | None = None) -> Schema:
+    """Spell out each ``$ref`` to the schema's ``$defs``. Unknown and recursive ones are refused."""
+    if isinstance(schema, bool):
+        return schema
+    if defined is None:
+        defined = {f"#/$defs/{name}": inner for name, inner in schema.get("$defs", {}).items()}
+    plain = {}
+    for keyword, setting in schema.items():
+        if keyword in _WITH_ONE_SCHEMA:
+            plain[keyword] = without_references(setting, defined)
+        elif keyword in _WITH_SCHEMAS:
+            plain[keyword] = [without_references(inner, defined) for inner in setting]
+        elif keyword == "properties":
+            plain[keyword] = {key: without_references(setting[key], defined) for key in setting}
+        elif keyword not in ("$defs", "$ref"):
+            plain[keyword] = setting
+    if (name := schema.get("$ref")) is not None:
+        others = dict(defined)
+        if (target := others.pop(name, None)) is None:
+            raise ValueError(f"unsupported schema keywords: $ref to unknown or recursive {name!r}")
+        plain["allOf"] = [*plain.get("allOf", ()), without_references(target, others)]
+    return plain
+
+
 def require_supported(schema: Schema) -> None:
     """Refuse a schema with keywords that ``violations`` would pass over."""
     if isinstance(schema, bool):
         return
     if unknown := set(schema) - set(_LIMITS) - _STRUCTURE - _MEMBERS - _NOTES:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    single = (schema.get("items", True), schema.get("additionalProperties", True))
-    for inner in (*single, *schema.get("properties", {}).values(), *schema.get("anyOf", ())):
+    single = (schema.get(keyword, True) for keyword in _WITH_ONE_SCHEMA)
+    listed = (inner for keyword in _WITH_SCHEMAS for inner in schema.get(keyword, ()))
+    for inner in (*single, *listed, *schema.get("properties", {}).values()):
         require_supported(inner)
 
 
@@ -83,6 +110,8 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
     yield from (
         f"{path}: {word}" for word in sorted(schema) if not _holds(word, schema[word], value, kind)
     )
+    for inner in schema.get("allOf", ()):
+        yield from violations(value, inner, path)
     if kind == "array":
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
@@ -112,6 +141,12 @@ def _holds(keyword: str, setting: Any, value: Any, kind: str) -> bool:
             return kind != "string" or re.search(setting, value) is not None
         case "anyOf":
             return not all(any(violations(value, option)) for option in setting)
+        case "oneOf":
+            return sum(not any(violations(value, option)) for option in setting) == 1
+        case "not":
+            return any(violations(value, setting))
+        case "uniqueItems":
+            return kind != "array" or not setting or len(set(map(canonical, value))) == len(value)
     return True
 
 

@@ -2,9 +2,10 @@
 
 A turn has conv_id, turn, role, text, ``tool_calls`` and ``tool_call_id``. The calls are a JSON
 array of objects with id, name, arguments (an object, or its JSON as a string) and optionally
-depends_on, the ids of the calls whose results it needs. A turn with the role 'tool' holds the
-result for its ``tool_call_id``. An id means the conversation's latest call with it, since some
-models number their calls afresh in every turn. Results may come in any order.
+depends_on, the ids of the calls whose results it needs. Name and arguments may also stand in an
+inner object ``function``, as many logs have them. A turn with the role 'tool' holds the result for
+its ``tool_call_id``. An id means the conversation's latest call with it, since some models number
+their calls afresh in every turn. Results may come in any order.
 
 Calls are put in an order in which each follows those it depends on, and a linked result moves into
 its call. Nothing else is dropped but exact repeats of a row. What is wrong is listed as a problem:
@@ -30,13 +31,23 @@ from pyspark.sql import functions as F
 
 from quoteladder.llm.batches import transform_column
 from quoteladder.llm.joins import text_digest
-from quoteladder.llm.json_values import Schema, canonical, parse, require_supported, violations
+from quoteladder.llm.json_values import (
+    Schema,
+    canonical,
+    parse,
+    require_supported,
+    violations,
+    without_references,
+)
 from quoteladder.operators.running import with_preceding
 from quoteladder.operators.staging import stage
 
 ROLES = ("system", "developer", "user", "assistant", "tool")
 
-_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
+_CALLS = """array<struct<id: string, name: string, arguments: string, depends_on: array<string>,
+    function: struct<name: string, arguments: string>>>"""
+_FLAT_CALL = """it -> named_struct('id', it.id, 'name', coalesce(it.name, it.function.name),
+    'arguments', coalesce(it.arguments, it.function.arguments), 'depends_on', it.depends_on)"""
 _FORMATTED = pa.struct({"message": pa.string(), "problems": pa.list_(pa.string())})
 
 Record = dict[str, Any]
@@ -48,6 +59,7 @@ def format_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     ``tools`` has the JSON Schema of each tool's arguments. Sorted by conversation and turn, the
     messages are a transcript in JSON Lines.
     """
+    tools = {name: without_references(schema) for name, schema in tools.items()}
     for schema in tools.values():
         require_supported(schema)
     turns = _distinct_turns(turns)
@@ -73,7 +85,7 @@ def _distinct_turns(turns: DataFrame) -> DataFrame:
         .dropDuplicates(["moment"])
         .selectExpr(
             *("conv_id", "turn", "moment", "role", "text", "tool_call_id"),
-            "coalesce(array_compact(parsed), array()) AS calls",
+            f"coalesce(transform(array_compact(parsed), {_FLAT_CALL}), array()) AS calls",
             """if(parsed IS NULL AND trim(tool_calls) NOT IN ('', 'null'), tool_calls, NULL)
                AS unreadable_calls""",
         )
