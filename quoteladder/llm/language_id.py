@@ -6,12 +6,16 @@ coded (method C of Moffat, 1990) and the next shorter context is tried, without
 escape has ruled out. The counts are frozen, so a text's code length is a plain sum over its bytes,
 and the language that codes it shortest wins.
 
+No gram is ever dropped. Trees that are counted to be small are sent whole to every task. Larger
+ones stay in a table, from which each block of texts gets the entries for its own bytes by a join.
+
 A string of bytes is held as one number: a leading 1 and then its bytes, the latest lowest.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteladder.llm.batches import chunks, map_batches, plain_text, run_starts, transform_column
+from quoteladder.llm.joins import lookup_table, packed, text_digest
 from quoteladder.llm.words import eights, text_bytes
-from quoteladder.operators.staging import scratch_scope, stage
+from quoteladder.operators.joins import spread_join
+from quoteladder.operators.staging import discard, stage
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 2_000
@@ -32,6 +38,12 @@ BYTES_AT_ONCE = 1 << 21
 # left to escape to.
 _OUTSIDE = 0xFF
 
+_LETTER = r"\p{L}"
+_VERDICT = "struct<language: string, probability: double, bits: double>"
+
+# The distinct windows of a block, each byte's place among them, and the borders of the texts.
+_Windows = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ContextTree:
@@ -82,15 +94,8 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (a row) takes in each language (a column)."""
-        bits = np.zeros((len(texts), len(self.trees)))
-        for windows, borders in _windows(texts, self.order):
-            encoded = pc.dictionary_encode(windows)
-            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            present = np.flatnonzero(np.diff(borders))
-            for column, tree in enumerate(self.trees.values()):
-                by_byte = tree.code_lengths(distinct, self.order).take(places)
-                bits[present, column] += np.add.reduceat(by_byte, borders[present])
-        return bits
+        windows = _distinct_windows(texts, self.order)
+        return _code_lengths(windows, len(texts), self.trees.values(), self.order)
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the best ``language``, its posterior ``probability``, and the ``bits`` in it.
@@ -98,64 +103,184 @@ class LanguageModel:
         Of equally good languages the first by name is taken. A text that is null or has no letter,
         and any text if nothing was learned, is 'und' with probability 0 and null bits.
         """
-        data_type = "struct<language: string, probability: double, bits: double>"
-        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(data_type)
         if not self.trees:
-            return unknown
-        verdict = transform_column(plain_text(text), self._verdicts, data_type, BYTES_AT_ONCE)
-        return F.when(plain_text(text).rlike(r"\p{L}"), verdict).otherwise(unknown)
+            return _unknown()
+        verdict = transform_column(plain_text(text), self._verdicts, _VERDICT, BYTES_AT_ONCE)
+        return F.when(plain_text(text).rlike(_LETTER), verdict).otherwise(_unknown())
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
-        bits = self.code_lengths(texts)
-        fewest = bits.min(axis=1)
-        languages = pa.array(list(self.trees)).take(bits.argmin(axis=1))
-        probabilities = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        names = ["language", "probability", "bits"]
-        return pa.StructArray.from_arrays([languages, probabilities, fewest], names)
+        return _shortest(self.code_lengths(texts), list(self.trees))
 
 
-def fit_languages(docs: DataFrame, order: int = 3, most_grams: int = 2_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """Context trees of any size, as a staged table of ``lang``, ``entry`` and ``bits``.
+
+    An entry is a gram, or the negative of a context for the escape from it.
+    """
+
+    entries: DataFrame
+    order: int
+
+    def verdicts(self, docs: DataFrame) -> DataFrame:
+        """The ``verdict`` on each distinct text that has a letter, with its digest as ``key``.
+
+        A task holds one block of texts and one language's entries for that block at a time.
+        """
+        texts = docs.select(text_digest("text").alias("key"), plain_text("text").alias("text"))
+        numbered = map_batches(
+            texts.where(F.col("text").rlike(_LETTER)),
+            partial(_number_blocks, BYTES_AT_ONCE),
+            "key binary, text string, block long",
+        )
+        across_tasks = F.expr("shiftleft(bigint(spark_partition_id()), 32) + block")
+        blocks = stage(numbered.withColumn("block", across_tasks))
+        wanted = map_batches(blocks, partial(_wanted_entries, self.order), "block long, entry long")
+        found = spread_join(wanted, self.entries, ["entry"])
+        # Texts have a null lang, so they come before the entries of their block.
+        together = blocks.unionByName(found, allowMissingColumns=True).repartition("block")
+        judged = map_batches(
+            together.sortWithinPartitions("block", "lang"),
+            partial(_judge_blocks, self.order),
+            f"key binary, verdict {_VERDICT}",
+        )
+        verdicts = lookup_table(judged.dropDuplicates(["key"]))
+        discard(blocks)
+        return verdicts
+
+
+def fit_languages(
+    docs: DataFrame, order: int = 3, most_grams: int = 2_000_000
+) -> LanguageModel | StoredLanguageModel:
     """Count the contexts of up to ``order`` bytes in all documents that have a ``lang``.
 
-    The model is sent to every task, so each language gets an equal share of ``most_grams``, beside
-    its single bytes. A larger tree loses its rarest grams, whose bytes are then coded by escapes.
+    A model of up to ``most_grams`` grams is held in memory. A larger one is stored, and lasts as
+    long as the ``scratch_scope``, or else the application. Both give the same code lengths.
     """
     if not 0 <= order <= HIGHEST_ORDER:
         raise ValueError(f"order must be from 0 to {HIGHEST_ORDER}, not {order}")
     texts = docs.where("lang IS NOT NULL").select("lang", plain_text("text").alias("text"))
     by_task = map_batches(texts, partial(_count_grams, order), "lang string, gram long, count long")
-    with scratch_scope():
-        counts = stage(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    counts = stage(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    try:
         named = counts.where("gram < 512").select("lang").distinct().orderBy("lang")
         languages = [row.lang for row in named.take(MOST_LANGUAGES + 1)]
         if len(languages) > MOST_LANGUAGES:
             raise ValueError(f"lang has over {MOST_LANGUAGES} values; is it a language code?")
-        kept = _most_frequent(counts, most_grams // max(len(languages), 1)).toArrow()
+        if counts.count() > most_grams:
+            return StoredLanguageModel(stage(_entries(counts)), order)
+        fetched = counts.toArrow()
+    finally:
+        discard(counts)
     trees = {}
     for language in languages:
-        own = kept.filter(pc.equal(kept["lang"], language)).sort_by("gram")
+        own = fetched.filter(pc.equal(fetched["lang"], language)).sort_by("gram")
         trees[language] = ContextTree.from_counts(own["gram"].to_numpy(), own["count"].to_numpy())
     return LanguageModel(trees, order)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """The documents with the struct ``identified``, as ``LanguageModel.identify`` describes it."""
-    return docs.withColumn("identified", model.identify("text"))
-
-
-def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
-    """Cut each language at a count, which keeps every shorter gram of a gram that is kept."""
-    graded = counts.withColumn("grade", F.floor(4 * F.log2("count")))
-    from_the_top = Window.partitionBy("lang").orderBy(F.desc("grade"))
-    cuts = (
-        graded.groupBy("lang", "grade")
-        .agg(F.count("*").alias("grams"))
-        .withColumn("fits", F.sum("grams").over(from_the_top) <= per_language)
-        .groupBy("lang")
-        .agg(F.expr("min(grade) FILTER (WHERE fits) AS lowest"))
+    if isinstance(model, LanguageModel):
+        return docs.withColumn("identified", model.identify("text"))
+    judged = spread_join(packed(docs, text_digest("text")), model.verdicts(docs), ["key"], "left")
+    row = F.col("row").withField("identified", F.coalesce("verdict", _unknown()))
+    return judged.select(row.alias("row")).select("row.*")
+
+
+def _unknown() -> Column:
+    return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_VERDICT)
+
+
+def _shortest(bits: np.ndarray, languages: Sequence[str]) -> pa.Array:
+    fewest = bits.min(axis=1)
+    best = pa.array(languages).take(bits.argmin(axis=1))
+    probabilities = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+    names = ["language", "probability", "bits"]
+    return pa.StructArray.from_arrays([best, probabilities, fewest], names)
+
+
+def _code_lengths(
+    windows: Iterable[_Windows], n_texts: int, trees: Collection[ContextTree], order: int
+) -> np.ndarray:
+    bits = np.zeros((n_texts, len(trees)))
+    for distinct, places, borders in windows:
+        present = np.flatnonzero(np.diff(borders))
+        for column, tree in enumerate(trees):
+            by_byte = tree.code_lengths(distinct, order).take(places)
+            bits[present, column] += np.add.reduceat(by_byte, borders[present])
+    return bits
+
+
+def _entries(counts: DataFrame) -> DataFrame:
+    """What ``ContextTree.from_counts`` computes, as a table. No key here has over 256 rows."""
+    in_context = Window.partitionBy("lang", "context")
+    grams = counts.withColumn("context", F.shiftright("gram", 8)).withColumn(
+        "total", F.sum(F.col("count") + 1).over(in_context)
     )
-    kept = graded.join(F.broadcast(cuts), "lang").where("gram < 512 OR grade >= lowest")
-    return kept.select("lang", "gram", "count")
+    leading_one = "shiftleft(1L, length(bin(context)) - 1)"
+    longer = grams.withColumn("shorter", F.expr(f"gram % {leading_one} + {leading_one}"))
+    shorter = grams.selectExpr("lang", "gram AS shorter", "count AS seen", "total AS among")
+    escapes = (
+        spread_join(longer, shorter, ["lang", "shorter"], "left")
+        .fillna({"seen": 1, "among": 256})
+        .groupBy("lang", "context", "total", "among")
+        .agg(F.expr("-log2(count(*) / total * among / (among - sum(seen))) AS bits"))
+        .selectExpr("lang", "-context AS entry", "bits")
+    )
+    return escapes.union(grams.selectExpr("lang", "gram", "-log2(count / total)"))
+
+
+def _number_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number a task's texts in blocks of about ``size`` bytes. No single text is cut."""
+    before = 0
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64
+        yield batch.append_column("block", pa.array((before + np.cumsum(sizes)) // size))
+        before += sizes.sum()
+
+
+def _wanted_entries(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every gram and context that coding a block may look up."""
+    for rows in _runs(batches, "block"):
+        for windows, _, _ in _distinct_windows(rows["text"].combine_chunks(), order):
+            for length in range(1, order + 2):
+                grams = np.unique(_last_bytes(windows, length))
+                entries = np.append(grams, -np.unique(grams >> 8))
+                block = pa.repeat(rows["block"][0], len(entries))
+                yield pa.record_batch({"block": block, "entry": entries})
+
+
+def _judge_blocks(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Code each block in every language: all have an entry for it, that of the empty context."""
+    for _, runs in groupby(_runs(batches, "block", "lang"), lambda run: run["block"][0].as_py()):
+        texts, bits = next(runs), {}
+        windows = list(_distinct_windows(texts["text"].combine_chunks(), order))
+        for run in runs:
+            bits[run["lang"][0].as_py()] = _code_lengths(windows, len(texts), [_tree(run)], order)
+        verdicts = _shortest(np.hstack(list(bits.values())), list(bits))
+        yield pa.record_batch({"key": texts["key"].combine_chunks(), "verdict": verdicts})
+
+
+def _tree(rows: pa.Table) -> ContextTree:
+    """The part of a tree that these entries make up. They may be repeated."""
+    entries, firsts = np.unique(rows["entry"].to_numpy(), return_index=True)
+    bits, is_gram = rows["bits"].to_numpy()[firsts], entries > 0
+    contexts, escape_bits = -entries[~is_gram][::-1], bits[~is_gram][::-1]
+    return ContextTree(entries[is_gram], bits[is_gram], contexts, escape_bits)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Each run of rows with equal keys, however many batches it spans."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        codes = (pc.dictionary_encode(batch[key], null_encoding="encode").indices for key in keys)
+        starts = np.unique(np.concatenate([run_starts(code.to_numpy()) for code in codes]))
+        return (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
+
+    pieces = (piece for batch in batches for piece in cut(batch))
+    for _, run in groupby(pieces, lambda piece: [piece[key][0].as_py() for key in keys]):
+        yield pa.Table.from_batches(run)
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +298,12 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch({"lang": names, "gram": grams, "count": times})
 
 
+def _distinct_windows(texts: pa.Array, order: int) -> Iterator[_Windows]:
+    for windows, borders in _windows(texts, order):
+        encoded = pc.dictionary_encode(windows)
+        yield encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), borders
+
+
 def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte with the ``order`` before it, in blocks, and the texts' borders in each block."""
     data, borders = text_bytes(texts)
@@ -198,5 +329,7 @@ def _total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(known):
+        return np.zeros(len(wanted), dtype=np.intp), np.zeros(len(wanted), dtype=bool)
     places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return places, known[places] == wanted

@@ -69,9 +69,46 @@ def test_code_lengths_equal_those_of_a_textbook_coder(spark, monkeypatch, order)
         assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_keeps_its_bound_and_still_is_a_code(spark):
-    tree = fit_languages(frame(spark, DOCUMENTS, written(1, 90)), most_grams=180).trees["cc"]
-    assert 20 < len(tree.grams) <= 60
+@pytest.mark.parametrize("order, most_grams", [(0, 10), (3, 180), (6, 180)])
+def test_a_model_too_large_for_memory_loses_no_gram(spark, monkeypatch, order, most_grams):
+    monkeypatch.setattr(language_id, "BYTES_AT_ONCE", 300)
+    learned = [*written(1, 90), (90, "q", "rare", "web")]
+    model = fit_languages(frame(spark, DOCUMENTS, learned), order, most_grams)
+    texts = ["t", "q", "q", *(row[1] for row in written(2, 9)), "unseen: 𝒵\x00!", "tami " * 300]
+    found = identify_languages(documents(spark, texts).repartition(2), model).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+    for row in found:
+        bits = {
+            name: textbook_bits([it[1] for it in learned if it[2] == name], row.text, order)
+            for name in (*SYLLABLES, "rare")
+        }
+        best = min(bits, key=bits.get)
+        probability = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+        assert row.identified == (best, pytest.approx(probability), pytest.approx(bits[best]))
+    assert model.entries.where("entry > 0").count() > most_grams
+
+
+def test_a_stored_model_treats_odd_rows_and_ties_like_one_in_memory(spark):
+    tied = [(1, "schei", "b", "web"), (2, "schei", "a", "web"), (3, "12 €!", "en", "web")]
+    # Enough distinct grams that one language's entries for this text span several batches.
+    varied = "".join(map(chr, Random(4).choices(range(0x4E00, 0x9FFF), k=10_000)))
+    rows = [*odd_rows(), *tied, (4, varied, "zh", "web")]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    stored = fit_languages(docs, most_grams=0)
+    expected = dict(
+        identify_languages(docs, fit_languages(docs)).select("text", "identified").collect()
+    )
+    identified = identify_languages(docs, stored)
+    assert identified.columns == docs.columns
+    for row in (found := identified.collect()):
+        assert row.identified.language == expected[row.text].language
+        assert row.identified[1:] == pytest.approx(expected[row.text][1:])
+    assert Counter(row[:4] for row in found) == Counter(rows)
+    assert identify_languages(documents(spark, []), stored).collect() == []
+
+
+def test_a_tree_is_a_code(model):
+    tree = model.trees["cc"]
     for context in (b"sch", b" ta", b"???"):
         windows = (int.from_bytes(context) << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(windows, 3)).sum() == pytest.approx(1)
