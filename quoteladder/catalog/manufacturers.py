@@ -39,7 +39,7 @@ def resolve_names(mentions: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     named = spread_join(seen, spellings, ["manufacturer"])
     catalogs = stage(named.select("name", "part_no").dropna().distinct())
 
-    links = _confirmed(_lookalikes(spellings), catalogs, min_overlap)
+    links = _links(stage(_lookalikes(spellings)), catalogs, min_overlap)
     groups = connected_components(links.toDF("a", "b")).toDF("name", "group")
     grouped = spread_join(spellings, groups, ["name"], "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "name"))
@@ -62,11 +62,33 @@ def with_canonical_names(rows: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+def _links(lookalikes: DataFrame, catalogs: DataFrame, min_overlap: float) -> DataFrame:
+    """Links that give the same groups as comparing all names that have a reduced form in common.
+
+    Two names that both match the form's leader are joined through it. A name that doesn't is
+    compared with every other name of the form that is seen on one of its part numbers.
+    """
+    with_leader = lookalikes.withColumnRenamed("leader", "partner")
+    matched = stage(_confirmed(with_leader, catalogs, min_overlap))
+    unmatched = stage(spread_join(with_leader, matched, ["name", "partner"], "anti"))
+    beside = spread_join(lookalikes, unmatched.select("form").distinct(), ["form"], "semi")
+
+    def on_parts(names: DataFrame, alias: str) -> DataFrame:
+        parts = spread_join(catalogs, names, ["name"])
+        return parts.selectExpr("form", "part_no", f"struct(-uses AS rarity, name) AS {alias}")
+
+    pairs = (
+        spread_join(on_parts(unmatched, "a"), on_parts(beside, "b"), ["form", "part_no"])
+        .where("a.name <> b.name")
+        .selectExpr("greatest(a, b).name AS name", "least(a, b).name AS partner")
+    )
+    return matched.union(_confirmed(pairs, catalogs, min_overlap))
+
+
 def _lookalikes(spellings: DataFrame) -> DataFrame:
-    """Each name with the ``leader``, the most used name, of every reduced form that it has.
+    """Each name with every reduced ``form`` of it whose ``leader``, the most used name, is another.
 
-    The reduced forms are the name's leading words and the name without any one letter. Names are
-    compared only with these leaders, never with each other.
+    The reduced forms are the name's leading words and the name without any one letter.
     """
     forms = F.expr(
         f"""explode(concat(
@@ -76,16 +98,16 @@ def _lookalikes(spellings: DataFrame) -> DataFrame:
     )
     names = spellings.groupBy("name").agg(F.sum("n_rows").alias("uses")).withColumn("form", forms)
     leaders = names.groupBy("form").agg(F.expr("min(struct(-uses, name)).name AS leader"))
-    pairs = spread_join(names, leaders, ["form"]).where("name <> leader")
-    return pairs.select("name", "leader").distinct()
+    return spread_join(names, leaders, ["form"]).where("name <> leader")
 
 
-def _confirmed(lookalikes: DataFrame, catalogs: DataFrame, min_overlap: float) -> DataFrame:
-    of_leader = catalogs.selectExpr("name AS leader", "part_no", "true AS shared")
-    own_parts = spread_join(catalogs, lookalikes, ["name"])
+def _confirmed(pairs: DataFrame, catalogs: DataFrame, min_overlap: float) -> DataFrame:
+    """The pairs in which enough of the part numbers of ``name`` are also seen with ``partner``."""
+    of_partner = catalogs.selectExpr("name AS partner", "part_no", "true AS shared")
+    own_parts = spread_join(catalogs, pairs.select("name", "partner").distinct(), ["name"])
     return (
-        spread_join(own_parts, of_leader, ["leader", "part_no"], "left")
-        .groupBy("name", "leader")
+        spread_join(own_parts, of_partner, ["partner", "part_no"], "left")
+        .groupBy("name", "partner")
         .agg((F.count("shared") / F.count("*")).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
         .drop("overlap")

@@ -36,6 +36,30 @@ def test_spellings_are_joined_but_lookalike_firms_stay_apart(spark):
     assert_same_rows(with_canonical_names(typed, resolved), expected)
 
 
+def test_names_are_joined_past_a_more_used_firm_with_their_first_word(spark):
+    parts = {
+        "Acme Power": "P1 P2 P3 P4 P5",
+        "Acme Optics": "O1 O2 O3 O4",
+        "Acme Micro": "M1 M2 M3",
+        "Acme": "M1 M2",
+        # The middle name matches only a rarer one, which has matched the most used already.
+        "Bolt Devices": "B1 B2 B3 B4",
+        "Bolt": "B5 B6 B7",
+        "Bolt Dev": "B1 B5",
+        # One part in eleven of the rarer name is too little, though it is all that the other has.
+        "Cole Power": "C1 " * 20,
+        "Cole Micro": "D0 " * 15,
+        "Cole": " ".join(f"D{n}" for n in range(11)),
+    }
+    rows = [(part, name) for name, own in parts.items() for part in own.split()]
+    joined = {"Acme": "Acme Micro", "Bolt": "Bolt Devices", "Bolt Dev": "Bolt Devices"}
+    resolved = resolve_names(frame(spark, MENTIONS, rows))
+    assert_same_rows(
+        resolved.select("manufacturer", "canonical_manufacturer"),
+        [(name, joined.get(name, name)) for name in parts],
+    )
+
+
 def test_the_unified_sheet_pools_the_clicks_and_markets_of_all_spellings(spark, tmp_path):
     quotes = [
         quote(1, 2.0, stock=1),
