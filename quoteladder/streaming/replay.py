@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteladder.operators.concurrency import together
 from quoteladder.operators.staging import scratch_folder
 from quoteladder.sources import folders
+from quoteladder.sources.partitioned import write_partitioned
 from quoteladder.sources.tables import read_table
 from quoteladder.streaming.jobs import StreamJob, arriving_files
 
@@ -26,7 +27,7 @@ def replay(spark: SparkSession, job: StreamJob, data_dir: str, batches: int = 3)
         day = F.unix_date(F.to_date(_ARRIVAL[name]))
         first, last = (value or 0 for value in table.agg(F.min(day), F.max(day)).first())
         number = F.floor((day - first) * batches / (last - first + 1))
-        table.withColumn("batch", number).write.parquet(f"{pending}/{name}", partitionBy="batch")
+        write_partitioned(table.withColumn("batch", number), f"{pending}/{name}", "batch")
 
     together(spark, *(partial(cut, name) for name in job.inputs))
     for name in job.inputs:
