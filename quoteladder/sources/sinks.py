@@ -1,7 +1,6 @@
 """Writing result tables for other tools, and reading them back without losing a value."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteladder.sources import folders
+from quoteladder.sources import csv_files, folders
 from quoteladder.sources.schemas import empty_table
 
 _log = logging.getLogger(__name__)
@@ -22,15 +21,6 @@ _FINISHED = "_SUCCESS"
 # Spark 4 ships this class with its core; only the short name needs the external Avro module.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# RFC 4180 quoting, and no trimming. A null is an empty field, and empty text is "".
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as read from there."""
@@ -90,7 +80,7 @@ def export(
         written["csv"] = csv_path(path)
         # A shuffle into one partition, unlike coalesce, leaves the work before it parallel.
         parts = frame.repartition(1) if single_csv else frame
-        parts.write.mode("overwrite").options(**_CSV).csv(written["csv"])
+        parts.write.mode("overwrite").options(**csv_files.DIALECT).csv(written["csv"])
         _mark_finished(frame.sparkSession, written["csv"])
     _log.info("exported %s", written)
     return written
@@ -104,12 +94,9 @@ def csv_path(path: str) -> str:
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     """Read a table from one of the paths that ``export`` returned."""
     _require_finished(spark, path)
-    reader = spark.read.schema(schema)
     if file_format == "csv":
-        # Spark would read "" as null too, unless its null marker is a text that never occurs.
-        return reader.options(**_CSV).csv(
-            path, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
-        )
+        return csv_files.read_csv(spark, path, schema)
+    reader = spark.read.schema(schema)
     return reader.format(_AVRO if file_format == "avro" else file_format).load(path)
 
 
