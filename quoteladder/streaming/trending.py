@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteladder.demand.clicks import click_totals
 from quoteladder.keys import PART
+from quoteladder.operators.grouping import tasks_for
 from quoteladder.operators.ranking import top_per_group
 from quoteladder.operators.staging import stage_measured
 from quoteladder.policy import SamplePolicy
@@ -72,9 +73,11 @@ class TrendingPartStream(StreamJob):
         first, last = F.date_sub(F.lit(found["first"]), self._reach), F.lit(found["last"])
         touched = F.col("window_start").between(first, last)
         starts = F.sequence(F.date_sub("click_date", self._reach), "click_date")
+        in_reach = F.col("click_date").between(first, F.date_add(last, self._reach))
+        daily = self._daily.read().where(in_reach)
+        # A part's days meet in one task before each is repeated for its windows.
         totals = (
-            self._daily.read()
-            .where(F.col("click_date").between(first, F.date_add(last, self._reach)))
+            daily.repartition(tasks_for(daily, daily.count() * (self._reach + 1)), *PART)
             .withColumn("window_start", F.explode(starts))
             .where(touched)
             .groupBy("window_start", *PART)
