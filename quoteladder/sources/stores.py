@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.ranking import last_per_group
 from quoteladder.sources import folders
+from quoteladder.sources.partitioned import write_partitioned
 from quoteladder.sources.schemas import empty_table
 
 
@@ -62,8 +63,11 @@ class BatchLog:
     def append(self, batch: str | int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return it as read from the table."""
         if batch not in self._finished:
-            writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
-            writer.parquet(f"{self._path}/batch={batch}", partitionBy=self._partition_by)
+            rows, folder = rows.selectExpr(*self._schema.names), f"{self._path}/batch={batch}"
+            if self._partition_by:
+                write_partitioned(rows, folder, self._partition_by, "overwrite")
+            else:
+                rows.write.mode("overwrite").parquet(folder)
             self._finished.add(batch)
         return self._read([str(batch)])
 

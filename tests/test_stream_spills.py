@@ -33,3 +33,10 @@ def test_any_number_of_folders_is_written_and_the_session_left_as_it_was(spark,
 def test_the_outlier_screen_does_not_sort_its_input(spark, answer):
     with sorting_at_most(spark, 50):
         assert answer(queries.stream_outlier_screen, mostly_sold_out()).count() == 2
+
+
+def test_request_matching_sorts_neither_of_its_inputs(spark, answer):
+    requests = [building.price_request(n, int(n == 0)) for n in range(300)]
+    with sorting_at_most(spark, 50):
+        found = answer(queries.stream_request_matches, mostly_sold_out(), price_requests=requests)
+        assert [(row.request_id, row.quote_id) for row in found.collect()] == [(0, 0)]
