@@ -40,3 +40,8 @@ def test_request_matching_sorts_neither_of_its_inputs(spark, answer):
     with sorting_at_most(spark, 50):
         found = answer(queries.stream_request_matches, mostly_sold_out(), price_requests=requests)
         assert [(row.request_id, row.quote_id) for row in found.collect()] == [(0, 0)]
+
+
+def test_current_prices_are_kept_without_sorting_the_input(spark, answer):
+    with sorting_at_most(spark, 50):
+        assert answer(queries.stream_current_prices, mostly_sold_out()).count() == 4
