@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from quoteladder.functions.dates import strict_date
 from quoteladder.operators.joins import spread_join
 from quoteladder.sources import folders, schemas
+from quoteladder.sources.partitioned import write_partitioned
 from quoteladder.sources.stores import BatchLog
 
 QUARANTINE = "quarantine"
@@ -47,7 +48,7 @@ class Archive:
         labelled = self._labelled(rows)
         incoming = folders.OwnFolder(self._spark, f"{self._root}/incoming-{uuid.uuid4().hex}")
         try:
-            labelled.write.parquet(f"{incoming.path}/rows", partitionBy="filed_as")
+            write_partitioned(labelled, f"{incoming.path}/rows", "filed_as")
             parts = folders.matching(self._spark, f"{incoming.path}/rows/filed_as=*")
             return [self._publish(part, rows.schema, replace_months) for part in parts]
         finally:
