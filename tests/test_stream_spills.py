@@ -45,3 +45,8 @@ def test_request_matching_sorts_neither_of_its_inputs(spark, answer):
 def test_current_prices_are_kept_without_sorting_the_input(spark, answer):
     with sorting_at_most(spark, 50):
         assert answer(queries.stream_current_prices, mostly_sold_out()).count() == 4
+
+
+def test_clean_quotes_are_stored_without_sorting_the_input(spark, answer):
+    with sorting_at_most(spark, 50):
+        assert answer(queries.stream_clean_quotes, mostly_sold_out()).count() == 2
