@@ -50,3 +50,9 @@ def test_current_prices_are_kept_without_sorting_the_input(spark, answer):
 def test_clean_quotes_are_stored_without_sorting_the_input(spark, answer):
     with sorting_at_most(spark, 50):
         assert answer(queries.stream_clean_quotes, mostly_sold_out()).count() == 2
+
+
+def test_feed_health_is_counted_without_sorting_the_input(spark, answer):
+    with sorting_at_most(spark, 50):
+        days = answer(queries.stream_feed_health, mostly_sold_out()).collect()
+    assert sum(day.n_rows for day in days) == 302
