@@ -1,5 +1,6 @@
 """Quotes are filed by month without being sorted, which would spill large tables."""
 
+from quoteladder.plans.queries import price_refresh_job
 from quoteladder.sources.queries import quote_archive_load
 from tests import building
 from tests.spilling import sorting_at_most
@@ -11,3 +12,10 @@ def test_a_year_and_its_quarantine_are_filed_without_a_sort(spark, answer):
     with sorting_at_most(spark, 50):
         folders = answer(quote_archive_load, SOLD_OUT).collect()
     assert [folder.n_rows for folder in folders] == [25] * 13
+
+
+def test_the_main_job_sorts_only_the_quotes_that_it_rates(spark, answer):
+    quotes = [*SOLD_OUT, building.quote(99, 2.0)]
+    with sorting_at_most(spark, 50):
+        sheet = answer(price_refresh_job, quotes, click_log=[building.click(1)]).collect()
+    assert sorted((row.quantity, row.price) for row in sheet) == [(1, 2.0), (500, 2.0)]
