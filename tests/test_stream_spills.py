@@ -56,3 +56,9 @@ def test_feed_health_is_counted_without_sorting_the_input(spark, answer):
     with sorting_at_most(spark, 50):
         days = answer(queries.stream_feed_health, mostly_sold_out()).collect()
     assert sum(day.n_rows for day in days) == 302
+
+
+def test_alerts_are_raised_without_sorting_the_input(spark, answer):
+    with sorting_at_most(spark, 50):
+        alerts = answer(queries.stream_price_alerts, mostly_sold_out()).collect()
+    assert [(alert.quote_id, alert.direction) for alert in alerts] == [(1, "up")]
