@@ -7,34 +7,57 @@ whose labelled documents teach the two classifiers. All but the last return rows
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteladder.llm import bpe, corpus, mixing, quality, text_dedup, toxicity
+from quoteladder.operators.memory import release_driver_memory
 from quoteladder.operators.staging import scratch_folder, scratch_scope
 from quoteladder.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _releasing_memory(apply: Stage) -> Stage:
+    """Free what earlier work left in the driver before a stage, and what its fit left after it."""
+
+    @wraps(apply)
+    def releasing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_driver_memory(spark)
+        result = apply(spark, docs, sf_dir)
+        release_driver_memory(spark)
+        return result
+
+    return releasing
+
+
+@_releasing_memory
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier takes for junk."""
     return quality.keep_good(docs, corpus.quality_model(spark, sf_dir))
 
 
+@_releasing_memory
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
     return toxicity.drop_toxic(docs, corpus.toxicity_model(spark, sf_dir))
 
 
+@_releasing_memory
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of exact and near copies."""
     return text_dedup.drop_duplicates(docs)
 
 
+@_releasing_memory
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' targets, and sort them for training."""
     return mixing.training_order(docs, corpus.standard_mix(docs), position=None)
 
 
+@_releasing_memory
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and note whether its ids decode to its text again."""
     return bpe.encode_and_decode(mixing.with_stored_order(docs), corpus.vocabulary()).selectExpr(
