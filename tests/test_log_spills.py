@@ -10,3 +10,16 @@ def test_a_batch_is_split_into_partitions_without_a_sort(spark, tmp_path):
     with sorting_at_most(spark, 50):
         assert sorted(log.append(0, rows).collect()) == rows.collect()
     assert log.partitions() == {"0", "1", "2"}
+
+
+def test_other_writers_see_no_changed_setting_meanwhile(spark, tmp_path, monkeypatch):
+    rows = spark.range(3).selectExpr("id AS quote_id", "int(id) AS round")
+    before, seen, write = spark.conf.getAll, [], type(rows.write).parquet
+
+    def recording(*arguments, **keywords):
+        seen.append(spark.conf.getAll)
+        write(*arguments, **keywords)
+
+    monkeypatch.setattr(type(rows.write), "parquet", recording)
+    BatchLog(spark, str(tmp_path), rows.schema, "round").append(0, rows)
+    assert seen == [before]
