@@ -5,7 +5,7 @@ a half-written batch is never read, and writing it again is harmless.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import count
@@ -117,8 +117,13 @@ class Snapshot:
         self._schema = schema
         self._timeline = timeline
 
-    def read(self, since: date = date.min) -> DataFrame:
-        """The table after its last complete revision, or only its rows from a day on."""
+    def read(
+        self, since: date = date.min, reconcile: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table after its last complete revision, or only its rows from a day on.
+
+        The rows pass through ``reconcile`` if they come from more than one revision.
+        """
         pieces = []
         for revision, until in _in_force(self._revisions(), since):
             rows = self._spark.read.schema(self._schema).parquet(f"{self._path}/{revision.folder}")
@@ -126,6 +131,8 @@ class Snapshot:
         if not pieces:
             return empty_table(self._spark, self._schema)
         table = reduce(DataFrame.union, pieces)
+        if reconcile and len(pieces) > 1:
+            table = reconcile(table)
         if since == date.min:
             return table
         return table.where(F.isnull(self._timeline) | (F.col(self._timeline) >= since))

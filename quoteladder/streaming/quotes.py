@@ -78,8 +78,12 @@ class CurrentPriceStream(_CleanQuoteJob):
         if newest is None or newest < latest or self._prices.is_from(batch):
             return
         is_latest = F.col("round") == newest
-        touched = self._quotes.append(batch, rows.where(is_latest)).select(*MARKET).distinct()
-        affected = stage(spread_join(self._quotes.read().where(is_latest), touched, MARKET, "semi"))
+        affected = self._quotes.append(batch, rows.where(is_latest)).dropna(subset=MARKET)
+        touched = affected.select(*MARKET).distinct()
+        # The batch's own quotes all lie in touched markets, so only earlier ones are looked up.
+        if newest == latest:
+            earlier = self._quotes.read(ignoring=[str(batch)]).where(is_latest)
+            affected = affected.unionByName(stage(spread_join(earlier, touched, MARKET, "semi")))
         reasonable = calls.rate(affected).map(partial(calls.reasonable, limits=self._policy.limits))
         prices = reasonable.map(current.current_prices).union()
         fresh = prices.unionByName(touched, allowMissingColumns=True)
@@ -93,7 +97,8 @@ class CurrentPriceStream(_CleanQuoteJob):
             self._prices.replace(batch, _in_force(self._prices.read().unionByName(fresh)))
 
     def read(self) -> DataFrame:
-        return _in_force(self._prices.read()).where("price IS NOT NULL").drop("batch")
+        prices = self._prices.read(reconcile=_in_force)
+        return prices.where("price IS NOT NULL").drop("batch")
 
 
 class OutlierScreenStream(_CleanQuoteJob):
