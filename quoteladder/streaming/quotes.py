@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType
 
 from quoteladder.keys import MARKET
 from quoteladder.operators.concurrency import together
+from quoteladder.operators.crowding import BROADCAST_GROUPS
 from quoteladder.operators.joins import spread_join
 from quoteladder.operators.staging import stage
 from quoteladder.policy import PricePolicy
@@ -36,6 +37,8 @@ class CleanQuoteStream(_CleanQuoteJob):
     """Appends each clean quote to a table exactly once, however late it is delivered again.
 
     A copy has the round of its original, so a batch is checked only against the ids of its rounds.
+    Copies are found from the ids alone, and all other quotes go to the table without a shuffle.
+    Only a batch with too many repeated ids to broadcast is shuffled whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: PricePolicy = PricePolicy()):
@@ -43,13 +46,33 @@ class CleanQuoteStream(_CleanQuoteJob):
         self._stored = BatchLog(spark, f"{path}/clean_quotes", CLEAN_QUOTES, "round")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rounds = rows.agg(F.collect_set("round")).first()[0]
-        seen = self._stored.read().where(F.col("round").isin(rounds)).select("quote_id")
-        self._stored.append(batch, rows.dropDuplicates(["quote_id"]).join(seen, "quote_id", "anti"))
+        repeated = stage(self._repeated_ids(rows))
+        if repeated.count() <= BROADCAST_GROUPS:
+            single = rows.join(F.broadcast(repeated), "quote_id", "anti")
+            copies = rows.join(F.broadcast(repeated.where("NOT is_stored")), "quote_id", "semi")
+            new = single.unionByName(copies.dropDuplicates(["quote_id"]))
+        else:
+            seen = repeated.where("is_stored")
+            new = rows.dropDuplicates(["quote_id"]).join(seen, "quote_id", "anti")
+        self._stored.append(batch, new)
 
     def read(self) -> DataFrame:
         return self._stored.read()
 
+    def _repeated_ids(self, rows: DataFrame) -> DataFrame:
+        """Each id that the batch holds more than once, or that ``is_stored`` already."""
+        ids = stage(rows.select("quote_id", "round"))
+        rounds = ids.agg(F.collect_set("round")).first()[0]
+        stored = self._stored.read().where(F.col("round").isin(rounds))
+        return (
+            ids.selectExpr("quote_id", "false AS is_stored")
+            .union(stored.selectExpr("quote_id", "true AS is_stored"))
+            .groupBy("quote_id")
+            .agg(F.count("*").alias("n_rows"), F.max("is_stored").alias("is_stored"))
+            .where("n_rows > 1")
+            .drop("n_rows")
+        )
+
 
 class CurrentPriceStream(_CleanQuoteJob):
     """Keeps the current price table equal to what a full run over all quotes so far would give.
