stream_outlier_screen: judge and write each batch once

Symptom: Every batch was scanned, joined to the market levels and judged twice, once for the quarantine and once for the passed quotes.
Evidence: On 2 million quotes the three batches ran six joins; the query read 17,272,773 rows in 21 scans and 33 stages, shuffled 562 MB and took 105 CPU seconds.
Fix: Write the judged batch once into two folders and move them into the two tables. Rows are copied only to overwrite what a stopped attempt left.
Effect: at 1 GB of input CPU 1802 -> 1130 s, shuffle 5.45 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8838 -> 4625 s, shuffle 33.65 -> 20.02 GB, spill 0.00 -> 0.00 GB, read 34.72 -> 27.37 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1592 -> 1196 s, shuffle 5.47 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.00 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -71,6 +71,20 @@ class BatchLog:
             self._finished.add(batch)
         return self._read([str(batch)])
 
+    def append_files(self, batch: str | int, source: str) -> DataFrame:
+        """``append`` for rows that are written already, whose folder is moved into the table.
+
+        The folder must have a batch's layout and lie on the table's file system; a missing one
+        holds no rows. They are copied only where a stopped attempt has left files to overwrite.
+        """
+        if not folders.exists(self._spark, source):
+            return self.append(batch, empty_table(self._spark, self._schema))
+        rows = self._spark.read.schema(self._schema).parquet(source)
+        if not folders.exists(self._spark, folder := f"{self._path}/batch={_checked(batch)}"):
+            folders.move(self._spark, source, folder)
+            self._finished.add(batch)
+        return self.append(batch, rows)
+
     def read(self, ignoring: Collection[str] = ()) -> DataFrame:
         """The rows of all finished batches, or of all but some."""
         return self._read([batch for batch in self._finished.names() if batch not in ignoring])
