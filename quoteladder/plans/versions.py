@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from quoteladder.keys import OFFER
 from quoteladder.operators.grouping import gather, windowed
 from quoteladder.operators.ranking import last_per_group
+from quoteladder.operators.staging import stage_measured
 from quoteladder.plans.loads import LoadJob
 from quoteladder.policy import PricePolicy
 from quoteladder.pricing import quotes
@@ -25,7 +26,7 @@ class LadderVersions(LoadJob):
 
     Each stored version lists its ``readings``, at most one per day. That is all it takes to split
     or join versions when an older quote arrives late, so earlier loads are never read again. The
-    versions that ended before a load's oldest quote are neither read nor rewritten.
+    versions that ended before a load's oldest reading are neither read nor rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: PricePolicy = PricePolicy()):
@@ -38,14 +39,15 @@ class LadderVersions(LoadJob):
 
     def _merge(self, name: str, raw: DataFrame) -> None:
         dated = quotes.normalize(raw, self._policy.period)
-        oldest = dated.agg(F.min("quote_date")).first()[0]
-        if oldest is None:
-            return
         counts = quotes.is_usable(self._policy.excluded_regions) & quotes.is_identified()
         arrived = dated.where(counts).select(*OFFER, *RECENCY, "tiers")
-        daily = last_per_group(arrived, [*OFFER, "quote_date"], ["quote_id"]).select(
-            *OFFER, "tiers", F.array(F.struct(*RECENCY)).alias("readings")
+        readings, found = stage_measured(
+            last_per_group(arrived, [*OFFER, "quote_date"], ["quote_id"]),
+            oldest=F.min("quote_date"),
         )
+        if (oldest := found["oldest"]) is None:
+            return
+        daily = readings.select(*OFFER, "tiers", F.array(F.struct(*RECENCY)).alias("readings"))
         runs = self._versions.read(since=oldest).unionByName(daily, allowMissingColumns=True)
         self._versions.replace(name, _into_versions(runs), since=oldest)
 
